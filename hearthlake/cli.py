@@ -1,0 +1,155 @@
+"""Run a lake's jobs, SQL on one of its layers, or a named query over a data folder."""
+
+import argparse
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame
+
+from hearthlake.catalogue import all_queries
+from hearthlake.plans import curated, evolution, raw, refresh, staged
+from hearthlake.schemas import PAGES
+from hearthlake.session import build_session
+from hearthlake.sources.lake import LAYERS, Lake
+from hearthlake.sources.pages import read_pages
+from hearthlake.streaming.feeds import follow_folder
+from hearthlake.streaming.refresh import refresh_from_stream
+
+
+def _raw(args: argparse.Namespace) -> None:
+    """Load landed pages into the raw table."""
+    days = raw.build_raw(
+        _lake(args), args.pages, file_format=args.format, infer_schema=args.infer_schema
+    )
+    _report({"raw": days})
+
+
+def _evolve(args: argparse.Namespace) -> None:
+    """Add new capture days to the raw table, with a column for every undeclared field."""
+    lake = _lake(args)
+    pages = read_pages(lake.spark, args.pages, args.format)
+    _report({"raw": evolution.load_with_new_fields(pages, lake.raw)})
+
+
+def _staged(args: argparse.Namespace) -> None:
+    """Expand the pending raw captures into the daily panel."""
+    _report({"staged": staged.build_staged(_lake(args), args.days_per_commit)})
+
+
+def _stage_as_of(args: argparse.Namespace) -> None:
+    """Stage all captures stacked, with ages counted back from a run date."""
+    lake = _lake(args)
+    _report({"staged": staged.stage_as_of(lake.raw.read(), lake.staged, args.run_date)})
+
+
+def _repair(args: argparse.Namespace) -> None:
+    """Fill the days missing inside the staged table."""
+    lake = _lake(args)
+    _report({"staged": staged.repair_holes(lake.raw.read(), lake.staged)})
+
+
+def _curated(args: argparse.Namespace) -> None:
+    """Compute the market metrics of the pending staged days."""
+    lake = _lake(args)
+    entries = lake.spark.read.parquet(args.catalog_export) if args.catalog_export else None
+    _report({"curated": curated.build_curated(lake, entries)})
+
+
+def _refresh(args: argparse.Namespace) -> None:
+    """Run the raw, staged and curated jobs in turn."""
+    _report(refresh.refresh(_lake(args), args.pages, args.format))
+
+
+def _stream(args: argparse.Namespace) -> None:
+    """Stream newly landed pages through all three layers, then stop."""
+    lake = _lake(args)
+    refresh_from_stream(lake, follow_folder(lake.spark, args.pages, PAGES, args.files_per_batch))
+
+
+def _rebuild(args: argparse.Namespace) -> None:
+    """Rebuild the panel and its metrics from every raw capture."""
+    _report({"staged and curated": refresh.rebuild_history(_lake(args))})
+
+
+def _sql(args: argparse.Namespace) -> None:
+    """Run SQL against the tables of one layer."""
+    lake = _lake(args)
+    lake.register(args.layer)
+    _deliver(lake.sql(args.layer, args.statement), args.output)
+
+
+def _query(args: argparse.Namespace) -> None:
+    """Run a named query over the tables of a data folder."""
+    _deliver(all_queries()[args.name](build_session(args.master), args.data), args.output)
+
+
+def _queries(_args: argparse.Namespace) -> None:
+    """List the named queries."""
+    for name, query in all_queries().items():
+        print(f"{name:28} {query.__doc__}")
+
+
+def _lake(args: argparse.Namespace) -> Lake:
+    return Lake(build_session(args.master), args.root, args.database_prefix)
+
+
+def _report(written: Mapping[str, Sequence[date]]) -> None:
+    for table, days in written.items():
+        span = f", {days[0]} to {days[-1]}" if days else ""
+        print(f"{table}: {len(days)} day(s) written{span}")
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(truncate=False)
+
+
+def _parser() -> argparse.ArgumentParser:
+    options = {
+        "--root": {"required": True, "help": "the folder that holds the lake's tables"},
+        "--database-prefix": {"default": "", "help": "put before each layer's database name"},
+        "--pages": {"required": True, "help": "the folder in which responses land"},
+        "--format": {"choices": ["parquet", "json"], "default": "parquet", "help": "of the pages"},
+        "--infer-schema": {"action": "store_true", "help": "take the columns from the records"},
+        "--days-per-commit": {"type": int, "default": staged.DAYS_PER_COMMIT},
+        "--run-date": {"type": date.fromisoformat, "help": "YYYY-MM-DD; today by default"},
+        "--catalog-export": {"help": "Parquet partition entries; days listed as curated are skipped"},
+        "--files-per-batch": {"type": int},
+        "--data": {"required": True, "help": "the folder that holds <table>.parquet"},
+        "--output": {"help": "a new folder for the whole result; without it a preview is shown"},
+        "layer": {"choices": LAYERS},
+        "statement": {"help": "SQL that names the layer's main table as listings"},
+        "name": {"choices": list(all_queries()), "metavar": "name"},
+    }
+    parser = argparse.ArgumentParser(prog="hearthlake", description=__doc__)
+    parser.add_argument("--master", help="the Spark master, if spark-submit has not set one")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(name: str, run: Callable[[argparse.Namespace], None], *flags: str) -> None:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for flag in flags:
+            command.add_argument(flag, **options[flag])
+
+    lake = ("--root", "--database-prefix")
+    add("raw", _raw, *lake, "--pages", "--format", "--infer-schema")
+    add("evolve", _evolve, *lake, "--pages", "--format")
+    add("staged", _staged, *lake, "--days-per-commit")
+    add("stage-as-of", _stage_as_of, *lake, "--run-date")
+    add("repair", _repair, *lake)
+    add("curated", _curated, *lake, "--catalog-export")
+    add("refresh", _refresh, *lake, "--pages", "--format")
+    add("stream", _stream, *lake, "--pages", "--files-per-batch")
+    add("rebuild", _rebuild, *lake)
+    add("sql", _sql, *lake, "layer", "statement", "--output")
+    add("query", _query, "name", "--data", "--output")
+    add("queries", _queries)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. A job that fails raises, so the process exits with an error."""
+    args = _parser().parse_args(argv)
+    args.run(args)

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,16 +31,22 @@ def build_session(
 
 
 @contextmanager
-def default_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
-    """Apply a tuning setting for the length of a block, unless the session has its own value."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
+def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    previous = spark.conf.get(key, None)
     spark.conf.set(key, str(value))
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
+def default_setting(spark: SparkSession, key: str, value: object) -> AbstractContextManager[None]:
+    """Like `setting`, for tuning: a value that the session has chosen itself wins."""
+    return setting(spark, key, spark.conf.get(key, None) or value)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Mapping
 from contextlib import AbstractContextManager, suppress
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -30,6 +31,34 @@ def widen_schema(stored: StructType, arriving: StructType) -> StructType:
     return StructType(list(columns.values()))
 
 
+class _State(NamedTuple):
+    """What a table's journal knows beyond its folders."""
+
+    schema: StructType | None
+    void: set[date]
+    sources: dict[date, str]
+
+    @classmethod
+    def from_json(cls, entry: dict) -> "_State":
+        return cls(
+            StructType.fromJson(entry["schema"]) if entry else None,
+            set(map(date.fromisoformat, entry.get("void", []))),
+            {date.fromisoformat(day): label for day, label in entry.get("sources", {}).items()},
+        )
+
+    def as_json(self) -> dict:
+        sources = {str(day): label for day, label in self.sources.items()}
+        return {"schema": self.schema.jsonValue(), "void": sorted(self.void), "sources": sources}
+
+    def voiding(self, days: Iterable[date], schema: StructType) -> "_State":
+        void = self.void.union(days)
+        return _State(schema, void, {day: self.sources[day] for day in self.sources.keys() - void})
+
+    def finishing(self, days: set[date], sources: Mapping[date, str]) -> "_State":
+        labels = {day: sources[day] for day in days if day in sources}
+        return _State(self.schema, self.void - days, self.sources | labels)
+
+
 class DayTable:
     """A table in which the day is the unit of writing and of progress.
 
@@ -70,24 +99,24 @@ class DayTable:
 
     def sources(self) -> dict[date, str]:
         """The label of the input that each day was built from, where its write gave one."""
-        labels = self._journal.latest().get("sources", {})
-        return {date.fromisoformat(day): label for day, label in labels.items()}
+        return self._state().sources
 
     def schema(self) -> StructType:
         """Every column ever written. Days written before a column existed read it as null."""
-        if stored := self._journal.latest().get("schema"):
-            return StructType.fromJson(stored)
-        found = StructType()
+        if stored := self._state().schema:
+            return stored
         if locations := self._finished_locations().values():
             found = self.spark.read.parquet(*locations, mergeSchema=True).schema
-        return widen_schema(self._declared, found)
+            return widen_schema(self._declared, found)
+        return self._declared
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The rows of all finished days, or of those among `days`. Others are not even listed."""
         locations = self._finished_locations()
         wanted = sorted(locations if days is None else locations.keys() & set(days))
         folders = [locations[day] for day in wanted]
-        return read_folders(self.spark, folders, self.schema(), basePath=self.location)
+        schema = self.schema() or StructType([StructField(DAY, DATE)])
+        return read_folders(self.spark, folders, schema, basePath=self.location)
 
     def add_days(self, rows: DataFrame, days: Iterable[date] | None = None) -> list[date]:
         """Like `replace_days`, but days that the table has are skipped: history is written once."""
@@ -125,13 +154,13 @@ class DayTable:
         """Mark days as void, so that they are pending again. Their files stay until replaced."""
         with self.lock():
             if days := sorted(self._locations().keys() & set(days)):
-                self._mark_void(days, self.schema())
+                self._journal.append(self._state().voiding(days, self.schema()).as_json())
                 if self.name and catalog.is_registered(self.spark, self.name, self._folder):
                     catalog.unregister_days(self.spark, self.name, days)
 
     def register(self) -> None:
         """Give the catalog the table, its columns and its days. Repeating this is harmless."""
-        if self.name and (schema := self.schema()).names != [DAY]:
+        if self.name and (schema := self.schema()):
             catalog.register_days(self.name, self._folder, schema, self._finished_locations())
 
     def write_files(self, rows: DataFrame) -> None:
@@ -139,27 +168,29 @@ class DayTable:
         write_partitions(rows, self.location, DAY)
 
     def _commit(self, rows: DataFrame, days: list[date], sources: Mapping[date, str]) -> list[date]:
-        state = self._mark_void(days, widen_schema(self.schema(), rows.schema))
-
+        earlier = self._state()
         before = self._file_names(days)
-        self.write_files(rows)
-        # Every write names its files anew, so a day whose names are unchanged got no rows.
-        emptied = {day for day, names in self._file_names(before).items() if names == before[day]}
-        written = sorted((self._locations().keys() & set(days)) - emptied)
-
-        state["void"] = sorted(set(state["void"]) - set(map(str, written)))
-        state["sources"] |= {str(day): sources[day] for day in written if day in sources}
-        self._journal.append(state)
+        pending = earlier.voiding(days, widen_schema(self.schema(), rows.schema))
+        self._journal.append(pending.as_json())
+
+        def untouched() -> set[date]:
+            """Every write names its files anew, so unchanged names mean an unchanged day."""
+            return {day for day, names in self._file_names(before).items() if names == before[day]}
+
+        try:
+            self.write_files(rows)
+        except Exception:
+            intact = untouched() - earlier.void
+            self._journal.append(pending.finishing(intact, earlier.sources).as_json())
+            raise
+        emptied = untouched()
+        written = (self._locations().keys() & set(days)) - emptied
+        self._journal.append(pending.finishing(written, sources).as_json())
         self.withdraw_days(emptied)
-        return written
+        return sorted(written)
 
-    def _mark_void(self, days: Iterable[date], schema: StructType) -> dict:
-        state = self._journal.latest()
-        void = set(state.get("void", [])) | set(map(str, days))
-        sources = {day: label for day, label in state.get("sources", {}).items() if day not in void}
-        state = {"schema": schema.jsonValue(), "void": sorted(void), "sources": sources}
-        self._journal.append(state)
-        return state
+    def _state(self) -> _State:
+        return _State.from_json(self._journal.latest())
 
     def _locations(self) -> dict[date, str]:
         """The folder of each day. A plain name wins over one that trails a time of day."""
@@ -173,8 +204,8 @@ class DayTable:
 
     def _finished_locations(self) -> dict[date, str]:
         locations = self._locations()
-        void = set(self._journal.latest().get("void", []))
-        return {day: location for day, location in locations.items() if str(day) not in void}
+        void = self._state().void
+        return {day: location for day, location in locations.items() if day not in void}
 
     def _file_names(self, days: Iterable[date]) -> dict[date, list[str]]:
         locations = self._locations()

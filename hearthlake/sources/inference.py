@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from hearthlake.functions.json_values import MIXED, is_object, member
 from hearthlake.schemas import DAY, DOUBLE, Field, NameCollision, reject_collisions
+from hearthlake.session import setting
 
 
 def infer_fields(records: DataFrame) -> list[Field]:
@@ -23,7 +24,10 @@ def infer_fields(records: DataFrame) -> list[Field]:
     unsettled = [()]
     while unsettled:
         paths, unsettled = unsettled, []
-        for path, (objects, leaves) in zip(paths, records.agg(*map(_shapes_at, paths)).first()):
+        # Otherwise Spark merges keys that differ only in case, and a collision goes unseen.
+        with setting(records.sparkSession, "spark.sql.caseSensitive", "true"):
+            shapes = records.agg(*map(_shapes_at, paths)).first()
+        for path, (objects, leaves) in zip(paths, shapes):
             if leaves != "VOID":
                 fields.append(Field(path, _column_type(_parse_shape(leaves))))
             for inner_path, shape in _members(path, _parse_shape(objects)):

@@ -64,5 +64,6 @@ def run_duckdb(statement: str, data_dir: str) -> pa.Table:
 def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None:
     """Fail unless the frame has the columns and rows that DuckDB gives for the statement."""
     expected = run_duckdb(statement, data_dir)
+    assert expected.num_rows, "the data gives this query nothing to return"
     assert actual.columns == expected.column_names
     assert_same_rows(actual, expected)
