@@ -9,12 +9,9 @@ from hearthlake.functions import measures
 from hearthlake.functions.geo import has_position, map_cell
 from hearthlake.operators.medians import exact_medians
 from hearthlake.operators.ranking import latest_listings, top_rows
-from hearthlake.schemas import DAY
+from hearthlake.schemas import DAY, HOME_TYPES
 from hearthlake.session import materialize
 
-# The home types that the source distinguishes.
-HOME_TYPES = ("SINGLE_FAMILY", "CONDO", "TOWNHOUSE", "MULTI_FAMILY", "MANUFACTURED", "LOT")
-
 
 def price_distribution(panel: DataFrame, band_width: float = 50_000) -> DataFrame:
     """How each market's rows spread over price bands, day by day. Unpriced rows come last."""

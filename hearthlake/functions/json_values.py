@@ -17,19 +17,15 @@ from hearthlake.schemas import BIGINT, BOOLEAN, DOUBLE, STRING
 # The type of a field whose values are of several JSON kinds. Its column holds them as text.
 MIXED = T.VariantType()
 
-# The VARIANT types that may fill a column of each type.
+# What a value's VARIANT type must be to fill a column. Objects and arrays fail the cast anyway.
 _ACCEPTED = {
-    BIGINT: "'BIGINT'",
-    DOUBLE: "'BIGINT', 'DECIMAL', 'DOUBLE'",
-    STRING: "'STRING'",
-    BOOLEAN: "'BOOLEAN'",
+    BIGINT: "= 'BIGINT'",
+    DOUBLE: "NOT IN ('STRING', 'BOOLEAN')",
+    STRING: "= 'STRING'",
+    BOOLEAN: "= 'BOOLEAN'",
 }
 
 
-def _variant_type(value: str) -> str:
-    return f"substring_index(schema_of_variant({value}), '(', 1)"
-
-
 def members(value: str) -> str:
     """An object as a map from key to value; null for anything else."""
     return f"try_cast({value} AS map<string, variant>)"
@@ -77,5 +73,5 @@ def typed(value: str, data_type: T.DataType) -> str:
             for part in data_type
         )
         return f"IF({is_object(value)}, named_struct({parts}), NULL)"
-    fits = f"{_variant_type(value)} IN ({_ACCEPTED[data_type]})"
+    fits = f"schema_of_variant({value}) {_ACCEPTED[data_type]}"
     return f"IF({fits}, try_cast({value} AS {data_type.simpleString()}), NULL)"

@@ -1,10 +1,15 @@
-"""The features of a listing. Each is held to a plausible range, so that no typo steers a model."""
+"""The features of a listing. Each is held to a plausible range, so that no typo steers a model.
+
+Features are never null, and nothing about them is learnt, so no row can leak into another.
+"""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hearthlake.functions.measures import SQUARE_FEET_PER_ACRE, clamp, has_usable_age, lot_unit
-from hearthlake.models.fitting import Features
+from hearthlake.schemas import HOME_STATUSES, HOME_TYPES
 
 CONDITION_FLAGS = (
     "listing_sub_type_is_bankowned",
@@ -24,6 +29,7 @@ OFFER_COLUMNS = (
     "pricechange",
     "daysonzillow",
 )
+_MONTHS_IN_TEN_YEARS = 120
 
 
 def _plausible(value: Column, low: float, high: float) -> Column:
@@ -34,48 +40,51 @@ def _log_of(name: str, low: float, high: float) -> Column:
     return F.log(_plausible(F.col(name), low, high))
 
 
-def _rooms_and_lot() -> dict[str, Column]:
+def _numbers(*values: Column) -> list[Column]:
+    """Each number, 0 where it is missing, beside a flag that says so."""
+    pairs = [(F.coalesce(value, F.lit(0.0)), value.isNull().cast("double")) for value in values]
+    return [feature for pair in pairs for feature in pair]
+
+
+def _one_of(name: str, values: Iterable) -> list[Column]:
+    """One flag per value. Null, and a value that is not listed, sets none of them."""
+    return [F.col(name).eqNullSafe(value).cast("double") for value in values]
+
+
+def _type_rooms_and_lot() -> list[Column]:
     bedrooms = _plausible(F.col("bedrooms"), 0, 20)
     bathrooms = _plausible(F.col("bathrooms"), 0, 20)
     unit_size = F.when(lot_unit() == "acres", SQUARE_FEET_PER_ACRE).when(lot_unit() == "sqft", 1)
-    return {
-        "bedrooms": bedrooms,
-        "log_bedrooms": F.log1p(bedrooms),
-        "bathrooms": bathrooms,
-        "log_bathrooms": F.log1p(bathrooms),
-        "log_lot": F.log(_plausible(F.col("lotareavalue") * unit_size, 100, 1e9)),
-    }
+    log_lot = F.log(_plausible(F.col("lotareavalue") * unit_size, 100, 1e9))
+    sizes = _numbers(bedrooms, F.log1p(bedrooms), bathrooms, F.log1p(bathrooms), log_lot)
+    return sizes + _one_of("hometype", HOME_TYPES)
 
 
-def price_features() -> Features:
+def price_features() -> list[Column]:
     """The home itself, and nothing that is derived from a price or a valuation."""
-    numbers = {**_rooms_and_lot(), "log_area": _log_of("livingarea", 50, 1e5)}
-    return Features(numbers, ["hometype", *CONDITION_FLAGS])
+    condition = [flag for name in CONDITION_FLAGS for flag in _one_of(name, [True])]
+    return _type_rooms_and_lot() + _numbers(_log_of("livingarea", 50, 1e5)) + condition
 
 
-def area_features() -> Features:
+def area_features() -> list[Column]:
     """What hints at a home's size, other than its living area."""
-    numbers = {
-        **_rooms_and_lot(),
-        "log_tax_value": _log_of("taxassessedvalue", 1e3, 1e8),
-        "log_rent": _log_of("rentzestimate", 50, 1e5),
-    }
-    return Features(numbers, ["hometype"])
+    values = _numbers(_log_of("taxassessedvalue", 1e3, 1e8), _log_of("rentzestimate", 50, 1e5))
+    return _type_rooms_and_lot() + values
 
 
-def offer_features() -> Features:
-    """How an offer stands on the day of a capture: its status, its age and how keenly it is priced."""
+def offer_features() -> list[Column]:
+    """How an offer stands on a capture's day: its status, its age and how keenly it is priced."""
 
     def markup(value: Column, limit: float) -> Column:
         return clamp(F.log(F.try_divide("price", value)), -limit, limit)
 
     log_age = F.log1p(F.when(has_usable_age(), F.col("daysonzillow")))
-    numbers = {
-        "over_estimate": markup(F.col("zestimate"), 0.3),
-        "over_tax_value": markup(F.col("taxassessedvalue"), 1.5),
-        "over_ten_years_rent": markup(120 * F.col("rentzestimate"), 1.5),
-        "log_age": log_age,
-        "log_age_squared": log_age**2,
-        "last_change": F.signum("pricechange"),
-    }
-    return Features(numbers, ["homestatus", "hometype"])
+    numbers = _numbers(
+        markup(F.col("zestimate"), 0.3),
+        markup(F.col("taxassessedvalue"), 1.5),
+        markup(_MONTHS_IN_TEN_YEARS * F.col("rentzestimate"), 1.5),
+        log_age,
+        log_age**2,
+        F.signum("pricechange"),
+    )
+    return numbers + _one_of("homestatus", HOME_STATUSES) + _one_of("hometype", HOME_TYPES)

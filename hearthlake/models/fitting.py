@@ -1,11 +1,10 @@
 """The two kinds of model that the estimates share: log-linear amounts and logistic chances."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,6 @@ from hearthlake.session import materialize
 
 HOLD_OUT_EVERY = 5
 
-_CATEGORY_SLOTS = 256
 _PENALTY = 1e-3
 # A place needs this many listings before its own level counts as much as the wider market's.
 _PLACE_PRIOR_LISTINGS = 3
@@ -29,32 +27,20 @@ def is_held_out() -> Column:
     return F.col("zpid") % HOLD_OUT_EVERY == 0
 
 
-@dataclass(frozen=True)
-class Features:
-    """What a model may look at. Any value may be null, or new to the model."""
+def _linear_score(rows: DataFrame, features: Sequence[Column], estimator: Estimator) -> Column:
+    """Fit on the rows that have a `label`, and give the fitted sum as a column expression.
 
-    numbers: Mapping[str, Column]
-    categories: Sequence[str]
-
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Add the vector `features`. Nothing is learnt here, so no row can leak into another.
-
-        A missing number becomes 0 beside a flag that says so, and categories are hashed.
-        """
-        inputs = {}
-        for name, number in self.numbers.items():
-            inputs[f"{name}_or_zero"] = F.coalesce(number.cast("double"), F.lit(0.0))
-            inputs[f"{name}_is_missing"] = number.isNull()
-        hasher = FeatureHasher(
-            inputCols=list(self.categories), outputCol="hashed", numFeatures=_CATEGORY_SLOTS
-        )
-        assembler = VectorAssembler(inputCols=[*inputs, "hashed"], outputCol="features")
-        encoded = assembler.transform(hasher.transform(rows.withColumns(inputs)))
-        return encoded.drop(*inputs, "hashed")
+    Scoring is then ordinary generated code, through which Spark can push filters.
+    """
+    vector = array_to_vector(F.array(*features))
+    model = estimator.fit(rows.where("label IS NOT NULL").select("label", vector.alias("features")))
+    weights = model.coefficients.toArray().tolist()
+    terms = [feature * weight for feature, weight in zip(features, weights) if weight]
+    return sum(terms, F.lit(model.intercept))
 
 
 def estimate_amount(
-    rows: DataFrame, known: Column, features: Features, places: Sequence[Sequence[str]] = ()
+    rows: DataFrame, known: Column, features: Sequence[Column], places: Sequence[Sequence[str]] = ()
 ) -> DataFrame:
     """Add `estimate`, a positive amount learnt from the rows where `known` is not null.
 
@@ -68,10 +54,8 @@ def estimate_amount(
     if low == high:
         return rows.withColumn("estimate", F.exp(F.lit(low or 0.0))).drop("label")
 
-    encoded = features.encode(rows)
     regression = LinearRegression(solver="normal", regParam=_PENALTY)
-    model = regression.fit(encoded.where("label IS NOT NULL"))
-    fitted = model.transform(encoded).drop("features")
+    fitted = rows.withColumn("prediction", _linear_score(rows, features, regression))
     fitted = materialize(fitted) if places else fitted
 
     residual = clamp(F.col("label") - F.col("prediction"), -_MAX_RESIDUAL, _MAX_RESIDUAL)
@@ -84,7 +68,7 @@ def estimate_amount(
     return fitted.withColumn("estimate", estimate).drop("label", "prediction")
 
 
-def estimate_chance(rows: DataFrame, outcome: Column, features: Features) -> DataFrame:
+def estimate_chance(rows: DataFrame, outcome: Column, features: Sequence[Column]) -> DataFrame:
     """Add `chance`, by logistic regression on the rows where `outcome` is not null.
 
     If only one outcome was seen the chance is that outcome's; if none, a half.
@@ -94,8 +78,5 @@ def estimate_chance(rows: DataFrame, outcome: Column, features: Features) -> Dat
     if share in (None, 0.0, 1.0):
         return rows.withColumn("chance", F.lit(0.5 if share is None else share)).drop("label")
 
-    encoded = features.encode(rows)
-    regression = LogisticRegression(regParam=_PENALTY, tol=1e-4)
-    model = regression.fit(encoded.where("label IS NOT NULL"))
-    chance = vector_to_array(F.col("probability"))[1]
-    return model.transform(encoded).select(*rows.columns, chance.alias("chance")).drop("label")
+    log_odds = _linear_score(rows, features, LogisticRegression(regParam=_PENALTY, tol=1e-4))
+    return rows.withColumn("chance", 1 / (1 + F.exp(-log_odds))).drop("label")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from hearthlake.functions.dates import on_days
 from hearthlake.functions.measures import listing_date
 from hearthlake.operators.days import day_range, each_day
+from hearthlake.operators.layout import cluster_by
 from hearthlake.operators.shaping import conform
 from hearthlake.schemas import DAY
 from hearthlake.session import small_frame
@@ -77,7 +78,7 @@ def expand_owned(listings: DataFrame, owners: Mapping[date, date]) -> DataFrame:
         listings.where(on_days(set(owners.values())))
         .join(F.broadcast(spans), DAY)
         .where("listing_date <= span_end")
-        .hint("rebalance", "span_start")
+        .transform(cluster_by, "span_start")
     )
     panel = expand_daily(weekly, F.greatest("listing_date", "span_start"), F.col("span_end"))
     return panel.selectExpr(*listings.columns)

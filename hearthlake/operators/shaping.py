@@ -79,7 +79,8 @@ def use_staged_names(raw: DataFrame) -> DataFrame:
 
 def drop_repeats(rows: DataFrame) -> DataFrame:
     """Keep one of each set of identical rows. A listing at two prices stays twice."""
-    return rows.distinct()
+    # Grouping by one struct is twice as quick as grouping by dozens of separate columns.
+    return rows.select(F.struct("*").alias("row")).distinct().select("row.*")
 
 
 def with_listing_date(rows: DataFrame) -> DataFrame:

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from hearthlake.functions.dates import on_days
 from hearthlake.functions.text import sql_name
 from hearthlake.schemas import BIGINT, DAY, DOUBLE, RAW, RECORD_FIELDS, Field, reject_collisions
-from hearthlake.session import materialize
+from hearthlake.session import intermediate
 from hearthlake.sources.day_table import DayTable
 from hearthlake.sources.inference import infer_fields
-from hearthlake.sources.pages import flatten_records, kept_pages, page_records
-from hearthlake.sources.parquet import cluster_by
+from hearthlake.sources.pages import kept_records, untyped_records
 
 
 def load_with_new_fields(pages: DataFrame, target: DayTable) -> list[date]:
@@ -24,14 +23,13 @@ def load_with_new_fields(pages: DataFrame, target: DayTable) -> list[date]:
     paths with one name, and `SchemaConflict` if a field no longer has its column's type.
     """
     with target.lock():
-        new_pages = kept_pages(pages.where(~on_days(target.days())))
-        records = page_records(materialize(cluster_by(new_pages, DAY)))
-        undeclared = _undeclared_fields(records)
-        names = [field.name for field in undeclared]
-        daily = sorted(_filled_counts(flatten_records(records, undeclared), names).collect())
-        for day, _, filled in daily:
-            present = [field for field in undeclared if filled[field.name]]
-            target.add_days(flatten_records(records, [*RECORD_FIELDS, *present]), [day])
+        pages = pages.where(~on_days(target.days()))
+        undeclared = _undeclared_fields(untyped_records(pages))
+        with intermediate(kept_records(pages, [*RECORD_FIELDS, *undeclared]), DAY) as records:
+            daily = sorted(_filled_counts(records, [field.name for field in undeclared]).collect())
+            for day, _, filled in daily:
+                unfilled = [name for name, values in filled.items() if not values]
+                target.add_days(records.drop(*unfilled), [day])
         return [row[DAY] for row in daily]
 
 

@@ -1,6 +1,6 @@
 """The raw job: landed search pages become flat listing records, dated by capture day."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hearthlake.functions.dates import on_days
 from hearthlake.operators.days import distinct_days
 from hearthlake.schemas import BIGINT, DAY, DOUBLE, RECORD_FIELDS, Field
-from hearthlake.session import materialize
+from hearthlake.session import intermediate
 from hearthlake.sources.day_table import DayTable
 from hearthlake.sources.inference import infer_fields
 from hearthlake.sources.lake import Lake
@@ -18,10 +18,11 @@ from hearthlake.sources.pages import (
     bad_fetches,
     capture_status,
     fetch_log,
-    flatten_records,
     kept_fetches,
-    page_records,
+    parse_pages,
     read_pages,
+    unpack_records,
+    untyped_records,
 )
 
 
@@ -59,19 +60,19 @@ def load_pages(
             return []
 
         pages = pages.where(on_days(changed))
-        log = materialize(fetch_log(pages))
-        status = materialize(capture_status(log))
-        if quarantine:
-            quarantine.table("quarantine", "bad_pages").replace_days(bad_fetches(log), changed)
-            incomplete = quarantine.table("quarantine", "incomplete_captures")
-            incomplete.replace_days(_incomplete_captures(status), changed)
-
-        loadable = status.where("complete AND records > 0")
-        chosen = kept_fetches(log).join(loadable, CAPTURE, "left_semi")
-        records = page_records(pages.distinct().join(chosen, "fetch_id", "left_semi"))
-        fields = _fit_to_table(infer_fields(records), target) if infer_schema else RECORD_FIELDS
-        days = set(distinct_days(loadable)) | (changed & loaded.keys() if retract else set())
-        return target.replace_days(flatten_records(records, fields), days, sources=sources)
+        fields = RECORD_FIELDS
+        if infer_schema:
+            fields = _fit_to_table(infer_fields(untyped_records(pages)), target)
+        with (
+            intermediate(parse_pages(pages, fields)) as fetches,
+            intermediate(capture_status(fetch_log(fetches))) as status,
+        ):
+            if quarantine:
+                _set_aside(quarantine, fetch_log(fetches), status, changed)
+            loadable = status.where("complete AND records > 0")
+            days = set(distinct_days(loadable)) | (changed & loaded.keys() if retract else set())
+            chosen = kept_fetches(fetches).join(loadable, CAPTURE, "left_semi")
+            return target.replace_days(unpack_records(chosen, fields), days, sources=sources)
 
 
 def _fingerprints(pages: DataFrame, mode: str) -> dict[date, str]:
@@ -80,9 +81,12 @@ def _fingerprints(pages: DataFrame, mode: str) -> dict[date, str]:
     return dict(pages.select(DAY, "fetch_id").distinct().groupBy(DAY).agg(label).collect())
 
 
-def _incomplete_captures(status: DataFrame) -> DataFrame:
+def _set_aside(lake: Lake, log: DataFrame, status: DataFrame, days: Collection[date]) -> None:
+    """Replace what the quarantine holds for these days by their bad pages and short captures."""
     reason = F.when(F.isnull("total_pages"), "no_valid_page").otherwise("pages_missing")
-    return status.where("NOT complete").drop("complete").withColumn("reason", reason)
+    incomplete = status.where("NOT complete").drop("complete").withColumn("reason", reason)
+    lake.table("quarantine", "bad_pages").replace_days(bad_fetches(log), days)
+    lake.table("quarantine", "incomplete_captures").replace_days(incomplete, days)
 
 
 def _fit_to_table(fields: Sequence[Field], target: DayTable) -> list[Field]:

@@ -2,8 +2,9 @@ WITH RECURSIVE records AS {{sources/kept_records}},
 nodes AS (
     SELECT as_of_date, CAST(NULL AS VARCHAR) AS column_name, r AS node FROM records
     UNION ALL
-    SELECT as_of_date, concat_ws('_', column_name, lower(member.key)), member.value
-    FROM nodes, json_each(node) AS member
+    SELECT as_of_date, concat_ws('_', column_name, lower(key)),
+        json_extract(node, '/' || replace(replace(key, '~', '~0'), '/', '~1'))
+    FROM nodes, unnest(list_distinct(json_keys(node))) AS members(key)
     WHERE json_type(node) = 'OBJECT'
 ),
 filled AS (

@@ -10,6 +10,7 @@ from hearthlake.functions.measures import has_id, has_usable_age
 from hearthlake.functions.text import is_blank
 from hearthlake.operators.days import distinct_days
 from hearthlake.operators.joins import join_groups
+from hearthlake.operators.shaping import drop_repeats
 from hearthlake.schemas import BIGINT, BOOLEAN, DAY, DOUBLE, RAW, SHOWINGS, STAGED_NAMES, STRING
 from hearthlake.sources.lake import Lake
 
@@ -93,7 +94,7 @@ def conflicting_rows(raw: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("row_count"))
         .where("row_count > 1")
     )
-    versions = join_groups(raw.select(*listing, *compared), repeated, listing).distinct()
+    versions = drop_repeats(join_groups(raw.select(*listing, *compared), repeated, listing))
     summary = versions.groupBy(*listing, "row_count").agg(
         F.count("*").alias("versions"),
         F.min("price").alias("lowest_price"),

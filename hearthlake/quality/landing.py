@@ -6,46 +6,75 @@ from pyspark.sql import functions as F
 from hearthlake.functions.json_values import json_kind, members
 from hearthlake.operators.days import distinct_days
 from hearthlake.schemas import DAY, RECORD_FIELDS
-from hearthlake.session import materialize
+from hearthlake.session import intermediate, materialize
 from hearthlake.sources.day_table import DayTable
 from hearthlake.sources.lake import Lake
-from hearthlake.sources.pages import CAPTURE, PAGE, bad_fetches, fetch_log, page_records
+from hearthlake.sources.pages import (
+    CAPTURE,
+    PAGE,
+    bad_fetches,
+    fetch_log,
+    parse_pages,
+    untyped_records,
+)
 
 
 def page_coverage(pages: DataFrame) -> DataFrame:
     """Per search and capture day: the pages that arrived and those to fetch again.
 
-    Without any valid page the total is unknown, and page 1 is the one to ask for.
+    Without any valid page the total is unknown, and page 1 is the one to ask for. A capture
+    gathers only the edges of its gaps, never its pages: a number is an edge if it is present and
+    the one before is not, or the other way round.
     """
-    if_valid = F.when(
-        F.isnull("reason"), F.struct("fetched_at", "fetch_id", "page_num", "total_pages", "records")
-    )
-    needed = F.coalesce("total_pages", F.lit(1))
-    missing = F.array_except(F.when(needed > 0, F.sequence(F.lit(1), needed)), "present")
-    return (
-        fetch_log(pages)
-        .groupBy(*PAGE)
-        .agg(F.count("*").alias("fetches"), F.max(if_valid).alias("kept"))
-        .groupBy(*CAPTURE)
+    is_valid, is_own = F.isnull("reason"), F.col("is_own")
+    kept = F.struct("fetched_at", "fetch_id", "total_pages", "records")
+    numbers = (
+        fetch_log(parse_pages(pages))
+        .selectExpr("*", "stack(2, page_num, true, try_add(page_num, 1), false) AS (number, is_own)")
+        .groupBy(*CAPTURE, "number")
         .agg(
-            F.sum("fetches").alias("fetches"),
-            F.max("kept.total_pages").alias("total_pages"),
-            F.count("kept").alias("pages_present"),
-            F.collect_list("kept.page_num").alias("present"),
-            F.coalesce(F.sum("kept.records"), F.lit(0)).alias("records"),
+            F.count_if(is_own).alias("fetches"),
+            F.max(F.when(is_own & is_valid, kept)).alias("kept"),
+            F.bool_or(~is_own & is_valid).alias("follows_a_page"),
         )
-        .withColumn("present", F.concat_ws(",", missing.cast("array<string>")))
-        .withColumnRenamed("present", "missing_pages")
-        .withColumn("complete", F.col("missing_pages") == "")
     )
+    edge = F.when(F.isnotnull("kept") != F.col("follows_a_page"), F.col("number"))
+    captures = numbers.groupBy(*CAPTURE).agg(
+        F.sum("fetches").alias("fetches"),
+        F.max("kept.total_pages").alias("total_pages"),
+        F.count("kept").alias("pages_present"),
+        F.sort_array(F.collect_list(edge)).alias("edges"),
+        F.coalesce(F.sum("kept.records"), F.lit(0)).alias("records"),
+    )
+    missing = _numbers_in_gaps(F.col("edges"), F.coalesce("total_pages", F.lit(1)))
+    return captures.select(
+        *CAPTURE,
+        "fetches",
+        "total_pages",
+        "pages_present",
+        F.array_join(missing.cast("array<string>"), ",").alias("missing_pages"),
+        "records",
+    ).withColumn("complete", F.col("missing_pages") == "")
+
+
+def _numbers_in_gaps(edges: Column, last: Column) -> Column:
+    """The absent numbers from 1 through `last`. Edges alternate: first present, first absent."""
+
+    def gap(index: Column) -> Column:
+        low = F.greatest(F.get(edges, 2 * index - 1), F.lit(1))
+        high = F.least(F.get(edges, 2 * index) - 1, last)
+        return F.when(low <= high, F.sequence(low, high))
+
+    gaps = F.sequence(F.lit(0), (F.size(edges) / 2).cast("int"))
+    return F.flatten(F.array_compact(F.transform(gaps, gap)))
 
 
 def quarantine_bad_pages(lake: Lake, pages: DataFrame) -> DayTable:
     """Write the responses that are not listing pages to `quarantine.bad_pages`, with the reason."""
-    log = materialize(fetch_log(pages))
-    bad = bad_fetches(log)
-    table = lake.table("quarantine", "bad_pages", bad.schema)
-    table.replace_days(bad, distinct_days(log))
+    with intermediate(fetch_log(parse_pages(pages))) as log:
+        bad = bad_fetches(log)
+        table = lake.table("quarantine", "bad_pages", bad.schema)
+        table.replace_days(bad, distinct_days(log))
     return table
 
 
@@ -55,7 +84,7 @@ def field_census(pages: DataFrame) -> DataFrame:
     Each pass opens one level of nesting and leaves only counts and the objects still to open, so
     the pages are parsed once whatever their depth.
     """
-    records = page_records(pages.distinct()).select(
+    records = untyped_records(pages.distinct()).select(
         "record",
         F.lit(None).cast("string").alias("path"),
         F.lit(1).alias("occurrences"),

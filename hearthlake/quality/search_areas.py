@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hearthlake.functions.geo import in_box
 from hearthlake.operators.joins import join_groups
 from hearthlake.schemas import DAY, record_fields
-from hearthlake.sources.pages import CAPTURE, flatten_records, kept_pages, page_records
+from hearthlake.sources.pages import CAPTURE, kept_records
 
 _EDGES = ("south", "north", "west", "east")
 
@@ -45,8 +45,7 @@ def within_area(raw: DataFrame, zip_areas: DataFrame, area: SearchArea = HOME_AR
 
 def audit_searches(pages: DataFrame, search_areas: DataFrame, zip_areas: DataFrame) -> DataFrame:
     """Per search and capture day: how many records came from inside its own box and regions."""
-    fields = record_fields("latitude", "longitude", "zipcode")
-    records = flatten_records(page_records(kept_pages(pages)), fields, keep=CAPTURE)
+    records = kept_records(pages, record_fields("latitude", "longitude", "zipcode"), CAPTURE)
     # A search has at most one row per region, which bounds both sets.
     searches = search_areas.groupBy("search_id").agg(
         F.collect_set(F.struct(*_EDGES)).alias("boxes"),

@@ -8,6 +8,10 @@ from pyspark.sql import types as T
 DAY = "as_of_date"
 SHOWINGS = "open_house_info_open_house_showing"
 
+# The home types and statuses that the source distinguishes.
+HOME_TYPES = ("SINGLE_FAMILY", "CONDO", "TOWNHOUSE", "MULTI_FAMILY", "MANUFACTURED", "LOT")
+HOME_STATUSES = ("FOR_SALE", "PENDING", "COMING_SOON", "PRE_FORECLOSURE")
+
 BIGINT = T.LongType()
 BOOLEAN = T.BooleanType()
 DATE = T.DateType()

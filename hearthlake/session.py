@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hearthlake.sources.files import Folder
+
 # No result depends on these settings.
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -16,6 +18,9 @@ _DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -64,9 +69,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}"
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path inside the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -74,8 +83,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The copy outlives any executor, cuts the lineage, and tells the optimizer its true size.
     """
-    location = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(location)
+    return _written(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def intermediate(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
+    """Like `materialize`, for rows that are needed only within a block and removed after it."""
+    spark = rows.sparkSession
+    with Folder(spark, _application_folder(spark)).temporary_child() as location:
+        yield _written(rows, location, partition_by)
+
+
+def _written(rows: DataFrame, location: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(location, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 

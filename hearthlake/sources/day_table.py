@@ -10,10 +10,11 @@ from pyspark.sql.types import StructField, StructType
 
 from hearthlake.functions.dates import on_days
 from hearthlake.operators.days import distinct_days
+from hearthlake.operators.layout import cluster_by
 from hearthlake.schemas import DATE, DAY
 from hearthlake.sources import catalog
 from hearthlake.sources.files import LOCK_WAIT_SECONDS, Folder, Journal, writer_lock
-from hearthlake.sources.parquet import cluster_by, read_folders, write_partitions
+from hearthlake.sources.parquet import read_folders, write_partitions
 
 
 class SchemaConflict(ValueError):

@@ -80,6 +80,15 @@ class Folder:
         if not self._fs.rename(draft, self._child(name)):
             raise OSError(f"could not publish {self.location}/{name}")
 
+    @contextmanager
+    def temporary_child(self) -> Iterator[str]:
+        """The path of a subfolder with a new name. What the block puts there is removed after it."""
+        child = self._child(f"step-{uuid.uuid4().hex}")
+        try:
+            yield child.toString()
+        finally:
+            self._fs.delete(child, True)
+
     @contextmanager
     def claim(self) -> Iterator[str]:
         """Keep a marker file of a new name fresh for the length of a block, and yield its name."""

@@ -5,8 +5,9 @@ is its latest valid one. A *capture* is all pages of one search on one day.
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlake.functions import json_values
@@ -15,6 +16,7 @@ from hearthlake.functions.text import sql_name
 from hearthlake.operators.joins import join_groups
 from hearthlake.operators.ranking import top_rows
 from hearthlake.schemas import BIGINT, DAY, PAGES, RECORD_FIELDS, Field
+from hearthlake.session import setting
 
 CAPTURE = ["search_id", DAY]
 PAGE = [*CAPTURE, "page_num"]
@@ -48,6 +50,11 @@ def read_pages(spark: SparkSession, location: str, file_format: str = "parquet")
     )
 
 
+def repeated_keys_allowed(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let the last of a JSON object's repeated keys win, in plans that are built in the block."""
+    return setting(spark, "spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def open_bodies(pages: DataFrame) -> DataFrame:
     """Parse each body once, adding `props`, `total_pages` and `reason`.
 
@@ -64,35 +71,76 @@ def open_bodies(pages: DataFrame) -> DataFrame:
         WHEN try_variant_get(sealed, '$[1]', 'bigint') IS DISTINCT FROM {seal} THEN 'not_json'
         WHEN props IS NULL THEN 'no_props'
         WHEN total_pages IS NULL THEN 'no_total_pages' END"""
-    return (
+    with repeated_keys_allowed(pages.sparkSession):
         # Behind a generator, the parse is not copied into every filter that uses its result.
-        pages.withColumn("sealed", F.expr(f"explode(array({sealed}))"))
-        .withColumn("props", F.expr("try_variant_get(sealed, '$[0].props', 'array<variant>')"))
+        parsed = pages.withColumn("sealed", F.expr(f"explode(array({sealed}))"))
+    return (
+        parsed.withColumn("props", F.expr("try_variant_get(sealed, '$[0].props', 'array<variant>')"))
         .withColumn("total_pages", F.expr(total_pages))
         .withColumn("reason", F.expr(reason))
         .drop("sealed")
     )
 
 
-def fetch_log(pages: DataFrame) -> DataFrame:
-    """One narrow row per fetch: its `reason`, `total_pages` and number of `records`.
+def parse_pages(pages: DataFrame, fields: Sequence[Field] = ()) -> DataFrame:
+    """Replace each body by what it says: `reason`, `total_pages` and its number of `records`.
 
-    Only bad fetches keep their body, so decisions about pages never shuffle the listings.
+    The records themselves, cut down to `fields`, stay packed in `listings` until
+    `unpack_records` is given the same fields. Only a bad fetch keeps its body.
     """
-    records = f"size(filter(props, element -> {json_values.is_object('element')}))"
+    is_valid = F.isnull("reason")
     return (
         open_bodies(pages)
         .select(
             *FETCH,
             "reason",
-            "total_pages",
-            F.expr(records).cast("bigint").alias("records"),
-            F.when(F.col("reason").isNotNull(), F.col("response_body")).alias("response_body"),
+            F.when(is_valid, F.col("total_pages")).alias("total_pages"),
+            F.when(~is_valid, F.col("response_body")).alias("response_body"),
+            F.when(is_valid, _packed_records(fields)).alias("listings"),
         )
-        .distinct()
+        .withColumn("records", F.array_size("listings").cast("bigint"))
     )
 
 
+def _packed_records(fields: Sequence[Field]) -> Column:
+    """The objects of `props` as structs of `number`, `field_0`, `field_1` and so on.
+
+    One cast takes each object apart, which is several times quicker than a search for every key.
+    """
+    keys = list(dict.fromkeys(field.path[0] for field in fields))
+    by_key = ", ".join(f"{sql_name(key)}: variant" for key in keys)
+    # Keys may differ in case alone, which Spark cannot tell apart by name.
+    by_position = ", ".join(f"key_{index}: variant" for index in range(len(keys)))
+    objects = f"CAST(try_cast(props AS array<struct<{by_key}>>) AS array<struct<{by_position}>>)"
+
+    values = ["CAST(position + 1 AS bigint) AS number"]
+    for index, ((key, *inner_path), data_type) in enumerate(fields):
+        value = json_values.member(f"record.key_{keys.index(key)}", inner_path)
+        if data_type == json_values.MIXED:
+            # An object is not a leaf: its members have columns of their own.
+            value = f"IF({json_values.is_object(value)}, NULL, {value})"
+        values.append(f"{json_values.typed(value, data_type)} AS field_{index}")
+    packed = f"IF(record IS NULL, NULL, struct({', '.join(values)}))"
+    return F.expr(f"filter(transform({objects}, (record, position) -> {packed}), it -> it IS NOT NULL)")
+
+
+def unpack_records(
+    fetches: DataFrame, fields: Sequence[Field], keep: Sequence[str] = (DAY,)
+) -> DataFrame:
+    """One row per record of parsed pages: each field under its flat name, followed by `keep`.
+
+    `keep` names columns of the fetch, or `record_number`, the record's place on its page from 1.
+    """
+    columns = [f"field_{index} AS {sql_name(field.name)}" for index, field in enumerate(fields)]
+    records = fetches.select("*", F.inline("listings")).withColumnRenamed("number", "record_number")
+    return records.selectExpr(*columns, *keep)
+
+
+def fetch_log(fetches: DataFrame) -> DataFrame:
+    """One narrow row per fetch of parsed pages, so that judging pages never shuffles listings."""
+    return fetches.drop("listings").distinct()
+
+
 def bad_fetches(log: DataFrame) -> DataFrame:
     """The bad fetches of a log, with `recovered` if another fetch of the page was good."""
     good = log.where("reason IS NULL").select(*PAGE, F.lit(True).alias("recovered")).distinct()
@@ -106,9 +154,11 @@ def kept_fetches(fetches: DataFrame) -> DataFrame:
     return top_rows(fetches.where("reason IS NULL"), PAGE, newest_first, 1).drop("rank")
 
 
-def kept_pages(pages: DataFrame) -> DataFrame:
-    """The landed rows of the latest valid fetch of each page."""
-    return kept_fetches(open_bodies(pages)).select(*pages.columns)
+def kept_records(
+    pages: DataFrame, fields: Sequence[Field] = RECORD_FIELDS, keep: Sequence[str] = (DAY,)
+) -> DataFrame:
+    """The flat records of each landed page's latest valid fetch, in complete captures or not."""
+    return unpack_records(kept_fetches(parse_pages(pages, fields)), fields, keep)
 
 
 def capture_status(log: DataFrame) -> DataFrame:
@@ -141,30 +191,8 @@ def capture_status(log: DataFrame) -> DataFrame:
     )
 
 
-def page_records(pages: DataFrame) -> DataFrame:
-    """One row per listing object of each valid body, as the VARIANT column `record`.
-
-    `record_number` is the object's position on its page, from 1.
-    """
-    carried = [name for name in pages.columns if name != "response_body"]
-    valid_props = F.when(F.col("reason").isNull(), F.col("props"))
-    return (
-        open_bodies(pages)
-        .select(*carried, F.posexplode(valid_props).alias("position", "record"))
-        .where(json_values.is_object("record"))
-        .select(*carried, (F.col("position") + 1).cast("bigint").alias("record_number"), "record")
-    )
-
-
-def flatten_records(
-    records: DataFrame, fields: Sequence[Field] = RECORD_FIELDS, keep: Sequence[str] = (DAY,)
-) -> DataFrame:
-    """Give each field of `record` a typed column under its flat name, followed by `keep`."""
-    columns = []
-    for field in fields:
-        value = json_values.member("record", field.path)
-        if field.data_type == json_values.MIXED:
-            # An object is not a leaf: its members have columns of their own.
-            value = f"IF({json_values.is_object(value)}, NULL, {value})"
-        columns.append(f"{json_values.typed(value, field.data_type)} AS {sql_name(field.name)}")
-    return records.selectExpr(*columns, *keep)
+def untyped_records(pages: DataFrame) -> DataFrame:
+    """One row per listing object of each valid body: its day, and the VARIANT column `record`."""
+    valid_props = F.when(F.isnull("reason"), F.col("props"))
+    records = open_bodies(pages).select(DAY, F.explode(valid_props).alias("record"))
+    return records.where(json_values.is_object("record"))

@@ -11,11 +11,6 @@ from hearthlake.session import default_setting
 MAX_ROWS_PER_FILE = 5_000_000
 
 
-def cluster_by(rows: DataFrame, column: str) -> DataFrame:
-    """Bring equal values together for writing. Spark splits large groups and merges small ones."""
-    return rows.hint("rebalance", column)
-
-
 def write_partitions(rows: DataFrame, location: str, column: str) -> None:
     """Write Snappy Parquet, replacing only the partitions that the rows fall in."""
     # Each file has a fixed cost, so even a small write of many partitions needs many tasks.

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthlake.sources.inputs import read_input
-from hearthlake.sources.pages import PAGE, flatten_records, kept_pages, page_records
+from hearthlake.sources.pages import PAGE, kept_records
 
 
 def page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat records of every page's latest valid fetch, each with the page it came from."""
-    pages = kept_pages(read_input(spark, data_dir, "search_pages"))
-    return flatten_records(page_records(pages), keep=[*PAGE, "record_number"])
+    return kept_records(read_input(spark, data_dir, "search_pages"), keep=[*PAGE, "record_number"])

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthlake.operators.days import distinct_days
+from hearthlake.operators.layout import cluster_by
 from hearthlake.sources.files import Folder, Journal, writer_lock
-from hearthlake.sources.parquet import cluster_by, read_folders, write_partitions
+from hearthlake.sources.parquet import read_folders, write_partitions
 
 _PART = "part"
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthlake.schemas import DAY, record_fields
 from hearthlake.sources.files import Folder, writer_lock
-from hearthlake.sources.pages import CAPTURE, PAGE, flatten_records, open_bodies, page_records
+from hearthlake.sources.pages import CAPTURE, PAGE, parse_pages, unpack_records
 from hearthlake.sources.parquet import read_folders
 from hearthlake.sources.versioned_table import VersionedTable
 from hearthlake.streaming.feeds import catch_up
@@ -17,18 +17,26 @@ _FETCHES = """fetch_id bigint, search_id bigint, as_of_date date, page_num bigin
     fetched_at timestamp, total_pages bigint"""
 _STATUS = """search_id bigint, as_of_date date, started_at timestamp, completed_at timestamp,
     valid_pages bigint, failed_fetches bigint"""
+PAGES_PER_BLOCK = 65_536
 
 
 def append_records(pages: DataFrame, location: str) -> DataFrame:
     """Append the records of each new fetch to a table, exactly once, and return the table.
 
-    Spark's state store remembers only fetch ids, so a copy is dropped however late it comes, and
-    before it is parsed. The file sink's commit log makes a replayed batch invisible.
+    Spark's state store remembers only fetch ids, so a copy is dropped however late it comes. The
+    file sink's commit log makes a replayed batch invisible.
     """
+    fields = record_fields(*_RECORD_FIELDS)
     keep = ["fetch_id", "record_number", *PAGE]
-    records = page_records(pages.dropDuplicates(["fetch_id"]))
-    rows = flatten_records(records, record_fields(*_RECORD_FIELDS), keep)
-    rows = rows.select(*keep, *_RECORD_FIELDS)
+    fetches = (
+        parse_pages(pages, fields)
+        .where("reason IS NULL")
+        # A flood of copies of one fetch is thinned by many tasks before the rest meet in one.
+        .select("fetch_id", *PAGE, "listings", F.spark_partition_id().alias("salt"))
+        .dropDuplicates(["fetch_id", "salt"])
+        .dropDuplicates(["fetch_id"])
+    )
+    rows = unpack_records(fetches, fields, keep).select(*keep, *_RECORD_FIELDS)
     table = f"{location}/records"
     with writer_lock(Folder(pages.sparkSession, location)):
         writer = rows.writeStream.format("parquet").partitionBy(DAY).trigger(availableNow=True)
@@ -42,24 +50,45 @@ def track_captures(pages: DataFrame, location: str) -> DataFrame:
     status = VersionedTable(pages.sparkSession, f"{location}/status", _STATUS, DAY)
 
     def fold(batch: DataFrame, days: list[date]) -> None:
-        if_valid = F.when(F.isnull("reason"), F.col("total_pages"))
-        landed = open_bodies(batch).withColumn("total_pages", if_valid)
-        fetches.add_distinct(landed, days)
+        fetches.add_distinct(parse_pages(batch), days)
         status.replace(completion_times(fetches.read(days)), days)
 
     catch_up(pages, location, fold)
     return status.read()
 
 
-def completion_times(fetches: DataFrame) -> DataFrame:
+def completion_times(fetches: DataFrame, pages_per_block: int = PAGES_PER_BLOCK) -> DataFrame:
     """Per capture: when it started, and the first instant at which it had all announced pages.
 
     Takes one row per fetch, whose `total_pages` is null if the body was bad. The total can change
     while a capture is fetched, so each announced total is a chance to be complete: once it has been
     announced and pages 1 to it are in, unless a greater total has been announced by then.
     """
+    number = F.col("number")
+    capture = Window.partitionBy(*CAPTURE)
+    up_to_here = capture.orderBy(number)
+    beyond = capture.orderBy(number.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    has_all_pages = F.sum("needed_pages").over(up_to_here) >= number
+    ready_at = F.greatest("announced_at", F.max("last_arrival").over(up_to_here))
+    in_time = F.coalesce(ready_at < F.min("announced_at").over(beyond), F.lit(True))
+    completes = F.isnotnull("announced_at") & has_all_pages & in_time
+    return (
+        _stretches(_page_numbers(fetches), pages_per_block)
+        .withColumn("completed_at", F.when(completes, ready_at))
+        .groupBy(*CAPTURE)
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.min("completed_at").alias("completed_at"),
+            F.sum("valid_pages").alias("valid_pages"),
+            F.sum("failed_fetches").alias("failed_fetches"),
+        )
+    )
+
+
+def _page_numbers(fetches: DataFrame) -> DataFrame:
+    """Per capture and number: when that page first arrived, and when it was first the total."""
     is_page = F.col("is_page") & F.isnotnull("total_pages")
-    numbers = (
+    return (
         fetches.selectExpr("*", "stack(2, page_num, true, total_pages, false) AS (number, is_page)")
         .where("number IS NOT NULL")
         .groupBy(*CAPTURE, "number")
@@ -70,21 +99,26 @@ def completion_times(fetches: DataFrame) -> DataFrame:
             F.count_if(F.isnull("total_pages")).alias("failed_fetches"),
         )
     )
+
+
+def _stretches(numbers: DataFrame, pages_per_block: int) -> DataFrame:
+    """Merge the page numbers up to each announced total into one row, under its last `number`.
+
+    This is done block by block, so a capture of any length leaves only a few rows to sort.
+    """
     number = F.col("number")
-    capture = Window.partitionBy(*CAPTURE)
-    up_to_here = capture.orderBy(number)
-    beyond = capture.orderBy(number.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    downwards = Window.partitionBy(*CAPTURE, "block").orderBy(number.desc())
     needed_arrival = F.when(number >= 1, F.col("arrived_at"))
-    has_all_pages = F.count(needed_arrival).over(up_to_here) >= number
-    ready_at = F.greatest("announced_at", F.max(needed_arrival).over(up_to_here))
-    in_time = F.coalesce(ready_at < F.min("announced_at").over(beyond), F.lit(True))
-    completes = F.isnotnull("announced_at") & has_all_pages & in_time
     return (
-        numbers.withColumn("completed_at", F.when(completes, ready_at))
-        .groupBy(*CAPTURE)
+        numbers.withColumn("block", F.expr(f"number DIV {pages_per_block}"))
+        .withColumn("stretch", F.count("announced_at").over(downwards))
+        .groupBy(*CAPTURE, "block", "stretch")
         .agg(
+            F.max(number).alias("number"),
             F.min("started_at").alias("started_at"),
-            F.min("completed_at").alias("completed_at"),
+            F.min("announced_at").alias("announced_at"),
+            F.max(needed_arrival).alias("last_arrival"),
+            F.count(needed_arrival).alias("needed_pages"),
             F.count("arrived_at").alias("valid_pages"),
             F.sum("failed_fetches").alias("failed_fetches"),
         )

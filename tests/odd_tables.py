@@ -107,6 +107,7 @@ def odd_panel(rng: random.Random) -> list[dict]:
 def odd_pages(rng: random.Random) -> list[dict]:
     """Fetches that fail, repeat, tie in time and disagree about their capture's length."""
     rows = [fetch(bad, page=number, search=9) for number, bad in enumerate(BAD_BODIES)]
+    rows.append(fetch('{"props": [{"zpid": 5, "zpid": 5}], "totalPages": 1}', 1, 31, search=8))
     for capture in (31, 33, 38):
         for search in range(1, 7):
             total = rng.randrange(4)

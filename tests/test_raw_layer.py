@@ -10,7 +10,7 @@ from hearthlake.plans.raw import build_raw, load_pages
 from hearthlake.schemas import RAW, NameCollision
 from hearthlake.sources.day_table import DayTable, SchemaConflict
 from hearthlake.sources.inference import infer_fields
-from hearthlake.sources.pages import flatten_records, open_bodies, page_records
+from hearthlake.sources.pages import kept_records, open_bodies, untyped_records
 from tests.builders import body, day, fetch, land, pages_frame, stored_files
 from tests.comparing import assert_same_rows, run_duckdb
 
@@ -29,6 +29,7 @@ REASONS = {
     '{"props": {}, "totalPages": 1}': "no_props",
     '{"props": [], "totalpages": 1}': "no_total_pages",
     '{"props": [], "totalPages": true}': "no_total_pages",
+    '{"props": [{"zpid": 1, "zpid": 2}], "totalPages": 1}': None,
     '\n{"props": [],\n "totalPages": 0}\n': None,
 }
 
@@ -45,7 +46,7 @@ def test_a_wrongly_typed_value_is_null_and_spares_its_neighbours(spark):
         {"zpid": "2", "price": 1.2e3, "zipcode": "04401", "livingArea": 1200.5},
         {"zpid": 3.5, "price": {"amount": 1}, "ZIPCODE": "04401", "livingArea": True},
     )
-    records = flatten_records(page_records(pages_frame(spark, fetch(response))))
+    records = kept_records(pages_frame(spark, fetch(response)))
     assert records.dtypes == spark.createDataFrame([], RAW).dtypes
     assert_same_rows(
         records.select("zpid", "price", "zipcode", "livingarea"),
@@ -143,7 +144,7 @@ def test_inference_loads_the_same_records_as_the_declaration(spark, sample_dir):
 )
 def test_two_paths_may_not_share_a_column(spark, records):
     with pytest.raises(NameCollision):
-        infer_fields(page_records(pages_frame(spark, fetch(body(*records)))))
+        infer_fields(untyped_records(pages_frame(spark, fetch(body(*records)))))
 
 
 def test_later_captures_add_columns_but_cannot_retype_them(spark, lake):

@@ -10,9 +10,10 @@ from hearthlake.dashboard import filters, supply
 from hearthlake.operators.joins import join_groups
 from hearthlake.operators.metrics import market_metrics
 from hearthlake.operators.panel import daily_panel
+from hearthlake.schemas import RECORD_FIELDS
 from hearthlake.session import materialize, shared_folder
 from hearthlake.sources.inputs import read_input
-from hearthlake.sources.pages import flatten_records, page_records
+from hearthlake.sources.pages import parse_pages, unpack_records
 from tests.builders import day, executed_plan, frame
 
 
@@ -31,7 +32,8 @@ def test_metrics_read_seven_columns_and_aggregate_before_their_one_shuffle(spark
 
 
 def test_a_body_is_parsed_once_and_without_a_shuffle(spark, odd_dir):
-    plan = executed_plan(flatten_records(page_records(read_input(spark, odd_dir, "search_pages"))))
+    fetches = parse_pages(read_input(spark, odd_dir, "search_pages"), RECORD_FIELDS)
+    plan = executed_plan(unpack_records(fetches, RECORD_FIELDS))
     assert plan.count("parseJson") == 1 and "Exchange" not in plan
 
 
