@@ -13,6 +13,18 @@ MARKET = (DAY, "city", "zip_code")
 MEDIAN_ACCURACY = 10_000
 
 
+def listing_measures(panel: DataFrame) -> DataFrame:
+    """Each panel row's own four values, for tracing a market's median back to its homes."""
+    return panel.select(
+        *MARKET,
+        "zpid",
+        "price",
+        days_on_market().alias("days_on_market"),
+        price_per_square_ft().alias("price_per_square_ft"),
+        lot_acres().alias("lot_acres"),
+    )
+
+
 def market_metrics(
     panel: DataFrame,
     keys: Sequence[str] = MARKET,

@@ -11,14 +11,14 @@ and went between two captures never appears.
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthlake.functions.dates import on_days
-from hearthlake.functions.measures import listing_date
-from hearthlake.operators.days import day_range, each_day
+from hearthlake.functions.measures import has_id, has_usable_age, listing_date
+from hearthlake.operators.days import day_range, distinct_days, each_day
 from hearthlake.operators.layout import cluster_by
-from hearthlake.operators.shaping import conform
+from hearthlake.operators.shaping import conform, one_version_each, use_staged_names, with_listing_date
 from hearthlake.schemas import DAY
 from hearthlake.session import small_frame
 
@@ -89,6 +89,43 @@ def daily_panel(raw: DataFrame) -> DataFrame:
     return expand_owned(conform(raw), day_owners(capture_reach(raw)))
 
 
+def listing_panel(raw: DataFrame) -> DataFrame:
+    """A panel in which days are owned listing by listing, so that each home is there exactly once.
+
+    A sighting supplies the days since the listing's previous one, back to its listing date at
+    most. A home that captures first saw weeks late thus gets the days that `daily_panel` leaves
+    to earlier captures. In return, past days change as new captures arrive.
+    """
+    sightings = (
+        raw.where(has_id() & has_usable_age())
+        .transform(one_version_each)
+        .transform(use_staged_names)
+        .transform(with_listing_date)
+    )
+    previous = F.lag(DAY).over(Window.partitionBy("zpid").orderBy(DAY))
+    ranges = sightings.withColumn("first_day", F.greatest("listing_date", F.date_add(previous, 1)))
+    return expand_daily(ranges, F.col("first_day"), F.col(DAY)).drop("first_day")
+
+
+def listing_calendar(raw: DataFrame) -> DataFrame:
+    """Every day from the earliest listing date to the latest capture, with the homes listed on it.
+
+    `is_capture_day` marks the days on which the market was really seen.
+    """
+    captures = distinct_days(raw)
+    reach = capture_reach(raw)
+    days = day_range(min(reach.values()), captures[-1]) if reach else []
+    calendar = small_frame(
+        raw.sparkSession,
+        [(day, day in captures) for day in days],
+        f"{DAY} date, is_capture_day boolean",
+    )
+    starts = raw.groupBy(listing_date().alias(DAY)).agg(
+        F.count_distinct("zpid").alias("new_listings")
+    )
+    return calendar.join(starts, DAY, "left").fillna({"new_listings": 0})
+
+
 def daily_totals(panel: DataFrame) -> DataFrame:
     """Control totals per day, for comparing two builds of the panel."""
     return panel.groupBy(DAY).agg(

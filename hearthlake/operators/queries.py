@@ -1,8 +1,11 @@
 """The panel and its metrics computed straight from the raw captures, without writing a table."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthlake.operators import metrics, panel, shaping
+from hearthlake.operators.days import distinct_days
 from hearthlake.sources.inputs import read_input
 
 
@@ -29,3 +32,24 @@ def unit_aware_market_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def whole_number_market_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market metrics under integer division, to compare with tables built that way."""
     return metrics.market_metrics(expand_daily(spark, data_dir), integer_division=True)
+
+
+def per_listing_market_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market metrics with every home counted once a day, also those first seen late."""
+    return metrics.market_metrics(panel.listing_panel(read_input(spark, data_dir, "raw_listings")))
+
+
+def active_on_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of all captures whose homes were already listed on the day of the first capture."""
+    raw = read_input(spark, data_dir, "raw_listings")
+    return panel.active_on(shaping.conform(raw), min(distinct_days(raw), default=date.today()))
+
+
+def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar from the earliest listing to the latest capture, with each day's new homes."""
+    return panel.listing_calendar(read_input(spark, data_dir, "raw_listings"))
+
+
+def listing_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each panel row's price, age, price per square foot and lot in acres."""
+    return metrics.listing_measures(read_input(spark, data_dir, "staged_listings"))

@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthlake.functions.measures import SQUARE_FEET_PER_ACRE, listing_date, lot_unit
+from hearthlake.functions.measures import SQUARE_FEET_PER_ACRE, has_id, listing_date, lot_unit
 from hearthlake.functions.text import sql_name
+from hearthlake.operators.ranking import top_rows
 from hearthlake.schemas import DAY, RAW, STAGED_NAMES, flat_name, reject_collisions
 
+# The raw columns that the market metrics depend on, in the order in which they pick a version.
+_METRIC_INPUTS = ("price", "daysonzillow", "livingarea", "lotareavalue", "city", "zipcode")
+
 
 def _leaf_paths(schema: StructType) -> list[tuple[str, ...]]:
     paths = []
@@ -72,6 +76,13 @@ def lots_in_square_feet(raw: DataFrame) -> DataFrame:
     )
 
 
+def one_version_each(raw: DataFrame) -> DataFrame:
+    """Keep one row per listing and capture: the dearest. Rows without an id all stay."""
+    greatest_first = [F.desc(name) for name in _METRIC_INPUTS]
+    chosen = top_rows(raw.where(has_id()), ["zpid", DAY], greatest_first, 1, "version")
+    return chosen.drop("version").unionByName(raw.where(~has_id()))
+
+
 def use_staged_names(raw: DataFrame) -> DataFrame:
     """Keep the staged fields, under their staged names, and the capture day."""
     return raw.selectExpr(*(f"{old} AS {new}" for old, new in STAGED_NAMES.items()), DAY)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.functions.dates import on_days
+from hearthlake.operators import shaping
 from hearthlake.operators.days import distinct_days
 from hearthlake.schemas import BIGINT, DAY, DOUBLE, RECORD_FIELDS, Field
 from hearthlake.session import intermediate
@@ -75,6 +76,18 @@ def load_pages(
             return target.replace_days(unpack_records(chosen, fields), days, sources=sources)
 
 
+def load_records(records: DataFrame, target: DayTable, day: date | None = None) -> list[date]:
+    """Load records that did not come in pages, such as an export of a table built by another tool.
+
+    Nested fields are flattened, and declared ones take their declared types. The records are dated
+    `day`, or else by their own `as_of_date`, or else today. Each day they bring is replaced.
+    """
+    flat = shaping.flatten_structs(records)
+    if day or DAY not in flat.columns:
+        flat = shaping.stamp_capture(flat, day)
+    return target.replace_days(shaping.with_declared_types(flat))
+
+
 def _fingerprints(pages: DataFrame, mode: str) -> dict[date, str]:
     """Per capture day, a label that changes with its set of fetches. Reads two narrow columns."""
     label = F.concat_ws(":", F.lit(mode), F.count("*"), F.bit_xor(F.xxhash64("fetch_id")))

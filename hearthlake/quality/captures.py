@@ -1,4 +1,4 @@
-"""Audits of raw captures: invalid values, drifting columns and listings that disagree."""
+"""Audits of raw captures: invalid values, sudden changes and listings that disagree."""
 
 from collections.abc import Sequence
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hearthlake.functions.geo import has_position
 from hearthlake.functions.measures import has_id, has_usable_age
 from hearthlake.functions.text import is_blank
-from hearthlake.operators.days import distinct_days
+from hearthlake.operators.days import distinct_days, fill_days
 from hearthlake.operators.joins import join_groups
 from hearthlake.operators.shaping import drop_repeats
 from hearthlake.schemas import BIGINT, BOOLEAN, DAY, DOUBLE, RAW, SHOWINGS, STAGED_NAMES, STRING
@@ -80,6 +80,24 @@ def column_profile(raw: DataFrame) -> DataFrame:
     )
 
 
+def volume_alerts(raw: DataFrame, usual_captures: int = 4, tolerance: float = 0.25) -> DataFrame:
+    """Per capture and state: its listings, their mean over the captures before, and an `alert`.
+
+    A search that quietly returns less raises no error. The alert is `drop` or `surge` where the
+    count strays from the usual one by more than the `tolerance`, and null otherwise.
+    """
+    counts = raw.groupBy("state", DAY).agg(F.count_distinct("zpid").alias("listings"))
+    before = Window.partitionBy("state").orderBy(DAY).rowsBetween(-usual_captures, -1)
+    listings, usual = F.col("listings"), F.col("usual_listings")
+    is_drop, is_surge = listings < (1 - tolerance) * usual, listings > (1 + tolerance) * usual
+    return (
+        fill_days(counts, ["state"], distinct_days(raw))
+        .fillna(0)
+        .withColumn("usual_listings", F.avg(listings).over(before))
+        .withColumn("alert", F.when(is_drop, "drop").when(is_surge, "surge"))
+    )
+
+
 def conflicting_rows(raw: DataFrame) -> DataFrame:
     """Listings that one capture holds in several versions, and the columns in which they differ.
 

@@ -38,6 +38,27 @@ def calendar_gaps(panel: DataFrame) -> DataFrame:
     return laid_over.select(DAY, "row_count", "surplus_rows", "gap_days")
 
 
+def reconcile_curated(panel: DataFrame, curated: DataFrame) -> DataFrame:
+    """Per day: the panel's rows, the rows that the curated metrics count, and whether they agree.
+
+    `status` is `ok`, `not_curated`, `not_staged`, or `stale` if the day changed since curating.
+    """
+    staged_rows, curated_rows = F.col("staged_rows"), F.col("curated_rows")
+    status = (
+        F.when(curated_rows == 0, "not_curated")
+        .when(staged_rows == 0, "not_staged")
+        .when(staged_rows != curated_rows, "stale")
+        .otherwise("ok")
+    )
+    return (
+        panel.selectExpr(DAY, "1 AS staged_rows", "0 AS curated_rows")
+        .union(curated.selectExpr(DAY, "0", "total_listings"))
+        .groupBy(DAY)
+        .agg(F.sum(staged_rows).alias("staged_rows"), F.sum(curated_rows).alias("curated_rows"))
+        .withColumn("status", status)
+    )
+
+
 def day_lineage(raw: DataFrame) -> DataFrame:
     """Per panel day: the capture that supplies it, its lag, and the listings it has and misses.
 

@@ -7,6 +7,7 @@ from hearthlake.functions.geo import earth_point, great_circle_km, on_globe
 from hearthlake.functions.text import fold_city, is_blank
 from hearthlake.operators.joins import join_groups
 from hearthlake.operators.neighbours import home_cell, with_cells_in_reach
+from hearthlake.session import materialize
 
 MAX_REPAIR_KM = 25.0
 _POSITION = ["latitude", "longitude"]
@@ -59,6 +60,21 @@ def repair_zip_codes(
     )
 
 
+def with_repaired_places(raw: DataFrame, zip_areas: DataFrame) -> DataFrame:
+    """The raw rows under their canonical city and repaired ZIP code, each null if there is none."""
+    cities = materialize(canonical_cities(raw).drop("listings"))
+    # A repair depends on the text and the position alone, so listings that share them share it.
+    places = raw.select("zipcode", *_POSITION, F.lit(None).cast("bigint").alias("zpid"))
+    repairs = materialize(repair_zip_codes(places, zip_areas).drop("zpid"))
+    named = join_groups(raw, cities, ["state", "city"], "left")
+    zip_code = F.expr("IF(repaired_by IS NULL, zipcode, repaired_zip)")
+    return (
+        join_groups(named, repairs, ["zipcode", *_POSITION], "left")
+        .withColumns({"city": F.col("canonical_city"), "zipcode": zip_code})
+        .drop("canonical_city", "repaired_zip", "repaired_by")
+    )
+
+
 def _nearest_centres(positions: DataFrame, zip_areas: DataFrame, max_km: float) -> DataFrame:
     """Each position's `nearest` ZIP code. A position meets only the centres that reach its cell."""
     reach = float(max_km)

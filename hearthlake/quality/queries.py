@@ -2,7 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthlake.quality import captures, landing, panel_days, partitions, places, search_areas
+from hearthlake.operators.metrics import market_metrics
+from hearthlake.operators.panel import daily_panel
+from hearthlake.quality import (
+    captures,
+    cleaning,
+    fetching,
+    landing,
+    panel_days,
+    partitions,
+    places,
+    search_areas,
+)
 from hearthlake.sources.inputs import read_input
 from hearthlake.sources.lake import Lake
 from hearthlake.sources.pages import PAGE
@@ -25,6 +36,21 @@ def page_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.field_census(read_input(spark, data_dir, "search_pages"))
 
 
+def fetch_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests of each hour, and how many of them broke the service's rate limit."""
+    return fetching.request_rates(read_input(spark, data_dir, "search_pages"))
+
+
+def page_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many listings of each capture slid onto a second page while it was fetched."""
+    return fetching.page_drift(read_input(spark, data_dir, "search_pages"))
+
+
+def search_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each search's listings no other search found."""
+    return fetching.search_overlap(read_input(spark, data_dir, "search_pages"))
+
+
 def search_area_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captured rows inside the standing search's box and regions."""
     raw = read_input(spark, data_dir, "raw_listings")
@@ -75,6 +101,11 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return captures.column_profile(read_input(spark, data_dir, "raw_listings"))
 
 
+def capture_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's listings per capture, flagged where they suddenly drop or surge."""
+    return captures.volume_alerts(read_input(spark, data_dir, "raw_listings"))
+
+
 def conflicting_listing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings that one capture holds in several versions."""
     return captures.conflicting_rows(read_input(spark, data_dir, "raw_listings"))
@@ -89,3 +120,13 @@ def repair_zip_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A known ZIP code for listings whose own is missing or malformed."""
     raw = read_input(spark, data_dir, "raw_listings")
     return places.repair_zip_codes(raw, read_input(spark, data_dir, "zip_areas"))
+
+
+def clean_market_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market metrics after cities, ZIP codes, lot units, prices and repeats are mended."""
+    return (
+        read_input(spark, data_dir, "raw_listings")
+        .transform(cleaning.clean_captures, read_input(spark, data_dir, "zip_areas"))
+        .transform(daily_panel)
+        .transform(market_metrics)
+    )

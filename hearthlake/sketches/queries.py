@@ -10,16 +10,14 @@ from hearthlake.sources.lake import Lake
 def approx_distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different homes each city and month had, from stored daily sketches."""
     panel = read_input(spark, data_dir, "staged_listings")
-    lake = Lake.scratch(spark)
-    table = rollups.store_summaries(lake, "listing_sketches", rollups.listing_summaries, panel)
+    table = rollups.store_listing_summaries(Lake.scratch(spark), panel)
     return rollups.distinct_listings(table.read())
 
 
 def approx_price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price percentiles per city and month, from stored daily sketches."""
     panel = read_input(spark, data_dir, "staged_listings")
-    lake = Lake.scratch(spark)
-    table = rollups.store_summaries(lake, "price_sketches", rollups.price_summaries, panel)
+    table = rollups.store_price_summaries(Lake.scratch(spark), panel)
     return rollups.price_percentiles(table.read())
 
 

@@ -42,10 +42,19 @@ def price_summaries(panel: DataFrame) -> DataFrame:
     )
 
 
-def store_summaries(
+def store_listing_summaries(lake: Lake, panel: DataFrame) -> DayTable:
+    """Add the panel's new days to `curated.listing_sketches`."""
+    return _store(lake, "listing_sketches", listing_summaries, panel)
+
+
+def store_price_summaries(lake: Lake, panel: DataFrame) -> DayTable:
+    """Add the panel's new days to `curated.price_sketches`."""
+    return _store(lake, "price_sketches", price_summaries, panel)
+
+
+def _store(
     lake: Lake, name: str, summarize: Callable[[DataFrame], DataFrame], panel: DataFrame
 ) -> DayTable:
-    """Summarize the panel days that the curated table `name` does not have yet."""
     summaries = summarize(panel)
     table = lake.table("curated", name, summaries.schema)
     table.add_days(summaries, distinct_days(panel))

@@ -1,14 +1,16 @@
-"""The layers' table format: plain Parquet with one `as_of_date=YYYY-MM-DD` folder per day."""
+"""A layer's table: plain Parquet with one `as_of_date=YYYY-MM-DD` folder per day."""
 
+import logging
 from collections.abc import Iterable, Mapping
 from contextlib import AbstractContextManager, suppress
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from hearthlake.functions.dates import on_days
+from hearthlake.functions.dates import on_days, partition_key
 from hearthlake.operators.days import distinct_days
 from hearthlake.operators.layout import cluster_by
 from hearthlake.schemas import DATE, DAY
@@ -16,6 +18,8 @@ from hearthlake.sources import catalog
 from hearthlake.sources.files import LOCK_WAIT_SECONDS, Folder, Journal, writer_lock
 from hearthlake.sources.parquet import read_folders, write_partitions
 
+_log = logging.getLogger(__name__)
+
 
 class SchemaConflict(ValueError):
     """A write would change the type of a column."""
@@ -119,6 +123,13 @@ class DayTable:
         schema = self.schema() or StructType([StructField(DAY, DATE)])
         return read_folders(self.spark, folders, schema, basePath=self.location)
 
+    def inventory(self) -> DataFrame:
+        """One row per finished day: its `partition_key`, `row_count` and number of `files`."""
+        files = self.read().groupBy(DAY, F.input_file_name()).count()
+        return files.groupBy(DAY, partition_key(DAY).alias("partition_key")).agg(
+            F.sum("count").alias("row_count"), F.count("*").alias("files")
+        )
+
     def add_days(self, rows: DataFrame, days: Iterable[date] | None = None) -> list[date]:
         """Like `replace_days`, but days that the table has are skipped: history is written once."""
         with self.lock():
@@ -188,6 +199,7 @@ class DayTable:
         written = (self._locations().keys() & set(days)) - emptied
         self._journal.append(pending.finishing(written, sources).as_json())
         self.withdraw_days(emptied)
+        _log.info("%s: %d day(s) written, %d withdrawn", self.location, len(written), len(emptied))
         return sorted(written)
 
     def _state(self) -> _State:

@@ -1,10 +1,15 @@
-"""The input tables of a data folder, each a Parquet file or folder called `<name>.parquet`."""
+"""The input tables of a data folder, each a Parquet file or folder called `<name>.parquet`.
+
+A lake's root is a data folder too. Its raw and staged tables stand in for the two of listings.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType
 
 from hearthlake import schemas
 from hearthlake.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, schema_of
+from hearthlake.sources.day_table import DayTable
+from hearthlake.sources.lake import LAYERS
 
 INPUT_SCHEMAS = {
     "search_pages": schemas.PAGES,
@@ -53,4 +58,10 @@ def input_path(data_dir: str, name: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table under its declared schema, which spares a pass over the footers."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
+    schema = INPUT_SCHEMAS[name]
+    layer, _, table_name = name.partition("_")
+    if layer in LAYERS:
+        table = DayTable(spark, f"{data_dir}/{layer}/{table_name}", schema)
+        if table.days():
+            return table.read().select(*schema.names)
+    return spark.read.schema(schema).parquet(input_path(data_dir, name))

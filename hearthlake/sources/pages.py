@@ -5,10 +5,10 @@ is its latest valid one. A *capture* is all pages of one search on one day.
 """
 
 from collections.abc import Sequence
-from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from hearthlake.functions import json_values
 from hearthlake.functions.dates import parse_day
@@ -16,12 +16,12 @@ from hearthlake.functions.text import sql_name
 from hearthlake.operators.joins import join_groups
 from hearthlake.operators.ranking import top_rows
 from hearthlake.schemas import BIGINT, DAY, PAGES, RECORD_FIELDS, Field
-from hearthlake.session import setting
 
 CAPTURE = ["search_id", DAY]
 PAGE = [*CAPTURE, "page_num"]
 FETCH = ["fetch_id", *PAGE, "fetched_at"]
 
+_WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _PAGE_FILE = r"/as_of_date=([^/]+)/(?:search_id=([0-9]+)/)?page-([0-9]+)[^/]*\.json$"
 
 
@@ -31,12 +31,19 @@ def read_pages(spark: SparkSession, location: str, file_format: str = "parquet")
     `parquet` files hold such rows already. `json` files hold one response each, saved as
     `as_of_date=YYYY-MM-DD/[search_id=N/]page-N*.json`; the file's time is that of the fetch.
     """
+    return load_landed(spark.read, location, file_format)
+
+
+def load_landed(
+    reader: DataFrameReader | DataStreamReader, location: str, file_format: str
+) -> DataFrame:
+    """What `read_pages` does, through a batch or a stream reader."""
     if file_format == "parquet":
-        return spark.read.schema(PAGES).parquet(location)
+        return reader.schema(PAGES).parquet(location)
     if file_format != "json":
         raise ValueError(f"pages are landed as parquet or json, not {file_format!r}")
-    files = spark.read.load(
-        location, "binaryFile", pathGlobFilter="page-*.json", recursiveFileLookup=True
+    files = reader.load(
+        location, "binaryFile", _WHOLE_FILES, pathGlobFilter="page-*.json", recursiveFileLookup=True
     )
     day, search, page = (F.regexp_extract("path", _PAGE_FILE, group) for group in (1, 2, 3))
     misplaced = F.raise_error(F.concat(F.lit("no capture day and page number in "), "path"))
@@ -50,17 +57,15 @@ def read_pages(spark: SparkSession, location: str, file_format: str = "parquet")
     )
 
 
-def repeated_keys_allowed(spark: SparkSession) -> AbstractContextManager[None]:
-    """Let the last of a JSON object's repeated keys win, in plans that are built in the block."""
-    return setting(spark, "spark.sql.variant.allowDuplicateKeys", "true")
-
-
 def open_bodies(pages: DataFrame) -> DataFrame:
     """Parse each body once, adding `props`, `total_pages` and `reason`.
 
     `reason` is null for a listing page. Otherwise it says what the body is instead: `empty`,
-    `not_json`, `no_props` or `no_total_pages`. No body makes this fail.
+    `not_json`, `no_props` or `no_total_pages`. No body makes this fail. Of a key that an object
+    repeats, the last value counts.
     """
+    # Spark reads this again whenever it copies the plan, so it has to stay on for the session.
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark's parser ignores whatever follows the first value. Parsing `[body, hash of body]`
     # exposes that: the hash comes second only if the body was one whole value.
     seal = "xxhash64(response_body)"
@@ -71,11 +76,10 @@ def open_bodies(pages: DataFrame) -> DataFrame:
         WHEN try_variant_get(sealed, '$[1]', 'bigint') IS DISTINCT FROM {seal} THEN 'not_json'
         WHEN props IS NULL THEN 'no_props'
         WHEN total_pages IS NULL THEN 'no_total_pages' END"""
-    with repeated_keys_allowed(pages.sparkSession):
-        # Behind a generator, the parse is not copied into every filter that uses its result.
-        parsed = pages.withColumn("sealed", F.expr(f"explode(array({sealed}))"))
     return (
-        parsed.withColumn("props", F.expr("try_variant_get(sealed, '$[0].props', 'array<variant>')"))
+        # Behind a generator, the parse is not copied into every filter that uses its result.
+        pages.withColumn("sealed", F.expr(f"explode(array({sealed}))"))
+        .withColumn("props", F.expr("try_variant_get(sealed, '$[0].props', 'array<variant>')"))
         .withColumn("total_pages", F.expr(total_pages))
         .withColumn("reason", F.expr(reason))
         .drop("sealed")

@@ -2,10 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthlake.operators.shaping import union_captures
 from hearthlake.sources.inputs import read_input
+from hearthlake.sources.lake import Lake
 from hearthlake.sources.pages import PAGE, kept_records
 
 
 def page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat records of every page's latest valid fetch, each with the page it came from."""
     return kept_records(read_input(spark, data_dir, "search_pages"), keep=[*PAGE, "record_number"])
+
+
+def union_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All that is known so far: the raw table with the landed pages' records stacked on it."""
+    landed = kept_records(read_input(spark, data_dir, "search_pages"), keep=PAGE)
+    return union_captures(read_input(spark, data_dir, "raw_listings"), landed)
+
+
+def list_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The partitions that the raw captures make once stored, with their rows and files."""
+    lake = Lake.scratch(spark)
+    lake.raw.add_days(read_input(spark, data_dir, "raw_listings"))
+    return lake.raw.inventory()

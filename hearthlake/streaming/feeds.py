@@ -1,24 +1,42 @@
 """File streams, and running one until it has caught up."""
 
+import logging
 from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from hearthlake.operators.days import distinct_days
 from hearthlake.sources.files import Folder, writer_lock
 from hearthlake.sources.inputs import INPUT_SCHEMAS, input_path
+from hearthlake.sources.pages import load_landed
+
+_log = logging.getLogger(__name__)
+
+
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    # Left alone, Spark skips a file that is dated a week before the newest, however late it lands.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def follow_folder(
     spark: SparkSession, location: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream of the Parquet files that land in a folder."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(location))
+    return _reader(spark, files_per_batch).schema(schema).parquet(str(location))
+
+
+def follow_pages(
+    spark: SparkSession,
+    location: str,
+    file_format: str = "parquet",
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """A stream of the responses that land in a folder, in either form that `read_pages` takes."""
+    return load_landed(_reader(spark, files_per_batch), str(location), file_format)
 
 
 def follow_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,8 +53,9 @@ def catch_up(
     Progress is kept under `location`, and a second job on the same location waits its turn.
     """
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         if days := distinct_days(batch):
+            _log.info("%s: batch %d brings %s to %s", location, batch_id, days[0], days[-1])
             fold(batch, days)
 
     with writer_lock(Folder(stream.sparkSession, location)):

@@ -1,9 +1,19 @@
 """The command line."""
 
+import json
+
+import pytest
+
 from hearthlake.catalogue import all_queries
 from hearthlake.cli import main
+from hearthlake.duckdb_sql import duckdb_sql
+from hearthlake.sources.inputs import input_path, read_input
 from tests.builders import body, day, fetch, land
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
+
+
+def run_on(lake, *command):
+    main([*map(str, command), "--root", lake.root, "--database-prefix", lake.database_prefix])
 
 
 def test_the_layers_one_by_one_and_then_sql_from_a_fresh_catalog(spark, tmp_path, capsys):
@@ -21,7 +31,8 @@ def test_the_layers_one_by_one_and_then_sql_from_a_fresh_catalog(spark, tmp_path
     ]
 
     statement, output = "SELECT as_of_date, median_listing_price FROM listings", tmp_path / "out"
-    main(["sql", "curated", statement, *root, "--database-prefix", "next_", "--output", str(output)])
+    options = ["--database-prefix", "next_", "--output", str(output)]
+    main(["sql", "curated", statement, *root, *options])
     assert_same_rows(spark.read.parquet(str(output)), [(day(-1), 100.0), (day(0), 100.0)])
 
 
@@ -31,3 +42,77 @@ def test_named_queries_are_listed_and_run(spark, odd_dir, capsys):
     assert [line.split()[0] for line in listed] == list(all_queries())
     main(["query", "pending_partitions", "--data", odd_dir])
     assert "waiting_since" in capsys.readouterr().out
+
+
+def test_imported_records_pass_through_the_layers_and_are_verified(spark, lake, tmp_path):
+    record = {"zpid": 1, "daysOnZillow": 1, "price": 100, "listing_sub_type": {"is_FSBA": True}}
+    nested, flat = tmp_path / "nested.json", tmp_path / "flat.csv"
+    nested.write_text(json.dumps(record))
+    flat.write_text(f"zpid,zipcode,daysonzillow,as_of_date\n2,04401,0,{day(1)} 00:00:00\n")
+    run_on(lake, "import", "--records", nested, "--records-format", "json", "--day", day(0))
+    run_on(lake, "import", "--records", flat, "--records-format", "csv")
+    assert_same_rows(
+        lake.raw.read().select("price", "zipcode", "listing_sub_type_is_fsba", "as_of_date"),
+        [(100.0, None, True, day(0)), (None, "04401", None, day(1))],
+    )
+
+    run_on(lake, "staged")
+    with pytest.raises(SystemExit, match=f"^{day(1)}: not_curated$"):
+        run_on(lake, "verify", "--since", day(1))
+    run_on(lake, "curated")
+    run_on(lake, "verify")
+
+    doubled = lake.staged.read([day(0)]).union(lake.staged.read([day(0)]))
+    lake.staged.replace_days(doubled, [day(-1), day(0)])
+    with pytest.raises(SystemExit, match=f"^{day(-1)}: not_staged\n{day(0)}: stale$"):
+        run_on(lake, "verify")
+    run_on(lake, "partitions", "staged", "--output", tmp_path / "partitions")
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "partitions")),
+        [(day(0), str(day(0)), 2, 1), (day(1), str(day(1)), 1, 1)],
+    )
+
+
+def test_jobs_and_named_queries_read_a_lakes_raw_table(spark, lake, odd_dir, tmp_path):
+    def assert_output(package, name):
+        output = spark.read.parquet(str(tmp_path / name))
+        assert_matches_sql(output, duckdb_sql(package, name), odd_dir)
+
+    lake.raw.add_days(read_input(spark, odd_dir, "raw_listings"))
+    run_on(lake, "validate", "--output", tmp_path / "validate_raw_captures")
+    assert_output("quality", "validate_raw_captures")
+    for command, name in [("current", "upsert_current_listings"), ("versions", "listing_versions")]:
+        run_on(lake, command, "--state", tmp_path / command, "--output", tmp_path / name)
+        assert_output("history", name)
+    main(["query", "market_flows", "--data", lake.root, "--output", f"{tmp_path}/market_flows"])
+    assert_output("history", "market_flows")
+
+
+def test_marts_are_built_from_a_lakes_staged_table(spark, lake, odd_dir):
+    lake.staged.add_days(read_input(spark, odd_dir, "staged_listings"))
+    run_on(lake, "schools", "--data", odd_dir)
+    schools = lake.sql("staged", "SELECT * FROM listing_schools")
+    in_order = schools.select("as_of_date", *schools.columns[:-1])
+    assert_matches_sql(in_order, duckdb_sql("plans", "stage_school_ratings"), odd_dir)
+
+    run_on(lake, "crime", "--data", odd_dir, "--since", day(-1))
+    assert lake.table("curated", "market_crime").days() == [day(-1), day(0)]
+    run_on(lake, "summarize")
+    summarized = lake.sql("curated", "SELECT sum(listing_days) FROM listing_sketches")
+    assert summarized.first()[0] == lake.staged.read().count()
+
+
+@pytest.mark.parametrize(
+    ("command", "table", "name"),
+    [
+        ("watch-pages completion --pages", "search_pages", "stream_capture_completion"),
+        ("watch-captures stays --captures", "raw_listings", "stream_market_stays"),
+        ("watch-filters --data {data} --captures", "raw_listings", "stream_new_listing_alerts"),
+    ],
+)
+def test_watching_a_folder(spark, odd_dir, tmp_path, command, table, name):
+    landing, state, output = (f"{tmp_path}/{folder}" for folder in ("landing", "state", "output"))
+    spark.read.parquet(input_path(odd_dir, table)).write.parquet(landing)
+    words = [word.format(data=odd_dir) for word in command.split()]
+    main([*words, landing, "--state", state, "--output", output])
+    assert_matches_sql(spark.read.parquet(output), duckdb_sql("streaming", name), odd_dir)

@@ -1,5 +1,6 @@
 """Streams and merges end with the batch answer however the rows are split, delayed or repeated."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -11,11 +12,12 @@ from hearthlake.history.current import current_listings, merge_captures
 from hearthlake.operators.panel import daily_panel
 from hearthlake.schemas import PAGES, RAW
 from hearthlake.sources.inputs import INPUT_SCHEMAS, input_path, read_input
+from hearthlake.sources.pages import fetch_log, parse_pages
 from hearthlake.sources.versioned_table import VersionedTable
 from hearthlake.streaming import alerts, market, pages
-from hearthlake.streaming.feeds import follow_folder
+from hearthlake.streaming.feeds import follow_folder, follow_pages
 from hearthlake.streaming.refresh import refresh_from_stream
-from tests.builders import body, day, fetch, land, listing, raw_frame, stored_files
+from tests.builders import body, day, fetch, instant, land, listing, raw_frame, stored_files
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 
@@ -101,6 +103,25 @@ def test_a_capture_that_turns_out_longer_is_taken_back(spark, lake, tmp_path):
     assert_same_rows(lake.sql("staged", panel), [(9, day(-1))])
 
 
+def test_json_pages_are_streamed_even_if_their_files_are_dated_long_ago(spark, lake, tmp_path):
+    folder = tmp_path / f"as_of_date={day(0)}"
+    folder.mkdir()
+    for page, modified in [(1, instant(60)), (2, instant(0))]:
+        assert lake.raw.days() == []
+        saved = folder / f"page-{page}.json"
+        saved.write_text(body({"zpid": page, "daysOnZillow": 0}, total_pages=2))
+        os.utime(saved, (0, modified.timestamp()))
+        refresh_from_stream(lake, follow_pages(spark, tmp_path, "json"))
+    assert_same_rows(lake.curated.read().select("as_of_date", "total_listings"), [(day(0), 2)])
+
+
+@pytest.mark.parametrize("pages_per_block", [1, 2])
+def test_completion_times_do_not_depend_on_the_block_size(spark, odd_dir, pages_per_block):
+    log = fetch_log(parse_pages(read_input(spark, odd_dir, "search_pages")))
+    result = pages.completion_times(log, pages_per_block)
+    assert_matches_sql(result, duckdb_sql("streaming", "stream_capture_completion"), odd_dir)
+
+
 def test_current_listings_do_not_depend_on_load_order(spark, odd_dir, tmp_path):
     table = current_listings(spark, str(tmp_path))
     first, second, third = deliveries(odd_dir, "raw_listings")
