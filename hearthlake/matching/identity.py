@@ -30,12 +30,11 @@ def near_duplicate_addresses(raw: DataFrame) -> DataFrame:
     ids and captures use them, and ids are paired only for spellings that match.
     """
     door = ["zipcode", "house_number", "unit"]
-    listed = materialize(
-        _folded_places(raw.where("zipcode IS NOT NULL"))
+    listed = (
+        materialize(_folded_places(raw.where("zipcode IS NOT NULL")).distinct())
         .withColumn("house_number", F.substring_index("address", " ", 1))
         .where(F.col("house_number").rlike("^[0-9]+$"))
         .withColumnRenamed("address", "text")
-        .distinct()
     )
     shared = (
         listed.groupBy(*door, "text")

@@ -76,6 +76,7 @@ def expand_owned(listings: DataFrame, owners: Mapping[date, date]) -> DataFrame:
     )
     weekly = (
         listings.where(on_days(set(owners.values())))
+        .where(F.col("listing_date") <= max(owners, default=None))
         .join(F.broadcast(spans), DAY)
         .where("listing_date <= span_end")
         .transform(cluster_by, "span_start")

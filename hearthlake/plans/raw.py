@@ -1,6 +1,6 @@
 """The raw job: landed search pages become flat listing records, dated by capture day."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -41,7 +41,6 @@ def load_pages(
     *,
     quarantine: Lake | None = None,
     infer_schema: bool = False,
-    retract: bool = False,
 ) -> list[date]:
     """Load the records of complete captures, replacing each day they bring. Returns those days.
 
@@ -49,31 +48,31 @@ def load_pages(
     the market. It goes to the `quarantine` lake's tables, as do bad responses. A day whose fetches
     are the same as at its last load is skipped without parsing a body.
 
-    With `infer_schema` the columns come from the records rather than the declaration. With
-    `retract`, a day loaded earlier leaves the table if none of its captures is complete any more.
+    With `infer_schema` the columns come from the records rather than the declaration.
     """
     with target.lock():
-        sources = _fingerprints(pages, "inferred" if infer_schema else "declared")
-        loaded = target.sources()
-        changed = {day for day, source in sources.items() if loaded.get(day) != source}
+        changed = _changed_days(pages, target, "inferred" if infer_schema else "declared")
         if not changed:
             target.register()
             return []
-
         pages = pages.where(on_days(changed))
-        fields = RECORD_FIELDS
-        if infer_schema:
-            fields = _fit_to_table(infer_fields(untyped_records(pages)), target)
-        with (
-            intermediate(parse_pages(pages, fields)) as fetches,
-            intermediate(capture_status(fetch_log(fetches))) as status,
-        ):
-            if quarantine:
-                _set_aside(quarantine, fetch_log(fetches), status, changed)
-            loadable = status.where("complete AND records > 0")
-            days = set(distinct_days(loadable)) | (changed & loaded.keys() if retract else set())
-            chosen = kept_fetches(fetches).join(loadable, CAPTURE, "left_semi")
-            return target.replace_days(unpack_records(chosen, fields), days, sources=sources)
+        fields = _inferred_fields(pages, target) if infer_schema else RECORD_FIELDS
+        with intermediate(parse_pages(pages, fields)) as fetches:
+            return _write_complete_captures(fetches, fields, changed, target, quarantine)
+
+
+def revise_days(fetches: DataFrame, lake: Lake) -> list[date]:
+    """Make raw days agree with all their parsed pages so far. Returns the days written.
+
+    Unlike `load_pages`, this takes back a day that it wrote if no capture of it is complete now.
+    """
+    with lake.raw.lock():
+        own = {day for day, source in lake.raw.sources().items() if source.startswith("streamed")}
+        changed = _changed_days(fetches, lake.raw, "streamed")
+        fetches = fetches.where(on_days(changed))
+        written = _write_complete_captures(fetches, RECORD_FIELDS, changed, lake.raw, lake)
+        lake.raw.withdraw_days(own.intersection(changed).difference(written))
+        return written
 
 
 def load_records(records: DataFrame, target: DayTable, day: date | None = None) -> list[date]:
@@ -88,10 +87,31 @@ def load_records(records: DataFrame, target: DayTable, day: date | None = None)
     return target.replace_days(shaping.with_declared_types(flat))
 
 
-def _fingerprints(pages: DataFrame, mode: str) -> dict[date, str]:
-    """Per capture day, a label that changes with its set of fetches. Reads two narrow columns."""
+def _changed_days(pages: DataFrame, target: DayTable, mode: str) -> dict[date, str]:
+    """The days whose fetches are not those of their last load, each with a label for its fetches.
+
+    This reads two narrow columns.
+    """
     label = F.concat_ws(":", F.lit(mode), F.count("*"), F.bit_xor(F.xxhash64("fetch_id")))
-    return dict(pages.select(DAY, "fetch_id").distinct().groupBy(DAY).agg(label).collect())
+    labels = pages.select(DAY, "fetch_id").distinct().groupBy(DAY).agg(label).collect()
+    loaded = target.sources()
+    return {day: source for day, source in labels if loaded.get(day) != source}
+
+
+def _write_complete_captures(
+    fetches: DataFrame,
+    fields: Sequence[Field],
+    sources: Mapping[date, str],
+    target: DayTable,
+    quarantine: Lake | None,
+) -> list[date]:
+    log = fetch_log(fetches)
+    with intermediate(capture_status(log)) as status:
+        if quarantine:
+            _set_aside(quarantine, log, status, sources.keys())
+        loadable = status.where("complete AND records > 0")
+        records = unpack_records(kept_fetches(fetches).join(loadable, CAPTURE, "left_semi"), fields)
+        return target.replace_days(records, distinct_days(loadable), sources=sources)
 
 
 def _set_aside(lake: Lake, log: DataFrame, status: DataFrame, days: Collection[date]) -> None:
@@ -102,14 +122,14 @@ def _set_aside(lake: Lake, log: DataFrame, status: DataFrame, days: Collection[d
     lake.table("quarantine", "incomplete_captures").replace_days(incomplete, days)
 
 
-def _fit_to_table(fields: Sequence[Field], target: DayTable) -> list[Field]:
-    """Keep a fractional column fractional in a week that happens to bring only whole numbers."""
+def _inferred_fields(pages: DataFrame, target: DayTable) -> list[Field]:
+    """The pages' fields. A fractional column stays so in a week that brings only whole numbers."""
     fractional = {column.name for column in target.schema() if column.dataType == DOUBLE}
     return [
         Field(field.path, DOUBLE)
         if field.data_type == BIGINT and field.name in fractional
         else field
-        for field in fields
+        for field in infer_fields(untyped_records(pages))
     ]
 
 

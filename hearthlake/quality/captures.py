@@ -12,6 +12,7 @@ from hearthlake.operators.days import distinct_days, fill_days
 from hearthlake.operators.joins import join_groups
 from hearthlake.operators.shaping import drop_repeats
 from hearthlake.schemas import BIGINT, BOOLEAN, DAY, DOUBLE, RAW, SHOWINGS, STAGED_NAMES, STRING
+from hearthlake.session import materialize
 from hearthlake.sources.lake import Lake
 
 
@@ -68,7 +69,7 @@ def column_profile(raw: DataFrame) -> DataFrame:
     is_null = F.isnull("whole") & F.isnull("fraction") & F.isnull("text")
     previous = F.lag("null_share").over(Window.partitionBy("column_name").orderBy(DAY))
     return (
-        _value_counts(raw, [DAY], names)
+        _value_counts(raw, names)
         .groupBy(DAY, "column_name")
         .agg(
             F.sum("count").alias("total_rows"),
@@ -105,45 +106,50 @@ def conflicting_rows(raw: DataFrame) -> DataFrame:
     the few listings with several rows are compared column by column.
     """
     listing = [DAY, "zpid"]
-    compared = [name for name in STAGED_NAMES if name != "zpid"]
-    repeated = (
+    compared = sorted(STAGED_NAMES.keys() - {"zpid"})
+    repeated = materialize(
         raw.where(has_id())
         .groupBy(*listing)
         .agg(F.count("*").alias("row_count"))
         .where("row_count > 1")
     )
-    versions = drop_repeats(join_groups(raw.select(*listing, *compared), repeated, listing))
-    summary = versions.groupBy(*listing, "row_count").agg(
-        F.count("*").alias("versions"),
-        F.min("price").alias("lowest_price"),
-        F.max("price").alias("highest_price"),
+    rows = raw.select(*listing, F.struct(*compared).alias("version"))
+    versions = join_groups(rows, repeated, listing).distinct()
+    conflicts = (
+        versions.groupBy(*listing)
+        .agg(F.count("*").alias("versions"), F.min("version").alias("least"))
+        .where("versions > 1")
     )
-    names = F.array_join(F.sort_array(F.collect_list("column_name")), ",")
-    differences = (
-        _value_counts(versions, listing, compared)
-        .groupBy(*listing, "column_name")
-        .count()
-        .where("count > 1")
-        .groupBy(*listing)
-        .agg(names.alias("differing_columns"))
-    )
-    return summary.join(differences, listing).select(
-        *listing, "row_count", "versions", "differing_columns", "lowest_price", "highest_price"
+    # A column varies if any version differs in it from the least one. Each column has one bit.
+    bits = list(enumerate(compared))
+    differs = " | ".join(f"IF(version.{name} <=> least.{name}, 0, {2**bit})" for bit, name in bits)
+    names = ", ".join(f"IF(bit_get(varying, {bit}) = 1, '{name}', NULL)" for bit, name in bits)
+    return (
+        join_groups(versions, conflicts, listing)
+        .groupBy(*listing, "row_count", "versions")
+        .agg(
+            F.expr(f"bit_or({differs})").alias("varying"),
+            F.min("version.price").alias("lowest_price"),
+            F.max("version.price").alias("highest_price"),
+        )
+        .withColumn("varying", F.expr(f"concat_ws(',', {names})"))
+        .withColumnRenamed("varying", "differing_columns")
     )
 
 
-def _value_counts(raw: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """How often each value occurs, per key and `column_name`, for many columns in one scan.
+def _value_counts(raw: DataFrame, names: Sequence[str]) -> DataFrame:
+    """How often each value occurs, per day and `column_name`, for many columns in one scan.
 
     A value sits in `whole`, `fraction` or `text` by its type, so numbers compare as numbers.
     """
-    slot_of = {BIGINT: 0, BOOLEAN: 0, DOUBLE: 1, STRING: 2}
+    slot_of = {BIGINT: "bigint", BOOLEAN: "bigint", DOUBLE: "double", STRING: "string"}
     cells = []
     for name in names:
+        own_slot = slot_of[RAW[name].dataType]
         cells.append(f"'{name}'")
-        for slot, kind in enumerate(("bigint", "double", "string")):
-            cells.append(f"CAST({name if slot == slot_of[RAW[name].dataType] else 'NULL'} AS {kind})")
+        for slot in ("bigint", "double", "string"):
+            cells.append(f"CAST({name if slot == own_slot else 'NULL'} AS {slot})")
     stacked = raw.selectExpr(
-        *keys, f"stack({len(names)}, {', '.join(cells)}) AS (column_name, whole, fraction, text)"
+        DAY, f"stack({len(names)}, {', '.join(cells)}) AS (column_name, whole, fraction, text)"
     )
     return stacked.groupBy(*stacked.columns).count()

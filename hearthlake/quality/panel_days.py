@@ -29,7 +29,8 @@ def calendar_gaps(panel: DataFrame) -> DataFrame:
     calendar = small_frame(panel.sparkSession, gaps, f"{DAY} date, gap_days bigint")
 
     stored = (
-        panel.groupBy(DAY, F.struct("*").alias("row"))
+        panel.select(DAY, F.struct("*").alias("row"))
+        .groupBy(DAY, "row")
         .agg(F.count("*").alias("copies"))
         .groupBy(DAY)
         .agg(F.sum("copies").alias("row_count"), F.sum(F.col("copies") - 1).alias("surplus_rows"))

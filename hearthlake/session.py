@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import ExitStack, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +11,11 @@ from pyspark.sql.types import StructType
 
 from hearthlake.sources.files import Folder
 
+# A stage fused over all 45 columns of a listing runs no faster, and takes the JVM long to compile.
+WIDE_ROW_TUNING = {"spark.sql.codegen.maxFields": "40"}
 # No result depends on these settings.
 _DEFAULT_SETTINGS = {
+    **WIDE_ROW_TUNING,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -49,9 +52,14 @@ def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
             spark.conf.set(key, previous)
 
 
-def default_setting(spark: SparkSession, key: str, value: object) -> AbstractContextManager[None]:
-    """Like `setting`, for tuning: a value that the session has chosen itself wins."""
-    return setting(spark, key, spark.conf.get(key, None) or value)
+@contextmanager
+def tuning(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Like `setting`, for settings that affect only speed: the session's own choices win."""
+    with ExitStack() as changes:
+        for key, value in settings.items():
+            if spark.conf.get(key, None) is None:
+                changes.enter_context(setting(spark, key, value))
+        yield
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -181,13 +181,15 @@ class DayTable:
 
     def _commit(self, rows: DataFrame, days: list[date], sources: Mapping[date, str]) -> list[date]:
         earlier = self._state()
-        before = self._file_names(days)
+        stored = self._locations()
+        folders = {day: Folder(self.spark, stored[day]) for day in days if day in stored}
+        before = {day: folder.names() for day, folder in folders.items()}
         pending = earlier.voiding(days, widen_schema(self.schema(), rows.schema))
         self._journal.append(pending.as_json())
 
         def untouched() -> set[date]:
             """Every write names its files anew, so unchanged names mean an unchanged day."""
-            return {day for day, names in self._file_names(before).items() if names == before[day]}
+            return {day for day, folder in folders.items() if folder.names() == before[day]}
 
         try:
             self.write_files(rows)
@@ -198,7 +200,8 @@ class DayTable:
         emptied = untouched()
         written = (self._locations().keys() & set(days)) - emptied
         self._journal.append(pending.finishing(written, sources).as_json())
-        self.withdraw_days(emptied)
+        if emptied:
+            self.withdraw_days(emptied)
         _log.info("%s: %d day(s) written, %d withdrawn", self.location, len(written), len(emptied))
         return sorted(written)
 
@@ -219,7 +222,3 @@ class DayTable:
         locations = self._locations()
         void = self._state().void
         return {day: location for day, location in locations.items() if day not in void}
-
-    def _file_names(self, days: Iterable[date]) -> dict[date, list[str]]:
-        locations = self._locations()
-        return {day: Folder(self.spark, locations[day]).names() for day in days if day in locations}

@@ -6,16 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hearthlake.functions.text import sql_name
-from hearthlake.session import default_setting
+from hearthlake.session import WIDE_ROW_TUNING, tuning
 
 MAX_ROWS_PER_FILE = 5_000_000
+_WRITE_TUNING = {
+    **WIDE_ROW_TUNING,
+    # Each file has a fixed cost, so even a small write of many partitions needs many tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
 
 
 def write_partitions(rows: DataFrame, location: str, column: str) -> None:
     """Write Snappy Parquet, replacing only the partitions that the rows fall in."""
-    # Each file has a fixed cost, so even a small write of many partitions needs many tasks.
-    smallest_task = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-    with default_setting(rows.sparkSession, smallest_task, "1k"):
+    with tuning(rows.sparkSession, _WRITE_TUNING):
         (
             rows.write.mode("overwrite")
             .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=MAX_ROWS_PER_FILE)
@@ -31,6 +34,6 @@ def read_folders(
         return spark.createDataFrame([], schema).limit(0)
     # Left alone, Spark lists with one task per folder, however few cores there are.
     listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    with default_setting(spark, listing_tasks, spark.sparkContext.defaultParallelism):
+    with tuning(spark, {listing_tasks: spark.sparkContext.defaultParallelism}):
         rows = spark.read.schema(schema).options(**options).parquet(*folders)
     return rows.selectExpr(*map(sql_name, schema.names))

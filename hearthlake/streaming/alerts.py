@@ -31,8 +31,7 @@ def track_price_drops(raw: DataFrame, location: str) -> DataFrame:
         return rows.groupBy("zpid", DAY).agg(F.min("price").alias("price"))
 
     def fold(batch: DataFrame, days: list[date]) -> None:
-        priced = batch.where(has_id() & has_real_price()).select("zpid", DAY, "price")
-        prices.merge(priced, ["zpid", DAY], lowest_per_capture, days)
+        prices.merge(batch, ["zpid", DAY], lowest_per_capture, days)
         revised = {day for day in prices.partitions() if day >= days[0]}
         earlier_lows = (
             prices.read(set(prices.partitions()) - revised)
@@ -42,7 +41,7 @@ def track_price_drops(raw: DataFrame, location: str) -> DataFrame:
         )
         alerts.replace(_price_drops(prices.read(revised).unionByName(earlier_lows)), revised)
 
-    catch_up(raw, location, fold)
+    catch_up(raw.where(has_id() & has_real_price()).select("zpid", DAY, "price"), location, fold)
     return alerts.read()
 
 
@@ -73,12 +72,12 @@ def track_new_listings(raw: DataFrame, filters: DataFrame, location: str) -> Dat
         return firsts.select("filter_id", "zpid", "earliest.first_matched", "earliest.price")
 
     def fold(batch: DataFrame, days: list[date]) -> None:
-        for_sale = batch.where(has_id() & (F.col("homestatus") == "FOR_SALE"))
         place = {"city": F.col("city"), "zip_code": F.col("zipcode")}
-        matches = match_settings(for_sale, settings, place).select(
+        matches = match_settings(batch, settings, place).select(
             "filter_id", "zpid", F.col(DAY).alias("first_matched"), "price"
         )
         alerts.merge(matches, ["filter_id", "zpid"], first_match, days)
 
-    catch_up(raw, location, fold)
+    for_sale = raw.where(has_id() & (F.col("homestatus") == "FOR_SALE"))
+    catch_up(for_sale.select("zpid", DAY, "city", "zipcode", "price"), location, fold)
     return alerts.read()

@@ -51,6 +51,7 @@ def catch_up(
     """Pass each unseen batch and its capture days to `fold`, and return once none is left.
 
     Progress is kept under `location`, and a second job on the same location waits its turn.
+    Spark cannot prune the columns of a batch, so select those that `fold` needs beforehand.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:

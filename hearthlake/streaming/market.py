@@ -32,7 +32,7 @@ def track_rolling_market(raw: DataFrame, location: str) -> DataFrame:
     figures = VersionedTable(spark, f"{location}/figures", _FIGURES, "period_start")
 
     def fold(batch: DataFrame, days: list[date]) -> None:
-        observations.add_distinct(batch.where(has_id()), days)
+        observations.add_distinct(batch, days)
         touched = {start for day in days for start in _period_starts(day)}
         members = [
             (day, start)
@@ -54,7 +54,7 @@ def track_rolling_market(raw: DataFrame, location: str) -> DataFrame:
         )
         figures.replace(revised, touched)
 
-    catch_up(raw, location, fold)
+    catch_up(raw.where(has_id()).select(*observations.schema.names), location, fold)
     return figures.read()
 
 
@@ -76,10 +76,10 @@ def track_stays(raw: DataFrame, location: str) -> DataFrame:
         horizon = min(previous_latest, days[0]) - timedelta(MAX_ABSENCE_DAYS)
         touched = {*days, *(day for day in stays.partitions() if day >= horizon)}
         remembered = stays.read(touched).select("zpid", F.explode("days").alias(DAY))
-        sightings = remembered.unionByName(batch.where(has_id()).select("zpid", DAY))
+        sightings = remembered.unionByName(batch.where(has_id()))
         stays.replace(_stays(sightings, latest), touched, latest)
 
-    catch_up(raw, location, fold)
+    catch_up(raw.select("zpid", DAY), location, fold)
     return stays.read().drop("days")
 
 

@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from hearthlake.operators.panel import capture_reach, day_owners
-from hearthlake.plans.raw import load_pages
+from hearthlake.plans.raw import revise_days
 from hearthlake.plans.refresh import rebuild_days
-from hearthlake.schemas import DAY, PAGES
+from hearthlake.schemas import DAY, RECORD_FIELDS
 from hearthlake.sources.files import Folder, Journal
 from hearthlake.sources.lake import Lake
+from hearthlake.sources.pages import parse_pages
 from hearthlake.sources.parquet import read_folders
 from hearthlake.streaming.feeds import catch_up
 
@@ -17,21 +18,22 @@ from hearthlake.streaming.feeds import catch_up
 def refresh_from_stream(lake: Lake, pages: DataFrame) -> None:
     """Take the newly landed pages through all three layers, then stop.
 
-    A batch may hold any part of a capture, so pages are archived by day and a touched day is
-    judged on all its pages so far. Unlike the weekly refresh, this job revises the panel days it
-    wrote when a late page changes their capture: the tables end the same whatever the arrival
-    order. Panel days that it did not write itself are never touched.
+    A batch may hold any part of a capture, so each page is parsed once and archived by day, and a
+    touched day is judged on all its pages so far. Unlike the weekly refresh, this job revises the
+    panel days it wrote when a late page changes their capture: the tables end the same whatever
+    the arrival order. Panel days that it did not write itself are never touched.
     """
     location = lake.location("streaming_refresh")
     archive = f"{location}/pages"
 
     def fold(batch: DataFrame, days: list[date]) -> None:
+        fetches = parse_pages(batch, RECORD_FIELDS)
         # A replayed batch is archived twice, which is harmless: copies of a fetch count once.
-        batch.write.parquet(archive, mode="append", partitionBy=DAY)
+        fetches.write.parquet(archive, mode="append", partitionBy=DAY)
         folders = [f"{archive}/{DAY}={day}" for day in days]
-        landed = read_folders(lake.spark, folders, PAGES, basePath=archive)
+        landed = read_folders(lake.spark, folders, fetches.schema, basePath=archive)
         with lake.raw.lock(), lake.staged.lock(), lake.curated.lock():
-            load_pages(landed, lake.raw, quarantine=lake, retract=True)
+            revise_days(landed, lake)
             _follow_raw(lake, Journal(Folder(lake.spark, f"{location}/_captures")))
 
     catch_up(pages, location, fold)
