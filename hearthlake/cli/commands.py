@@ -145,7 +145,8 @@ def write_versions(args: Namespace) -> None:
 
 def watch_pages(args: Namespace) -> None:
     """Bring a table that follows the landing pages up to date."""
-    landing = follow_pages(build_session(args.master), args.pages, args.format, args.files_per_batch)
+    spark = build_session(args.master)
+    landing = follow_pages(spark, args.pages, args.format, args.files_per_batch)
     _deliver(PAGE_STREAMS[args.page_job](landing, args.state), args.output)
 
 

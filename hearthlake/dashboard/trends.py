@@ -34,7 +34,8 @@ def regional_rollup(panel: DataFrame, zip_areas: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("listing_days"), F.count_distinct("zpid").alias("listings"))
     )
     by_grain = at_grains(located, _REGIONAL_GRAINS)
-    return join_groups(supply, exact_medians(by_grain, keys, {"median_price": F.col("price")}), keys)
+    prices = exact_medians(by_grain, keys, {"median_price": F.col("price")})
+    return join_groups(supply, prices, keys)
 
 
 def week_over_week(panel: DataFrame) -> DataFrame:

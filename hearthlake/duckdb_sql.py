@@ -10,5 +10,5 @@ from importlib import resources
 
 def duckdb_sql(package: str, name: str) -> str:
     """The statement `<package>/sql/<name>.sql`, with each `{{package/name}}` as a subquery."""
-    text = resources.files(f"hearthlake.{package}").joinpath("sql", f"{name}.sql").read_text("utf-8")
+    text = (resources.files(f"hearthlake.{package}") / "sql" / f"{name}.sql").read_text("utf-8")
     return re.sub(r"\{\{(\w+)/(\w+)\}\}", lambda used: f"({duckdb_sql(*used.groups())})", text)

@@ -1,6 +1,8 @@
 WITH steps AS (FROM {{operators/capture_calendar}} WHERE previous_capture IS NOT NULL),
 stock AS (SELECT DISTINCT as_of_date, zipcode, zpid FROM raw_listings WHERE zpid IS NOT NULL),
-earlier AS (SELECT steps.*, zipcode, zpid FROM steps JOIN stock ON stock.as_of_date = previous_capture),
+earlier AS (
+    SELECT steps.*, zipcode, zpid FROM steps JOIN stock ON stock.as_of_date = previous_capture
+),
 later AS (SELECT steps.*, zipcode, zpid FROM steps JOIN stock USING (as_of_date))
 SELECT as_of_date, zipcode,
     count(*) FILTER (part = 'opening') AS opening_stock,

@@ -87,7 +87,7 @@ def smooth_zip_prices(
 
 
 def _listeners(zip_areas: DataFrame, reach: float) -> DataFrame:
-    """Each ZIP code's neighbours, as the array `listeners`."""
+    """Each ZIP code's neighbours, as the array `listeners`. The postal map bounds its length."""
     centres = zip_areas.select("zip_code", "latitude", "longitude").dropna()
     point = [F.col("latitude"), F.col("longitude")]
     # A little more than the reach, so that floating-point error cannot hide a neighbour.
@@ -105,7 +105,7 @@ def _listeners(zip_areas: DataFrame, reach: float) -> DataFrame:
 
 
 def _borrow(areas: DataFrame, start: Column, weight: float) -> DataFrame:
-    """One pass, in one shuffle: a ZIP code sends its value to its neighbours, its facts to itself."""
+    """One pass in one shuffle: a ZIP code sends its neighbours its value, and itself its facts."""
     messages = areas.selectExpr(
         "posexplode(concat(array(zip_code), coalesce(listeners, array()))) AS (slot, recipient)",
         "struct(offers, own_median, listeners) AS facts",

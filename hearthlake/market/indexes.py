@@ -68,7 +68,8 @@ def mix_adjusted_index(raw: DataFrame) -> DataFrame:
         (day, sizes[day], 100 * float(np.exp(effects[number])) if number in effects else None)
         for number, day in enumerate(captures)
     ]
-    return small_frame(raw.sparkSession, rows, f"{DAY} date, observations bigint, price_index double")
+    columns = f"{DAY} date, observations bigint, price_index double"
+    return small_frame(raw.sparkSession, rows, columns)
 
 
 def _normal_equations(segments: DataFrame, captures: int) -> np.ndarray:

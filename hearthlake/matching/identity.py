@@ -76,4 +76,4 @@ def property_clusters(raw: DataFrame) -> DataFrame:
     )
     links = join_groups(marks, anchors, place).select("one", F.col("zpid").alias("other"))
     clusters = connected_components(places.select("zpid").distinct(), "zpid", links)
-    return clusters.selectExpr("zpid", "component AS property_id", "component_size AS property_size")
+    return clusters.toDF("zpid", "property_id", "property_size")

@@ -53,12 +53,16 @@ def inventory_forecast(raw: DataFrame, horizon: int = 4) -> DataFrame:
         future = regression.fit(past).transform(future)
     forecast = F.greatest(F.col("last_known_listings") + F.col("prediction"), F.lit(0.0))
     return future.select(
-        "zipcode", DAY, "actual_listings", "last_known_listings", forecast.alias("forecast_listings")
+        "zipcode",
+        DAY,
+        "actual_listings",
+        "last_known_listings",
+        forecast.alias("forecast_listings"),
     )
 
 
 def _steps_ahead(series: DataFrame, horizon: int) -> DataFrame:
-    """From each capture (`origin`) of a ZIP code seen by then: its signals, and each later count."""
+    """From each capture (`origin`) of a ZIP code seen by then: its signals and each later count."""
     in_order = Window.partitionBy("zipcode").orderBy(DAY)
     listings = F.col("listings")
     usual = F.avg(listings).over(in_order.rowsBetween(1 - _USUAL_LEVEL_CAPTURES, 0))

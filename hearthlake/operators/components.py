@@ -6,6 +6,7 @@ chains, so the number of steps is logarithmic. Each step is written to the share
 """
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 from hearthlake.operators.joins import join_groups
 from hearthlake.session import materialize
 
+# A task holds this many Arrow batches at once: a million edges at Spark's default batch size.
+_BATCHES_AT_ONCE = 100
+
 
 def connected_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add `component`, the least node connected to each node, and `component_size`.
@@ -64,11 +68,12 @@ def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
     """Each node's leader: the best of those that the tasks holding its edges propose."""
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Solve the edges of one file split, so that a step merges more than direct neighbours."""
-        pairs = [np.column_stack([batch["one"], batch["other"]]) for batch in batches]
-        if not pairs:
-            return
-        ends = np.concatenate(pairs).ravel()
+        while held := list(islice(batches, _BATCHES_AT_ONCE)):
+            pairs = [np.column_stack([batch["one"], batch["other"]]) for batch in held]
+            yield solve(np.concatenate(pairs).ravel())
+
+    def solve(ends: np.ndarray) -> pa.RecordBatch:
+        """Connect some of the edges fully, so that a step merges more than direct neighbours."""
         # The hash is one-to-one on 64-bit integers, so numbering by priority keeps nodes apart.
         priorities, first_seen, numbers = np.unique(
             pd.util.hash_array(ends + step).view("int64"), return_index=True, return_inverse=True
@@ -82,7 +87,7 @@ def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
             links = root[links]
             links = links[links[:, 0] != links[:, 1]]
         members = ends[first_seen]
-        yield pa.record_batch(
+        return pa.record_batch(
             {"node": members, "leader": members[root], "priority": priorities[root]}
         )
 

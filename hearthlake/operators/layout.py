@@ -1,4 +1,4 @@
-"""Arranging rows over tasks, so that a partitioned write makes few files and keeps all cores busy."""
+"""Arranging rows over tasks, so that a partitioned write makes few files on many cores."""
 
 from pyspark.sql import DataFrame
 

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from hearthlake.functions.dates import on_days
 from hearthlake.functions.measures import has_id, has_usable_age, listing_date
+from hearthlake.operators import shaping
 from hearthlake.operators.days import day_range, distinct_days, each_day
 from hearthlake.operators.layout import cluster_by
-from hearthlake.operators.shaping import conform, one_version_each, use_staged_names, with_listing_date
 from hearthlake.schemas import DAY
 from hearthlake.session import small_frame
 
@@ -87,7 +87,7 @@ def expand_owned(listings: DataFrame, owners: Mapping[date, date]) -> DataFrame:
 
 def daily_panel(raw: DataFrame) -> DataFrame:
     """The whole panel of some raw captures, without writing it."""
-    return expand_owned(conform(raw), day_owners(capture_reach(raw)))
+    return expand_owned(shaping.conform(raw), day_owners(capture_reach(raw)))
 
 
 def listing_panel(raw: DataFrame) -> DataFrame:
@@ -99,9 +99,9 @@ def listing_panel(raw: DataFrame) -> DataFrame:
     """
     sightings = (
         raw.where(has_id() & has_usable_age())
-        .transform(one_version_each)
-        .transform(use_staged_names)
-        .transform(with_listing_date)
+        .transform(shaping.one_version_each)
+        .transform(shaping.use_staged_names)
+        .transform(shaping.with_listing_date)
     )
     previous = F.lag(DAY).over(Window.partitionBy("zpid").orderBy(DAY))
     ranges = sightings.withColumn("first_day", F.greatest("listing_date", F.date_add(previous, 1)))

@@ -38,7 +38,8 @@ def similar_spellings(
     # Each insertion that makes the partner longer also counts towards its allowance.
     shorter = _probes(signed, block, "shorter", F.floor(length / (CHARACTERS_PER_EDIT - 1)))
     allowance = f"CAST(length(longer) DIV {CHARACTERS_PER_EDIT} AS int)"
-    in_order = "IF(length(longer) = length(shorter), longer > shorter, length(longer) > length(shorter))"
+    surplus = "length(longer) - length(shorter)"
+    in_order = f"IF({surplus} = 0, longer > shorter, {surplus} > 0)"
     distance = F.expr(f"IF({in_order}, levenshtein(longer, shorter, {allowance}), -1)")
     return (
         # Spark's size estimates overlook the fan-out, and would broadcast too readily.
@@ -50,7 +51,7 @@ def similar_spellings(
 
 
 def _rarest_grams_first(texts: DataFrame, block: Sequence[str]) -> DataFrame:
-    """Each text's distinct trigrams as `grams`, ordered by how many texts of its block have them."""
+    """Each text's distinct trigrams as `grams`, those that fewest texts of its block have first."""
     padding = F.lit(" " * (_GRAM_LENGTH - 1))
     starts = F.sequence(F.lit(1), F.length("text") + _GRAM_LENGTH - 1)
     cut = F.transform(starts, lambda start: F.substring("padded", start, _GRAM_LENGTH))

@@ -10,7 +10,6 @@ from hearthlake.functions.measures import has_id, has_usable_age
 from hearthlake.functions.text import is_blank
 from hearthlake.operators.days import distinct_days, fill_days
 from hearthlake.operators.joins import join_groups
-from hearthlake.operators.shaping import drop_repeats
 from hearthlake.schemas import BIGINT, BOOLEAN, DAY, DOUBLE, RAW, SHOWINGS, STAGED_NAMES, STRING
 from hearthlake.session import materialize
 from hearthlake.sources.lake import Lake

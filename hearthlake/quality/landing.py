@@ -9,28 +9,22 @@ from hearthlake.schemas import DAY, RECORD_FIELDS
 from hearthlake.session import intermediate, materialize
 from hearthlake.sources.day_table import DayTable
 from hearthlake.sources.lake import Lake
-from hearthlake.sources.pages import (
-    CAPTURE,
-    PAGE,
-    bad_fetches,
-    fetch_log,
-    parse_pages,
-    untyped_records,
-)
+from hearthlake.sources.pages import CAPTURE, bad_fetches, fetch_log, parse_pages, untyped_records
 
 
 def page_coverage(pages: DataFrame) -> DataFrame:
     """Per search and capture day: the pages that arrived and those to fetch again.
 
     Without any valid page the total is unknown, and page 1 is the one to ask for. A capture
-    gathers only the edges of its gaps, never its pages: a number is an edge if it is present and
-    the one before is not, or the other way round.
+    gathers only the edges of its gaps, never its pages: a number is an edge if just one of it and
+    the number before is present.
     """
     is_valid, is_own = F.isnull("reason"), F.col("is_own")
     kept = F.struct("fetched_at", "fetch_id", "total_pages", "records")
+    own_and_next = "stack(2, page_num, true, try_add(page_num, 1), false) AS (number, is_own)"
     numbers = (
         fetch_log(parse_pages(pages))
-        .selectExpr("*", "stack(2, page_num, true, try_add(page_num, 1), false) AS (number, is_own)")
+        .selectExpr("*", own_and_next)
         .groupBy(*CAPTURE, "number")
         .agg(
             F.count_if(is_own).alias("fetches"),

@@ -82,7 +82,7 @@ class Folder:
 
     @contextmanager
     def temporary_child(self) -> Iterator[str]:
-        """The path of a subfolder with a new name. What the block puts there is removed after it."""
+        """A subfolder path with a new name. What the block puts there is removed afterwards."""
         child = self._child(f"step-{uuid.uuid4().hex}")
         try:
             yield child.toString()

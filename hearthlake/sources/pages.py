@@ -125,7 +125,7 @@ def _packed_records(fields: Sequence[Field]) -> Column:
             value = f"IF({json_values.is_object(value)}, NULL, {value})"
         values.append(f"{json_values.typed(value, data_type)} AS field_{index}")
     packed = f"IF(record IS NULL, NULL, struct({', '.join(values)}))"
-    return F.expr(f"filter(transform({objects}, (record, position) -> {packed}), it -> it IS NOT NULL)")
+    return F.filter(F.expr(f"transform({objects}, (record, position) -> {packed})"), F.isnotnull)
 
 
 def unpack_records(

@@ -70,4 +70,5 @@ def _reach(lake: Lake, captures: dict[date, str], journal: Journal) -> dict[date
         found = capture_reach(lake.raw.read(unknown))
         journal.append({label: known.get(label, found.get(day)) for day, label in captures.items()})
         known = journal.latest()
-    return {day: date.fromisoformat(known[label]) for day, label in captures.items() if known[label]}
+    reach = {day: known[label] for day, label in captures.items()}
+    return {day: date.fromisoformat(first) for day, first in reach.items() if first}

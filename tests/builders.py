@@ -83,7 +83,11 @@ def stored_files(location: str) -> dict[str, int]:
     return {str(path.relative_to(root)): path.stat().st_mtime_ns for path in files}
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def executed_plan(rows: DataFrame) -> str:
     """Run a frame and return the plan that adaptive execution ended up with."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return physical_plan(rows).split("== Initial Plan ==")[0]

@@ -18,7 +18,7 @@ CITIES = ["Alder", "Alder", "Alder", "alder ", "Öst  Birch", "öst birch", "Bir
 ZIP_CODES = ["04401"] * 8 + ["04402", "04403", "4402", " 04403 -1234", "04401\n", "99999", "", None]
 PRICES = [None, 0.0, -0.0, 1.0, -70000.0, 999.0, 1000.0, 97000.0, 100000.0, 150000.0, 2e7]
 STREETS = ["Maple Hollow Road", "Maple Holow Road", "maple hollow rd.", "Oak St", "ÖAK  ST", ""]
-ODD_POSITIONS = [(None, -80.5), (0.0, 0.0), (91.0, 0.0), (-0.01, -0.01), (41.0, -80.5), (41.0, -80.5)]
+ODD_POSITIONS = [(None, -80.5), (0.0, 0.0), (91.0, 0.0), (-0.01, -0.01), *[(41.0, -80.5)] * 2]
 BAD_BODIES = [
     None,
     " \t\r\n",
@@ -43,7 +43,8 @@ def odd_listings(rng: random.Random, homes: int = 240) -> list[dict]:
         for capture in CAPTURES:
             for _ in range(rng.choice([0, 0, 1, 1, 1, 2])):
                 fresh = _home(rng)
-                home = home | {name: fresh[name] for name in rng.sample(list(fresh), rng.randrange(3))}
+                drifting = rng.sample(list(fresh), rng.randrange(3))
+                home = home | {name: fresh[name] for name in drifting}
                 zpid = rng.choice([number] * 8 + [None, 7])
                 rows.append(home | {"zpid": zpid, "as_of_date": day(capture)})
     return rows
@@ -139,7 +140,9 @@ def _record(rng: random.Random, capture: int):
         "isFeatured": pick([True, False, "true", 1]),
         "listing_sub_type": pick([{"is_FSBA": True}, {"is_FSBA": None}, {}, None]),
         "open_house_info": {
-            "open_house_showing": pick([None, "soon", [], [_showing(rng), 3, {"open_house_end": "x"}]])
+            "open_house_showing": pick(
+                [None, "soon", [], [_showing(rng), 3, {"open_house_end": "x"}]]
+            )
         },
         "never filled": None,
     }
@@ -168,7 +171,8 @@ def write_odd_tables(folder: Path, seed: int = 1) -> None:
         "zip_areas": [
             {"zip_code": f"0440{number}", "city": "Alder", "region_name": "Vale"}
             | {"region_id": [1, 2399, 2905][number % 3], "state": pick(["QA", "QE"])}
-            | {"latitude": latitude, "longitude": longitude, "population": [0, 900, None][number % 3]}
+            | {"latitude": latitude, "longitude": longitude}
+            | {"population": [0, 900, None][number % 3]}
             for number, (latitude, longitude) in enumerate(centres, start=1)
         ],
         "catalog_partitions": [
@@ -179,7 +183,8 @@ def write_odd_tables(folder: Path, seed: int = 1) -> None:
             for number in range(70)
         ],
         "dashboard_filters": [
-            {"filter_id": number, "city": pick(CITIES), "zip_code": pick(["04401", "4402", " ", None])}
+            {"filter_id": number, "city": pick(CITIES)}
+            | {"zip_code": pick(["04401", "4402", " ", None])}
             | {"as_of_date": pick([None, "", " ", str(day(-1)), str(day(-2)), "2024-7-1", "soon"])}
             for number in range(40)
         ],

@@ -21,7 +21,7 @@ SIZED = "zpid IS NOT NULL AND price >= 1000 AND livingarea > 0"
 BY_GRAIN = """
     SELECT ['city_month', 'month', NULL, 'all'][grouping(month_start, city) + 1] AS grain,
         month_start, city, {figures}
-    FROM (SELECT *, CAST(date_trunc('month', as_of_date) AS DATE) AS month_start FROM staged_listings)
+    FROM (SELECT *, date_trunc('month', as_of_date)::DATE AS month_start FROM staged_listings)
     WHERE {condition}
     GROUP BY ROLLUP (month_start, city)
 """
@@ -34,7 +34,8 @@ def data_dir(request):
 
 def test_the_mix_adjusted_index_is_the_least_squares_fit(spark, data_dir):
     seen = run_duckdb(
-        f"""SELECT DISTINCT as_of_date, zpid, zipcode || '|' || hometype AS segment, price, livingarea
+        f"""SELECT DISTINCT as_of_date, zpid, zipcode || '|' || hometype AS segment,
+            price, livingarea
         FROM raw_listings WHERE {SIZED} AND segment IS NOT NULL""",
         data_dir,
     ).to_pandas()
@@ -92,13 +93,14 @@ def test_similar_homes_are_the_true_nearest(spark, data_dir):
             FROM raw_listings
             WHERE {SIZED} AND state IS NOT NULL AND bedrooms + bathrooms IS NOT NULL
             QUALIFY row_number() OVER (
-                PARTITION BY zpid ORDER BY (as_of_date, price, livingarea, bedrooms, bathrooms, state) DESC
+                PARTITION BY zpid
+                ORDER BY (as_of_date, price, livingarea, bedrooms, bathrooms, state) DESC
             ) = 1""",
             data_dir,
         )
     )
     gaps = {
-        zpid: {other: math.dist(point, there) for other, its_state, there in homes if its_state == state}
+        zpid: {other: math.dist(point, there) for other, its, there in homes if its == state}
         for zpid, state, point in homes
     }
     expected = [

@@ -1,5 +1,6 @@
 """Every query that SQL can state gives the rows that DuckDB gives."""
 
+import re
 from importlib import resources
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from hearthlake.catalogue import PACKAGES, queries_of
 from hearthlake.duckdb_sql import duckdb_sql
 from hearthlake.plans.queries import rebuild_market_history
+from tests.builders import physical_plan
 from tests.comparing import assert_matches_sql
 
 STATED = [
@@ -21,6 +23,7 @@ STATED = [
 def test_query_on_odd_rows(spark, odd_dir, package, name):
     result = queries_of(package)[name](spark, odd_dir)
     assert_matches_sql(result, duckdb_sql(package, name), odd_dir)
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", physical_plan(result))
 
 
 def test_rebuilt_history_of_the_sample_tables(spark, sample_dir):

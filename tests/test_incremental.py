@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from hearthlake.duckdb_sql import duckdb_sql
 from hearthlake.history.current import current_listings, merge_captures
 from hearthlake.operators.panel import daily_panel
+from hearthlake.plans.raw import load_pages
 from hearthlake.schemas import PAGES, RAW
 from hearthlake.sources.inputs import INPUT_SCHEMAS, input_path, read_input
 from hearthlake.sources.pages import fetch_log, parse_pages
@@ -17,7 +18,17 @@ from hearthlake.sources.versioned_table import VersionedTable
 from hearthlake.streaming import alerts, market, pages
 from hearthlake.streaming.feeds import follow_folder, follow_pages
 from hearthlake.streaming.refresh import refresh_from_stream
-from tests.builders import body, day, fetch, instant, land, listing, raw_frame, stored_files
+from tests.builders import (
+    body,
+    day,
+    fetch,
+    instant,
+    land,
+    listing,
+    pages_frame,
+    raw_frame,
+    stored_files,
+)
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 
@@ -103,6 +114,13 @@ def test_a_capture_that_turns_out_longer_is_taken_back(spark, lake, tmp_path):
     assert_same_rows(lake.sql("staged", panel), [(9, day(-1))])
 
 
+def test_a_stream_does_not_take_back_a_day_that_the_weekly_job_loaded(spark, lake, tmp_path):
+    load_pages(pages_frame(spark, fetch(body({"zpid": 1}))), lake.raw)
+    folder = land(tmp_path, "search_pages", [fetch(body({"zpid": 2}, total_pages=2))])
+    refresh_from_stream(lake, follow_pages(spark, folder))
+    assert_same_rows(lake.raw.read().select("zpid"), [(1,)])
+
+
 def test_json_pages_are_streamed_even_if_their_files_are_dated_long_ago(spark, lake, tmp_path):
     folder = tmp_path / f"as_of_date={day(0)}"
     folder.mkdir()

@@ -1,5 +1,6 @@
 """From raw captures to the daily panel and its metrics."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
@@ -8,7 +9,13 @@ from hypothesis import strategies as st
 
 from hearthlake.operators.days import day_range
 from hearthlake.operators.metrics import market_metrics
-from hearthlake.operators.panel import active_on, daily_panel, day_owners, owned_spans
+from hearthlake.operators.panel import (
+    active_on,
+    daily_panel,
+    day_owners,
+    listing_panel,
+    owned_spans,
+)
 from hearthlake.operators.shaping import conform, lots_in_square_feet
 from hearthlake.plans.curated import build_curated
 from hearthlake.plans.refresh import rebuild_history, refresh
@@ -19,12 +26,13 @@ from tests.comparing import assert_same_rows
 
 ALDER = {"city": "Alder", "zipcode": "04401"}
 BIRCH = {"city": "Birch", "zipcode": "04403"}
+TWO_ACRES = {"lotareavalue": 2, "lotareaunit": "acres"}
 FIRST_CAPTURE = [
     listing(1, 0, age=2, **ALDER, price=100000, livingarea=1000, lotareavalue=43560),
     listing(1, 0, age=2, **ALDER, price=100000, livingarea=1000, lotareavalue=43560),
     listing(2, 0, age=1, **ALDER, price=300000, livingarea=2000, lotareavalue=21780),
     listing(3, 0, age=0, **ALDER, price=200000, livingarea=0),
-    listing(4, 0, zipcode="04402", price=90500, livingarea=1000, lotareavalue=2, lotareaunit="acres"),
+    listing(4, 0, zipcode="04402", price=90500, livingarea=1000, **TWO_ACRES),
     listing(5, 0, age=-1, **BIRCH, price=50000),
     listing(6, 0, age=None, **BIRCH, price=60000),
 ]
@@ -129,6 +137,12 @@ def test_listings_active_on_one_day(spark):
     assert_same_rows(active.select("zpid", "as_of_date"), [(1, day(-1)), (2, day(-1))])
 
 
+def test_owning_days_per_listing_gives_a_late_home_its_earlier_days(captures):
+    panel = listing_panel(captures).where("zpid IN (1, 7)").select("zpid", "as_of_date", "price")
+    first = [(1, day(offset), 100000.0 if offset <= 0 else 90000.0) for offset in range(-2, 3)]
+    assert_same_rows(panel, first + [(7, day(offset), 70000.0) for offset in range(-3, 3)])
+
+
 def test_lot_units_and_integer_division(spark):
     home = raw_frame(spark, FIRST_CAPTURE[4])
     ratios = ["median_price_per_square_ft", "avg_lot_size"]
@@ -155,6 +169,14 @@ def test_a_refresh_stops_at_a_failure_and_resumes_there(lake, tmp_path, monkeypa
     assert stored_files(lake.root) == before
 
 
+def test_of_two_overlapping_refreshes_only_one_writes(lake, tmp_path):
+    pages = land(tmp_path, "search_pages", [fetch(body({"zpid": 1, "daysOnZillow": 0}))])
+    with ThreadPoolExecutor(2) as runs:
+        written = [list(run.values()) for run in runs.map(refresh, [lake] * 2, [pages] * 2)]
+    assert sorted(written) == [[[]] * 3, [[day(0)]] * 3]
+    assert_same_rows(lake.curated.read().select("total_listings"), [(1,)])
+
+
 reaches = st.dictionaries(st.integers(0, 60), st.integers(0, 40)).map(
     lambda ages: {day(capture): day(capture - age) for capture, age in ages.items()}
 )

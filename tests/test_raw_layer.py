@@ -7,12 +7,14 @@ from hearthlake.operators.shaping import flatten_structs, stamp_capture, union_c
 from hearthlake.plans import queries
 from hearthlake.plans.evolution import load_with_new_fields
 from hearthlake.plans.raw import build_raw, load_pages
+from hearthlake.quality.landing import page_coverage
 from hearthlake.schemas import RAW, NameCollision
 from hearthlake.sources.day_table import DayTable, SchemaConflict
 from hearthlake.sources.inference import infer_fields
 from hearthlake.sources.pages import kept_records, open_bodies, untyped_records
+from hearthlake.sources.queries import list_partitions
 from tests.builders import body, day, fetch, land, pages_frame, stored_files
-from tests.comparing import assert_same_rows, run_duckdb
+from tests.comparing import assert_matches_sql, assert_same_rows, run_duckdb
 
 # Responses broken on purpose, made up for the test.
 REASONS = {
@@ -86,6 +88,34 @@ def test_a_capture_is_held_back_until_its_last_page_is_in(lake, tmp_path):
     assert stored_files(lake.raw.location) == before
 
 
+def test_missing_pages_ignore_numbers_outside_the_total(spark):
+    arrived = [[], [1, 2, 3, 4, 5, 6], [2, 3, 5], [-3, 0, 1, 6, 7], [9], [4, 2**63 - 1]]
+    fetches = [fetch(None, search=search) for search in range(len(arrived))]
+    for search, numbers in enumerate(arrived):
+        fetches += [fetch(body(total_pages=6), page, search=search) for page in numbers]
+    coverage = page_coverage(pages_frame(spark, *fetches)).select("search_id", "missing_pages")
+    expected = ["1", "", "1,4,6", "2,3,4,5", "1,2,3,4,5,6", "1,2,3,5,6"]
+    assert_same_rows(coverage, enumerate(expected))
+
+
+def test_the_last_value_of_a_repeated_key_counts(spark):
+    repeating = pages_frame(spark, fetch('{"props": [{"zpid": 1, "zpid": 2}], "totalPages": 1}'))
+    assert_same_rows(kept_records(repeating).select("zpid"), [(2,)])
+
+
+def test_keys_that_differ_only_in_case_keep_their_own_members(spark):
+    pages = pages_frame(spark, fetch(body({"Fee": {"a": 1}, "fee": {"b": 2}, "reason": "x"})))
+    records = kept_records(pages, infer_fields(untyped_records(pages)))
+    assert records.columns == ["fee_a", "fee_b", "reason", "as_of_date"]
+    assert_same_rows(records, [(1, 2, "x", day(0))])
+
+
+def test_stored_captures_are_listed_as_one_file_a_day(spark, odd_dir):
+    statement = """SELECT as_of_date, as_of_date::VARCHAR AS partition_key, count(*) AS row_count,
+        1 AS files FROM raw_listings GROUP BY as_of_date"""
+    assert_matches_sql(list_partitions(spark, odd_dir), statement, odd_dir)
+
+
 def test_pages_saved_as_json_files(lake, tmp_path):
     saved = {
         f"as_of_date={day(0)}/page-1.json": body({"zpid": 1}, total_pages=2),
@@ -170,7 +200,8 @@ def test_parsed_records_flatten_stamp_and_stack(spark):
     nested = spark.sql("SELECT 1 AS zpid, named_struct('is_FSBA', true) AS listing_sub_type")
     other = spark.sql("SELECT '2' AS zpid, 'on request' AS price, array(1, 2) AS Extra")
     stacked = union_captures(
-        stamp_capture(flatten_structs(nested), day(0)), stamp_capture(flatten_structs(other), day(7))
+        stamp_capture(flatten_structs(nested), day(0)),
+        stamp_capture(flatten_structs(other), day(7)),
     )
     assert stacked.columns == [*RAW.names, "extra"]
     assert_same_rows(

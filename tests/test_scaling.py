@@ -1,20 +1,24 @@
 """The properties of plans that matter on a cluster and that small results cannot show."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from hearthlake.dashboard import filters, supply
 from hearthlake.operators.joins import join_groups
 from hearthlake.operators.metrics import market_metrics
 from hearthlake.operators.panel import daily_panel
+from hearthlake.plans.staged import stage_captures
 from hearthlake.schemas import RECORD_FIELDS
-from hearthlake.session import materialize, shared_folder
+from hearthlake.session import intermediate, materialize, shared_folder
 from hearthlake.sources.inputs import read_input
 from hearthlake.sources.pages import parse_pages, unpack_records
 from tests.builders import day, executed_plan, frame
+from tests.comparing import assert_same_rows
 
 
 def test_the_panel_needs_no_nested_loop_or_python_and_fans_out_last(spark, odd_dir):
@@ -70,6 +74,26 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
 
 
+def test_a_jobs_intermediate_table_is_removed_even_if_the_job_fails(spark):
+    kept = materialize(spark.range(3))
+    with pytest.raises(OSError), intermediate(spark.range(3)) as rows:
+        folder = Path(rows.inputFiles()[0].removeprefix("file:")).parent
+        assert folder.exists()
+        raise OSError
+    assert not folder.exists() and kept.count() == 3
+
+
+def test_tasks_that_die_and_are_retried_neither_lose_nor_repeat_rows(spark, lake, odd_dir):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    raw = read_input(spark, odd_dir, "raw_listings")
+    stage_captures(raw.mapInArrow(die_once, raw.schema), lake.staged)
+    assert_same_rows(lake.staged.read(), daily_panel(raw))
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
