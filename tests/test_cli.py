@@ -1,6 +1,7 @@
 """The command line."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -44,6 +45,11 @@ def test_named_queries_are_listed_and_run(spark, odd_dir, capsys):
     assert "waiting_since" in capsys.readouterr().out
 
 
+def test_the_documentation_describes_every_named_query():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    assert [name for name in all_queries() if f"| `{name}` |" not in page] == []
+
+
 def test_imported_records_pass_through_the_layers_and_are_verified(spark, lake, tmp_path):
     record = {"zpid": 1, "daysOnZillow": 1, "price": 100, "listing_sub_type": {"is_FSBA": True}}
     nested, flat = tmp_path / "nested.json", tmp_path / "flat.csv"
