@@ -31,6 +31,7 @@ _ARGUMENTS = {
     "--output": {"help": "a new folder for the whole result; without it a preview is shown"},
     "page_job": {"choices": list(commands.PAGE_STREAMS)},
     "capture_job": {"choices": list(commands.CAPTURE_STREAMS)},
+    "rollup": {"choices": list(commands.ROLLUPS)},
     "layer": {"choices": LAYERS},
     "statement": {"help": "SQL that names the layer's main table as listings"},
     "name": {"choices": list(all_queries()), "metavar": "name"},
@@ -67,6 +68,7 @@ def build_parser() -> ArgumentParser:
     add("schools", commands.add_schools, *lake, "--data", "--since")
     add("crime", commands.add_crime, *lake, "--data", "--since")
     add("summarize", commands.summarize, *lake)
+    add("rollup", commands.roll_up, *lake, "rollup", "--output")
     add("current", commands.merge_current, *lake, "--state", "--since", "--output")
     add("versions", commands.write_versions, *lake, "--state", "--output")
     add("watch-pages", commands.watch_pages, "page_job", *pages, *watching)

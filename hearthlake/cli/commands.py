@@ -29,6 +29,10 @@ CAPTURE_STREAMS = {
     "stays": market.track_stays,
     "price-drops": alerts.track_price_drops,
 }
+ROLLUPS = {
+    "listings": (rollups.LISTING_SKETCHES, rollups.distinct_listings),
+    "prices": (rollups.PRICE_SKETCHES, rollups.price_percentiles),
+}
 
 
 def load_raw(args: Namespace) -> None:
@@ -130,6 +134,15 @@ def summarize(args: Namespace) -> None:
     rollups.store_price_summaries(lake, lake.staged.read())
 
 
+def roll_up(args: Namespace) -> None:
+    """Estimate monthly distinct listings or price percentiles from the stored sketches alone."""
+    table, estimate = ROLLUPS[args.rollup]
+    sketches = _lake(args).table("curated", table)
+    if not sketches.days():
+        raise SystemExit("the lake has no sketches yet; run summarize first")
+    _deliver(estimate(sketches.read()), args.output)
+
+
 def merge_current(args: Namespace) -> None:
     """Merge raw captures into a table with one current row per listing."""
     lake = _lake(args)

@@ -20,6 +20,8 @@ HLL_BITS = 14
 # A KLL sketch of this size: about 20 KB at most, and ranks within 0.4%.
 KLL_SIZE = 800
 PERCENTILES = (10, 25, 50, 75, 90)
+LISTING_SKETCHES = "listing_sketches"
+PRICE_SKETCHES = "price_sketches"
 
 _GRAINS = {"city_month": ["month_start", "city"], "month": ["month_start"], "all": []}
 
@@ -44,12 +46,12 @@ def price_summaries(panel: DataFrame) -> DataFrame:
 
 def store_listing_summaries(lake: Lake, panel: DataFrame) -> DayTable:
     """Add the panel's new days to `curated.listing_sketches`."""
-    return _store(lake, "listing_sketches", listing_summaries, panel)
+    return _store(lake, LISTING_SKETCHES, listing_summaries, panel)
 
 
 def store_price_summaries(lake: Lake, panel: DataFrame) -> DayTable:
     """Add the panel's new days to `curated.price_sketches`."""
-    return _store(lake, "price_sketches", price_summaries, panel)
+    return _store(lake, PRICE_SKETCHES, price_summaries, panel)
 
 
 def _store(

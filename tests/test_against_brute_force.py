@@ -149,9 +149,9 @@ def test_sketches_of_large_groups_are_close(spark, lake):
         F.lit("Alder").alias("city"),
     )
     first_day = panel.where(F.col("as_of_date") == day(0))
-    table = rollups.store_summaries(lake, "ids", rollups.listing_summaries, first_day)
+    table = rollups.store_listing_summaries(lake, first_day)
     stored_first = stored_files(table.location)
-    table = rollups.store_summaries(lake, "ids", rollups.listing_summaries, panel)
+    table = rollups.store_listing_summaries(lake, panel)
     assert stored_first.items() <= stored_files(table.location).items()
 
     for row in rollups.distinct_listings(table.read()).collect():

@@ -94,7 +94,7 @@ def test_jobs_and_named_queries_read_a_lakes_raw_table(spark, lake, odd_dir, tmp
     assert_output("history", "market_flows")
 
 
-def test_marts_are_built_from_a_lakes_staged_table(spark, lake, odd_dir):
+def test_marts_are_built_from_a_lakes_staged_table(spark, lake, odd_dir, tmp_path):
     lake.staged.add_days(read_input(spark, odd_dir, "staged_listings"))
     run_on(lake, "schools", "--data", odd_dir)
     schools = lake.sql("staged", "SELECT * FROM listing_schools")
@@ -103,7 +103,12 @@ def test_marts_are_built_from_a_lakes_staged_table(spark, lake, odd_dir):
 
     run_on(lake, "crime", "--data", odd_dir, "--since", day(-1))
     assert lake.table("curated", "market_crime").days() == [day(-1), day(0)]
+    with pytest.raises(SystemExit, match="no sketches"):
+        run_on(lake, "rollup", "prices")
     run_on(lake, "summarize")
+    run_on(lake, "rollup", "prices", "--output", tmp_path / "prices")
+    overall = spark.read.parquet(str(tmp_path / "prices")).where("grain = 'all'").first()
+    assert overall.priced_rows == lake.staged.read().where("price IS NOT NULL").count()
     summarized = lake.sql("curated", "SELECT sum(listing_days) FROM listing_sketches")
     assert summarized.first()[0] == lake.staged.read().count()
 

@@ -69,6 +69,17 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, configure):
     assert "skew=true" in executed_plan(spreads)
 
 
+def test_a_day_with_a_third_of_the_rows_is_written_by_several_tasks(spark, lake, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"})
+    offset = F.expr("CAST(IF(id % 3 = 0, 0, 1 + id % 20) AS int)")
+    rows = spark.range(0, 90_000, 1, 8).withColumn("as_of_date", F.date_add(F.lit(day(0)), offset))
+    table = lake.table("raw", "numbers")
+    table.add_days(rows)
+    files = dict(table.inventory().select("as_of_date", "files").collect())
+    # The next day happens to hash to the large day's slot, and is split along with it.
+    assert {stored for stored, count in files.items() if count > 1} == {day(0), day(1)}
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
