@@ -26,6 +26,10 @@ _ARGUMENTS = {
     "--captures": {"required": True, "help": "the folder in which Parquet files of raw rows land"},
     "--state": {"required": True, "help": "the folder in which the job keeps its tables"},
     "--files-per-batch": {"type": int, "help": "by default all new files make one batch"},
+    "--on": {**_DAY, "help": "the day to show"},
+    "--city": {"help": "exactly as the listings spell it"},
+    "--zip-code": {"help": "with its leading zeros"},
+    "--band-width": {"type": float, "help": "count the homes per price band of this width"},
     "--table": {"default": LISTINGS},
     "--data": {"required": True, "help": "the folder that holds <table>.parquet"},
     "--output": {"help": "a new folder for the whole result; without it a preview is shown"},
@@ -52,6 +56,7 @@ def build_parser() -> ArgumentParser:
 
     lake = ("--root", "--database-prefix")
     pages = ("--pages", "--format")
+    place = ("--city", "--zip-code")
     watching = ("--state", "--files-per-batch", "--output")
     add("raw", commands.load_raw, *lake, *pages, "--infer-schema")
     add("evolve", commands.evolve, *lake, *pages)
@@ -74,6 +79,9 @@ def build_parser() -> ArgumentParser:
     add("watch-pages", commands.watch_pages, "page_job", *pages, *watching)
     add("watch-captures", commands.watch_captures, "capture_job", "--captures", *watching)
     add("watch-filters", commands.watch_filters, "--captures", "--data", *watching)
+    add("metrics", commands.show_metrics, *lake, "--on", *place, "--output")
+    add("trend", commands.show_trend, *lake, *place, "--output")
+    add("listings", commands.show_listings, *lake, "--on", *place, "--band-width", "--output")
     add("partitions", commands.list_partitions, *lake, "layer", "--table", "--output")
     add("sql", commands.run_sql, *lake, "layer", "statement", "--output")
     add("query", commands.run_query, "name", "--data", "--output")

@@ -7,6 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from hearthlake.catalogue import all_queries
+from hearthlake.dashboard.filters import narrowed
+from hearthlake.dashboard.supply import price_distribution
+from hearthlake.dashboard.trends import market_trend
 from hearthlake.history.current import current_listings, merge_captures
 from hearthlake.history.versions import build_version_history
 from hearthlake.plans import curated, enrichment, evolution, raw, refresh, staged
@@ -175,6 +178,25 @@ def watch_filters(args: Namespace) -> None:
     _deliver(alerts.track_new_listings(arrivals, filters, args.state), args.output)
 
 
+def show_metrics(args: Namespace) -> None:
+    """Show the curated metrics, optionally of one day, city or ZIP code."""
+    _deliver(narrowed(_lake(args).curated.read(), args.on, args.city, args.zip_code), args.output)
+
+
+def show_trend(args: Namespace) -> None:
+    """Show the market metrics day by day, optionally of one city or ZIP code."""
+    panel = narrowed(_lake(args).staged.read(), city=args.city, zip_code=args.zip_code)
+    _deliver(market_trend(panel), args.output)
+
+
+def show_listings(args: Namespace) -> None:
+    """Show the homes on the market on one day, the latest by default, or their price bands."""
+    table = _lake(args).staged
+    on_the_day = table.read([args.on] if args.on else table.days()[-1:])
+    homes = narrowed(on_the_day, city=args.city, zip_code=args.zip_code)
+    _deliver(price_distribution(homes, args.band_width) if args.band_width else homes, args.output)
+
+
 def list_partitions(args: Namespace) -> None:
     """List a table's finished days, with their rows and files."""
     _deliver(_lake(args).table(args.layer, args.table).inventory(), args.output)

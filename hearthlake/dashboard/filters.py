@@ -1,9 +1,10 @@
-"""The dashboard under its saved filters: an optional day, city and ZIP code each.
+"""The dashboard under its filters: an optional day, city and ZIP code each.
 
 A blank field matches everything. Any other must equal the value exactly, as typed.
 """
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,16 @@ ANY = ""
 _WANTED = {field: f"wanted_{field}" for field in MARKET}
 
 
+def narrowed(
+    rows: DataFrame, day: date | None = None, city: str | None = None, zip_code: str | None = None
+) -> DataFrame:
+    """Staged or curated rows under one filter that is not saved. It is pushed into the scan."""
+    for field, wanted in zip(MARKET, (day, city, zip_code)):
+        if wanted and str(wanted).strip(" "):
+            rows = rows.where(F.col(field) == wanted)
+    return rows
+
+
 def filter_settings(filters: DataFrame) -> DataFrame:
     """Saved filters as `filter_id` and one `wanted_<field>` each, with every blank as `ANY`."""
     return filters.select(

@@ -9,7 +9,7 @@ from hearthlake.catalogue import all_queries
 from hearthlake.cli import main
 from hearthlake.duckdb_sql import duckdb_sql
 from hearthlake.sources.inputs import input_path, read_input
-from tests.builders import body, day, fetch, land
+from tests.builders import body, day, fetch, land, listing, raw_frame
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 
@@ -79,6 +79,30 @@ def test_imported_records_pass_through_the_layers_and_are_verified(spark, lake,
     )
 
 
+def test_dashboard_views_under_a_filter(spark, lake, tmp_path):
+    def shown(*command):
+        output = tmp_path / str(len(list(tmp_path.iterdir())))
+        run_on(lake, *command, "--output", output)
+        return spark.read.parquet(str(output))
+
+    homes = raw_frame(
+        spark,
+        listing(1, 0, age=1, city="Alder", zipcode="04401", price=90.0),
+        listing(2, 0, city="Alder", zipcode="04402", price=250.0),
+        listing(3, 0, zipcode="04402", price=280.0),
+    )
+    lake.raw.add_days(homes)
+    run_on(lake, "rebuild")
+
+    metrics = shown("metrics", "--on", day(0), "--city", "Alder", "--zip-code", " ")
+    assert_same_rows(metrics.select("zip_code"), [("04401",), ("04402",)])
+    trend = shown("trend", "--city", "Alder").where("grain = 'all'")
+    assert_same_rows(trend.select("as_of_date", "total_listings"), [(day(-1), 1), (day(0), 2)])
+    assert_same_rows(shown("listings", "--on", day(-1)).select("zpid"), [(1,)])
+    bands = shown("listings", "--zip-code", "04401", "--band-width", 50)
+    assert_same_rows(bands.select("as_of_date", "band_start"), [(day(0), 50.0)])
+
+
 def test_jobs_and_named_queries_read_a_lakes_raw_table(spark, lake, odd_dir, tmp_path):
     def assert_output(package, name):
         output = spark.read.parquet(str(tmp_path / name))
