@@ -5,6 +5,7 @@ Lists of days are collected and broadcast freely: the calendar bounds them, not
 
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date, timedelta
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -13,9 +14,19 @@ from hearthlake.functions.dates import day_array
 from hearthlake.schemas import DAY
 from hearthlake.session import small_frame
 
+_known_days: WeakKeyDictionary[DataFrame, list[date]] = WeakKeyDictionary()
+
+
+def with_known_days(rows: DataFrame, days: Iterable[date]) -> DataFrame:
+    """Note the partitions that this very frame was read from, so that nobody scans it for them."""
+    _known_days[rows] = sorted(days)
+    return rows
+
 
 def distinct_days(rows: DataFrame, column: str = DAY) -> list[date]:
-    """The days that occur in the rows, ascending."""
+    """The days that occur in the rows, ascending. For a lake's table no data file is opened."""
+    if column == DAY and rows in _known_days:
+        return list(_known_days[rows])
     days = [row[0] for row in rows.select(column).distinct().collect()]
     if None in days:
         raise ValueError(f"some rows have no {column}")
@@ -24,7 +35,7 @@ def distinct_days(rows: DataFrame, column: str = DAY) -> list[date]:
 
 def latest_day(rows: DataFrame) -> Column:
     """The greatest day of the rows as a literal, which Spark can use to prune partitions."""
-    return F.lit(rows.agg(F.max(DAY)).first()[0]).cast("date")
+    return F.lit(max(distinct_days(rows), default=None)).cast("date")
 
 
 def day_range(first: date, last: date) -> list[date]:
@@ -32,6 +43,14 @@ def day_range(first: date, last: date) -> list[date]:
     return [first + timedelta(offset) for offset in range((last - first).days + 1)]
 
 
+def in_runs(days: Iterable[date], days_per_commit: int) -> list[list[date]]:
+    """The days in ascending order, cut into runs that are each written in one commit."""
+    if days_per_commit < 1:
+        raise ValueError("days_per_commit must be at least 1")
+    days = sorted(days)
+    return [days[start : start + days_per_commit] for start in range(0, len(days), days_per_commit)]
+
+
 def missing_days(days: Iterable[date]) -> list[date]:
     """The days absent between the least and the greatest of the given ones."""
     days = set(days)

@@ -1,21 +1,23 @@
 """A layer's table: plain Parquet with one `as_of_date=YYYY-MM-DD` folder per day."""
 
+import hashlib
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import AbstractContextManager, suppress
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from hearthlake.functions.dates import on_days, partition_key
-from hearthlake.operators.days import distinct_days
+from hearthlake.operators.days import distinct_days, with_known_days
 from hearthlake.operators.layout import cluster_by
 from hearthlake.schemas import DATE, DAY
+from hearthlake.session import small_frame
 from hearthlake.sources import catalog
-from hearthlake.sources.files import LOCK_WAIT_SECONDS, Folder, Journal, writer_lock
+from hearthlake.sources.files import LOCK_WAIT_SECONDS, Folder, Journal, confirm_leases, writer_lock
 from hearthlake.sources.parquet import read_folders, write_partitions
 
 _log = logging.getLogger(__name__)
@@ -29,39 +31,62 @@ def widen_schema(stored: StructType, arriving: StructType) -> StructType:
     """The stored columns, then the new ones. Types may not change, and the day is a date."""
     columns = {}
     for column in [*stored.toNullable(), *arriving.toNullable(), StructField(DAY, DATE)]:
-        known = columns.setdefault(column.name.lower(), StructField(column.name, column.dataType))
-        was, now = known.dataType.simpleString(), column.dataType.simpleString()
+        known = columns.setdefault(column.name.lower(), column)
+        was, now = _type_name(known.dataType), _type_name(column.dataType)
         if was != now:
             raise SchemaConflict(f"{known.name} cannot be both {was} and {now}")
     return StructType(list(columns.values()))
 
 
+def _type_name(kind: DataType) -> str:
+    """A type's name with struct fields in alphabetical order, since Parquet finds them by name."""
+    if isinstance(kind, ArrayType):
+        return f"array<{_type_name(kind.elementType)}>"
+    if isinstance(kind, StructType):
+        parts = sorted(f"{part.name}:{_type_name(part.dataType)}" for part in kind)
+        return f"struct<{','.join(parts)}>"
+    return kind.simpleString()
+
+
+def _without(by_day: Mapping[date, str], days: Iterable[date]) -> dict[date, str]:
+    return {day: by_day[day] for day in by_day.keys() - days}
+
+
 class _State(NamedTuple):
-    """What a table's journal knows beyond its folders."""
+    """What a table's journal knows beyond its folders.
+
+    `old_files` identifies the files that void days held when their replacement began.
+    """
 
     schema: StructType | None
     void: set[date]
     sources: dict[date, str]
+    old_files: dict[date, str]
 
     @classmethod
     def from_json(cls, entry: dict) -> "_State":
-        return cls(
-            StructType.fromJson(entry["schema"]) if entry else None,
-            set(map(date.fromisoformat, entry.get("void", []))),
-            {date.fromisoformat(day): label for day, label in entry.get("sources", {}).items()},
-        )
+        def by_day(key: str) -> dict[date, str]:
+            return {date.fromisoformat(day): text for day, text in entry.get(key, {}).items()}
+
+        schema = StructType.fromJson(entry["schema"]) if entry else None
+        void = set(map(date.fromisoformat, entry.get("void", [])))
+        return cls(schema, void, by_day("sources"), by_day("old_files"))
 
     def as_json(self) -> dict:
-        sources = {str(day): label for day, label in self.sources.items()}
-        return {"schema": self.schema.jsonValue(), "void": sorted(self.void), "sources": sources}
+        return {
+            "schema": self.schema.jsonValue(),
+            "void": sorted(self.void),
+            "sources": {str(day): label for day, label in self.sources.items()},
+            "old_files": {str(day): files for day, files in self.old_files.items()},
+        }
 
-    def voiding(self, days: Iterable[date], schema: StructType) -> "_State":
-        void = self.void.union(days)
-        return _State(schema, void, {day: self.sources[day] for day in self.sources.keys() - void})
+    def voiding(self, days: list[date], schema: StructType, old_files: dict[date, str]) -> "_State":
+        still_readable = _without(self.old_files, days) | old_files
+        return _State(schema, self.void.union(days), _without(self.sources, days), still_readable)
 
     def finishing(self, days: set[date], sources: Mapping[date, str]) -> "_State":
-        labels = {day: sources[day] for day in days if day in sources}
-        return _State(self.schema, self.void - days, self.sources | labels)
+        labels = self.sources | {day: sources[day] for day in days if day in sources}
+        return _State(self.schema, self.void - days, labels, _without(self.old_files, days))
 
 
 class DayTable:
@@ -69,7 +94,9 @@ class DayTable:
 
     Parquet commits are not atomic across folders, so a journal beside the data marks a write's
     days as void until all of them are in place. A void day is neither listed nor read, and the
-    next run writes it again. Folders that another tool wrote have no mark and count as finished.
+    next run writes it again. A day that is being replaced stays readable for as long as its old
+    files are untouched, which is until Spark has computed all new ones and swaps them in. Folders
+    that another tool wrote have no mark and count as finished.
 
     `declared` is the schema before anything is written. With a `name`, every write also keeps
     the catalog's table of that name up to date.
@@ -121,10 +148,19 @@ class DayTable:
         wanted = sorted(locations if days is None else locations.keys() & set(days))
         folders = [locations[day] for day in wanted]
         schema = self.schema() or StructType([StructField(DAY, DATE)])
-        return read_folders(self.spark, folders, schema, basePath=self.location)
+        rows = read_folders(self.spark, folders, schema, basePath=self.location)
+        return with_known_days(rows, wanted)
+
+    def partitions(self) -> DataFrame:
+        """One row per finished day: its `partition_key` and number of `files`. None is opened."""
+        counts = [
+            (day, str(day), len(self._data_files(location)))
+            for day, location in sorted(self._finished_locations().items())
+        ]
+        return small_frame(self.spark, counts, f"{DAY} date, partition_key string, files bigint")
 
     def inventory(self) -> DataFrame:
-        """One row per finished day: its `partition_key`, `row_count` and number of `files`."""
+        """Like `partitions`, with each day's `row_count`, for which every file is opened."""
         files = self.read().groupBy(DAY, F.input_file_name()).count()
         return files.groupBy(DAY, partition_key(DAY).alias("partition_key")).agg(
             F.sum("count").alias("row_count"), F.count("*").alias("files")
@@ -143,12 +179,14 @@ class DayTable:
         *,
         sources: Mapping[date, str] | None = None,
         clustered: bool = False,
+        verify: Callable[[DataFrame], None] | None = None,
     ) -> list[date]:
         """Make `days` hold exactly their share of the rows, and return those that got any.
 
         `days` defaults to the days in the rows; no other day is touched. A day that is named but
         gets no rows leaves the table. New columns are added, and a changed type is refused
         before anything is written. Pass `clustered` if each task already holds only a few days.
+        `verify` is given the rows as read back; if it raises, their days do not count.
         """
         days = sorted(distinct_days(rows) if days is None else days)
         with self.lock():
@@ -158,7 +196,7 @@ class DayTable:
             if days:
                 rows = rows.where(on_days(days))
                 rows = rows if clustered else cluster_by(rows, DAY)
-                written = self._commit(rows, days, sources or {})
+                written = self._commit(rows, days, sources or {}, verify)
             self.register()
             return written
 
@@ -166,7 +204,7 @@ class DayTable:
         """Mark days as void, so that they are pending again. Their files stay until replaced."""
         with self.lock():
             if days := sorted(self._locations().keys() & set(days)):
-                self._journal.append(self._state().voiding(days, self.schema()).as_json())
+                self._journal.append(self._state().voiding(days, self.schema(), {}).as_json())
                 if self.name and catalog.is_registered(self.spark, self.name, self._folder):
                     catalog.unregister_days(self.spark, self.name, days)
 
@@ -177,28 +215,32 @@ class DayTable:
 
     def write_files(self, rows: DataFrame) -> None:
         """The step of a write that moves the data, between its two journal entries."""
+        confirm_leases()
         write_partitions(rows, self.location, DAY)
 
-    def _commit(self, rows: DataFrame, days: list[date], sources: Mapping[date, str]) -> list[date]:
-        earlier = self._state()
-        stored = self._locations()
-        folders = {day: Folder(self.spark, stored[day]) for day in days if day in stored}
-        before = {day: folder.names() for day, folder in folders.items()}
-        pending = earlier.voiding(days, widen_schema(self.schema(), rows.schema))
+    def _commit(
+        self,
+        rows: DataFrame,
+        days: list[date],
+        sources: Mapping[date, str],
+        verify: Callable[[DataFrame], None] | None,
+    ) -> list[date]:
+        earlier, stored = self._state(), self._locations()
+        before = {day: self._files_digest(stored[day]) for day in days if day in stored}
+        readable = {day: before[day] for day in before.keys() & self._finished_locations()}
+        pending = earlier.voiding(days, widen_schema(self.schema(), rows.schema), readable)
         self._journal.append(pending.as_json())
-
-        def untouched() -> set[date]:
-            """Every write names its files anew, so unchanged names mean an unchanged day."""
-            return {day for day, folder in folders.items() if folder.names() == before[day]}
-
         try:
             self.write_files(rows)
         except Exception:
-            intact = untouched() - earlier.void
+            intact = self._untouched(readable)
             self._journal.append(pending.finishing(intact, earlier.sources).as_json())
             raise
-        emptied = untouched()
-        written = (self._locations().keys() & set(days)) - emptied
+        emptied, stored = self._untouched(before), self._locations()
+        written = (stored.keys() & set(days)) - emptied
+        if verify:
+            folders = [stored[day] for day in written]
+            verify(read_folders(self.spark, folders, pending.schema, basePath=self.location))
         self._journal.append(pending.finishing(written, sources).as_json())
         if emptied:
             self.withdraw_days(emptied)
@@ -219,6 +261,17 @@ class DayTable:
         return locations
 
     def _finished_locations(self) -> dict[date, str]:
-        locations = self._locations()
-        void = self._state().void
-        return {day: location for day, location in locations.items() if day not in void}
+        locations, state = self._locations(), self._state()
+        return _without(locations, state.void - self._untouched(state.old_files))
+
+    def _data_files(self, location: str) -> list[str]:
+        return (self._folder / location.rpartition("/")[2]).data_files()
+
+    def _files_digest(self, location: str) -> str:
+        return hashlib.sha256("/".join(self._data_files(location)).encode()).hexdigest()[:32]
+
+    def _untouched(self, digests: Mapping[date, str]) -> set[date]:
+        """Every write names its files anew, so unchanged names mean an unchanged day."""
+        stored = self._locations() if digests else {}
+        days = digests.keys() & stored
+        return {day for day in days if self._files_digest(stored[day]) == digests[day]}

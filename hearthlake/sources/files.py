@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
+from copy import copy
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -17,13 +18,17 @@ LEASE_SECONDS = 180
 # Longer than a lease, so that a restart outwaits the claim of the run that died.
 LOCK_WAIT_SECONDS = 600
 
-_held_locks: ContextVar[frozenset[str]] = ContextVar("held_locks", default=frozenset())
+_held_leases: ContextVar[tuple["Lease", ...]] = ContextVar("held_leases", default=())
 
 
 class TableBusy(RuntimeError):
     """Another run is writing the table."""
 
 
+class LeaseLost(RuntimeError):
+    """This run stalled for so long that another may have taken its table over."""
+
+
 class Folder:
     """A folder, reached through Hadoop's file system API. It need not exist yet."""
 
@@ -36,7 +41,11 @@ class Folder:
         self.location: str = self._path.toString()
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.location}/{name}")
+        # A subfolder shares the file system, which takes a dozen calls into the JVM to look up.
+        child = copy(self)
+        child._path = self._new_path(f"{self.location}/{name}")
+        child.location = child._path.toString()
+        return child
 
     def _java_class(self, name: str):
         return getattr(self.spark._jvm, name)
@@ -54,6 +63,10 @@ class Folder:
         listing = self._java_class("scala.Predef").genericWrapArray(paths).mkString("\0")
         return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
+    def data_files(self) -> list[str]:
+        """The names that Spark would read: those that are not hidden."""
+        return [name for name in self.names() if name[0] not in "._"]
+
     def modification_times(self) -> dict[str, float]:
         """When each entry last changed, in seconds on the storage's own clock."""
         return {
@@ -89,28 +102,61 @@ class Folder:
         finally:
             self._fs.delete(child, True)
 
-    @contextmanager
-    def claim(self) -> Iterator[str]:
-        """Keep a marker file of a new name fresh for the length of a block, and yield its name."""
-        name = uuid.uuid4().hex
-        marker = self._child(name)
-        released = threading.Event()
-
-        def keep_fresh() -> None:
-            while not released.wait(HEARTBEAT_SECONDS):
-                # A lease spans many beats, so a failed one is simply tried again.
-                with suppress(Py4JJavaError):
-                    self._fs.create(marker).close()
-
-        self._fs.create(marker).close()
-        heartbeat = threading.Thread(target=keep_fresh, daemon=True)
-        heartbeat.start()
-        try:
-            yield name
-        finally:
-            released.set()
-            heartbeat.join()
-            self._fs.delete(marker, False)
+
+class Lease:
+    """A marker file of a new name, kept fresh for the length of a `with` block.
+
+    A lease that has once gone `LEASE_SECONDS` without renewal is lost for good: its marker is
+    withdrawn, the Spark jobs started under it are cancelled, and `confirm` raises.
+    """
+
+    def __init__(self, claims: Folder):
+        self.claims = claims
+        self.name = uuid.uuid4().hex
+        self._marker = claims._child(self.name)
+        self._ended = threading.Event()
+        self._renewing = threading.Lock()
+        self._heartbeat = threading.Thread(target=self._keep_fresh, daemon=True)
+
+    def __enter__(self) -> "Lease":
+        self.claims._fs.create(self._marker).close()
+        self.claims.spark.sparkContext.addJobTag(self.name)
+        self._heartbeat.start()
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._ended.set()
+        self._heartbeat.join()
+        self.claims.spark.sparkContext.removeJobTag(self.name)
+        self.claims._fs.delete(self._marker, False)
+
+    def confirm(self) -> None:
+        """Hold the lease for another `LEASE_SECONDS`, or raise `LeaseLost`."""
+        storage = self.claims._fs
+        with self._renewing:
+            if not self._ended.is_set() and storage.exists(self._marker):
+                # Rivals go by the storage's clock, and writing is the only way to read that.
+                before = storage.getFileStatus(self._marker).getModificationTime()
+                storage.create(self._marker).close()
+                now = storage.getFileStatus(self._marker).getModificationTime()
+                if now - before <= 1000 * LEASE_SECONDS:
+                    return
+            self._ended.set()
+            storage.delete(self._marker, False)
+        self.claims.spark.sparkContext.cancelJobsWithTag(self.name)
+        raise LeaseLost(f"the claim in {self.claims.location} has lapsed")
+
+    def _keep_fresh(self) -> None:
+        while not self._ended.wait(HEARTBEAT_SECONDS):
+            # A failed beat is tried again; if too many fail, the next `confirm` finds the gap.
+            with suppress(Py4JJavaError, LeaseLost):
+                self.confirm()
+
+
+def confirm_leases() -> None:
+    """Raise `LeaseLost` unless this run still holds every lock it took. Call it before a commit."""
+    for lease in _held_leases.get():
+        lease.confirm()
 
 
 class Journal:
@@ -129,6 +175,7 @@ class Journal:
 
     def append(self, state: dict) -> None:
         """Put a new state in force. Dates among its values are stored as ISO text."""
+        confirm_leases()
         entries = self._entries()
         number = int(entries[-1].removesuffix(".json")) + 1 if entries else 1
         self._folder.publish_text(f"{number:010d}.json", json.dumps(state, default=str))
@@ -140,23 +187,24 @@ def writer_lock(table: Folder, wait_seconds: float = LOCK_WAIT_SECONDS) -> Itera
 
     A writer files a claim and then looks for rivals, so of two that start together at least one
     sees the other and steps back. That needs only consistent listings, which object stores have
-    too. The claim of a run that died stops counting once it is `LEASE_SECONDS` old.
+    too. The claim of a run that died stops counting once it is `LEASE_SECONDS` old; if that run
+    had only stalled, its next commit raises `LeaseLost`.
     """
-    if table.location in _held_locks.get():
+    claims = table / "_writers"
+    if any(lease.claims.location == claims.location for lease in _held_leases.get()):
         yield
         return
-    claims = table / "_writers"
     deadline = time.monotonic() + wait_seconds
     while True:
-        with claims.claim() as own:
+        with Lease(claims) as own:
             rivals = claims.modification_times()
-            now = rivals.pop(own)
+            now = rivals.pop(own.name)
             if all(now - touched > LEASE_SECONDS for touched in rivals.values()):
-                token = _held_locks.set(_held_locks.get() | {table.location})
+                token = _held_leases.set((*_held_leases.get(), own))
                 try:
                     yield
                 finally:
-                    _held_locks.reset(token)
+                    _held_leases.reset(token)
                 return
         if time.monotonic() >= deadline:
             raise TableBusy(f"another run is writing {table.location}")

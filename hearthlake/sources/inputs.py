@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType
 
 from hearthlake import schemas
+from hearthlake.operators.days import with_known_days
 from hearthlake.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, schema_of
 from hearthlake.sources.day_table import DayTable
+from hearthlake.sources.files import Folder
 from hearthlake.sources.lake import LAYERS
 
 INPUT_SCHEMAS = {
@@ -56,12 +58,17 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a data folder has an input table that a job can do without."""
+    return f"{name}.parquet" in Folder(spark, data_dir).names()
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table under its declared schema, which spares a pass over the footers."""
     schema = INPUT_SCHEMAS[name]
     layer, _, table_name = name.partition("_")
     if layer in LAYERS:
         table = DayTable(spark, f"{data_dir}/{layer}/{table_name}", schema)
-        if table.days():
-            return table.read().select(*schema.names)
+        if days := table.days():
+            return with_known_days(table.read(days).select(*schema.names), days)
     return spark.read.schema(schema).parquet(input_path(data_dir, name))

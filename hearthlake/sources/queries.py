@@ -20,7 +20,9 @@ def union_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def list_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The partitions that the raw captures make once stored, with their rows and files."""
-    lake = Lake.scratch(spark)
-    lake.raw.add_days(read_input(spark, data_dir, "raw_listings"))
-    return lake.raw.inventory()
+    """The raw table's days and files, from folder listings. A flat file is partitioned first."""
+    table = Lake(spark, data_dir).raw
+    if not table.days():
+        table = Lake.scratch(spark).raw
+        table.add_days(read_input(spark, data_dir, "raw_listings"))
+    return table.partitions()

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from contextvars import copy_context
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,5 +61,8 @@ def catch_up(
             fold(batch, days)
 
     with writer_lock(Folder(stream.sparkSession, location)):
-        writer = stream.writeStream.foreachBatch(handle).trigger(availableNow=True)
+        # Batches run on another thread, whose commits must check this lock too.
+        locks = copy_context()
+        writer = stream.writeStream.foreachBatch(lambda *batch: locks.run(handle, *batch))
+        writer = writer.trigger(availableNow=True)
         writer.start(checkpointLocation=f"{location}/_progress").awaitTermination()

@@ -1,19 +1,24 @@
 """Day tables, versioned tables, locks and the catalog."""
 
 import os
+import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from hearthlake import Lake
+from hearthlake.operators.days import distinct_days, latest_day
 from hearthlake.session import small_frame
 from hearthlake.sources import files
 from hearthlake.sources.catalog import NameTaken
 from hearthlake.sources.day_table import DayTable, SchemaConflict
+from hearthlake.sources.inputs import read_input
+from hearthlake.sources.queries import list_partitions
 from hearthlake.sources.versioned_table import VersionedTable
-from tests.builders import day, stored_files
+from tests.builders import day, listing, raw_frame, stored_files
 from tests.comparing import assert_same_rows
 
 COLUMNS = "value bigint, as_of_date date"
@@ -151,6 +156,71 @@ def test_the_claim_of_a_dead_run_expires(spark, tmp_path):
     assert try_to_lock(spark, tmp_path)
 
 
+def stall(location):
+    """Age the claims on a table as if their writer had slept through its lease."""
+    for claim in (location / "_writers").iterdir():
+        os.utime(claim, (0, time.time() - files.LEASE_SECONDS - 5))
+
+
+def test_a_writer_that_lost_its_lease_commits_nothing(spark, tmp_path):
+    table = DayTable(spark, tmp_path)
+    with ThreadPoolExecutor(1) as other_run, table.lock():
+        stall(tmp_path)
+        other_run.submit(DayTable(spark, tmp_path).replace_days, dated(spark, (2, 0))).result()
+        before = stored_files(f"{tmp_path}/_journal")
+        for _ in range(2):
+            with pytest.raises(files.LeaseLost):
+                table.replace_days(dated(spark, (1, 0), (1, 1)))
+    assert stored_files(f"{tmp_path}/_journal") == before
+    assert_same_rows(spark.read.parquet(str(tmp_path)), [(2, day(0))])
+
+
+def test_a_lapsed_lease_is_not_renewed_and_stops_the_write_under_way(spark, tmp_path, monkeypatch):
+    class StallingTable(DayTable):
+        def write_files(self, rows):
+            threading.Timer(1, stall, [tmp_path]).start()
+            pause = "reflect('java.lang.Thread', 'sleep', 60000 * value) IS NOT NULL"
+            super().write_files(rows.where(pause))
+
+    monkeypatch.setattr(files, "HEARTBEAT_SECONDS", 0.7)
+    with pytest.raises(files.LeaseLost):
+        StallingTable(spark, tmp_path).replace_days(dated(spark, (1, 0)))
+    assert not list(tmp_path.glob("as_of_date=*")) and try_to_lock(spark, tmp_path)
+
+
+def test_a_day_stays_readable_while_it_is_replaced_and_after_a_kill(spark, tmp_path):
+    class KilledTable(DayTable):
+        def write_files(self, rows):
+            raise KeyboardInterrupt
+
+    table = DayTable(spark, tmp_path)
+    table.add_days(dated(spark, (1, 0)))
+    with pytest.raises(KeyboardInterrupt):
+        KilledTable(spark, tmp_path).replace_days(dated(spark, (2, 0), (2, 1)))
+    assert_same_rows(table.read(), [(1, day(0))])
+    # A made-up torn file, as a swap that was cut off would leave.
+    (tmp_path / f"as_of_date={day(0)}" / "part-1.parquet").write_text("PAR1")
+    assert table.days() == []
+
+
+def test_the_days_of_a_lake_are_known_without_opening_a_file(spark, lake):
+    lake.raw.add_days(raw_frame(spark, listing(1, 0), listing(2, 7)))
+    for name in lake.raw.read().inputFiles():
+        Path(name.removeprefix("file:")).write_text("made unreadable for the test")
+    stored = read_input(spark, lake.root, "raw_listings")
+    assert distinct_days(stored) == [day(0), day(7)]
+    assert spark.range(1).select(latest_day(stored)).first()[0] == day(7)
+    expected = [(day(offset), str(day(offset)), 1) for offset in (0, 7)]
+    assert_same_rows(list_partitions(spark, lake.root), expected)
+
+
+def test_struct_fields_may_come_in_any_order(spark, tmp_path):
+    table = DayTable(spark, tmp_path)
+    for offset, members in enumerate(["1 AS a, 2 AS b", "4 AS b, 3 AS a"]):
+        table.add_days(dated(spark, (0, offset)).withColumn("value", F.expr(f"struct({members})")))
+    assert_same_rows(table.read().select("value.*"), [(1, 2), (3, 4)])
+
+
 def test_sql_sees_only_its_own_layer_and_takes_parameters(spark, lake):
     lake.table("raw", "notes").add_days(dated(spark, (1, 0), (2, 0)))
     lake.table("staged", "notes").add_days(dated(spark, (30, 0)))
