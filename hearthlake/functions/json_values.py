@@ -75,3 +75,25 @@ def typed(value: str, data_type: T.DataType) -> str:
         return f"IF({is_object(value)}, named_struct({parts}), NULL)"
     fits = f"schema_of_variant({value}) {_ACCEPTED[data_type]}"
     return f"IF({fits}, try_cast({value} AS {data_type.simpleString()}), NULL)"
+
+
+def rounds(value: str, data_type: T.DataType) -> str:
+    """True if `typed` would put an integer into a double that may be too long for it."""
+    if isinstance(data_type, T.ArrayType):
+        element = rounds("element", data_type.elementType)
+        return f"(exists(try_cast({value} AS array<variant>), element -> {element}) <=> true)"
+    if isinstance(data_type, T.StructType):
+        parts = [rounds(member(value, [part.name]), part.dataType) for part in data_type]
+        return f"({' OR '.join(parts) or 'false'})"
+    if data_type != DOUBLE:
+        return "false"
+    is_integer = f"schema_of_variant({value}) RLIKE '^(BIGINT|DECIMAL.[0-9]+,0.)$'"
+    return f"(({is_integer} AND abs(try_cast({value} AS double)) >= {2**53}) <=> true)"
+
+
+def overflow(value: str, data_type: T.DataType) -> str:
+    """The value as text, unless it is a scalar that `typed` keeps in full."""
+    text = typed(value, MIXED)
+    if isinstance(data_type, T.ArrayType):
+        return text
+    return f"IF({typed(value, data_type)} IS NULL OR {rounds(value, data_type)}, {text}, NULL)"

@@ -5,32 +5,49 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hearthlake.functions.dates import on_days
+from hearthlake.functions.json_values import MIXED
 from hearthlake.functions.text import sql_name
-from hearthlake.schemas import BIGINT, DAY, DOUBLE, RAW, RECORD_FIELDS, Field, reject_collisions
+from hearthlake.operators.days import distinct_days
+from hearthlake.schemas import (
+    BIGINT,
+    DAY,
+    DOUBLE,
+    RAW,
+    RECORD_FIELDS,
+    STRING,
+    Field,
+    reject_collisions,
+)
 from hearthlake.session import intermediate
-from hearthlake.sources.day_table import DayTable
-from hearthlake.sources.inference import infer_fields
-from hearthlake.sources.pages import kept_records, untyped_records
+from hearthlake.sources import inference
+from hearthlake.sources.day_table import DayTable, SchemaConflict
+from hearthlake.sources.inference import NO_VALUE, swap_types
+from hearthlake.sources.pages import kept_fetches, typed_records, untyped_records, valid_props
 
 
 def load_with_new_fields(pages: DataFrame, target: DayTable) -> list[date]:
     """Add the capture days that the table lacks, one write each, in date order.
 
     An undeclared field becomes a column on the first day it has a value. Older days are not
-    rewritten and read it as null. Captures need not be complete. Raises `NameCollision` for two
-    paths with one name, and `SchemaConflict` if a field no longer has its column's type.
+    rewritten and read it as null. Captures need not be complete, and only kept fetches count.
+
+    Each day is judged against the table as the days before left it, so loading days together
+    equals loading them one by one. Raises `NameCollision` for two paths with one name, and
+    `SchemaConflict` for a value that its column's type cannot hold exactly.
     """
     with target.lock():
-        pages = pages.where(~on_days(target.days()))
-        undeclared = _undeclared_fields(untyped_records(pages))
-        with intermediate(kept_records(pages, [*RECORD_FIELDS, *undeclared]), DAY) as records:
-            daily = sorted(_filled_counts(records, [field.name for field in undeclared]).collect())
-            for day, _, filled in daily:
-                unfilled = [name for name, values in filled.items() if not values]
-                target.add_days(records.drop(*unfilled), [day])
-        return [row[DAY] for row in daily]
+        kept = kept_fetches(valid_props(pages.where(~on_days(target.days()))))
+        with intermediate(kept.select(DAY, "props"), DAY) as opened:
+            written = []
+            for day in distinct_days(opened):
+                own = opened.where(on_days([day]))
+                added = _undeclared_fields(untyped_records(own), target.schema())
+                records = typed_records(own, [*RECORD_FIELDS, *added])
+                written += target.add_days(inference.with_origins(records, added), [day])
+            return written
 
 
 def new_column_report(raw: DataFrame) -> DataFrame:
@@ -45,12 +62,33 @@ def new_column_report(raw: DataFrame) -> DataFrame:
     )
 
 
-def _undeclared_fields(records: DataFrame) -> list[Field]:
-    """The new fields. Numbers become doubles, because the source sends both 1200 and 1200.5."""
+def _undeclared_fields(records: DataFrame, stored: StructType) -> list[Field]:
+    """The undeclared fields that have a value in the records, typed as their columns are.
+
+    A new number becomes a double, because the source sends both 1200 and 1200.5. If that would
+    round one, whole numbers stay bigint and others are kept as text.
+    """
     declared = [field.path for field in RECORD_FIELDS]
-    found = [field for field in infer_fields(records) if field.path not in declared]
-    reject_collisions([*declared, *(field.path for field in found)])
-    return [Field(path, DOUBLE if kind == BIGINT else kind) for path, kind in found]
+    shapes = [shape for shape in inference.infer_shapes(records) if shape.path not in declared]
+    reject_collisions([*declared, *(shape.path for shape in shapes)])
+    shapes = [shape for shape in shapes if shape.data_type != NO_VALUE]
+
+    def proposed(shape: Field) -> Field:
+        if column := inference.stored_column(stored, shape):
+            swaps = {STRING: MIXED} if column.metadata.get("any_json") else {}
+            return Field(shape.path, swap_types(column.dataType, swaps))
+        return Field(shape.path, swap_types(shape.data_type, {NO_VALUE: MIXED, BIGINT: DOUBLE}))
+
+    fields = list(map(proposed, shapes))
+    rounded = inference.rounded_fields(records, fields) if fields else []
+    for index, (shape, field) in enumerate(zip(shapes, fields)):
+        if field in rounded or not inference.fits(shape.data_type, field.data_type):
+            if column := inference.stored_column(stored, shape):
+                was, now = column.dataType.simpleString(), shape.data_type.simpleString()
+                raise SchemaConflict(f"{column.name} is {was} and cannot hold these {now} values")
+            exact = swap_types(shape.data_type, {NO_VALUE: MIXED, DOUBLE: MIXED})
+            fields[index] = Field(shape.path, exact)
+    return fields
 
 
 def _filled_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -1,27 +1,30 @@
 """The raw job: landed search pages become flat listing records, dated by capture day."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.functions.dates import on_days
 from hearthlake.operators import shaping
-from hearthlake.operators.days import distinct_days
-from hearthlake.schemas import BIGINT, DAY, DOUBLE, RECORD_FIELDS, Field
+from hearthlake.operators.joins import broadcast_if_small
+from hearthlake.schemas import DAY, RECORD_FIELDS
 from hearthlake.session import intermediate
 from hearthlake.sources.day_table import DayTable
-from hearthlake.sources.inference import infer_fields
+from hearthlake.sources.inference import infer_fields, with_origins
 from hearthlake.sources.lake import Lake
 from hearthlake.sources.pages import (
     CAPTURE,
+    FETCH,
     bad_fetches,
     capture_status,
     fetch_log,
     kept_fetches,
     parse_pages,
     read_pages,
+    typed_records,
     unpack_records,
     untyped_records,
 )
@@ -48,7 +51,8 @@ def load_pages(
     the market. It goes to the `quarantine` lake's tables, as do bad responses. A day whose fetches
     are the same as at its last load is skipped without parsing a body.
 
-    With `infer_schema` the columns come from the records rather than the declaration.
+    With `infer_schema` the columns come from the records rather than the declaration. A column that
+    the table has keeps its type, and values that do not fit go to `<column>_as_text`.
     """
     with target.lock():
         changed = _changed_days(pages, target, "inferred" if infer_schema else "declared")
@@ -56,13 +60,13 @@ def load_pages(
             target.register()
             return []
         pages = pages.where(on_days(changed))
-        fields = _inferred_fields(pages, target) if infer_schema else RECORD_FIELDS
-        with intermediate(parse_pages(pages, fields)) as fetches:
-            return _write_complete_captures(fetches, fields, changed, target, quarantine)
+        flatten = partial(_inferred_records, target) if infer_schema else _declared_records
+        with intermediate(parse_pages(pages, None if infer_schema else RECORD_FIELDS)) as fetches:
+            return _write_complete_captures(fetches, flatten, changed, target, quarantine)
 
 
 def revise_days(fetches: DataFrame, lake: Lake) -> list[date]:
-    """Make raw days agree with all their parsed pages so far. Returns the days written.
+    """Make raw days agree with all their stored, parsed pages so far. Returns the days written.
 
     Unlike `load_pages`, this takes back a day that it wrote if no capture of it is complete now.
     """
@@ -70,7 +74,7 @@ def revise_days(fetches: DataFrame, lake: Lake) -> list[date]:
         own = {day for day, source in lake.raw.sources().items() if source.startswith("streamed")}
         changed = _changed_days(fetches, lake.raw, "streamed")
         fetches = fetches.where(on_days(changed))
-        written = _write_complete_captures(fetches, RECORD_FIELDS, changed, lake.raw, lake)
+        written = _write_complete_captures(fetches, _declared_records, changed, lake.raw, lake)
         lake.raw.withdraw_days(own.intersection(changed).difference(written))
         return written
 
@@ -100,18 +104,35 @@ def _changed_days(pages: DataFrame, target: DayTable, mode: str) -> dict[date, s
 
 def _write_complete_captures(
     fetches: DataFrame,
-    fields: Sequence[Field],
+    flatten: Callable[[DataFrame], DataFrame],
     sources: Mapping[date, str],
     target: DayTable,
     quarantine: Lake | None,
 ) -> list[date]:
+    """Choose rows of stored, parsed pages by their narrow columns, and only then read records."""
     log = fetch_log(fetches)
+    # Its place in the files tells a row from the other copies of its fetch.
+    rows = fetches.withColumn("copy", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
     with intermediate(capture_status(log)) as status:
         if quarantine:
             _set_aside(quarantine, log, status, sources.keys())
         loadable = status.where("complete AND records > 0")
-        records = unpack_records(kept_fetches(fetches).join(loadable, CAPTURE, "left_semi"), fields)
-        return target.replace_days(records, distinct_days(loadable), sources=sources)
+        kept = kept_fetches(rows.select(*FETCH, "reason", "copy")).join(loadable, CAPTURE, "semi")
+        with intermediate(kept.select(DAY, "fetch_id", "copy")) as winners:
+            per_day = dict(winners.groupBy(DAY).count().collect())
+            chosen = broadcast_if_small(winners, sum(per_day.values()))
+            records = flatten(rows.join(chosen, ["fetch_id", "copy"], "semi"))
+            return target.replace_days(records, per_day, sources=sources)
+
+
+def _declared_records(fetches: DataFrame) -> DataFrame:
+    return unpack_records(fetches, RECORD_FIELDS)
+
+
+def _inferred_records(target: DayTable, fetches: DataFrame) -> DataFrame:
+    opened = fetches.select(DAY, F.col("listings").alias("props"))
+    fields = infer_fields(untyped_records(opened), target.schema())
+    return with_origins(typed_records(opened, fields), fields)
 
 
 def _set_aside(lake: Lake, log: DataFrame, status: DataFrame, days: Collection[date]) -> None:
@@ -122,17 +143,6 @@ def _set_aside(lake: Lake, log: DataFrame, status: DataFrame, days: Collection[d
     lake.table("quarantine", "incomplete_captures").replace_days(incomplete, days)
 
 
-def _inferred_fields(pages: DataFrame, target: DayTable) -> list[Field]:
-    """The pages' fields. A fractional column stays so in a week that brings only whole numbers."""
-    fractional = {column.name for column in target.schema() if column.dataType == DOUBLE}
-    return [
-        Field(field.path, DOUBLE)
-        if field.data_type == BIGINT and field.name in fractional
-        else field
-        for field in infer_fields(untyped_records(pages))
-    ]
-
-
 def load_outcomes(before: DataFrame, after: DataFrame, written: Sequence[date]) -> DataFrame:
     """Per day of a raw table: whether a load kept, replaced or added it, and its size."""
     counts = after.groupBy(DAY).agg(

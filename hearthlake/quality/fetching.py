@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hearthlake.functions.measures import has_id
 from hearthlake.schemas import DAY, record_fields
+from hearthlake.session import materialize
 from hearthlake.sources.pages import CAPTURE, PAGE, kept_records
 
 # The search service allows this many requests a second.
@@ -60,7 +61,8 @@ def search_overlap(pages: DataFrame) -> DataFrame:
     A search with few listings of its own spends requests for nothing. Searches are counted per
     listing and never paired.
     """
-    finds = kept_records(pages, record_fields("zpid"), CAPTURE).where(has_id()).distinct()
+    records = kept_records(pages, record_fields("zpid"), CAPTURE)
+    finds = materialize(records.where(has_id()).distinct())
     sole_finds = (
         finds.groupBy(DAY, "zpid")
         .agg(F.min("search_id").alias("search_id"), F.count("*").alias("searches"))

@@ -8,16 +8,57 @@ from hearthlake.operators.days import distinct_days
 from hearthlake.schemas import DAY, RECORD_FIELDS
 from hearthlake.session import intermediate, materialize
 from hearthlake.sources.day_table import DayTable
+from hearthlake.sources.json_text import with_parsed_json
 from hearthlake.sources.lake import Lake
-from hearthlake.sources.pages import CAPTURE, bad_fetches, fetch_log, parse_pages, untyped_records
+from hearthlake.sources.pages import (
+    CAPTURE,
+    bad_fetches,
+    fetch_log,
+    parse_pages,
+    untyped_records,
+    valid_props,
+)
+
+# More numbers than this cannot be spelled out in one string without endangering the task.
+MAX_LISTED_PAGES = 10_000_000
 
 
 def page_coverage(pages: DataFrame) -> DataFrame:
     """Per search and capture day: the pages that arrived and those to fetch again.
 
-    Without any valid page the total is unknown, and page 1 is the one to ask for. A capture
-    gathers only the edges of its gaps, never its pages: a number is an edge if just one of it and
-    the number before is present.
+    Without any valid page the total is unknown, and page 1 is the one to ask for. The list is
+    never cut short: a total so corrupt that it cannot be written out raises an error that names
+    the capture. `page_gaps` reports any total.
+    """
+    n_missing = F.expr("aggregate(gaps, 0L, (n, gap) -> n + (gap.last_page - gap.first_page + 1))")
+    numbers = F.flatten(F.transform("gaps", lambda gap: F.sequence(gap.first_page, gap.last_page)))
+    message = "search %d on %s announces %d pages, too many to list; page_gaps gives the ranges"
+    too_many = F.raise_error(
+        F.format_string(message, "search_id", F.col(DAY).cast("string"), "total_pages")
+    )
+    listed = F.array_join(numbers.cast("array<string>"), ",")
+    return _captures_with_gaps(pages).select(
+        *CAPTURE,
+        "fetches",
+        "total_pages",
+        "pages_present",
+        F.when(n_missing > MAX_LISTED_PAGES, too_many).otherwise(listed).alias("missing_pages"),
+        "records",
+        (F.size("gaps") == 0).alias("complete"),
+    )
+
+
+def page_gaps(pages: DataFrame) -> DataFrame:
+    """One row per run of pages that a capture lacks: `first_page`, `last_page` and their number."""
+    gaps = _captures_with_gaps(pages).select(*CAPTURE, "total_pages", F.inline("gaps"))
+    return gaps.withColumn("pages_missing", F.col("last_page") - F.col("first_page") + 1)
+
+
+def _captures_with_gaps(pages: DataFrame) -> DataFrame:
+    """Each capture's counts and its `gaps`.
+
+    A capture gathers only the edges of its gaps, never its pages: a number is an edge if just one
+    of it and the number before is present.
     """
     is_valid, is_own = F.isnull("reason"), F.col("is_own")
     kept = F.struct("fetched_at", "fetch_id", "total_pages", "records")
@@ -40,27 +81,19 @@ def page_coverage(pages: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(edge)).alias("edges"),
         F.coalesce(F.sum("kept.records"), F.lit(0)).alias("records"),
     )
-    missing = _numbers_in_gaps(F.col("edges"), F.coalesce("total_pages", F.lit(1)))
-    return captures.select(
-        *CAPTURE,
-        "fetches",
-        "total_pages",
-        "pages_present",
-        F.array_join(missing.cast("array<string>"), ",").alias("missing_pages"),
-        "records",
-    ).withColumn("complete", F.col("missing_pages") == "")
+    return captures.withColumn("gaps", _gaps(F.col("edges"), F.coalesce("total_pages", F.lit(1))))
 
 
-def _numbers_in_gaps(edges: Column, last: Column) -> Column:
-    """The absent numbers from 1 through `last`. Edges alternate: first present, first absent."""
+def _gaps(edges: Column, last: Column) -> Column:
+    """The absent ranges from 1 through `last`. Edges alternate: first present, first absent."""
 
     def gap(index: Column) -> Column:
         low = F.greatest(F.get(edges, 2 * index - 1), F.lit(1))
         high = F.least(F.get(edges, 2 * index) - 1, last)
-        return F.when(low <= high, F.sequence(low, high))
+        return F.when(low <= high, F.struct(low.alias("first_page"), high.alias("last_page")))
 
-    gaps = F.sequence(F.lit(0), (F.size(edges) / 2).cast("int"))
-    return F.flatten(F.array_compact(F.transform(gaps, gap)))
+    indexes = F.sequence(F.lit(0), (F.size(edges) / 2).cast("int"))
+    return F.array_compact(F.transform(indexes, gap))
 
 
 def quarantine_bad_pages(lake: Lake, pages: DataFrame) -> DayTable:
@@ -76,18 +109,28 @@ def field_census(pages: DataFrame) -> DataFrame:
     """Every field and JSON kind that the source sends: how often, since when, and if declared.
 
     Each pass opens one level of nesting and leaves only counts and the objects still to open, so
-    the pages are parsed once whatever their depth.
+    the pages are parsed once whatever their depth. Copies of a fetch are divided out of its counts,
+    so no body is shuffled to find them.
     """
-    records = untyped_records(pages.distinct()).select(
+    records = untyped_records(valid_props(pages), ["fetch_id", DAY]).select(
+        "fetch_id",
         "record",
         F.lit(None).cast("string").alias("path"),
         F.lit(1).alias("occurrences"),
         F.col(DAY).alias("first_seen"),
         F.col(DAY).alias("last_seen"),
     )
-    census = level = _open_one_level(records)
+    copies = pages.groupBy("fetch_id").agg(F.count("*").alias("copies"))
+    census = level = materialize(
+        _open_one_level(records, "fetch_id")
+        .join(copies, "fetch_id")
+        .withColumn("occurrences", F.expr("occurrences div copies"))
+        .groupBy("path", "json_kind", "object_text")
+        .agg(*_tallies())
+    )
     while not (nested := level.where("json_kind = 'object'")).isEmpty():
-        level = _open_one_level(nested.withColumn("record", F.parse_json("object_text")))
+        objects = with_parsed_json(nested, "record", F.col("object_text"))
+        level = materialize(_open_one_level(objects))
         census = census.unionByName(level)
     return (
         census.where("json_kind <> 'object'")
@@ -97,13 +140,13 @@ def field_census(pages: DataFrame) -> DataFrame:
     )
 
 
-def _open_one_level(objects: DataFrame) -> DataFrame:
-    return materialize(
+def _open_one_level(objects: DataFrame, *apart: str) -> DataFrame:
+    return (
         objects.select("*", F.explode(F.expr(members("record"))))
         .withColumn("path", F.concat_ws("_", "path", "key"))
         .withColumn("json_kind", F.expr(json_kind("value")))
         .withColumn("object_text", F.when(F.col("json_kind") == "object", F.to_json("value")))
-        .groupBy("path", "json_kind", "object_text")
+        .groupBy(*apart, "path", "json_kind", "object_text")
         .agg(*_tallies())
     )
 

@@ -24,6 +24,11 @@ def page_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.page_coverage(read_input(spark, data_dir, "search_pages"))
 
 
+def page_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages that each capture lacks, as ranges, however large a total it announces."""
+    return landing.page_gaps(read_input(spark, data_dir, "search_pages"))
+
+
 def quarantine_bad_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responses that are not listing pages, why, and whether a retry made up for them."""
     pages = read_input(spark, data_dir, "search_pages")

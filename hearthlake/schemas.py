@@ -35,6 +35,14 @@ class Field(NamedTuple):
         return flat_name(self.path)
 
 
+class Overflow(Field):
+    """The text column beside a field's own, for the values that its type cannot hold."""
+
+    @property
+    def name(self) -> str:
+        return flat_name([*self.path, "as_text"])
+
+
 def flat_name(path: Sequence[str]) -> str:
     """The column name of a nested leaf: its path in lower case, joined by underscores."""
     return "_".join(path).lower()

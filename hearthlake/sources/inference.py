@@ -1,21 +1,112 @@
 """Discovering the fields of listing records from the records themselves."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hearthlake.functions.json_values import MIXED, is_object, member
-from hearthlake.schemas import DAY, DOUBLE, Field, NameCollision, reject_collisions
+from hearthlake.functions.json_values import MIXED, is_object, member, rounds
+from hearthlake.functions.text import sql_name
+from hearthlake.schemas import (
+    BIGINT,
+    DAY,
+    DOUBLE,
+    STRING,
+    Field,
+    NameCollision,
+    Overflow,
+    reject_collisions,
+)
 from hearthlake.session import setting
 
+# The shape of a field that has only ever been null.
+NO_VALUE = T.NullType()
 
-def infer_fields(records: DataFrame) -> list[Field]:
+
+def infer_fields(records: DataFrame, stored: T.StructType = T.StructType()) -> list[Field]:
+    """The fields under which every value of the column `record` can join a table's `stored` ones.
+
+    A new field takes the type of its values, or loads as text if they are of several JSON kinds,
+    all null, or numbers that no one type holds exactly. A stored column keeps its type; values that
+    do not fit it go to an `Overflow` column beside it, so a load neither fails nor loses them.
+    """
+    shapes = infer_shapes(records)
+    fields = []
+    for shape in shapes:
+        column = stored_column(stored, shape)
+        kind = column.dataType if column else shape.data_type
+        fields.append(Field(shape.path, swap_types(kind, {NO_VALUE: MIXED, STRING: MIXED})))
+    rounded = rounded_fields(records, fields)
+
+    settled = []
+    for shape, field in zip(shapes, fields):
+        if fits(shape.data_type, field.data_type) and field not in rounded:
+            settled.append(field)
+        elif stored_column(stored, shape):
+            settled += [field, Overflow(*field)]
+        else:
+            settled.append(Field(field.path, swap_types(field.data_type, {DOUBLE: MIXED})))
+    if len({field.name for field in settled}) < len(settled):
+        raise NameCollision("a field of the records has the name of another's overflow column")
+    return settled
+
+
+def stored_column(stored: T.StructType, field: Field) -> T.StructField | None:
+    """The column that holds a field. Raises `NameCollision` if it came from another path."""
+    for column in stored:
+        if column.name.lower() == field.name:
+            reject_collisions([tuple(column.metadata.get("json_path", field.path)), field.path])
+            return column
+    return None
+
+
+def with_origins(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Note on each field's column, for later loads, its path and whether any JSON may fill it."""
+    origins = {
+        field.name: {
+            "json_path": list(field.path),
+            "any_json": field.data_type != swap_types(field.data_type, {MIXED: STRING}),
+        }
+        for field in fields
+    }
+    names = records.columns
+    return records.select([F.col(sql_name(n)).alias(n, metadata=origins.get(n)) for n in names])
+
+
+def fits(shape: T.DataType, kind: T.DataType) -> bool:
+    """Whether values of an inferred shape can all be read as a type. Members match by name."""
+    if kind == MIXED or shape in (kind, NO_VALUE) or (shape, kind) == (BIGINT, DOUBLE):
+        return True
+    if isinstance(shape, T.ArrayType) and isinstance(kind, T.ArrayType):
+        return fits(shape.elementType, kind.elementType)
+    if isinstance(shape, T.StructType) and isinstance(kind, T.StructType):
+        known = {part.name: part.dataType for part in kind}
+        return all(fits(part.dataType, known.get(part.name, NO_VALUE)) for part in shape)
+    return False
+
+
+def rounded_fields(records: DataFrame, fields: Sequence[Field]) -> list[Field]:
+    """The fields with an integer that a double in their type might not hold exactly."""
+    tests = [rounds(member("record", path), kind) for path, kind in fields]
+    found = records.agg(F.array(*(F.expr(f"bool_or({test})") for test in tests))).first()[0]
+    return [field for field, is_rounded in zip(fields, found) if is_rounded]
+
+
+def swap_types(kind: T.DataType, swaps: Mapping[T.DataType, T.DataType]) -> T.DataType:
+    """Replace scalar types at any depth. An object without members counts as `NO_VALUE`."""
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(swap_types(kind.elementType, swaps))
+    if not isinstance(kind, T.StructType):
+        return DOUBLE if isinstance(kind, T.DecimalType) else swaps.get(kind, kind)
+    parts = [T.StructField(part.name, swap_types(part.dataType, swaps)) for part in kind]
+    return T.StructType(parts) if parts else swaps.get(NO_VALUE, kind)
+
+
+def infer_shapes(records: DataFrame) -> list[Field]:
     """Every leaf of the column `record`, ordered by name. All rows are looked at, not a sample.
 
-    A field of several JSON kinds, or of none but null, is typed as `MIXED` and so loads as text.
-    Raises `NameCollision` if two paths would share a column.
+    A field of several JSON kinds is `MIXED`. Raises `NameCollision` if two paths share a name.
 
     Spark merges the records' shapes in one aggregation, but gives up at a path whose values are
     of several kinds. Such paths get another pass, with their objects and their leaves apart.
@@ -29,12 +120,12 @@ def infer_fields(records: DataFrame) -> list[Field]:
             shapes = records.agg(*map(_shapes_at, paths)).first()
         for path, (objects, leaves) in zip(paths, shapes):
             if leaves != "VOID":
-                fields.append(Field(path, _column_type(_parse_shape(leaves))))
+                fields.append(Field(path, _parse_shape(leaves)))
             for inner_path, shape in _members(path, _parse_shape(objects)):
                 if shape == MIXED:
                     unsettled.append(inner_path)
                 else:
-                    fields.append(Field(inner_path, _column_type(shape)))
+                    fields.append(Field(inner_path, shape))
 
     reject_collisions(field.path for field in fields)
     if any(field.name == DAY for field in fields):
@@ -51,7 +142,8 @@ def _shapes_at(path: tuple[str, ...]) -> Column:
 
 
 def _parse_shape(text: str) -> T.DataType:
-    return T.DataType.fromDDL(text.replace("OBJECT<", "STRUCT< "))
+    """Spark's description of VARIANT values as a type, with doubles for its decimals."""
+    return swap_types(T.DataType.fromDDL(text.replace("OBJECT<", "STRUCT< ")), {})
 
 
 def _members(path: tuple[str, ...], shape: T.DataType) -> Iterator[tuple[tuple, T.DataType]]:
@@ -61,17 +153,3 @@ def _members(path: tuple[str, ...], shape: T.DataType) -> Iterator[tuple[tuple,
             yield from _members((*path, part.name), part.dataType)
         else:
             yield (*path, part.name), part.dataType
-
-
-def _column_type(shape: T.DataType) -> T.DataType:
-    """The type in which values of a JSON shape are stored."""
-    if isinstance(shape, T.DecimalType):
-        return DOUBLE
-    if isinstance(shape, T.ArrayType):
-        return T.ArrayType(_column_type(shape.elementType))
-    if shape in (T.NullType(), T.StructType()):
-        return MIXED
-    if isinstance(shape, T.StructType):
-        parts = [T.StructField(part.name, _column_type(part.dataType)) for part in shape]
-        return T.StructType(parts)
-    return shape

@@ -15,7 +15,8 @@ from hearthlake.functions.dates import parse_day
 from hearthlake.functions.text import sql_name
 from hearthlake.operators.joins import join_groups
 from hearthlake.operators.ranking import top_rows
-from hearthlake.schemas import BIGINT, DAY, PAGES, RECORD_FIELDS, Field
+from hearthlake.schemas import BIGINT, DAY, PAGES, RECORD_FIELDS, Field, Overflow
+from hearthlake.sources.json_text import with_parsed_json
 
 CAPTURE = ["search_id", DAY]
 PAGE = [*CAPTURE, "page_num"]
@@ -64,12 +65,10 @@ def open_bodies(pages: DataFrame) -> DataFrame:
     `not_json`, `no_props` or `no_total_pages`. No body makes this fail. Of a key that an object
     repeats, the last value counts.
     """
-    # Spark reads this again whenever it copies the plan, so it has to stay on for the session.
-    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark's parser ignores whatever follows the first value. Parsing `[body, hash of body]`
     # exposes that: the hash comes second only if the body was one whole value.
     seal = "xxhash64(response_body)"
-    sealed = f"try_parse_json(concat('[', response_body, ',', {seal}, ']'))"
+    sealed = F.expr(f"concat('[', response_body, ',', {seal}, ']')")
     total_pages = json_values.typed("try_variant_get(sealed, '$[0].totalPages')", BIGINT)
     reason = rf"""CASE
         WHEN response_body IS NULL OR response_body NOT RLIKE '[^ \t\r\n]' THEN 'empty'
@@ -77,8 +76,7 @@ def open_bodies(pages: DataFrame) -> DataFrame:
         WHEN props IS NULL THEN 'no_props'
         WHEN total_pages IS NULL THEN 'no_total_pages' END"""
     return (
-        # Behind a generator, the parse is not copied into every filter that uses its result.
-        pages.withColumn("sealed", F.expr(f"explode(array({sealed}))"))
+        with_parsed_json(pages, "sealed", sealed)
         .withColumn("props", F.expr("try_variant_get(sealed, '$[0].props', 'array<variant>')"))
         .withColumn("total_pages", F.expr(total_pages))
         .withColumn("reason", F.expr(reason))
@@ -86,12 +84,15 @@ def open_bodies(pages: DataFrame) -> DataFrame:
     )
 
 
-def parse_pages(pages: DataFrame, fields: Sequence[Field] = ()) -> DataFrame:
+def parse_pages(pages: DataFrame, fields: Sequence[Field] | None = ()) -> DataFrame:
     """Replace each body by what it says: `reason`, `total_pages` and its number of `records`.
 
     The records themselves, cut down to `fields`, stay packed in `listings` until
-    `unpack_records` is given the same fields. Only a bad fetch keeps its body.
+    `unpack_records` is given the same fields. With None they stay whole, as VARIANT values. Only a
+    bad fetch keeps its body.
     """
+    whole = F.expr(f"filter(props, record -> {json_values.is_object('record')})")
+    listings = whole if fields is None else _packed_records(fields)
     is_valid = F.isnull("reason")
     return (
         open_bodies(pages)
@@ -100,7 +101,7 @@ def parse_pages(pages: DataFrame, fields: Sequence[Field] = ()) -> DataFrame:
             "reason",
             F.when(is_valid, F.col("total_pages")).alias("total_pages"),
             F.when(~is_valid, F.col("response_body")).alias("response_body"),
-            F.when(is_valid, _packed_records(fields)).alias("listings"),
+            F.when(is_valid, listings).alias("listings"),
         )
         .withColumn("records", F.array_size("listings").cast("bigint"))
     )
@@ -118,12 +119,14 @@ def _packed_records(fields: Sequence[Field]) -> Column:
     objects = f"CAST(try_cast(props AS array<struct<{by_key}>>) AS array<struct<{by_position}>>)"
 
     values = ["CAST(position + 1 AS bigint) AS number"]
-    for index, ((key, *inner_path), data_type) in enumerate(fields):
-        value = json_values.member(f"record.key_{keys.index(key)}", inner_path)
-        if data_type == json_values.MIXED:
+    for index, field in enumerate(fields):
+        value = json_values.member(f"record.key_{keys.index(field.path[0])}", field.path[1:])
+        is_overflow = isinstance(field, Overflow)
+        if is_overflow or field.data_type == json_values.MIXED:
             # An object is not a leaf: its members have columns of their own.
             value = f"IF({json_values.is_object(value)}, NULL, {value})"
-        values.append(f"{json_values.typed(value, data_type)} AS field_{index}")
+        read = json_values.overflow if is_overflow else json_values.typed
+        values.append(f"{read(value, field.data_type)} AS field_{index}")
     packed = f"IF(record IS NULL, NULL, struct({', '.join(values)}))"
     return F.filter(F.expr(f"transform({objects}, (record, position) -> {packed})"), F.isnotnull)
 
@@ -195,8 +198,17 @@ def capture_status(log: DataFrame) -> DataFrame:
     )
 
 
-def untyped_records(pages: DataFrame) -> DataFrame:
-    """One row per listing object of each valid body: its day, and the VARIANT column `record`."""
-    valid_props = F.when(F.isnull("reason"), F.col("props"))
-    records = open_bodies(pages).select(DAY, F.explode(valid_props).alias("record"))
+def valid_props(pages: DataFrame) -> DataFrame:
+    """Each valid fetch with `props`, its records as VARIANT values."""
+    return open_bodies(pages).where("reason IS NULL").select(*FETCH, "reason", "props")
+
+
+def untyped_records(opened: DataFrame, keep: Sequence[str] = (DAY,)) -> DataFrame:
+    """One row per object in the `props` of opened pages: `keep`, and the VARIANT `record`."""
+    records = opened.select(*keep, F.explode("props").alias("record"))
     return records.where(json_values.is_object("record"))
+
+
+def typed_records(opened: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """The same records, dated, with the fields as columns."""
+    return unpack_records(opened.select(DAY, _packed_records(fields).alias("listings")), fields)

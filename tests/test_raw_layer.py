@@ -3,15 +3,20 @@
 import pytest
 
 from hearthlake.duckdb_sql import duckdb_sql
+from hearthlake.functions.dates import on_days
+from hearthlake.operators.days import distinct_days
 from hearthlake.operators.shaping import flatten_structs, stamp_capture, union_captures
 from hearthlake.plans import queries
 from hearthlake.plans.evolution import load_with_new_fields
 from hearthlake.plans.raw import build_raw, load_pages
-from hearthlake.quality.landing import page_coverage
+from hearthlake.plans.staged import build_staged
+from hearthlake.quality.landing import field_census, page_coverage, page_gaps
 from hearthlake.schemas import RAW, NameCollision
 from hearthlake.sources.day_table import DayTable, SchemaConflict
 from hearthlake.sources.inference import infer_fields
-from hearthlake.sources.pages import kept_records, open_bodies, untyped_records
+from hearthlake.sources.inputs import input_path, read_input
+from hearthlake.sources.lake import Lake
+from hearthlake.sources.pages import kept_records, open_bodies, untyped_records, valid_props
 from hearthlake.sources.queries import list_partitions
 from tests.builders import body, day, fetch, land, pages_frame, stored_files
 from tests.comparing import assert_matches_sql, assert_same_rows, run_duckdb
@@ -26,6 +31,7 @@ REASONS = {
     '{"props": [], "totalPages": 1}]': "not_json",
     '{"props": [], "totalPages": 1}, 5': "not_json",
     "{'props': [], 'totalPages': 1}": "not_json",
+    '{"props": [{"price": NaN}], "totalPages": 1}': "not_json",
     "null": "no_props",
     '{"message": "quota"}': "no_props",
     '{"props": {}, "totalPages": 1}': "no_props",
@@ -98,21 +104,54 @@ def test_missing_pages_ignore_numbers_outside_the_total(spark):
     assert_same_rows(coverage, enumerate(expected))
 
 
-def test_the_last_value_of_a_repeated_key_counts(spark):
+def test_a_corrupt_total_is_named_and_given_as_a_range(spark):
+    pages = pages_frame(
+        spark,
+        fetch(body(total_pages=10**10), page=3, search=7),
+        fetch(body(total_pages=2), page=1, search=8),
+        fetch(body(), search=9),
+    )
+    with pytest.raises(Exception, match=f"search 7 on {day(0)} announces 10000000000 pages"):
+        page_coverage(pages).collect()
+    assert_same_rows(
+        page_gaps(pages).drop("as_of_date", "total_pages"),
+        [(7, 1, 2, 2), (7, 4, 10**10, 10**10 - 3), (8, 2, 2, 1)],
+    )
+
+
+def test_valid_pages_beyond_the_limits_of_sparks_parser_load(lake):
+    long_address, long_key = "x" * 21_000_000, "k" * 60_000
+    pages = pages_frame(
+        lake.spark,
+        fetch(body({"zpid": 1, "streetAddress": long_address}, total_pages=2), page=1),
+        fetch(body({"zpid": 2, "price": 1.5, "extra": {long_key: 1}}, total_pages=2), page=2),
+        fetch(body({"zpid": 3, long_key: 1})[:-1], search=2),
+    )
+    load_pages(pages, lake.raw, quarantine=lake)
+    loaded = lake.raw.read().selectExpr("zpid", "length(streetaddress)", "price")
+    assert_same_rows(loaded, [(1, 21_000_000, None), (2, None, 1.5)])
+    assert_same_rows(lake.sql("quarantine", "SELECT search_id FROM bad_pages"), [(2,)])
+    assert f"extra_{long_key}" in {row.field_name for row in field_census(pages).collect()}
+
+
+@pytest.mark.parametrize("spark_allows_it", ["true", "false"])
+def test_the_last_value_of_a_repeated_key_counts(spark, configure, spark_allows_it):
+    configure({"spark.sql.variant.allowDuplicateKeys": spark_allows_it})
     repeating = pages_frame(spark, fetch('{"props": [{"zpid": 1, "zpid": 2}], "totalPages": 1}'))
     assert_same_rows(kept_records(repeating).select("zpid"), [(2,)])
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == spark_allows_it
 
 
 def test_keys_that_differ_only_in_case_keep_their_own_members(spark):
     pages = pages_frame(spark, fetch(body({"Fee": {"a": 1}, "fee": {"b": 2}, "reason": "x"})))
-    records = kept_records(pages, infer_fields(untyped_records(pages)))
+    records = kept_records(pages, infer_fields(untyped_records(valid_props(pages))))
     assert records.columns == ["fee_a", "fee_b", "reason", "as_of_date"]
     assert_same_rows(records, [(1, 2, "x", day(0))])
 
 
 def test_stored_captures_are_listed_as_one_file_a_day(spark, odd_dir):
-    statement = """SELECT as_of_date, as_of_date::VARCHAR AS partition_key, count(*) AS row_count,
-        1 AS files FROM raw_listings GROUP BY as_of_date"""
+    statement = """SELECT as_of_date, as_of_date::VARCHAR AS partition_key, 1 AS files
+        FROM raw_listings GROUP BY as_of_date"""
     assert_matches_sql(list_partitions(spark, odd_dir), statement, odd_dir)
 
 
@@ -174,7 +213,7 @@ def test_inference_loads_the_same_records_as_the_declaration(spark, sample_dir):
 )
 def test_two_paths_may_not_share_a_column(spark, records):
     with pytest.raises(NameCollision):
-        infer_fields(untyped_records(pages_frame(spark, fetch(body(*records)))))
+        infer_fields(untyped_records(valid_props(pages_frame(spark, fetch(body(*records))))))
 
 
 def test_later_captures_add_columns_but_cannot_retype_them(spark, lake):
@@ -196,6 +235,70 @@ def test_later_captures_add_columns_but_cannot_retype_them(spark, lake):
     assert lake.raw.days() == [day(0), day(7)]
 
 
+def weekly_pages(spark, *records):
+    return pages_frame(spark, *(fetch(body(own), 1, 7 * week) for week, own in enumerate(records)))
+
+
+@pytest.mark.parametrize(
+    ("first", "second", "refusal"),
+    [
+        ({"fee": 100}, {"fee": "high"}, SchemaConflict),
+        ({"fee": "high"}, {"fee": 100}, SchemaConflict),
+        ({"parcel": 7}, {"parcel": 2**60 + 1}, SchemaConflict),
+        ({"fee": 1}, {"Fee": 1}, NameCollision),
+    ],
+)
+def test_a_change_inside_one_load_is_refused_too(spark, lake, first, second, refusal):
+    with pytest.raises(refusal):
+        load_with_new_fields(weekly_pages(spark, first, second), lake.raw)
+    assert lake.raw.days() == [day(0)]
+
+
+def test_new_columns_ignore_superseded_fetches_and_round_nothing(spark, lake):
+    long = 2**60 + 1
+    pages = pages_frame(
+        spark,
+        fetch(body({"Fee": "old"})),
+        fetch(body({"fee": 1, "id": long, "ids": [long], "odd": long}, {"odd": 0.5}), minute=1),
+        fetch(body({"fee": 1.5, "id": 2, "ids": [], "odd": True}), captured=7),
+    )
+    load_with_new_fields(pages, lake.raw)
+    assert_same_rows(
+        lake.raw.read().select("fee", "id", "ids", "odd"),
+        [(1.0, long, [long], str(long)), (None, None, None, "0.5"), (1.5, 2, [], "true")],
+    )
+
+
+def test_inferred_weeks_never_conflict_and_lose_no_value(spark, tmp_path):
+    weeks = [
+        {"price": "on request", "rooms": 3, "tags": [{"b": 1, "a": 2}]},
+        {"price": 100, "rooms": 2.5, "tags": [{"a": 3}]},
+        {"price": None, "rooms": "many", "tags": [{"a": 4, "c": 5}]},
+    ]
+    table, pages = DayTable(spark, tmp_path), weekly_pages(spark, *weeks)
+    for capture in distinct_days(pages):
+        load_pages(pages.where(on_days([capture])), table, infer_schema=True)
+    assert_same_rows(
+        table.read().select("price", "rooms", "rooms_as_text", "tags", "tags_as_text"),
+        [
+            ("on request", 3, None, [(2, 1)], None),
+            ("100", None, "2.5", [(3, None)], None),
+            (None, None, "many", [(4, None)], '[{"a":4,"c":5}]'),
+        ],
+    )
+
+
+def test_inferred_sample_pages_load_together_or_weekly_and_can_be_staged(spark, lake, sample_dir):
+    days = build_raw(lake, input_path(sample_dir, "search_pages"), infer_schema=True)
+    declared = lake.raw.read().select(RAW.names)
+    assert_matches_sql(declared, duckdb_sql("plans", "build_raw_layer"), sample_dir)
+    weekly, pages = Lake.scratch(spark), read_input(spark, sample_dir, "search_pages")
+    for capture in days:
+        load_pages(pages.where(on_days([capture])), weekly.raw, infer_schema=True)
+    assert_same_rows(weekly.raw.read().select(lake.raw.read().columns), lake.raw.read())
+    assert build_staged(weekly)[-1] == days[-1]
+
+
 def test_parsed_records_flatten_stamp_and_stack(spark):
     nested = spark.sql("SELECT 1 AS zpid, named_struct('is_FSBA', true) AS listing_sub_type")
     other = spark.sql("SELECT '2' AS zpid, 'on request' AS price, array(1, 2) AS Extra")
