@@ -4,10 +4,15 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hearthlake.operators.days import distinct_days
-from hearthlake.operators.metrics import market_metrics
+from hearthlake.operators.days import distinct_days, in_runs
+from hearthlake.operators.joins import join_groups
+from hearthlake.operators.metrics import MARKET, market_metrics
+from hearthlake.plans.staged import DAYS_PER_COMMIT
 from hearthlake.quality.partitions import listing_entries
+from hearthlake.schemas import DAY
+from hearthlake.session import materialize, small_frame
 from hearthlake.sources.day_table import DayTable
 from hearthlake.sources.lake import Lake
 
@@ -35,3 +40,39 @@ def curate(
         listed = listing_entries(catalog_partitions).where("layer = 'curated'")
         pending -= set(distinct_days(listed))
     return target.add_days(market_metrics(panel), pending)
+
+
+def repair_curated(lake: Lake, panel: DataFrame | None = None) -> DataFrame:
+    """Mend the curated days whose counts are not those of the panel, by default the lake's own.
+
+    A day is `added` if only the panel has it, `removed` if only the curated table has it,
+    `replaced` if any market's count differs, and otherwise `kept` with its files untouched.
+
+    Returns each market stored before or after, with its day's `outcome`, `listings_before`, and
+    the metrics that are stored now.
+    """
+    with lake.staged.lock(), lake.curated.lock():
+        panel = lake.staged.read() if panel is None else panel
+        staged, stored = F.col("staged_rows"), F.col("listings_before")
+        counts = materialize(
+            panel.selectExpr(*MARKET, "1L AS staged_rows", "0L AS listings_before")
+            .union(lake.curated.read().selectExpr(*MARKET, "0L", "coalesce(total_listings, 0)"))
+            .groupBy(*MARKET)
+            .agg(F.sum(staged).alias("staged_rows"), F.sum(stored).alias("listings_before"))
+        )
+        outcome = (
+            F.when(F.sum(staged) == 0, "removed")
+            .when(F.sum(stored) == 0, "added")
+            .when(F.bool_or(staged != stored), "replaced")
+            .otherwise("kept")
+        )
+        outcomes = counts.groupBy(DAY).agg(outcome).collect()
+        wrong = [day for day, found in outcomes if found in ("added", "replaced")]
+        for run in in_runs(wrong, DAYS_PER_COMMIT):
+            lake.curated.replace_days(market_metrics(panel), run)
+        lake.curated.withdraw_days(day for day, found in outcomes if found == "removed")
+        mended = lake.curated.read()
+
+    by_day = F.broadcast(small_frame(lake.spark, outcomes, f"{DAY} date, outcome string"))
+    markets = counts.join(by_day, DAY).select(*MARKET, "outcome", stored)
+    return join_groups(markets, mended, MARKET, "left").fillna({"total_listings": 0})
