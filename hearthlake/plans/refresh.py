@@ -1,15 +1,19 @@
 """Jobs that span the layers: the weekly refresh and the full backfill."""
 
-from collections.abc import Collection, Mapping
+import hashlib
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 
+from hearthlake.operators.days import in_runs
+from hearthlake.operators.metrics import market_metrics
 from hearthlake.operators.panel import capture_reach, day_owners
 from hearthlake.operators.shaping import conform
-from hearthlake.plans.curated import build_curated, curate
+from hearthlake.plans.curated import build_curated
 from hearthlake.plans.raw import build_raw
-from hearthlake.plans.staged import build_staged, write_panel
+from hearthlake.plans.staged import DAYS_PER_COMMIT, build_staged, write_panel
+from hearthlake.sources.files import Folder, Journal
 from hearthlake.sources.lake import Lake
 
 
@@ -27,14 +31,31 @@ def refresh(lake: Lake, pages_folder: str, file_format: str = "parquet") -> dict
         }
 
 
-def rebuild_history(lake: Lake, raw: DataFrame | None = None) -> list[date]:
-    """Rebuild every panel day that the raw captures cover, and its metrics. Returns those days.
+def rebuild_history(
+    lake: Lake, raw: DataFrame | None = None, days_per_commit: int = DAYS_PER_COMMIT
+) -> list[date]:
+    """Rebuild every panel day that the raw captures cover, and its metrics. Returns those written.
 
     This is the one batch job that rewrites history. Days that no capture covers stay as they are.
     The captures are those of the lake's raw table, unless others are given.
+
+    Both tables stay readable throughout. After a failure, a rebuild from the same files carries on
+    after the last run of days that was finished.
     """
     raw = lake.raw.read() if raw is None else raw
-    return rebuild_days(lake, raw, day_owners(capture_reach(raw)))
+    owners = day_owners(capture_reach(raw))
+    task = hashlib.sha256(repr([*sorted(raw.inputFiles()), *sorted(owners.items())]).encode())
+    progress = Journal(Folder(lake.spark, lake.location("_rebuild")))
+
+    def note(days: list[date]) -> None:
+        progress.append({task.hexdigest(): days[-1]})
+
+    with lake.staged.lock(), lake.curated.lock():
+        finished_through = progress.latest().get(task.hexdigest(), "")
+        left = {day: owner for day, owner in owners.items() if str(day) > finished_through}
+        written = rebuild_days(lake, raw, left, days_per_commit=days_per_commit, after_run=note)
+        progress.append({})
+        return written
 
 
 def rebuild_days(
@@ -42,13 +63,22 @@ def rebuild_days(
     raw: DataFrame,
     owners: Mapping[date, date],
     *,
-    withdrawn: Collection[date] = (),
     sources: Mapping[date, str] | None = None,
+    days_per_commit: int = DAYS_PER_COMMIT,
+    after_run: Callable[[list[date]], None] = lambda days: None,
 ) -> list[date]:
-    """Replace the staged and curated days of `owners`, and take `withdrawn` out of both tables."""
+    """Replace the staged and then the curated days of `owners`, one ascending run at a time.
+
+    A day keeps its old rows, and its old metrics, until their replacements are ready.
+    """
+    listings, written = conform(raw), []
     with lake.staged.lock(), lake.curated.lock():
-        # The metrics go first, so that a run which stops leaves them pending rather than stale.
-        lake.curated.withdraw_days([*owners, *withdrawn])
-        lake.staged.withdraw_days(withdrawn)
-        days = write_panel(conform(raw), owners, lake.staged, sources)
-        return curate(lake.staged.read(days), lake.curated, days)
+        for run in in_runs(owners, days_per_commit):
+            days = write_panel(listings, {day: owners[day] for day in run}, lake.staged, sources)
+            metrics = market_metrics(lake.staged.read(days))
+            written += lake.curated.replace_days(metrics, run, sources=sources)
+            after_run(run)
+        if not owners:
+            lake.staged.register()
+            lake.curated.register()
+    return written

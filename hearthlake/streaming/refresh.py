@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from hearthlake.operators.panel import capture_reach, day_owners
+from hearthlake.plans.migration import MIGRATED_FROM
 from hearthlake.plans.raw import revise_days
 from hearthlake.plans.refresh import rebuild_days
 from hearthlake.schemas import DAY, RECORD_FIELDS
@@ -46,21 +47,22 @@ def _follow_raw(lake: Lake, journal: Journal) -> None:
     """
     captures = {day: f"{day}/{pages}" for day, pages in lake.raw.sources().items()}
     owners = day_owners(_reach(lake, captures, journal))
-    built_from = lake.staged.sources()
+    built_from = {
+        day: label
+        for day, label in lake.staged.sources().items()
+        if not label.startswith(MIGRATED_FROM)
+    }
     foreign = set(lake.staged.days()) - built_from.keys()
-    curated = set(lake.curated.days())
+    curated_from = lake.curated.sources()
     stale = {
         day: owner
         for day, owner in owners.items()
-        if day not in foreign and (built_from.get(day) != captures[owner] or day not in curated)
+        if day not in foreign and {built_from.get(day), curated_from.get(day)} != {captures[owner]}
     }
-    rebuild_days(
-        lake,
-        lake.raw.read(stale.values()),
-        stale,
-        withdrawn=built_from.keys() - owners.keys(),
-        sources={day: captures[owner] for day, owner in stale.items()},
-    )
+    for table in (lake.curated, lake.staged):
+        table.withdraw_days(built_from.keys() - owners.keys())
+    sources = {day: captures[owner] for day, owner in stale.items()}
+    rebuild_days(lake, lake.raw.read(stale.values()), stale, sources=sources)
 
 
 def _reach(lake: Lake, captures: dict[date, str], journal: Journal) -> dict[date, date]:

@@ -93,6 +93,29 @@ def test_a_late_capture_of_a_staged_day_is_left_to_a_rebuild(spark, lake):
     assert lake.sql("curated", "SELECT sum(total_listings) FROM listings").first()[0] == 12
 
 
+def test_a_failed_rebuild_leaves_the_lake_readable_and_resumes(captures, lake, monkeypatch):
+    everything = day_range(day(-3), day(2))
+    rebuild_history(lake, captures.withColumn("price", captures.price + 1))
+    write_files, calls = lake.staged.write_files, []
+
+    def fail_the_second_run(rows):
+        calls.append((lake.staged.days(), lake.curated.days()))
+        if len(calls) == 2:
+            raise Stopped
+        write_files(rows)
+
+    monkeypatch.setattr(lake.staged, "write_files", fail_the_second_run)
+    with pytest.raises(Stopped):
+        rebuild_history(lake, captures, days_per_commit=3)
+    is_new = lake.sql("curated", "SELECT as_of_date, median_listing_price % 2 = 0 FROM listings")
+    assert_same_rows(is_new.distinct(), [(own, own < day(0)) for own in everything])
+
+    assert rebuild_history(lake, captures, days_per_commit=3) == everything[3:]
+    assert calls == [(everything, everything)] * 3
+    assert_same_rows(lake.curated.read(), METRICS)
+    assert rebuild_history(lake, captures) == everything
+
+
 def test_a_restart_finishes_a_load_that_stopped_inside_a_day(spark, captures, tmp_path):
     class DyingTable(DayTable):
         def write_files(self, rows):
