@@ -19,6 +19,7 @@ from hearthlake.functions.measures import has_id, has_usable_age, listing_date
 from hearthlake.operators import shaping
 from hearthlake.operators.days import day_range, distinct_days, each_day
 from hearthlake.operators.layout import cluster_by
+from hearthlake.operators.ranking import greatest_row
 from hearthlake.schemas import DAY
 from hearthlake.session import small_frame
 
@@ -58,6 +59,12 @@ def active_on(listings: DataFrame, day: date) -> DataFrame:
     return listings.where(F.col("listing_date") <= day).withColumn(DAY, F.lit(day))
 
 
+def listings_on(raw: DataFrame, day: date) -> DataFrame:
+    """The panel's rows for one day, read from just the capture that owns it."""
+    owner = day_owners(capture_reach(raw.where(F.col(DAY) >= day))).get(day)
+    return active_on(shaping.conform(raw.where(on_days([owner] if owner else []))), day)
+
+
 def expand_daily(rows: DataFrame, first: Column, last: Column) -> DataFrame:
     """Copy each row to every day from first through last. Only its day changes."""
     return rows.withColumn(DAY, each_day(first, last))
@@ -90,12 +97,18 @@ def daily_panel(raw: DataFrame) -> DataFrame:
     return expand_owned(shaping.conform(raw), day_owners(capture_reach(raw)))
 
 
+def unit_aware_panel(raw: DataFrame) -> DataFrame:
+    """The rows of `daily_panel`, with every lot in square feet, or null for an unknown unit."""
+    return expand_owned(shaping.conform_with_lot_units(raw), day_owners(capture_reach(raw)))
+
+
 def listing_panel(raw: DataFrame) -> DataFrame:
     """A panel in which days are owned listing by listing, so that each home is there exactly once.
 
     A sighting supplies the days since the listing's previous one, back to its listing date at
     most. A home that captures first saw weeks late thus gets the days that `daily_panel` leaves
-    to earlier captures. In return, past days change as new captures arrive.
+    to earlier captures. In return, past days change as new captures arrive. Rows without an id
+    cannot be followed from capture to capture, and appear just as they do in `daily_panel`.
     """
     sightings = (
         raw.where(has_id() & has_usable_age())
@@ -105,13 +118,17 @@ def listing_panel(raw: DataFrame) -> DataFrame:
     )
     previous = F.lag(DAY).over(Window.partitionBy("zpid").orderBy(DAY))
     ranges = sightings.withColumn("first_day", F.greatest("listing_date", F.date_add(previous, 1)))
-    return expand_daily(ranges, F.col("first_day"), F.col(DAY)).drop("first_day")
+    followed = expand_daily(ranges, F.col("first_day"), F.col(DAY)).drop("first_day")
+    nameless = shaping.conform(raw.where(~has_id()))
+    return followed.unionByName(expand_owned(nameless, day_owners(capture_reach(raw))))
 
 
 def listing_calendar(raw: DataFrame) -> DataFrame:
     """Every day from the earliest listing date to the latest capture, with the homes listed on it.
 
-    `is_capture_day` marks the days on which the market was really seen.
+    `is_capture_day` marks the days on which the market was really seen. A home is new once per
+    stay, on the listing date of the stay's first sighting. A further stay begins only with a
+    listing date after the home was last seen, so an age that is off by a day changes nothing.
     """
     captures = distinct_days(raw)
     reach = capture_reach(raw)
@@ -121,8 +138,14 @@ def listing_calendar(raw: DataFrame) -> DataFrame:
         [(day, day in captures) for day in days],
         f"{DAY} date, is_capture_day boolean",
     )
-    starts = raw.groupBy(listing_date().alias(DAY)).agg(
-        F.count_distinct("zpid").alias("new_listings")
+    dated = raw.where(has_id() & has_usable_age())
+    sightings = greatest_row(dated, ["zpid", DAY], ["daysonzillow"])
+    last_seen = F.lag(DAY).over(Window.partitionBy("zpid").orderBy(DAY))
+    starts = (
+        sightings.select(listing_date().alias("start"), last_seen.alias("last_seen"))
+        .where("last_seen IS NULL OR start > last_seen")
+        .groupBy(F.col("start").alias(DAY))
+        .agg(F.count("*").alias("new_listings"))
     )
     return calendar.join(starts, DAY, "left").fillna({"new_listings": 0})
 

@@ -1,10 +1,10 @@
 """The panel and its metrics computed straight from the raw captures, without writing a table."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthlake.operators import metrics, panel, shaping
+from hearthlake.operators import metrics, panel
 from hearthlake.operators.days import distinct_days
 from hearthlake.sources.inputs import read_input
 
@@ -20,13 +20,9 @@ def market_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unit_aware_market_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The market metrics with lots given in acres converted first, so that lot sizes are right."""
-    return (
-        read_input(spark, data_dir, "raw_listings")
-        .transform(shaping.lots_in_square_feet)
-        .transform(panel.daily_panel)
-        .transform(metrics.market_metrics)
-    )
+    """The market metrics with each lot read in its own unit, so that lot sizes are right."""
+    raw = read_input(spark, data_dir, "raw_listings")
+    return metrics.market_metrics(panel.unit_aware_panel(raw))
 
 
 def whole_number_market_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,10 +35,11 @@ def per_listing_market_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.market_metrics(panel.listing_panel(read_input(spark, data_dir, "raw_listings")))
 
 
-def active_on_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of all captures whose homes were already listed on the day of the first capture."""
+def active_on_day(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+    """The homes on the market on a day; by default the month's end before the latest capture."""
     raw = read_input(spark, data_dir, "raw_listings")
-    return panel.active_on(shaping.conform(raw), min(distinct_days(raw), default=date.today()))
+    day = day or max(distinct_days(raw), default=date.today()).replace(day=1) - timedelta(1)
+    return panel.listings_on(raw, day)
 
 
 def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:

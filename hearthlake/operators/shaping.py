@@ -65,7 +65,7 @@ def union_captures(*captures: DataFrame) -> DataFrame:
 
 
 def lots_in_square_feet(raw: DataFrame) -> DataFrame:
-    """Restate lots given in acres. Staging drops the unit, so this has to come before it."""
+    """Restate raw lots given in acres. Keep one version of each listing afterwards."""
     in_acres = lot_unit() == "acres"
     size, unit = F.col("lotareavalue"), F.col("lotareaunit")
     return raw.withColumns(
@@ -102,3 +102,22 @@ def with_listing_date(rows: DataFrame) -> DataFrame:
 def conform(raw: DataFrame) -> DataFrame:
     """Rename, de-duplicate and date raw rows: all of staging but the daily expansion."""
     return raw.transform(use_staged_names).transform(drop_repeats).transform(with_listing_date)
+
+
+def conform_with_lot_units(raw: DataFrame) -> DataFrame:
+    """The very rows of `conform`, with each lot in square feet, or null if its unit is unknown.
+
+    Rows that differ only in their unit are one row, whose unit is the one that they name.
+    """
+    square_feet = F.when(lot_unit() == "acres", SQUARE_FEET_PER_ACRE).when(lot_unit() == "sqft", 1)
+    staged = F.struct(*(F.col(old).alias(new) for old, new in STAGED_NAMES.items()), DAY)
+    agreed = F.when(F.min("unit_size") == F.max("unit_size"), F.min("unit_size"))
+    return (
+        raw.select(staged.alias("row"), square_feet.alias("unit_size"))
+        .groupBy("row")
+        .agg(agreed.alias("unit_size"))
+        .select("row.*", "unit_size")
+        .withColumn("lot_area_value", F.col("lot_area_value") * F.col("unit_size"))
+        .drop("unit_size")
+        .transform(with_listing_date)
+    )

@@ -1,3 +1,2 @@
-SELECT conformed.* REPLACE (first_capture AS as_of_date)
-FROM {{plans/conform_captures}} AS conformed
-JOIN (SELECT min(as_of_date) AS first_capture FROM raw_listings) ON listing_date <= first_capture
+FROM {{operators/expand_daily}}
+WHERE as_of_date = (SELECT CAST(date_trunc('month', max(as_of_date)) AS DATE) - 1 FROM raw_listings)

@@ -14,5 +14,9 @@ covered AS (
     SELECT *, listing_date + CAST(unnest(range(capture - listing_date + 1)) AS INT) AS as_of_date
     FROM (SELECT *, lag(capture) OVER (PARTITION BY zpid ORDER BY capture) AS seen FROM sightings)
 ),
-panel AS (FROM covered WHERE seen IS NULL OR as_of_date > seen)
+panel AS (
+    FROM covered WHERE seen IS NULL OR as_of_date > seen
+    UNION ALL BY NAME
+    FROM {{operators/expand_daily}} WHERE zpid IS NULL
+)
 FROM {{operators/panel_metrics}}
