@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from hearthlake.functions.dates import day_array, month_start
 from hearthlake.operators.days import distinct_days, fill_days, trailing_days
 from hearthlake.operators.joins import join_groups
-from hearthlake.operators.medians import exact_medians
+from hearthlake.operators.medians import exact_medians, weighted_medians
 from hearthlake.operators.metrics import at_grains, market_metrics
 from hearthlake.schemas import DAY
+from hearthlake.session import materialize
 
 _REGIONAL_GRAINS = {"region": ["state", "region_id"], "state": ["state"], "all": []}
 
@@ -21,21 +22,22 @@ def market_trend(panel: DataFrame) -> DataFrame:
 def regional_rollup(panel: DataFrame, zip_areas: DataFrame) -> DataFrame:
     """Monthly supply and exact median price by region, by state and in total.
 
-    A row's region and state are those of its ZIP code; both are null for an unknown one.
+    A row's region and state are those of its ZIP code; both are null for an unknown one. The panel
+    is read once, and reduced to the days that each listing spent at each price in each month.
     """
     keys = ["grain", "month_start", "state", "region_id"]
-    located = panel.select(month_start(DAY).alias("month_start"), "zip_code", "zpid", "price").join(
-        zip_areas.select("zip_code", "state", "region_id"), "zip_code", "left"
+    listing_months = materialize(
+        panel.groupBy(month_start(DAY).alias("month_start"), "zip_code", "zpid", "price")
+        .agg(F.count("*").alias("days"))
+        .join(zip_areas.select("zip_code", "state", "region_id"), "zip_code", "left")
+        .drop("zip_code")
     )
-    listing_months = located.groupBy("month_start", "state", "region_id", "zpid").count()
-    supply = (
-        at_grains(listing_months, _REGIONAL_GRAINS)
-        .groupBy(*keys)
-        .agg(F.sum("count").alias("listing_days"), F.count_distinct("zpid").alias("listings"))
+    by_grain = at_grains(listing_months, _REGIONAL_GRAINS)
+    supply = by_grain.groupBy(*keys).agg(
+        F.sum("days").alias("listing_days"), F.count_distinct("zpid").alias("listings")
     )
-    by_grain = at_grains(located, _REGIONAL_GRAINS)
-    prices = exact_medians(by_grain, keys, {"median_price": F.col("price")})
-    return join_groups(supply, prices, keys)
+    prices = weighted_medians(by_grain, keys, "price", "days")
+    return join_groups(supply, prices.withColumnRenamed("median", "median_price"), keys, "left")
 
 
 def week_over_week(panel: DataFrame) -> DataFrame:

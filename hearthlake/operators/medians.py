@@ -11,13 +11,15 @@ values to gather: the two-pass selection of Munro and Paterson (1980).
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthlake.functions.measures import clamp
 from hearthlake.operators.joins import broadcast_if_small, join_groups
 
 MAX_DIRECT_ROWS = 50_000
+# Bands are a thousandth wide on a log scale, so all doubles fall into 1.5 million of them.
+_BANDS_PER_LOG_UNIT = 1000
 
 
 def exact_medians(
@@ -50,6 +52,33 @@ def exact_medians(
     return rows.groupBy(*keys).agg(*aggregates, *exact)
 
 
+def weighted_medians(rows: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
+    """Per group with a value: the keys and the exact `median`, each row counting `weight` times.
+
+    Running totals over narrow bands of values find the band that holds the median. Only that
+    band's distinct values are then put in order.
+    """
+    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
+    rows = rows.dropna(subset=value).select(*keys, value, weight, band.alias("band"))
+    group = Window.partitionBy(*keys)
+    middle = F.call_function("div", F.sum("held").over(group) + 1, F.lit(2))
+    before = F.sum("held").over(group.orderBy("band")) - F.col("held")
+    middle_bands = (
+        rows.groupBy(*keys, "band")
+        .agg(F.sum(weight).alias("held"))
+        .withColumn("position", middle - before)
+        .where("position BETWEEN 1 AND held")
+    )
+    return (
+        join_groups(rows, middle_bands.drop("held"), [*keys, "band"])
+        .groupBy(*keys, "position", F.col(value).alias("median"))
+        .agg(F.sum(weight).alias("held"))
+        .withColumn("reached", F.sum("held").over(group.orderBy("median")))
+        .where("position BETWEEN reached - held + 1 AND reached")
+        .select(*keys, "median")
+    )
+
+
 def overall_median(
     rows: DataFrame, value: Column, max_direct_rows: int = MAX_DIRECT_ROWS
 ) -> float | None:

@@ -1,16 +1,22 @@
-"""Exact searches for nearby points, as equi-joins on grid cells."""
+"""Exact searches for nearby points, as equi-joins on grid cells or on nested boxes."""
 
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hearthlake.functions.measures import clamp
+from hearthlake.operators.joins import broadcast_if_small, join_groups
 from hearthlake.operators.ranking import top_rows
 from hearthlake.session import materialize
 
+# A box holds this many points, or this many smaller boxes.
+BOX_SIZE = 16
 # Coordinates are told apart down to 2 to this power. It affects speed only.
 _FINEST_LEVEL = -24
+# Its binary digits alternate, so it moves the curve's seams at every scale.
+_CURVE_SHIFT = 1024 / 3
 # Widens a radius past any floating-point error, so that ties at its edge are not lost.
 _SLACK = 1e-9
 
@@ -50,41 +56,69 @@ def nearest_neighbours(
     The distance is Euclidean, unless a function of the two rows is given that ranks alike.
 
     A row's neighbours along a space-filling curve give a radius that is certain to hold `count`
-    others. The row then searches the grid whose cells just cover that radius. Crowded places get
-    fine grids and lonely ones coarse grids, so every cell is searched by only a few rows.
+    others. Runs of the curve are packed into boxes, those into larger boxes, and so on. The row
+    then descends through only the boxes that its radius reaches, so it meets a few dozen points
+    however large or crowded its group is, and a join key never has more than one box.
     """
-    names = [f"axis_{number}" for number in range(len(point))]
-    axes = [F.col(name) for name in names]
+    pairs = candidate_pairs(rows, key, group, point, count).where(
+        (F.col("gap") <= F.col("radius")) & (F.col(f"own.{key}") != F.col(f"other.{key}"))
+    )
+    measured = distance(F.col("own"), F.col("other")) if distance else F.col("gap")
+    pairs = pairs.select("own", "other", measured.alias("distance"))
+    return top_rows(pairs, [f"own.{key}"], ["distance", f"other.{key}"], count)
+
+
+def candidate_pairs(
+    rows: DataFrame, key: str, group: Sequence[str], point: Sequence[Column], count: int
+) -> DataFrame:
+    """All that `nearest_neighbours` measures: `own`, `other`, their `gap`, and the own `radius`."""
+    axes = [f"axis_{number}" for number in range(len(point))]
     points = rows.select(
         *group,
         F.struct(*rows.columns).alias("own"),
-        *(axis.alias(name) for axis, name in zip(point, names)),
+        *(axis.alias(name) for axis, name in zip(point, axes)),
     )
-    points = materialize(_with_radius(points, key, group, names, count))
-    # Sizes are powers of two, so there are about a thousand at the very most.
-    sizes = [row[0] for row in points.select("size").distinct().collect()]
-
-    searchers = with_cells_in_reach(points, axes, F.col("radius"), F.col("size"))
-    # Of many rows on one spot, only those with the least keys can be anybody's neighbours.
-    targets = (
-        top_rows(points, [*group, *names], [f"own.{key}"], count + 1)
-        .withColumn("size", F.explode(F.lit(sizes).cast("array<double>")))
-        .select(
-            *group,
-            home_cell(axes, F.col("size")).alias("cell"),
-            F.col("own").alias("other"),
-            F.struct(*names).alias("target"),
-        )
+    points = materialize(_along_the_curve(materialize(points), key, group, axes, count))
+    targets = points.where("place IS NOT NULL")
+    n_targets, longest, last_stretch = targets.selectExpr(
+        "count(*)", "coalesce(max(place), 1)", "coalesce(max(stretch), 0)"
+    ).first()
+
+    corner = F.struct(*axes)
+    boxes = targets.select(
+        *group,
+        (F.col("stretch").cast("bigint") * longest + F.col("place") - 1).alias("box"),
+        corner.alias("low"),
+        corner.alias("high"),
+        F.struct(F.col("own").alias("other"), corner.alias("target")).alias("entry"),
     )
-    gap = _euclidean(names, F.col("target"))
-    pairs = (
-        # Spark's size estimates overlook the fan-out, and would broadcast too readily.
-        searchers.join(targets.hint("merge"), ["cell", *group])
-        .where((gap <= F.col("radius")) & (F.col(f"own.{key}") != F.col(f"other.{key}")))
-        .withColumn("distance", distance(F.col("own"), F.col("other")) if distance else gap)
-        .select("own", "other", "distance")
+    levels, n_entries = [], n_targets
+    while not levels or BOX_SIZE ** len(levels) < (last_stretch + 1) * longest:
+        boxes = materialize(_pack(boxes, group, axes))
+        levels.append(broadcast_if_small(boxes.select(*group, "box", "entries"), n_entries))
+        n_entries = boxes.count()
+        boxes = boxes.withColumn("entry", F.struct("box", "low", "high"))
+
+    def is_in_reach(box: Column) -> Column:
+        nearest = [clamp(F.col(axis), box.low[axis], box.high[axis]).alias(axis) for axis in axes]
+        return _euclidean(axes, F.struct(*nearest)) <= F.col("radius")
+
+    searchers = points.select(*group, "own", *axes, "radius", F.expr("0L AS box"))
+    for level in levels[:0:-1]:
+        opened = join_groups(searchers, level, [*group, "box"])
+        reached = F.explode(F.filter("entries", is_in_reach)["box"])
+        searchers = opened.withColumn("box", reached).drop("entries")
+    met = join_groups(searchers, levels[0], [*group, "box"]).select("*", F.inline("entries"))
+    return met.select("own", "other", _euclidean(axes, F.col("target")).alias("gap"), "radius")
+
+
+def _pack(boxes: DataFrame, group: Sequence[str], axes: Sequence[str]) -> DataFrame:
+    """Gather the `entry` of consecutive boxes into larger ones that just enclose them."""
+    return boxes.groupBy(*group, F.expr(f"box div {BOX_SIZE}").alias("box")).agg(
+        F.collect_list("entry").alias("entries"),
+        F.struct(*(F.min(f"low.{axis}").alias(axis) for axis in axes)).alias("low"),
+        F.struct(*(F.max(f"high.{axis}").alias(axis) for axis in axes)).alias("high"),
     )
-    return top_rows(pairs, [f"own.{key}"], ["distance", f"other.{key}"], count)
 
 
 def _euclidean(axes: Sequence[str], other: Column) -> Column:
@@ -107,26 +141,36 @@ def _curve_position(axes: Sequence[str]) -> list[Column]:
     return [word(bits), word(0)]
 
 
-def _with_radius(
+def _along_the_curve(
     points: DataFrame, key: str, group: Sequence[str], axes: Sequence[str], count: int
 ) -> DataFrame:
-    """Add `radius`, within which lie at least `count` others, and the `size` of cell to search.
+    """Add `radius`, within which lie at least `count` others, and a `stretch` and `place` in it.
 
-    The curve is cut into stretches of even length, so a huge group spreads over many tasks. A row
-    that sees too few others in its stretch gets an endless radius, and searches its whole group.
+    The curve is cut into stretches of even length, so a huge group spreads over many tasks. Where
+    it jumps or is cut, it gives a loose radius; a second, shifted curve seldom does so in the same
+    spot. A row that sees too few others on both gets an endless radius.
     """
-    high, low = _curve_position(axes)
-    order = ["curve_high", "curve_low", f"own.{key}"]
-    stretches = (
-        points.withColumns({"curve_high": high, "curve_low": low})
-        .repartitionByRange(*group, *order)
-        .withColumn("stretch", F.spark_partition_id())
-    )
-    along = Window.partitionBy("stretch", *group).orderBy(*order).rowsBetween(-2 * count, 2 * count)
-    nearby = stretches.withColumn("nearby", F.collect_list(F.struct(*axes)).over(along))
-    # The first of the sorted distances is the row's own zero.
-    furthest = F.get(F.sort_array(F.transform("nearby", lambda it: _euclidean(axes, it))), count)
-    radius = F.least(furthest * (1 + _SLACK) + _SLACK, F.lit(sys.float_info.max))
-    level = F.greatest(F.ceil(F.log2("radius")) + 1, F.lit(_FINEST_LEVEL))
-    sized = nearby.withColumn("radius", radius).withColumn("size", F.pow(2.0, level))
-    return sized.select(*points.columns, "radius", "size")
+
+    def follow(rows: DataFrame, shift: float) -> tuple[DataFrame, WindowSpec]:
+        high, low = _curve_position([f"({axis} + {shift}D)" for axis in axes])
+        order = ["curve_high", "curve_low", *axes, f"own.{key}"]
+        stretches = (
+            rows.withColumns({"curve_high": high, "curve_low": low})
+            .repartitionByRange(*group, *order)
+            .withColumn("stretch", F.spark_partition_id())
+        )
+        along = Window.partitionBy("stretch", *group).orderBy(*order)
+        around = along.rowsBetween(-2 * count, 2 * count)
+        nearby = stretches.withColumn("nearby", F.collect_list(F.struct(*axes)).over(around))
+        # The first of the sorted distances is the row's own zero.
+        distances = F.sort_array(F.transform("nearby", lambda it: _euclidean(axes, it)))
+        radius = F.least(F.get(distances, count) * (1 + _SLACK) + _SLACK, "radius")
+        return nearby.withColumn("radius", radius).drop("nearby"), along
+
+    shifted, _ = follow(points.withColumn("radius", F.lit(sys.float_info.max)), _CURVE_SHIFT)
+    placed, along = follow(shifted, 0.0)
+    # Of many rows on one spot, only those with the least keys can be anybody's neighbours.
+    spot = F.struct(*axes)
+    placed = placed.withColumn("is_target", ~spot.eqNullSafe(F.lag(spot, count + 1).over(along)))
+    place = F.when(F.col("is_target"), F.count_if("is_target").over(along))
+    return placed.select(*points.columns, "radius", "stretch", place.alias("place"))

@@ -8,14 +8,19 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from hearthlake.dashboard import filters, supply
+from hearthlake.dashboard import filters, supply, trends
+from hearthlake.operators import joins
 from hearthlake.operators.joins import join_groups
 from hearthlake.operators.metrics import market_metrics
+from hearthlake.operators.neighbours import candidate_pairs
 from hearthlake.operators.panel import daily_panel
+from hearthlake.plans.raw import build_raw
 from hearthlake.plans.staged import stage_captures
+from hearthlake.quality.fetching import search_overlap
+from hearthlake.quality.landing import field_census
 from hearthlake.schemas import RECORD_FIELDS
 from hearthlake.session import intermediate, materialize, shared_folder
-from hearthlake.sources.inputs import read_input
+from hearthlake.sources.inputs import input_path, read_input
 from hearthlake.sources.pages import parse_pages, unpack_records
 from tests.builders import day, executed_plan, frame
 from tests.comparing import assert_same_rows
@@ -41,6 +46,73 @@ def test_a_body_is_parsed_once_and_without_a_shuffle(spark, odd_dir):
     assert plan.count("parseJson") == 1 and "Exchange" not in plan
 
 
+@pytest.fixture
+def shuffles_of(spark, configure):
+    """Run a job without broadcasts. Gives its plans, and the columns of each shuffle in them."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        recent = store.executionsList().takeRight(60)
+        return {recent.apply(at).executionId(): recent.apply(at) for at in range(recent.size())}
+
+    def run(job):
+        last = max(executions(), default=-1)
+        job()
+        plans = [own.physicalPlanDescription() for at, own in executions().items() if at > last]
+        final = "".join(plan.split("== Initial Plan ==")[0].split("\n\n")[0] for plan in plans)
+        shuffled = r"\) Exchange\nInput \[\d+\]: (.*)"
+        return final, [columns for plan in plans for columns in set(re.findall(shuffled, plan))]
+
+    return run
+
+
+def test_raw_records_are_shuffled_once_before_the_write(lake, odd_dir, shuffles_of, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    _, shuffles = shuffles_of(lambda: build_raw(lake, input_path(odd_dir, "search_pages")))
+    assert sum("listings#" in columns for columns in shuffles) == 1
+    assert sum("zpid#" in columns for columns in shuffles) == 1
+
+
+def test_audits_neither_shuffle_bodies_nor_read_them_twice(spark, odd_dir, shuffles_of):
+    pages = read_input(spark, odd_dir, "search_pages")
+    _, shuffles = shuffles_of(lambda: field_census(pages).collect())
+    assert shuffles and not [columns for columns in shuffles if "response_body" in columns]
+    plans, _ = shuffles_of(lambda: search_overlap(pages).collect())
+    assert plans.count("ArrowEvalPython") == 1
+
+
+def test_the_regional_rollup_reads_the_panel_once(spark, odd_dir):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    panel = read_input(spark, odd_dir, "staged_listings")
+    zip_areas = read_input(spark, odd_dir, "zip_areas")
+    trends.regional_rollup(panel.mapInArrow(counted, panel.schema), zip_areas).collect()
+    assert rows_read.value == panel.count()
+
+
+def test_candidate_neighbours_per_row_stay_flat_at_ten_times_the_rows(spark):
+    def candidates_per_row(size):
+        homes = spark.range(0, size, 1, 4).selectExpr(
+            "id",
+            "0 AS state",
+            "randn(1) / 2 + IF(id % 200 = 0, 4.6, 0) AS price",
+            "randn(2) / 3 AS area",
+            "round(randn(3)) / 4 AS bedrooms",
+            "round(randn(4)) / 4 AS bathrooms",
+        )
+        point = [F.col(name) for name in homes.columns[2:]]
+        return candidate_pairs(homes, "id", ["state"], point, 5).count() / size
+
+    assert candidates_per_row(100_000) < 1.2 * candidates_per_row(10_000) < 250
+
+
 def test_a_filter_on_one_day_prunes_the_other_partitions(spark, lake, odd_dir):
     lake.staged.add_days(read_input(spark, odd_dir, "staged_listings"))
     saved = frame(spark, "dashboard_filters", [{"filter_id": 1, "as_of_date": str(day(-1))}])
