@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from hearthlake.operators.days import distinct_days
 from hearthlake.operators.layout import cluster_by
+from hearthlake.session import intermediate
 from hearthlake.sources.files import Folder, Journal, writer_lock
 from hearthlake.sources.parquet import read_folders, write_partitions
 
@@ -97,6 +98,26 @@ class VersionedTable:
             both = self.read(touched).select(*rows.columns).unionByName(rows)
             self.replace(combine(both), touched, latest_capture)
 
+    def merge_changes(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+        latest_capture: date | None = None,
+    ) -> None:
+        """Like `merge`, where `combine` picks one row per key and most new rows change nothing.
+
+        Only partitions that gain or lose a row are rewritten.
+        """
+        with self.lock():
+            stored = self.read()
+            known = stored.join(rows, list(keys), "left_semi")
+            merged = combine(known.unionByName(rows)).select(*self.schema.names)
+            with intermediate(merged.subtract(stored)) as changes:
+                days = distinct_days(changes, self.partition_by)
+                if days or latest_capture:
+                    self.merge(changes, keys, combine, days, latest_capture)
+
     def add_distinct(self, rows: DataFrame, partitions: Iterable[date]) -> None:
         """Add the rows that the table does not have yet. They must lie in `partitions`."""
         names = self.schema.names

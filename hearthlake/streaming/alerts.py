@@ -21,25 +21,34 @@ _MATCHES = "filter_id bigint, zpid bigint, first_matched date, price double"
 def track_price_drops(raw: DataFrame, location: str) -> DataFrame:
     """Keep a table of prices at least 3% below all that the listing asked before, and return it.
 
-    A capture can affect only alerts from its own day on, so earlier ones are not rewritten, and
-    earlier prices enter as one low per listing.
+    A batch of new captures is compared with one running low per listing, and reads no old prices.
+    Only a late or replayed batch goes back to the history, and only for its own listings. Alerts
+    from before a batch's first day are never rewritten.
     """
     prices = VersionedTable(raw.sparkSession, f"{location}/prices", _PRICES, DAY)
+    lows = VersionedTable(raw.sparkSession, f"{location}/lows", _PRICES, DAY)
     alerts = VersionedTable(raw.sparkSession, f"{location}/alerts", _DROPS, DAY)
 
     def lowest_per_capture(rows: DataFrame) -> DataFrame:
         return rows.groupBy("zpid", DAY).agg(F.min("price").alias("price"))
 
+    def lowest_ever(rows: DataFrame) -> DataFrame:
+        low = F.min(F.struct("price", DAY)).alias("low")
+        return rows.groupBy("zpid").agg(low).select("zpid", "low.*")
+
     def fold(batch: DataFrame, days: list[date]) -> None:
         prices.merge(batch, ["zpid", DAY], lowest_per_capture, days)
         revised = {day for day in prices.partitions() if day >= days[0]}
-        earlier_lows = (
-            prices.read(set(prices.partitions()) - revised)
-            .groupBy("zpid")
-            .agg(F.min(F.struct("price", DAY)).alias("low"))
-            .select("zpid", "low.*")
-        )
-        alerts.replace(_price_drops(prices.read(revised).unionByName(earlier_lows)), revised)
+        lows_through = lows.latest_capture()
+        if lows_through and lows_through < days[0]:
+            history = prices.read(revised).unionByName(lows.read())
+        else:
+            history = prices.read()
+        own = _price_drops(history.join(batch, "zpid", "left_semi"))
+        others = alerts.read(revised).join(batch, "zpid", "left_anti")
+        alerts.replace(others.unionByName(own.select(*others.columns)), revised)
+        # The lows come last, so a batch that stops before this point finds them as they were.
+        lows.merge_changes(batch if lows_through else history, ["zpid"], lowest_ever, days[-1])
 
     catch_up(raw.where(has_id() & has_real_price()).select("zpid", DAY, "price"), location, fold)
     return alerts.read()
@@ -60,7 +69,8 @@ def _price_drops(prices: DataFrame) -> DataFrame:
 def track_new_listings(raw: DataFrame, filters: DataFrame, location: str) -> DataFrame:
     """Keep one alert per saved city or ZIP code filter and home for sale there, and return them.
 
-    An alert names the first capture in which the home matched, and its lowest price that day.
+    An alert names the first capture in which the home matched, and its lowest price that day. A
+    home that is merely still for sale rewrites nothing.
     """
     alerts = VersionedTable(raw.sparkSession, f"{location}/alerts", _MATCHES, "first_matched")
     names_a_place = (F.col("wanted_city") != ANY) | (F.col("wanted_zip_code") != ANY)
@@ -71,12 +81,12 @@ def track_new_listings(raw: DataFrame, filters: DataFrame, location: str) -> Dat
         firsts = rows.groupBy("filter_id", "zpid").agg(earliest.alias("earliest"))
         return firsts.select("filter_id", "zpid", "earliest.first_matched", "earliest.price")
 
-    def fold(batch: DataFrame, days: list[date]) -> None:
+    def fold(batch: DataFrame, _days: list[date]) -> None:
         place = {"city": F.col("city"), "zip_code": F.col("zipcode")}
         matches = match_settings(batch, settings, place).select(
             "filter_id", "zpid", F.col(DAY).alias("first_matched"), "price"
         )
-        alerts.merge(matches, ["filter_id", "zpid"], first_match, days)
+        alerts.merge_changes(matches, ["filter_id", "zpid"], first_match)
 
     for_sale = raw.where(has_id() & (F.col("homestatus") == "FOR_SALE"))
     catch_up(for_sale.select("zpid", DAY, "city", "zipcode", "price"), location, fold)

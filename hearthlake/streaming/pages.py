@@ -20,21 +20,21 @@ _STATUS = """search_id bigint, as_of_date date, started_at timestamp, completed_
 PAGES_PER_BLOCK = 65_536
 
 
-def append_records(pages: DataFrame, location: str) -> DataFrame:
+def append_records(pages: DataFrame, location: str, files_per_day: int = 8) -> DataFrame:
     """Append the records of each new fetch to a table, exactly once, and return the table.
 
     Spark's state store remembers only fetch ids, so a copy is dropped however late it comes. The
-    file sink's commit log makes a replayed batch invisible.
+    file sink's commit log makes a replayed batch invisible. A batch writes each of its days from
+    at most `files_per_day` tasks; raise that for very large batches.
     """
     fields = record_fields(*_RECORD_FIELDS)
     keep = ["fetch_id", "record_number", *PAGE]
     fetches = (
         parse_pages(pages, fields)
         .where("reason IS NULL")
-        # A flood of copies of one fetch is thinned by many tasks before the rest meet in one.
-        .select("fetch_id", *PAGE, "listings", F.spark_partition_id().alias("salt"))
-        .dropDuplicates(["fetch_id", "salt"])
+        .select("fetch_id", *PAGE, "listings")
         .dropDuplicates(["fetch_id"])
+        .repartition(DAY, F.pmod(F.xxhash64("fetch_id"), F.lit(files_per_day)))
     )
     rows = unpack_records(fetches, fields, keep).select(*keep, *_RECORD_FIELDS)
     table = f"{location}/records"

@@ -22,6 +22,7 @@ from tests.builders import (
     body,
     day,
     fetch,
+    frame,
     instant,
     land,
     listing,
@@ -70,6 +71,35 @@ def test_new_listing_alerts_over_several_batches_of_one_run(spark, odd_dir, tmp_
     assert_matches_sql(result, duckdb_sql("streaming", "stream_new_listing_alerts"), odd_dir)
 
 
+def test_a_capture_in_order_reads_no_old_prices(spark, tmp_path):
+    def deliver(captured, *prices):
+        rows = [listing(zpid, captured, price=price) for zpid, price in enumerate(prices)]
+        stream = follow_folder(spark, land(tmp_path / "landing", "raw_listings", rows), RAW)
+        result = alerts.track_price_drops(stream, str(tmp_path / "state"))
+        for stored in (tmp_path / "state" / "prices").rglob("*.parquet"):
+            stored.write_text("made unreadable for the test")
+        return result
+
+    deliver(0, 2000.0, 5000.0)
+    deliver(7, 3000.0, 4900.0)
+    assert_same_rows(deliver(14, 1500.0, 4800.0), [(0, day(14), 1500.0, 2000.0, day(0), 0.25)])
+
+
+def test_a_home_that_is_still_for_sale_rewrites_no_alert(spark, tmp_path):
+    filters = frame(spark, "dashboard_filters", [{"filter_id": 1, "city": "Alder"}])
+
+    def deliver(captured, *ids):
+        rows = [listing(zpid, captured, city="Alder", homestatus="FOR_SALE") for zpid in ids]
+        stream = follow_folder(spark, land(tmp_path / "landing", "raw_listings", rows), RAW)
+        return alerts.track_new_listings(stream, filters, str(tmp_path / "state"))
+
+    first_files = set(deliver(0, 1).inputFiles())
+    assert set(deliver(7, 1).inputFiles()) == first_files
+    result = deliver(14, 1, 2)
+    assert first_files < set(result.inputFiles())
+    assert_same_rows(result, [(1, 1, day(0), None), (1, 2, day(14), None)])
+
+
 def test_a_batch_that_failed_between_its_two_writes_is_replayed(spark, tmp_path, monkeypatch):
     replace = VersionedTable.replace
 
