@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthlake.dashboard import filters, open_houses, supply, trends
+from hearthlake.dashboard import filters, open_houses, overviews, shortlist, supply, trends
 from hearthlake.operators.metrics import market_metrics
 from hearthlake.sources.inputs import read_input
+from hearthlake.sources.lake import Lake
 
 
 def metrics_slice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +20,12 @@ def dashboard_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return filters.overview(panel, read_input(spark, data_dir, "dashboard_filters"))
 
 
+def overview_any_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five headline figures of every day, city and ZIP code setting, saved or not."""
+    panel = read_input(spark, data_dir, "staged_listings")
+    return overviews.store_overviews(Lake.scratch(spark), panel).read()
+
+
 def available_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The homes on the market under each saved filter."""
     panel = read_input(spark, data_dir, "staged_listings")
@@ -61,6 +68,13 @@ def best_value_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return supply.best_value_listings(read_input(spark, data_dir, "staged_listings"))
 
 
+def buyer_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per capture and region: the homes that no other beats on price, size, schools and safety."""
+    names = ("raw_listings", "zip_areas", "school_ratings", "crime_reports")
+    inputs = (read_input(spark, data_dir, name) for name in names)
+    return shortlist.store_shortlist(Lake.scratch(spark), *inputs).read()
+
+
 def listing_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing counts and median prices on map cells at three zoom levels."""
     return supply.map_grid(read_input(spark, data_dir, "raw_listings"))

@@ -20,8 +20,19 @@ CRIME_DAYS = 90
 def listing_school_ratings(panel: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per listing and day: how many rated schools its ZIP code had then, and their mean and best.
 
+    Ratings are matched to each day and ZIP code once, not per listing.
+    """
+    schools = zip_school_ratings(panel.select(DAY, "zip_code").distinct(), ratings)
+    listing_days = panel.select(DAY, "zpid", "zip_code").distinct()
+    joined = join_groups(listing_days, schools, [DAY, "zip_code"], "left")
+    return joined.fillna({"rated_schools": 0})
+
+
+def zip_school_ratings(markets: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The ratings in force for those of some distinct days and ZIP codes that have any.
+
     A rating is in force from its publication until the school's next one, which may move the
-    school to another ZIP code. Ratings are matched to each day and ZIP code once, not per listing.
+    school to another ZIP code.
     """
     rated = ratings.where("rating IS NOT NULL")
     next_publication = Window.partitionBy("school_id").orderBy("published_on")
@@ -34,8 +45,8 @@ def listing_school_ratings(panel: DataFrame, ratings: DataFrame) -> DataFrame:
     )
     day = F.col(DAY)
     in_force = (F.col("published_on") <= day) & (day < F.coalesce("replaced_on", F.lit(date.max)))
-    schools = (
-        join_groups(panel.select(DAY, "zip_code").distinct(), terms, ["zip_code"])
+    return (
+        join_groups(markets.select(DAY, "zip_code"), terms, ["zip_code"])
         .where(in_force)
         .groupBy(DAY, "zip_code")
         .agg(
@@ -44,22 +55,24 @@ def listing_school_ratings(panel: DataFrame, ratings: DataFrame) -> DataFrame:
             F.max("rating").alias("best_rating"),
         )
     )
-    listing_days = panel.select(DAY, "zpid", "zip_code").distinct()
-    joined = join_groups(listing_days, schools, [DAY, "zip_code"], "left")
-    return joined.fillna({"rated_schools": 0})
 
 
 def market_crime_rates(panel: DataFrame, reports: DataFrame, zip_areas: DataFrame) -> DataFrame:
-    """Per day and ZIP code: supply and median price beside the incidents of the last 90 days.
-
-    An incident counts as its report was last amended, however late that was filed.
-    """
+    """Per day and ZIP code: supply and median price beside the incidents of 90 days."""
     markets = exact_medians(
         panel.where("zip_code IS NOT NULL"),
         [DAY, "zip_code"],
         {"median_price": F.col("price")},
         F.count("*").alias("total_listings"),
     )
+    return with_crime_rates(markets, reports, zip_areas)
+
+
+def with_crime_rates(markets: DataFrame, reports: DataFrame, zip_areas: DataFrame) -> DataFrame:
+    """Add `incidents_90d` and `incidents_per_1000` to rows of distinct days and ZIP codes.
+
+    An incident counts as its report was last amended, however late that was filed.
+    """
     incidents = (
         greatest_row(reports, ["report_id"], ["reported_at", "occurred_at", "zip_code"])
         .dropna(subset=["occurred_at", "zip_code"])
@@ -70,9 +83,10 @@ def market_crime_rates(panel: DataFrame, reports: DataFrame, zip_areas: DataFram
     recent = F.sum("incidents").over(trailing_days(["zip_code"], CRIME_DAYS))
     populations = zip_areas.where("population > 0").select("zip_code", "population")
     return (
-        markets.unionByName(incidents, allowMissingColumns=True)
+        markets.withColumn("is_market", F.lit(True))
+        .unionByName(incidents, allowMissingColumns=True)
         .withColumn("incidents_90d", F.coalesce(recent, F.lit(0)))
-        .where("total_listings IS NOT NULL")
+        .where("is_market")
         .join(populations, "zip_code", "left")
         .select(
             *markets.columns,
