@@ -23,6 +23,9 @@ _ARGUMENTS = {
     "--run-date": {**_DAY, "help": "today by default"},
     "--since": {**_DAY, "default": date.min, "help": "leave earlier days alone"},
     "--catalog-export": {"help": "Parquet partition entries; days listed as curated are skipped"},
+    "--legacy": {"required": True, "help": "the folder of the table to take over"},
+    "--entries": {"required": True, "help": "the legacy catalog's partition entries, as Parquet"},
+    "--count-rows": {"action": "store_true", "help": "also count rows, which opens every file"},
     "--captures": {"required": True, "help": "the folder in which Parquet files of raw rows land"},
     "--state": {"required": True, "help": "the folder in which the job keeps its tables"},
     "--files-per-batch": {"type": int, "help": "by default all new files make one batch"},
@@ -67,11 +70,19 @@ def build_parser() -> ArgumentParser:
     add("curated", commands.curate, *lake, "--catalog-export")
     add("refresh", commands.refresh_layers, *lake, *pages)
     add("stream", commands.stream, *lake, *pages, "--files-per-batch")
-    add("rebuild", commands.rebuild, *lake)
+    add("rebuild", commands.rebuild, *lake, "--days-per-commit")
+    add("repair-curated", commands.repair_curated, *lake, "--output")
+    add("migrate", commands.migrate, *lake, "--legacy", "--entries", "--days-per-commit")
     add("validate", commands.validate, *lake, "--since", "--output")
     add("verify", commands.verify, *lake, "--since")
     add("schools", commands.add_schools, *lake, "--data", "--since")
     add("crime", commands.add_crime, *lake, "--data", "--since")
+    add("shortlist", commands.store_shortlist, *lake, "--data", "--since")
+    add("store-overviews", commands.store_overviews, *lake, "--since")
+    add("overview", commands.show_overview, *lake, "--on", *place, "--output")
+    add("fit-outlook", commands.fit_outlook, *lake)
+    add("publish-outlook", commands.publish_outlook, *lake)
+    add("track-outlook", commands.track_outlook, *lake, *pages, "--on", "--output")
     add("summarize", commands.summarize, *lake)
     add("rollup", commands.roll_up, *lake, "rollup", "--output")
     add("current", commands.merge_current, *lake, "--state", "--since", "--output")
@@ -82,7 +93,8 @@ def build_parser() -> ArgumentParser:
     add("metrics", commands.show_metrics, *lake, "--on", *place, "--output")
     add("trend", commands.show_trend, *lake, *place, "--output")
     add("listings", commands.show_listings, *lake, "--on", *place, "--band-width", "--output")
-    add("partitions", commands.list_partitions, *lake, "layer", "--table", "--output")
+    table = ("layer", "--table")
+    add("partitions", commands.list_partitions, *lake, *table, "--count-rows", "--output")
     add("sql", commands.run_sql, *lake, "layer", "statement", "--output")
     add("query", commands.run_query, "name", "--data", "--output")
     add("queries", commands.list_queries)

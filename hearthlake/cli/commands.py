@@ -7,15 +7,17 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from hearthlake.catalogue import all_queries
+from hearthlake.dashboard import overviews, shortlist
 from hearthlake.dashboard.filters import narrowed
 from hearthlake.dashboard.supply import price_distribution
 from hearthlake.dashboard.trends import market_trend
 from hearthlake.history.current import current_listings, merge_captures
 from hearthlake.history.versions import build_version_history
-from hearthlake.plans import curated, enrichment, evolution, raw, refresh, staged
+from hearthlake.models import outlook
+from hearthlake.plans import curated, enrichment, evolution, migration, raw, refresh, staged
 from hearthlake.quality.captures import validate_captures
 from hearthlake.quality.panel_days import reconcile_curated
-from hearthlake.schemas import RAW
+from hearthlake.schemas import DAY, RAW
 from hearthlake.session import build_session
 from hearthlake.sketches import rollups
 from hearthlake.sources.day_table import DayTable
@@ -97,8 +99,22 @@ def stream(args: Namespace) -> None:
 
 
 def rebuild(args: Namespace) -> None:
-    """Rebuild the panel and its metrics from every raw capture."""
-    _report({"staged and curated": refresh.rebuild_history(_lake(args))})
+    """Rebuild the panel and its metrics from every raw capture, or finish a stopped rebuild."""
+    days = refresh.rebuild_history(_lake(args), days_per_commit=args.days_per_commit)
+    _report({"staged and curated": days})
+
+
+def repair_curated(args: Namespace) -> None:
+    """Mend the curated days that are stale, missing or left over, and list them."""
+    markets = curated.repair_curated(_lake(args))
+    _deliver(markets.select(DAY, "outcome").distinct().where("outcome <> 'kept'"), args.output)
+
+
+def migrate(args: Namespace) -> None:
+    """Take over a staged table that has loose partition values and types inferred per write."""
+    lake = _lake(args)
+    entries = lake.spark.read.parquet(args.entries)
+    _report({"staged": migration.migrate_staged(lake, args.legacy, entries, args.days_per_commit)})
 
 
 def validate(args: Namespace) -> None:
@@ -130,6 +146,46 @@ def add_crime(args: Namespace) -> None:
     enrichment.build_crime_rates(lake, _read_since(lake.staged, args.since), reports, zip_areas)
 
 
+def store_shortlist(args: Namespace) -> None:
+    """Store the homes that no other of their region beats on price, size, schools and safety."""
+    lake = _lake(args)
+    names = ("zip_areas", "school_ratings", "crime_reports")
+    inputs = (read_input(lake.spark, args.data, name) for name in names)
+    shortlist.store_shortlist(lake, _read_since(lake.raw, args.since), *inputs)
+
+
+def store_overviews(args: Namespace) -> None:
+    """Store the headline figures of every day, city and ZIP code setting."""
+    lake = _lake(args)
+    overviews.store_overviews(lake, _read_since(lake.staged, args.since))
+
+
+def show_overview(args: Namespace) -> None:
+    """Show the stored headline figures of a day, the latest by default, city and ZIP code."""
+    figures = overviews.look_up_overview(_lake(args), args.on, args.city, args.zip_code)
+    _deliver(figures, args.output)
+
+
+def fit_outlook(args: Namespace) -> None:
+    """Fit and store the models of exits and supply over the next four weeks."""
+    lake = _lake(args)
+    _report({"outlook_models": outlook.fit_outlook(lake, lake.raw.read())})
+
+
+def publish_outlook(args: Namespace) -> None:
+    """Predict the four weeks after the latest capture with the stored models."""
+    lake = _lake(args)
+    _report({"market_outlook": outlook.publish_outlook(lake, lake.raw.read())})
+
+
+def track_outlook(args: Namespace) -> None:
+    """Hold the outlook of one capture, the latest by default, against the pages landed since."""
+    table = outlook.outlook_table(_lake(args))
+    published = table.read([args.on] if args.on else table.days()[-1:])
+    landed = read_pages(table.spark, args.pages, args.format)
+    _deliver(outlook.track_outlook(published, landed), args.output)
+
+
 def summarize(args: Namespace) -> None:
     """Store mergeable sketches of the listings and prices of each new staged day."""
     lake = _lake(args)
@@ -198,8 +254,9 @@ def show_listings(args: Namespace) -> None:
 
 
 def list_partitions(args: Namespace) -> None:
-    """List a table's finished days, with their rows and files."""
-    _deliver(_lake(args).table(args.layer, args.table).inventory(), args.output)
+    """List a table's finished days, from its folder listings alone."""
+    table = _lake(args).table(args.layer, args.table)
+    _deliver(table.inventory() if args.count_rows else table.partitions(), args.output)
 
 
 def run_sql(args: Namespace) -> None:

@@ -1,6 +1,8 @@
 """The two kinds of model that the estimates share: log-linear amounts and logistic chances."""
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
@@ -27,16 +29,39 @@ def is_held_out() -> Column:
     return F.col("zpid") % HOLD_OUT_EVERY == 0
 
 
-def _linear_score(rows: DataFrame, features: Sequence[Column], estimator: Estimator) -> Column:
-    """Fit on the rows that have a `label`, and give the fitted sum as a column expression.
+class LinearScore(NamedTuple):
+    """A fitted weighted sum: a few numbers that can be stored and applied without fitting again."""
 
-    Scoring is then ordinary generated code, through which Spark can push filters.
+    intercept: float = 0.0
+    weights: Sequence[float] = ()
+
+    def of(self, features: Sequence[Column]) -> Column:
+        """The sum as ordinary generated code, through which Spark can push filters."""
+        terms = [feature * weight for feature, weight in zip(features, self.weights) if weight]
+        return sum(terms, F.lit(self.intercept))
+
+    def chance(self, features: Sequence[Column]) -> Column:
+        """The probability whose log odds the sum is."""
+        return 1 / (1 + F.exp(-self.of(features)))
+
+
+def fit_score(rows: DataFrame, features: Sequence[Column], estimator: Estimator) -> LinearScore:
+    """Fit on the rows that have a `label`."""
+    examples = rows.where("label IS NOT NULL")
+    model = estimator.fit(examples.withColumn("features", array_to_vector(F.array(*features))))
+    return LinearScore(model.intercept, model.coefficients.toArray().tolist())
+
+
+def fit_chance(rows: DataFrame, outcome: Column, features: Sequence[Column]) -> LinearScore:
+    """Logistic regression on the rows where `outcome` is not null.
+
+    If only one outcome was seen the chance is that outcome's; if none, a half.
     """
-    vector = array_to_vector(F.array(*features))
-    model = estimator.fit(rows.where("label IS NOT NULL").select("label", vector.alias("features")))
-    weights = model.coefficients.toArray().tolist()
-    terms = [feature * weight for feature, weight in zip(features, weights) if weight]
-    return sum(terms, F.lit(model.intercept))
+    rows = rows.withColumn("label", outcome.cast("double"))
+    share = rows.agg(F.avg("label")).first()[0]
+    if share in (None, 0.0, 1.0):
+        return LinearScore({None: 0.0, 0.0: -math.inf, 1.0: math.inf}[share])
+    return fit_score(rows, features, LogisticRegression(regParam=_PENALTY, tol=1e-4))
 
 
 def estimate_amount(
@@ -55,7 +80,7 @@ def estimate_amount(
         return rows.withColumn("estimate", F.exp(F.lit(low or 0.0))).drop("label")
 
     regression = LinearRegression(solver="normal", regParam=_PENALTY)
-    fitted = rows.withColumn("prediction", _linear_score(rows, features, regression))
+    fitted = rows.withColumn("prediction", fit_score(rows, features, regression).of(features))
     fitted = materialize(fitted) if places else fitted
 
     residual = clamp(F.col("label") - F.col("prediction"), -_MAX_RESIDUAL, _MAX_RESIDUAL)
@@ -69,14 +94,5 @@ def estimate_amount(
 
 
 def estimate_chance(rows: DataFrame, outcome: Column, features: Sequence[Column]) -> DataFrame:
-    """Add `chance`, by logistic regression on the rows where `outcome` is not null.
-
-    If only one outcome was seen the chance is that outcome's; if none, a half.
-    """
-    rows = rows.withColumn("label", outcome.cast("double"))
-    share = rows.agg(F.avg("label")).first()[0]
-    if share in (None, 0.0, 1.0):
-        return rows.withColumn("chance", F.lit(0.5 if share is None else share)).drop("label")
-
-    log_odds = _linear_score(rows, features, LogisticRegression(regParam=_PENALTY, tol=1e-4))
-    return rows.withColumn("chance", 1 / (1 + F.exp(-log_odds))).drop("label")
+    """Add `chance`, by `fit_chance` on the same rows."""
+    return rows.withColumn("chance", fit_chance(rows, outcome, features).chance(features))

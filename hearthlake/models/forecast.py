@@ -1,74 +1,56 @@
-"""A forecast of each ZIP code's inventory, tested on the latest captures."""
+"""Forecasts of each ZIP code's inventory.
+
+A count starts from its last known value, drifts back towards the ZIP code's usual level, and keeps
+some of its latest change. How much of each, per step ahead, is fitted over all ZIP codes together,
+since one alone has too few captures to learn from.
+"""
+
+from collections.abc import Sequence
+from datetime import date
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthlake.functions.dates import on_days
+from hearthlake.models.fitting import LinearScore, fit_score
 from hearthlake.operators.days import distinct_days, fill_days
 from hearthlake.schemas import DAY
 from hearthlake.session import materialize
 
-_USUAL_LEVEL_CAPTURES = 12
+USUAL_LEVEL_CAPTURES = 12
 _PENALTY = 1e-3
 
 
 def inventory_forecast(raw: DataFrame, horizon: int = 4) -> DataFrame:
-    """Forecast the last `horizon` captures from those before, beside what was really counted.
-
-    A count starts from its last known value, drifts back towards the ZIP code's usual level, and
-    keeps some of its latest change. How much of each, per step ahead, is fitted over all ZIP codes
-    together, since one alone has too few captures to learn from.
-    """
+    """Forecast the last `horizon` captures from those before, beside what was really counted."""
     captures = distinct_days(raw)
     known = captures[:-horizon]
-    counts = (
-        raw.dropna(subset=["zipcode", "zpid"])
-        .groupBy("zipcode", DAY)
-        .agg(F.count_distinct("zpid").alias("listings"))
-    )
-    steps = materialize(_steps_ahead(fill_days(counts, ["zipcode"], captures).fillna(0), horizon))
-
-    # Each step ahead has coefficients of its own, so its signals sit in slots of their own.
-    slots = [
-        F.when(F.col("step") == step, F.col(signal)).otherwise(0.0)
-        for step in range(horizon)
-        for signal in ("below_usual", "latest_change")
-    ]
-    steps = steps.withColumns(
-        {
-            "features": array_to_vector(F.array(*slots)),
-            "label": F.col("actual_listings") - F.col("last_known_listings"),
-            # The variance of a count grows with the count.
-            "weight": 1 / (F.col("last_known_listings") + 1),
-        }
-    )
-    past = steps.where(on_days(known))
-    future = steps.where(F.col("origin").isin(known[-1:]))
-    if past.where("label <> 0 AND (below_usual <> 0 OR latest_change <> 0)").isEmpty():
-        future = future.withColumn("prediction", F.lit(0.0))
-    else:
-        regression = LinearRegression(fitIntercept=False, regParam=_PENALTY, weightCol="weight")
-        future = regression.fit(past).transform(future)
-    forecast = F.greatest(F.col("last_known_listings") + F.col("prediction"), F.lit(0.0))
-    return future.select(
+    steps = materialize(steps_ahead(supply_signals(raw, captures, horizon)))
+    model = fit_supply(steps.where(on_days(known)), horizon)
+    return steps.where(F.col("origin").isin(known[-1:])).select(
         "zipcode",
         DAY,
         "actual_listings",
         "last_known_listings",
-        forecast.alias("forecast_listings"),
+        forecast_supply(model, horizon).alias("forecast_listings"),
     )
 
 
-def _steps_ahead(series: DataFrame, horizon: int) -> DataFrame:
-    """From each capture (`origin`) of a ZIP code seen by then: its signals and each later count."""
+def supply_signals(raw: DataFrame, captures: Sequence[date], horizon: int) -> DataFrame:
+    """Per ZIP code and capture (`origin`): its count, its two signals, and the counts `ahead`."""
+    counts = (
+        raw.dropna(subset="zipcode")
+        .groupBy("zipcode", DAY)
+        .agg(F.count_distinct("zpid").alias("listings"))
+    )
     in_order = Window.partitionBy("zipcode").orderBy(DAY)
     listings = F.col("listings")
-    usual = F.avg(listings).over(in_order.rowsBetween(1 - _USUAL_LEVEL_CAPTURES, 0))
+    usual = F.avg(listings).over(in_order.rowsBetween(1 - USUAL_LEVEL_CAPTURES, 0))
     previous = F.coalesce(F.lag(listings).over(in_order), listings)
     outcome = F.struct(DAY, listings.alias("actual_listings"))
-    origins = series.select(
+    series = fill_days(counts, ["zipcode"], captures).fillna(0)
+    return series.select(
         "zipcode",
         F.col(DAY).alias("origin"),
         listings.alias("last_known_listings"),
@@ -77,9 +59,42 @@ def _steps_ahead(series: DataFrame, horizon: int) -> DataFrame:
         (F.max(listings).over(in_order) > 0).alias("was_seen"),
         F.collect_list(outcome).over(in_order.rowsBetween(1, horizon)).alias("ahead"),
     )
+
+
+def steps_ahead(signals: DataFrame) -> DataFrame:
+    """One row per origin at which the ZIP code had been seen, and `step` (from 0) after it."""
     return (
-        origins.where("was_seen")
+        signals.where("was_seen")
         .select("*", F.posexplode("ahead").alias("step", "outcome"))
         .select("*", "outcome.*")
         .drop("was_seen", "ahead", "outcome")
     )
+
+
+def fit_supply(steps: DataFrame, horizon: int) -> LinearScore:
+    """Learn the change in a count from `steps_ahead`. Without any change to learn from it is 0."""
+    past = steps.withColumns(
+        {
+            "label": F.col("actual_listings") - F.col("last_known_listings"),
+            # The variance of a count grows with the count.
+            "weight": 1 / (F.col("last_known_listings") + 1),
+        }
+    )
+    if past.where("label <> 0 AND (below_usual <> 0 OR latest_change <> 0)").isEmpty():
+        return LinearScore()
+    regression = LinearRegression(fitIntercept=False, regParam=_PENALTY, weightCol="weight")
+    return fit_score(past, _features(horizon), regression)
+
+
+def forecast_supply(model: LinearScore, horizon: int) -> Column:
+    """The count expected `step` + 1 captures after a row of `supply_signals`."""
+    return F.greatest(F.col("last_known_listings") + model.of(_features(horizon)), F.lit(0.0))
+
+
+def _features(horizon: int) -> list[Column]:
+    """Each step ahead has coefficients of its own, so its signals sit in slots of their own."""
+    return [
+        F.when(F.col("step") == step, F.col(signal)).otherwise(0.0)
+        for step in range(horizon)
+        for signal in ("below_usual", "latest_change")
+    ]

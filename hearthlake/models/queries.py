@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthlake.models import estimates, forecast, outcomes, segments
-from hearthlake.sources.inputs import read_input
+from hearthlake.models import estimates, forecast, outcomes, outlook, segments
+from hearthlake.sources.inputs import has_input, read_input
+from hearthlake.sources.lake import Lake
 
 
 def price_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +35,13 @@ def home_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def inventory_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ZIP code's number of listings, forecast for the last four captures."""
     return forecast.inventory_forecast(read_input(spark, data_dir, "raw_listings"))
+
+
+def publish_market_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exit chances and supply for four weeks after the last capture, against any later pages."""
+    lake, raw = Lake.scratch(spark), read_input(spark, data_dir, "raw_listings")
+    outlook.fit_outlook(lake, raw)
+    published = outlook.outlook_table(lake).read(outlook.publish_outlook(lake, raw))
+    if not has_input(spark, data_dir, "search_pages"):
+        return outlook.track_outlook(published)
+    return outlook.track_outlook(published, read_input(spark, data_dir, "search_pages"))
