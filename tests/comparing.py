@@ -9,8 +9,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hearthlake.sources.inputs import INPUT_SCHEMAS, input_path
-
 
 def _plain(value):
     if isinstance(value, dict):
@@ -54,10 +52,9 @@ def assert_same_rows(actual, expected) -> None:
 def run_duckdb(statement: str, data_dir: str) -> pa.Table:
     """Run a statement over the input tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
-            path = Path(input_path(data_dir, name))
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
