@@ -82,9 +82,8 @@ def drop_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> Da
     Among rows that tie, the text's digest decides, and then a hash of the whole row.
     """
     keepers = _classify(_digested(docs), settings).where("is_kept").select("doc_id", "digest")
-    identity = F.struct(
-        F.col("doc_id").cast("bigint").alias("doc_id"), short_digest(text_or_empty()).alias("digest")
-    )
+    digest = short_digest(text_or_empty()).alias("digest")
+    identity = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), digest)
     rows = docs.select(F.struct("*").alias("doc"), identity.alias("identity"))
     # Repeated rows shrink to one per task before the shuffle, which the join then reuses.
     distinct = rows.groupBy("identity").agg(

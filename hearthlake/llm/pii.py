@@ -118,7 +118,8 @@ def _score_patterns(edges: DataFrame) -> DataFrame:
 
     def belief_in(kind: str) -> Column:
         support = F.sum(F.when(F.col("kind") == kind, F.col("confidence")).otherwise(0.0))
-        return F.struct(F.round(support / evidence, 6).alias("confidence"), F.lit(kind).alias("kind"))
+        confidence = F.round(support / evidence, 6)
+        return F.struct(confidence.alias("confidence"), F.lit(kind).alias("kind"))
 
     best = F.greatest(*map(belief_in, KINDS)).alias("best")
     return edges.groupBy("pattern").agg(best).select("pattern", "best.*")

@@ -50,7 +50,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the pages in the shared folder, and describe each as it reads back from there."""
     location = scratch_folder(spark, "archives")
     write_archives(read_table(spark, data_dir, "pages"), location)
-    return index_pages(read_archives(spark, location))
+    return index_pages(read_archives(spark, location)).drop("url")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

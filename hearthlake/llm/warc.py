@@ -33,6 +33,7 @@ from hearthlake.sources.files import Folder
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 UNKNOWN_URL = "about:blank"
 _PAGE_ID_HEADER = "X-Page-ID"
+_NOT_IN_URLS = re.compile(r"[\x00-\x20\x7f]")
 _RECORDS = pa.schema(
     {
         "file": pa.string(),
@@ -111,7 +112,8 @@ def read_archives(spark: SparkSession, location: str, split_bytes: int = 32 << 2
     files = save_step(files.select("_metadata.file_path", "length"))
     total_bytes = files.agg(F.sum("length")).first()[0] or 0
     # Like Spark's own readers, cut small inputs finer so that every core has work.
-    step = min(split_bytes, max(total_bytes // (4 * spark.sparkContext.defaultParallelism), 1 << 20))
+    bytes_per_task = total_bytes // (4 * spark.sparkContext.defaultParallelism)
+    step = min(split_bytes, max(bytes_per_task, 1 << 20))
     starts = F.sequence(F.expr("0L"), F.col("length") - 1, F.lit(step).cast("bigint"))
     ranges = files.withColumn("start", F.explode(starts))
 
@@ -149,7 +151,8 @@ def index_pages(records: DataFrame) -> DataFrame:
     originals = responses.groupBy(F.col("record_id").alias("refers_to")).agg(
         F.max("facts").alias("facts"), F.max("page_id").alias("original")
     )
-    revisits = join_groups(entries.where(~is_response).drop("facts"), originals, ["refers_to"], "left")
+    revisits = entries.where(~is_response).drop("facts")
+    revisits = join_groups(revisits, originals, ["refers_to"], "left")
     return responses.unionByName(revisits, allowMissingColumns=True).select(
         "page_id", "facts.*", "record_type", F.col("original").alias("refers_to"), "url"
     )
@@ -175,7 +178,8 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     large = rows.where(F.length("payload") >= min_revisit_bytes).select("page_id", "digest")
     large = save_step(large.distinct())
     originals = large.groupBy("digest").agg(F.max("page_id").alias("original"))
-    revisits = save_step(join_groups(large, originals, ["digest"]).where("NOT page_id <=> original"))
+    copies = join_groups(large, originals, ["digest"])
+    revisits = save_step(copies.where("NOT page_id <=> original"))
     verdicts = broadcast_if_small(revisits, revisits.count())
     joined = join_groups(rows, verdicts, ["page_id", "digest"], "left")
     return joined.select("page_id", "url", "payload", "original")
@@ -194,7 +198,7 @@ def _page_record(
         "WARC-Type": "revisit" if is_revisit else "response",
         "WARC-Record-ID": record_id(page_id),
         "WARC-Date": date,
-        "WARC-Target-URI": re.sub(r"[\x00-\x20\x7f]", lambda odd: quote(odd[0]), url or UNKNOWN_URL),
+        "WARC-Target-URI": _NOT_IN_URLS.sub(lambda odd: quote(odd[0]), url or UNKNOWN_URL),
         "WARC-Payload-Digest": digest,
         "WARC-Profile": REVISIT_PROFILE if is_revisit else None,
         "WARC-Refers-To": record_id(original) if is_revisit else None,
