@@ -12,13 +12,19 @@ import xxhash
 BLOCK_BYTES = 4 << 20
 
 
+def cut_into_blocks(rows: pa.Array | pa.RecordBatch, sizes: np.ndarray) -> Iterator:
+    """Slices of about `BLOCK_BYTES`, given the size of each row."""
+    cuts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // BLOCK_BYTES)) + 1
+    for start, end in pairwise([0, *cuts, len(rows)]):
+        yield rows.slice(start, end - start)
+    # Workers outlive their tasks, and would each keep the most memory that they ever needed.
+    pa.default_memory_pool().release_unused()
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, into blocks with about `BLOCK_BYTES` in their `text` column."""
     for batch in filter(len, batches):
-        sizes = pc.binary_length(batch["text"]).to_numpy()
-        cuts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // BLOCK_BYTES)) + 1
-        for start, end in pairwise([0, *cuts, len(batch)]):
-            yield batch.slice(start, end - start)
+        yield from cut_into_blocks(batch, pc.binary_length(batch["text"]).to_numpy())
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

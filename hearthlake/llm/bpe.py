@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthlake.llm.blocks import hash_strings, offsets_of
+from hearthlake.llm.blocks import cut_into_blocks, hash_strings, offsets_of
 from hearthlake.llm.lookup import deal, pack_integers, run_lookup, unpack_integers
 from hearthlake.llm.tables import text_or_empty
 
@@ -36,6 +36,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 # Ends a word in a packed list of words. UTF-8 never uses this byte.
 _WORD_END = b"\xff"
+_BYTES_PER_JOINED_ID = 16
 
 
 def load_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -76,15 +77,20 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     token_bytes = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
     table = encoded.sparkSession.sparkContext.broadcast(token_bytes)
 
-    @F.arrow_udf("binary")
     def join_token_bytes(lists: pa.Array) -> pa.Array:
-        ids = lists.values
+        offsets = lists.offsets.to_numpy()
+        ids = lists.values[offsets[0] : offsets[-1]]
         known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(table.value)))
         tokens = table.value.take(pc.if_else(known, ids, None))
-        joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, tokens), b"")
+        joined = pc.binary_join(pa.ListArray.from_arrays(offsets - offsets[0], tokens), b"")
         return pc.if_else(lists.is_valid(), joined, None)
 
-    return encoded.withColumn("decoded", join_token_bytes("ids"))
+    @F.arrow_udf("binary")
+    def decode(lists: pa.Array) -> pa.Array:
+        blocks = cut_into_blocks(lists, _BYTES_PER_JOINED_ID * np.diff(lists.offsets).astype(int))
+        return pa.concat_arrays(list(map(join_token_bytes, blocks)))
+
+    return encoded.withColumn("decoded", decode("ids"))
 
 
 class _WordIds:
@@ -96,8 +102,8 @@ class _WordIds:
         self.word_end = max(ranks.value.values()) + 1
 
     def ask(self, block: pa.RecordBatch, n_shards: int) -> tuple[bytes, dict[int, bytes]]:
-        texts = [self.pre_tokenize(text) for text in block["text"].to_pylist()]
-        words = pa.array(list(chain.from_iterable(texts)), pa.string()).dictionary_encode()
+        texts = [pa.array(self.pre_tokenize(text.as_py()), pa.string()) for text in block["text"]]
+        words = pa.concat_arrays(texts).dictionary_encode()
         shards, places = deal(hash_strings(words.dictionary), n_shards)
         distinct = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
         questions = {
