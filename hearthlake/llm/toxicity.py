@@ -15,6 +15,7 @@ in full. A logistic curve, fitted on documents the dictionaries have not seen, m
 """
 
 import math
+import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -35,19 +36,30 @@ WINDOW_WORDS = 256
 # Words per dictionary. With the bound on a word's length this bounds the model, which is broadcast.
 _DICTIONARY_WORDS = 4000
 _WORD = regex.compile(r"[\p{L}\p{M}\p{N}]{1,40}")
+# A toxic text names this many words, of those with at least this share of its best evidence.
 _TELLING_WORDS_PER_TEXT = 4
+_MIN_SHARE_OF_BEST = 0.2
 # A G statistic that chance alone exceeds once in a hundred times.
 _MIN_EVIDENCE = 6.6
 # Marks around a word give even a short one a match that is long enough for zstandard to use.
 _OPEN, _CLOSE = bytes(range(1, 7)), bytes(range(16, 22))
-_THRESHOLDS = [percent / 100 for percent in range(10, 61, 2)]
+_THRESHOLDS = [percent / 100 for percent in range(40, 101, 5)]
+# What a frame adds to bytes that it stores as they are, which is the longest it can get.
+_FRAME_BYTES = 5
+
+
+class Dictionary(NamedTuple):
+    """A zstandard dictionary, and the length to which it compresses nine in ten of its words."""
+
+    content: bytes
+    known_length: int
 
 
 class ToxicityModel(NamedTuple):
     """The two dictionaries, the least saving that counts, and the weights of the logistic curve."""
 
-    toxic_dictionary: bytes
-    ordinary_dictionary: bytes
+    toxic_dictionary: Dictionary
+    ordinary_dictionary: Dictionary
     min_saving: float
     coefficients: tuple[float, float, float]
 
@@ -105,8 +117,8 @@ def _score(spark: SparkSession, model: ToxicityModel) -> Column:
 def _training_words(examples: DataFrame) -> tuple[list[str], list[str]]:
     """The words that best tell toxic examples from ordinary ones, and the commonest ordinary ones.
 
-    Each toxic text names only a few words. Many near copies of one text therefore cannot fill the
-    dictionary with the harmless words that they share.
+    Each toxic text names only its strongest few words. Harmless words that a few toxic texts share
+    by chance, or that many near copies of one share, therefore stay out.
     """
 
     @F.arrow_udf("array<string>")
@@ -130,10 +142,12 @@ def _training_words(examples: DataFrame) -> tuple[list[str], list[str]]:
     evidence = surprise(toxic, share * texts) + surprise(ordinary, (1 - share) * texts)
     telling = words.where(leans_toxic & (evidence >= _MIN_EVIDENCE))
     strongest = F.desc("evidence"), "word"
+    in_text = Window.partitionBy("example").orderBy(*strongest)
     named = (
         join_groups(uses.where("is_toxic"), telling.withColumn("evidence", evidence), ["word"])
-        .withColumn("rank", F.row_number().over(Window.partitionBy("example").orderBy(*strongest)))
-        .where(F.col("rank") <= _TELLING_WORDS_PER_TEXT)
+        .withColumn("rank", F.row_number().over(in_text))
+        .withColumn("share", F.col("evidence") / F.first("evidence").over(in_text))
+        .where((F.col("rank") <= _TELLING_WORDS_PER_TEXT) & (F.col("share") >= _MIN_SHARE_OF_BEST))
         .select("word", "evidence")
         .distinct()
         .orderBy(*strongest)
@@ -147,22 +161,26 @@ def _framed(word: str) -> bytes:
     return _OPEN + word.encode() + _CLOSE
 
 
-def _train_dictionary(words: list[str]) -> bytes:
+def _train_dictionary(words: list[str]) -> Dictionary:
     """A dictionary with room for all the words. Too few to train on are their own dictionary."""
-    samples = [_framed(word) for word in words]
+    # In alphabetical runs the words would unbalance zstandard's search tree, and be missed.
+    samples = sorted(map(_framed, words or [""]), key=zlib.crc32)
     content = b"".join(samples)
-    if len(content) < 1024:
-        return content
-    size = len(content)
-    trained = zstandard.train_dictionary(2 * size, samples, k=size, d=8, split_point=1.0, dict_id=1)
-    return trained.as_bytes()
+    if (size := len(content)) >= 1024:
+        options = {"k": size, "d": 8, "split_point": 1.0, "dict_id": 1, "level": 19}
+        content = zstandard.train_dictionary(2 * size, samples, **options).as_bytes()
+    lengths = sorted(map(len, map(_compressor(content), samples)))
+    return Dictionary(content, lengths[len(lengths) * 9 // 10])
 
 
 def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
     """Compress with a thorough search for matches, into frames with the shortest header."""
     parameters = zstandard.ZstdCompressionParameters(
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
-        compression_level=19,
+        compression_level=13,
+        strategy=zstandard.STRATEGY_BTOPT,
+        min_match=4,
+        search_log=5,
         write_content_size=False,
         write_dict_id=False,
     )
@@ -171,22 +189,35 @@ def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
 
 
 def _window_savings(
-    spark: SparkSession, toxic: bytes, ordinary: bytes, thresholds: list[float]
+    spark: SparkSession, toxic: Dictionary, ordinary: Dictionary, thresholds: list[float]
 ) -> Callable[[Column | str], Column]:
     """A function from a text to `n_words` and, per threshold, the `savings` of its best window.
 
-    A word's saving is the share of its compressed length that the toxic dictionary takes off.
+    A word's distance from a dictionary is the bytes it takes beyond a word that the dictionary
+    knows. Its saving is the share of the ordinary distance that the toxic dictionary takes off.
     """
-    dictionaries = spark.sparkContext.broadcast((toxic, ordinary))
+    contents = spark.sparkContext.broadcast((toxic.content, ordinary.content))
+    toxic_floor, ordinary_floor = toxic.known_length, ordinary.known_length
+    most_kept = 1 - min(thresholds) + 1e-9
 
     @F.arrow_udf("n_words bigint, savings array<double>")
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        as_toxic, as_ordinary = map(_compressor, dictionaries.value)
+        as_toxic, as_ordinary = map(_compressor, contents.value)
+
+        def saving_of_word(framed: bytes) -> float:
+            from_toxic = max(len(as_toxic(framed)) - toxic_floor, 0)
+            # Most words would miss every threshold even if the other dictionary gained nothing.
+            if from_toxic > most_kept * (len(framed) + _FRAME_BYTES - ordinary_floor):
+                return 0.0
+            from_ordinary = len(as_ordinary(framed)) - ordinary_floor
+            return 1 - from_toxic / from_ordinary if from_ordinary > 0 else 0.0
 
         @lru_cache(maxsize=1 << 18)
         def saving_of(token: str) -> float:
-            words = map(_framed, _WORD.findall(token))
-            return max((1 - len(as_toxic(w)) / len(as_ordinary(w)) for w in words), default=0.0)
+            words = _WORD.findall(token)
+            if words == [token]:
+                return saving_of_word(_framed(token))
+            return max(map(saving_of, words), default=0.0)
 
         for texts in batches:
             n_words, savings = [], []
