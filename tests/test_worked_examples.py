@@ -107,6 +107,15 @@ def test_records_drift_and_overlap_of_pages(run):
     assert_same_rows(run("fetch_rate_audit", search_pages=pages * 2), rates)
 
 
+def test_a_capture_is_flagged_beyond_a_quarter_off_the_usual_size(run):
+    sizes = {0: 4, 7: 5, 14: 3, 21: 6}
+    raw = [listing(zpid, week, state="ME") for week, n in sizes.items() for zpid in range(n)]
+    assert_same_rows(
+        run("capture_volume_alerts", raw_listings=raw).drop("state", "as_of_date"),
+        [(4, None, None), (5, 4.0, None), (3, 4.5, "drop"), (6, 4.0, "surge")],
+    )
+
+
 def test_the_shortlist_keeps_what_nothing_beats(run):
     def home(zpid, zipcode, price, area):
         offer = {"price": price, "livingarea": area, "homestatus": "FOR_SALE"}
