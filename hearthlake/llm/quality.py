@@ -7,6 +7,8 @@ mean log ratio of the two over its n-grams. Instead of resampling, a fixed thres
 """
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +28,7 @@ def judge_quality(
     docs: DataFrame,
     trusted_ids: DataFrame,
     threshold: float = -0.1,
-    n_buckets: int = 1 << 16,
+    hash_bits: int = 16,
     smoothing: float = 10.0,
     max_trusted: int = 200_000,
 ) -> DataFrame:
@@ -41,44 +43,47 @@ def judge_quality(
     - `kept`: not `base_failed`, and `log_ratio` at or above `threshold`;
     - `log_ratio`: nats per n-gram by which trusted text explains it better than raw text.
 
-    The raw model counts all documents. The trusted one counts those whose `doc_id` is in
-    `trusted_ids`, or a sample of `max_trusted` of them. `smoothing` is added to a bucket's trusted
-    count and to the count expected from raw text, so that thin evidence gives a ratio near 0.
+    Both models have 2 ** `hash_bits` buckets. The raw one counts all documents. The trusted one
+    counts those whose `doc_id` is in `trusted_ids`, or a sample of `max_trusted` of them.
+    `smoothing` is added to a bucket's trusted count and to the count expected from raw text, so
+    that thin evidence gives a ratio near 0.
 
     Each input row gives one row, whatever its length, and equal texts get equal verdicts. A null
     id is not trusted. A null or empty text has counts and a ratio of 0, and fails. With nothing
     trusted all ratios are 0. No documents give no rows. Other columns are ignored.
     """
-    if n_buckets < 1 or smoothing <= 0:
-        raise ValueError("n_buckets and smoothing must be positive")
+    if not 1 <= hash_bits <= 22 or smoothing <= 0:
+        raise ValueError("hash_bits must be from 1 to 22, and smoothing positive")
     texts = id_and_text(docs)
     trusted = trusted_ids.select(F.col("doc_id").cast("bigint")).dropna().distinct()
-    ratios = _log_ratios(texts, sample_by_id(trusted, max_trusted), n_buckets, smoothing)
-
-    def measure_hashes(singles: Column) -> Column:
-        def measure_pairs(pairs: Column) -> Column:
-            total = array_total(
-                F.concat(singles, pairs), lambda ngram: F.get(ratios, _bucket(ngram, n_buckets))
-            )
-            mean = _LOG_UNIT * total / F.greatest(F.size(singles) + F.size(pairs), F.lit(1))
-            eights = let(let(_joined(pairs, 2), lambda fours: _joined(fours, 4)), _repeated_words)
-            return F.struct(eights.alias("n_repeat_words"), mean.alias("log_ratio"))
-
-        return let(_joined(singles, 1), measure_pairs)
-
-    def measure(words: Column) -> Column:
-        return (
-            let(_hashes(words), measure_hashes)
-            .withField("n_words", F.size(words).cast("bigint"))
-            .withField("word_chars", F.length(F.concat_ws("", words)).cast("bigint"))
+    ratios = _log_ratios(texts, sample_by_id(trusted, max_trusted), hash_bits, smoothing)
+
+    def measure_ngrams(words: Column, singles: Column, pairs: Column) -> Column:
+        ngrams = F.concat(singles, pairs)
+        total = array_total(ngrams, lambda ngram: F.get(ratios, _bucket(ngram, hash_bits)))
+        return F.struct(
+            F.size(words).cast("bigint").alias("n_words"),
+            _repeated_words(words, pairs).alias("n_repeat_words"),
+            (_LOG_UNIT * total / F.greatest(2 * F.size(words) - 1, F.lit(1))).alias("log_ratio"),
         )
 
+    def measure_words(words: Column) -> Column:
+        return let(
+            F.transform(words, lambda word: F.hash(word)),
+            lambda own: let(_joined(own, 1, F.hash), partial(measure_ngrams, words, own)),
+        )
+
+    def measure(pieces: Column) -> Column:
+        word_chars = (F.length("text") - (F.size(pieces) - 1)).cast("bigint")
+        measures = let(F.array_remove(pieces, ""), measure_words)
+        return let(measures, lambda own: own.withField("word_chars", word_chars))
+
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{BLANKS}]"))
     repeated_lines = let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own)))
     n_words, n_repeated = F.col("n_words"), F.col("n_repeat_words")
     failed = (n_words < MIN_WORDS) | (100 * n_repeated > MAX_REPEATED_PERCENT * n_words)
     # Behind a generator the measures are computed once, even under a later filter on them.
-    measured = texts.select("*", F.inline(F.transform(F.array(_words()), measure)))
+    measured = texts.select("*", F.inline(F.transform(F.array(_pieces()), measure)))
     return measured.select(
         "doc_id",
         "n_words",
@@ -92,44 +97,51 @@ def judge_quality(
     )
 
 
-def _log_ratios(texts: DataFrame, trusted: DataFrame, n_buckets: int, smoothing: float) -> Column:
+def _log_ratios(texts: DataFrame, trusted: DataFrame, hash_bits: int, smoothing: float) -> Column:
     """A constant array with each bucket's log ratio. Its size does not depend on the corpus."""
-    marked = texts.join(F.broadcast(trusted.withColumn("is_trusted", F.lit(True))), "doc_id", "left")
-    ngrams = let(_hashes(_words()), lambda singles: F.concat(singles, _joined(singles, 1)))
+    marks = F.broadcast(trusted.withColumn("is_trusted", F.lit(True)))
+    previous = F.get("words", F.col("place") - 1)
+    pair = F.when(F.col("place") > 0, F.hash(F.hash(previous), F.hash("word")))
     counts = (
-        marked.select("is_trusted", F.explode(ngrams).alias("ngram"))
-        .groupBy(_bucket(F.col("ngram"), n_buckets))
+        texts.join(marks, "doc_id", "left")
+        .select("is_trusted", F.array_remove(_pieces(), "").alias("words"))
+        .select("*", F.posexplode_outer("words").alias("place", "word"))
+        .dropna(subset="word")
+        .select("is_trusted", F.explode(F.array(F.hash("word"), pair)).alias("ngram"))
+        .dropna(subset="ngram")
+        .groupBy(_bucket(F.col("ngram"), hash_bits))
         .agg(F.count("is_trusted").alias("trusted"), F.count("*").alias("raw"))
         .collect()
     )
     trusted_share = sum(row.trusted for row in counts) / max(sum(row.raw for row in counts), 1)
-    ratios = [0] * n_buckets
+    ratios = [0] * (1 << hash_bits)
     for bucket, in_trusted, in_raw in counts:
         ratio = (in_trusted + smoothing) / (trusted_share * in_raw + smoothing)
         ratios[bucket] = round(math.log(ratio) / _LOG_UNIT)
     return integer_array(ratios)
 
 
-def _words() -> Column:
-    return F.regexp_extract_all("text", F.lit(f"[^{BLANKS}]+"), 0)
+def _pieces() -> Column:
+    """The text cut at every single blank: its words, and empty strings."""
+    return F.split(F.regexp_replace("text", r"[\x09-\x0D]", " "), " ")
 
 
-def _hashes(words: Column) -> Column:
-    return F.transform(words, lambda word: F.xxhash64(word))
+def _bucket(ngram: Column, hash_bits: int) -> Column:
+    return ngram.bitwiseAND((1 << hash_bits) - 1)
 
 
-def _bucket(ngram: Column, n_buckets: int) -> Column:
-    return F.pmod(ngram, F.lit(n_buckets)).cast("int")
+def _joined(hashes: Column, distance: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine each hash with the one `distance` places on, as far as there is one."""
+    later = F.slice(hashes, distance + 1, F.size(hashes))
+    return F.transform(later, lambda second, index: combine(F.get(hashes, index), second))
 
 
-def _joined(hashes: Column, width: int) -> Column:
-    """From the hashes of all windows of `width` words, those of all windows twice as wide."""
-    later = F.slice(hashes, width + 1, F.size(hashes))
-    return F.transform(later, lambda second, index: F.xxhash64(F.get(hashes, index), second))
+def _repeated_words(words: Column, pairs: Column) -> Column:
+    """The number of words that lie in a window whose 64-bit hash occurs more than once.
 
-
-def _repeated_words(windows: Column) -> Column:
-    """The number of words that lie in a window whose hash occurs more than once."""
+    Equal windows start and end with equal word pairs. Most texts have no two such windows, and are
+    cleared by that test alone.
+    """
 
     def repeated_starts(ranked: Column) -> Column:
         def has_twin(window: Column, index: Column) -> Column:
@@ -144,7 +156,11 @@ def _repeated_words(windows: Column) -> Column:
 
         return array_total(F.transform(starts, until_next))
 
+    windows = F.transform(words, lambda word: F.xxhash64(word))
+    for width in (1, 2, 4):
+        windows = let(windows, partial(_joined, distance=width, combine=F.xxhash64))
     placed = F.transform(windows, lambda own, at: F.struct(own.alias("hash"), at.alias("start")))
     count = let(let(F.sort_array(placed), repeated_starts), covered)
-    all_distinct = F.size(F.array_distinct(windows)) == F.size(windows)
+    ends = _joined(pairs, REPEAT_WINDOW - 2, F.hash)
+    all_distinct = let(ends, lambda own: F.size(F.array_distinct(own)) == F.size(own))
     return F.when(all_distinct, F.expr("0L")).otherwise(count)
