@@ -19,6 +19,7 @@ from numbers import Real
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hearthlake.functions.text import sql_name
 from hearthlake.llm.tables import save_step, shuffle_partitions, text_or_empty
 from hearthlake.operators.joins import join_groups
 from hearthlake.session import small_frame
@@ -95,7 +96,9 @@ def schedule_documents(
     """
     if block_chars < 1 or any(weight < 0 for weight in weights.values()):
         raise ValueError("block_chars must be positive, and no weight may be negative")
-    placed, totals = _place_in_sources(docs, seed)
+    # Kept apart under neutral names, columns that the caller does not use are never shuffled.
+    given = {f"given_{index}": name for index, name in enumerate(docs.columns)}
+    placed, totals = _place_in_sources(docs, given, seed)
     weighted = [(source,) for source, weight in weights.items() if weight]
     wanted = F.broadcast(small_frame(docs.sparkSession, weighted, "source string"))
     sizes = dict(join_groups(totals, wanted, ["source"], "left_semi").collect())
@@ -126,7 +129,7 @@ def schedule_documents(
         .withColumn("turn", F.col("block") % F.col("share"))
     )
     return uses.join(F.broadcast(turns), ["index", "turn"], "left").select(
-        "doc",
+        F.struct(*(F.col(own).alias(name) for own, name in given.items())).alias("doc"),
         F.col("epoch").isNotNull().alias("selected"),
         "epoch",
         (blocks_before * block_chars + F.col("first_offset")).alias("offset"),
@@ -184,7 +187,9 @@ def _blocks_used(
     return [whole_periods * share + in_rest[source] for source, share in enumerate(shares)]
 
 
-def _place_in_sources(docs: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+def _place_in_sources(
+    docs: DataFrame, given: Mapping[str, str], seed: int
+) -> tuple[DataFrame, DataFrame]:
     """Each row with `first_offset`, its start in its shuffled source; and each source's size.
 
     The running sum is taken within stretches of the shuffled order and then across their totals,
@@ -192,9 +197,8 @@ def _place_in_sources(docs: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]
     """
     stretch_bits = shuffle_partitions(docs.sparkSession).bit_length() + 2
     rank = F.xxhash64(F.lit(seed), F.col("doc_id").cast("bigint"), text_or_empty())
-    rows = docs.select(
-        F.struct("*").alias("doc"), _source(), _size().alias("size"), rank.alias("rank")
-    )
+    renamed = [F.col(sql_name(name)).alias(own) for own, name in given.items()]
+    rows = docs.select(*renamed, _source(), _size().alias("size"), rank.alias("rank"))
     # Inside a struct, a null source is a join key like any other.
     stretch = F.struct("source", F.shiftright("rank", 64 - stretch_bits).alias("number"))
     rows = rows.withColumn("stretch", stretch)
@@ -210,7 +214,7 @@ def _place_in_sources(docs: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]
     )
     within = size_before(Window.partitionBy("stretch").orderBy("rank", "size"))
     placed = rows.join(stretches.select("stretch", "start"), "stretch").select(
-        "doc", "source", (F.col("start") + within).alias("first_offset")
+        *given, "source", (F.col("start") + within).alias("first_offset")
     )
     totals = stretches.groupBy(F.col("stretch.source").alias("source")).agg(F.sum("size"))
     return placed, totals
