@@ -99,8 +99,9 @@ def _hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     hashed = id_and_text(docs).select(
         "doc_id", F.xxhash64("text").alias("text_hash"), hashes.alias("hashes")
     )
+    # No array is empty, but Spark would hash every line again to find that out for a plain explode.
     return hashed.withColumn("n_lines", F.size("hashes")).select(
-        *_DOCUMENT, "n_lines", F.posexplode("hashes").alias("position", "line_hash")
+        *_DOCUMENT, "n_lines", F.posexplode_outer("hashes").alias("position", "line_hash")
     )
 
 
