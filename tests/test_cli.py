@@ -72,7 +72,7 @@ def test_imported_records_pass_through_the_layers_and_are_verified(spark, lake,
     lake.staged.replace_days(doubled, [day(-1), day(0)])
     with pytest.raises(SystemExit, match=f"^{day(-1)}: not_staged\n{day(0)}: stale$"):
         run_on(lake, "verify")
-    run_on(lake, "partitions", "staged", "--output", tmp_path / "partitions")
+    run_on(lake, "partitions", "staged", "--count-rows", "--output", tmp_path / "partitions")
     assert_same_rows(
         spark.read.parquet(str(tmp_path / "partitions")),
         [(day(0), str(day(0)), 2, 1), (day(1), str(day(1)), 1, 1)],
