@@ -11,7 +11,8 @@ halves of the method:
   lets the window slide one word at a time while a word is compressed only once.
 
 A document's evidence is the saving in its most toxic window, so one passage in a long text counts
-in full. A logistic curve, fitted on documents the dictionaries have not seen, makes it a score.
+in full. A logistic curve over that saving and the window's length, fitted on documents that the
+dictionaries have not seen, makes it a score.
 """
 
 import math
@@ -191,7 +192,7 @@ def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
 def _window_savings(
     spark: SparkSession, toxic: Dictionary, ordinary: Dictionary, thresholds: list[float]
 ) -> Callable[[Column | str], Column]:
-    """A function from a text to `n_words` and, per threshold, the `savings` of its best window.
+    """A function from a text to the `n_words` and, per threshold, `savings` of its best window.
 
     A word's distance from a dictionary is the bytes it takes beyond a word that the dictionary
     knows. Its saving is the share of the ordinary distance that the toxic dictionary takes off.
@@ -225,7 +226,7 @@ def _window_savings(
                 words = split_words(block["text"])
                 per_word = np.fromiter(map(saving_of, words.distinct.to_pylist()), np.float64)
                 for own in words.by_text(per_word):
-                    n_words.append(len(own))
+                    n_words.append(min(len(own), WINDOW_WORDS))
                     savings.append([_best_window(own, least) for least in thresholds])
             columns = pa.array(n_words, pa.int64()), pa.array(savings, pa.list_(pa.float64()))
             yield pa.StructArray.from_arrays(columns, ["n_words", "savings"])
