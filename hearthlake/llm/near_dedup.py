@@ -7,14 +7,14 @@ A bucket can hold a large part of the corpus, so its pairs are never written out
 in tiles of bounded size, where parity bitmaps rule out pairs without loss: bits that differ are
 k-mers that no alignment can match. What is left is aligned in two sweeps:
 
-1. Each text is aligned with its two most promising partners. That is linear work, and it merges
-   nearly everything that belongs together.
+1. Each text is aligned with two promising partners. That is linear work, and it merges nearly
+   everything that belongs together.
 2. In buckets that still hold several classes, every remaining pair from different classes is
    aligned. So the classes are exactly those that aligning all candidates would give.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import combinations, groupby, product
+from itertools import combinations, groupby, islice, product, repeat
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -43,6 +43,8 @@ from hearthlake.operators.joins import broadcast_if_small, join_groups
 # A bucket is cut into chunks of about this many texts; a very long text counts as several.
 CHUNK_TEXTS = 1024
 _KMERS_PER_EXTRA_LOAD = 16_384
+# In the first sweep a text stops looking through a tile once it has this many offers.
+_OFFERS_WEIGHED = 4
 _TILE = ["bucket", "low_chunk", "high_chunk"]
 _PROPOSALS = pa.schema({"one": pa.int64(), "other": pa.int64(), "least_gaps": pa.float64()})
 
@@ -228,9 +230,11 @@ def _propose(tiles: DataFrame, nodes: DataFrame, settings: Settings, best_only:
             for *_, chunk, node, group, n_kmers, parity in rows:
                 bits = int.from_bytes(parity, "little")
                 chunks[chunk].append((node, group, n_kmers, bits, len(parity)))
-            pairs = combinations(chunks[low], 2) if low == high else product(*chunks.values())
-            possible = _possible_links(pairs, allowed)
-            yield from _best_links(possible) if best_only else possible
+            if best_only:
+                yield from _best_links(chunks[low], allowed)
+            else:
+                pairs = combinations(chunks[low], 2) if low == high else product(*chunks.values())
+                yield from _possible_links(pairs, allowed)
 
     return (
         tiles.join(nodes.select("node", "n_kmers", "parity"), "node")
@@ -255,14 +259,13 @@ def _possible_links(pairs: Iterable[tuple], allowed: float) -> Iterator[tuple[in
             yield one, other, least_gaps
 
 
-def _best_links(links: Iterable[tuple[int, int, float]]) -> Iterator[tuple[int, int, float]]:
-    """For each node its most promising link to a lower node, and to a higher one."""
-    best = {}
-    for one, other, least_gaps in links:
-        for node, partner in ((one, other), (other, one)):
-            way, offer = (node, node < partner), (least_gaps, partner)
-            best[way] = min(best.get(way, offer), offer)
-    return ((node, partner, least_gaps) for (node, _), (least_gaps, partner) in best.items())
+def _best_links(members: list[tuple], allowed: float) -> Iterator[tuple[int, int, float]]:
+    """For each of some ascending members, a promising link to a lower one and to a higher one."""
+    for place, member in enumerate(members):
+        for others in (members[:place], members[:place:-1]):
+            offers = islice(_possible_links(zip(repeat(member), others), allowed), _OFFERS_WEIGHED)
+            if best := min(offers, key=itemgetter(2), default=None):
+                yield best
 
 
 def _align(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:

@@ -15,7 +15,7 @@ from hearthlake.llm.blocks import hash_strings, split_words
 # An odd multiplier for combining 64-bit hashes in order: 2^64 over the golden ratio.
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _HASHES_AT_ONCE = 1 << 21
-_PARITY_BITS_PER_KMER = 4
+_PARITY_BITS_PER_KMER = 8
 _STRIP_COLUMNS = 2048
 
 

@@ -100,8 +100,8 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of exact and near copies."""
-    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    """Each document's class of exact and near copies, named by its least `doc_id`."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents")).drop("class_size")
 
 
 def _well_rated(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -148,4 +148,4 @@ def test_no_documents_give_no_rows(spark):
 
 def test_the_sample_documents_get_the_classes_of_brute_force(spark, sample_dir):
     rows = read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
-    assert_same_rows(near_duplicates(spark, sample_dir), brute_force(rows))
+    assert_same_rows(near_duplicates(spark, sample_dir), [own[:2] for own in brute_force(rows)])
