@@ -14,12 +14,14 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import accumulate
 from numbers import Real
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hearthlake.functions.text import sql_name
+from hearthlake.llm.expressions import integer_array
 from hearthlake.llm.tables import save_step, shuffle_partitions, text_or_empty
 from hearthlake.operators.joins import join_groups
 from hearthlake.session import small_frame
@@ -109,14 +111,12 @@ def schedule_documents(
     used = _blocks_used(shares, order, supply, n_slots)
     per_source = small_frame(
         docs.sparkSession,
-        zip(sources, range(len(sources)), shares, supply, used),
-        "source string, index int, share bigint, n_blocks bigint, n_used bigint",
-    )
-    turns = small_frame(
-        docs.sparkSession,
-        [(index, block, slot) for slot, (index, block) in enumerate(order)],
-        "index int, turn bigint, slot_in_period bigint",
+        zip(sources, accumulate([0, *shares]), shares, supply, used),
+        "source string, first_turn int, share bigint, n_blocks bigint, n_used bigint",
     )
+    # The period's slots, source by source; those of a source start at its `first_turn`.
+    turns = integer_array(sorted(range(period), key=lambda slot: order[slot]) or [0])
+    slot_in_period = F.get(turns, F.expr("int(first_turn + block % share)"))
 
     first_block = F.expr(f"first_offset div {block_chars}")
     last_epoch = F.call_function("div", F.col("n_used") - 1 - first_block, F.col("n_blocks"))
@@ -126,9 +126,8 @@ def schedule_documents(
         join_groups(placed, F.broadcast(per_source), ["source"], "left")
         .withColumn("epoch", F.explode_outer(epochs))
         .withColumn("block", blocks_before + first_block)
-        .withColumn("turn", F.col("block") % F.col("share"))
     )
-    return uses.join(F.broadcast(turns), ["index", "turn"], "left").select(
+    return uses.select(
         F.struct(*(F.col(own).alias(name) for own, name in given.items())).alias("doc"),
         F.col("epoch").isNotNull().alias("selected"),
         "epoch",
@@ -136,7 +135,7 @@ def schedule_documents(
         "block",
         F.expr(f"block * {period} div share").alias("release"),
         F.expr(f"((block + 1) * {period} + share - 1) div share").alias("deadline"),
-        F.expr(f"(block div share) * {period} + slot_in_period").alias("slot"),
+        (F.expr("block div share") * period + slot_in_period).alias("slot"),
     )
 
 
