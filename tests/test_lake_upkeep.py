@@ -13,6 +13,7 @@ from hearthlake.operators.metrics import market_metrics
 from hearthlake.plans.curated import repair_curated
 from hearthlake.plans.migration import RowCountMismatch, migrate_staged, migrated_rows
 from hearthlake.schemas import STAGED
+from hearthlake.sources.inputs import input_path
 from tests.builders import body, day, fetch, frame, instant, land, listing, raw_frame, stored_files
 from tests.comparing import assert_same_rows
 from tests.test_cli import run_on
@@ -139,7 +140,8 @@ def test_an_outlook_is_published_from_stored_models_and_tracked(spark, lake, tmp
 
 
 def test_the_outlook_of_the_sample_market_comes_true(spark, sample_dir):
-    result = publish_market_outlook(spark, str(Path(sample_dir).with_name("sf0.1"))).toPandas()
+    data_dir = str(Path(sample_dir).with_name("sf0.1"))
+    result = publish_market_outlook(spark, data_dir).toPandas()
     weeks = result.dropna(subset="is_gone").groupby("outlook_date")
     assert len(weeks)
     for _, week in weeks:
@@ -149,4 +151,6 @@ def test_the_outlook_of_the_sample_market_comes_true(spark, sample_dir):
         assert abs(week.exit_probability.mean() - gone.mean()) <= 0.1
     markets = result[result.grain == "zip"].dropna(subset="actual_listings")
     error = (markets.forecast_listings - markets.actual_listings).abs().sum()
-    assert error < 0.4 * markets.actual_listings.sum()
+    raw = pq.read_table(input_path(data_dir, "raw_listings")).to_pandas()
+    last_counts = raw[raw.as_of_date == raw.as_of_date.max()].groupby("zipcode").zpid.nunique()
+    assert error <= 1.15 * (markets.zipcode.map(last_counts) - markets.actual_listings).abs().sum()
