@@ -1,75 +1,47 @@
-"""Interleaving sources to target weights by Pfair scheduling (Baruah et al., 1996).
+"""Interleaving sources to target weights.
 
 Each source is shuffled and cut into blocks of equal size, and the mixture is a row of slots that
-take one block each. Block j (from 0) of a source with share w is released at slot floor(j / w) and
-is due before slot ceil((j + 1) / w). Always taking the released block with the earliest deadline
-meets every deadline, so in the first t slots each source has within less than one block of w * t.
-
-With whole-number weights the order repeats after as many slots as their sum. Only that one period
-is worked out locally; Spark places the documents in blocks and derives every block's slot from it.
+take one block each, in the order of `pfair`. So however much of it is read, every source has had
+within less than one block of its exact share.
 """
 
-import heapq
 import math
-from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from fractions import Fraction
-from itertools import accumulate
 from numbers import Real
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hearthlake.functions.text import sql_name
-from hearthlake.llm.expressions import integer_array
+from hearthlake.llm.pfair import deadline, pfair_turns
 from hearthlake.llm.tables import save_step, shuffle_partitions, text_or_empty
-from hearthlake.operators.joins import join_groups
+from hearthlake.operators.joins import MAX_BROADCAST_ROWS, join_groups
 from hearthlake.session import small_frame
 
 BLOCK_CHARS = 4096
-# These bound the two tables that are collected or broadcast.
-MAX_PERIOD = 200_000
-MAX_SOURCES = 10_000
+# Weights are a local mapping, and are broadcast.
+MAX_SOURCES = MAX_BROADCAST_ROWS
 
 Weights = Mapping[str | None, Real]
 
 
-def pfair_period(weights: Sequence[int]) -> list[tuple[int, int]]:
-    """The source's index and its block for each slot of one period. Ties go to the lower index."""
-    period = sum(weights)
-    releases = defaultdict(list, {0: [(source, 0) for source in range(len(weights))]})
-    ready, order = [], []
-    for slot in range(period):
-        for source, block in releases.pop(slot, ()):
-            deadline = -(-(block + 1) * period // weights[source])
-            heapq.heappush(ready, (deadline, source, block))
-        _, source, block = heapq.heappop(ready)
-        order.append((source, block))
-        release = (block + 1) * period // weights[source]
-        releases[max(release, slot + 1)].append((source, block + 1))
-    return order
-
-
 def tempered_mixture(
     docs: DataFrame, exponent: float = 0.5, block_chars: int = BLOCK_CHARS
 ) -> tuple[dict[str | None, int], int]:
     """Weights and a number of slots that stop large sources from swamping the others.
 
-    A source of up to the mean size is used whole. One of k times the mean contributes
-    k ** `exponent` times the mean. For a large corpus the weights are rounded down to fit
-    `MAX_PERIOD`, but never to 0: a source with under 1/190,000 of the mixture is then repeated.
+    A source of up to the mean size is used whole and once, however small. One of k times the mean
+    contributes k ** `exponent` times the mean.
     """
-    sizes = docs.groupBy(_source()).agg(F.sum(_size())).limit(MAX_SOURCES + 1).collect()
-    if len(sizes) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources: group them before mixing")
+    sizes = docs.groupBy(_source()).agg(F.sum(_size())).take(MAX_SOURCES + 1)
+    _check_source_count(len(sizes))
     mean = sum(size for _, size in sizes) / max(len(sizes), 1)
     blocks = {
         source: math.ceil(min(size, mean * (size / mean) ** exponent) / block_chars)
         for source, size in sizes
     }
-    periods = math.ceil(sum(blocks.values()) / (MAX_PERIOD - MAX_SOURCES))
-    weights = {source: max(count // periods, 1) for source, count in blocks.items()}
-    return weights, periods * sum(weights.values())
+    return blocks, sum(blocks.values())
 
 
 def schedule_documents(
@@ -84,7 +56,7 @@ def schedule_documents(
     The mixture has `n_slots` slots, and a source that runs out starts again in a new `epoch`. By
     default it ends just before the first source would run out. A document takes its length plus
     one separator and belongs to the block in which it starts; a very long one is not cut, and the
-    slots of the further blocks it covers stay its own.
+    slots of the further blocks it covers stay its own. Weights are never rounded.
 
     Returns a row for each use of a document: the input row as the struct `doc`, `selected`,
     `epoch`, `offset` (characters into its source's stream), `block`, `release`, `deadline` and
@@ -96,46 +68,26 @@ def schedule_documents(
     weighted source without documents is left out and the others keep their ratios. Other columns
     travel inside `doc`, so their names cannot clash.
     """
-    if block_chars < 1 or any(weight < 0 for weight in weights.values()):
-        raise ValueError("block_chars must be positive, and no weight may be negative")
+    if block_chars < 1 or min([n_slots or 0, *weights.values()]) < 0:
+        raise ValueError("block_chars must be positive, and no weight or n_slots may be negative")
+    _check_source_count(len(weights))
     # Kept apart under neutral names, columns that the caller does not use are never shuffled.
     given = {f"given_{index}": name for index, name in enumerate(docs.columns)}
-    placed, totals = _place_in_sources(docs, given, seed)
-    weighted = [(source,) for source, weight in weights.items() if weight]
-    wanted = F.broadcast(small_frame(docs.sparkSession, weighted, "source string"))
-    sizes = dict(join_groups(totals, wanted, ["source"], "left_semi").collect())
-    sources = sorted(sizes, key=lambda source: (source is None, source))
-    shares = _whole_numbers([weights[source] for source in sources])
-    period, order = sum(shares), pfair_period(shares)
-    supply = [-(-sizes[source] // block_chars) for source in sources]
-    used = _blocks_used(shares, order, supply, n_slots)
-    per_source = small_frame(
-        docs.sparkSession,
-        zip(sources, accumulate([0, *shares]), shares, supply, used),
-        "source string, first_turn int, share bigint, n_blocks bigint, n_used bigint",
-    )
-    # The period's slots, source by source; those of a source start at its `first_turn`.
-    turns = integer_array(sorted(range(period), key=lambda slot: order[slot]) or [0])
-    slot_in_period = F.get(turns, F.expr("int(first_turn + block % share)"))
-
-    first_block = F.expr(f"first_offset div {block_chars}")
-    last_epoch = F.call_function("div", F.col("n_used") - 1 - first_block, F.col("n_blocks"))
-    epochs = F.when(first_block < F.col("n_used"), F.sequence(F.expr("0L"), last_epoch))
-    blocks_before = F.col("epoch") * F.col("n_blocks")
-    uses = (
-        join_groups(placed, F.broadcast(per_source), ["source"], "left")
-        .withColumn("epoch", F.explode_outer(epochs))
-        .withColumn("block", blocks_before + first_block)
+    rows = _in_stretches(docs, given, seed)
+    stretches = save_step(
+        rows.groupBy("stretch")
+        .agg(F.sum("size").alias("size"))
+        .withColumn("source", F.col("stretch.source"))
+        .withColumn("start", _size_before(Window.partitionBy("source").orderBy("stretch")))
     )
+    turns = _turns_by_block(stretches, weights, n_slots, block_chars)
+    uses = _with_turns(rows, stretches, turns, block_chars).select("*", F.inline_outer("turns"))
     return uses.select(
         F.struct(*(F.col(own).alias(name) for own, name in given.items())).alias("doc"),
         F.col("epoch").isNotNull().alias("selected"),
         "epoch",
-        (blocks_before * block_chars + F.col("first_offset")).alias("offset"),
-        "block",
-        F.expr(f"block * {period} div share").alias("release"),
-        F.expr(f"((block + 1) * {period} + share - 1) div share").alias("deadline"),
-        (F.expr("block div share") * period + slot_in_period).alias("slot"),
+        ((F.col("block") - F.col("own_block")) * block_chars + F.col("own_offset")).alias("offset"),
+        *("block", "release", "deadline", "slot"),
     )
 
 
@@ -148,72 +100,98 @@ def mix_sources(
 
 
 def _source() -> Column:
-    return F.col("source").cast("string").alias("source")
+    return F.make_valid_utf8(F.col("source").cast("string")).alias("source")
 
 
 def _size() -> Column:
     return F.length(text_or_empty()).cast("bigint") + 1
 
 
+def _size_before(window: WindowSpec) -> Column:
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum("size").over(so_far) - F.col("size")
+
+
+def _check_source_count(count: int) -> None:
+    if count > MAX_SOURCES:
+        raise ValueError(f"more than {MAX_SOURCES} sources: group them before mixing")
+
+
 def _whole_numbers(weights: list[Real]) -> list[int]:
-    """The least whole numbers in the ratios of the weights, or the nearest that fit a period."""
+    """Whole numbers in exactly the ratios of the weights, a float being read as it is written."""
     exact = [Fraction(str(weight)) for weight in weights]
     denominator = math.lcm(*(weight.denominator for weight in exact))
-    whole = [int(weight * denominator) for weight in exact]
-    divisor = math.gcd(*whole)
-    if sum(whole) <= MAX_PERIOD * divisor:
-        return [weight // divisor for weight in whole]
-    if len(whole) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources: group them before mixing")
-    scale = Fraction(MAX_PERIOD - MAX_SOURCES, sum(whole))
-    return [max(round(weight * scale), 1) for weight in whole]
+    return [int(weight * denominator) for weight in exact]
 
 
-def _blocks_used(
-    shares: list[int], order: list[tuple[int, int]], supply: list[int], n_slots: int | None
-) -> list[int]:
-    """Each source's blocks in `n_slots` slots, or before the first slot that `supply` lacks."""
-    if not order:
-        return []
-    if n_slots is None:
-        n_slots = min(
-            supply[source] // shares[source] * len(order) + slot
-            for slot, (source, block) in enumerate(order)
-            if block == supply[source] % shares[source]
-        )
-    whole_periods, rest = divmod(n_slots, len(order))
-    in_rest = Counter(source for source, _ in order[:rest])
-    return [whole_periods * share + in_rest[source] for source, share in enumerate(shares)]
-
-
-def _place_in_sources(
-    docs: DataFrame, given: Mapping[str, str], seed: int
-) -> tuple[DataFrame, DataFrame]:
-    """Each row with `first_offset`, its start in its shuffled source; and each source's size.
-
-    The running sum is taken within stretches of the shuffled order and then across their totals,
-    so no task sees more of a source than one stretch.
+def _in_stretches(docs: DataFrame, given: Mapping[str, str], seed: int) -> DataFrame:
+    """Each row with its `size`, its `rank` in the shuffled source, and its `stretch` of that order.
+
+    Running sums are taken within stretches and then across their totals, so that no task needs
+    more of a source than one stretch.
     """
     stretch_bits = shuffle_partitions(docs.sparkSession).bit_length() + 2
     rank = F.xxhash64(F.lit(seed), F.col("doc_id").cast("bigint"), text_or_empty())
     renamed = [F.col(sql_name(name)).alias(own) for own, name in given.items()]
     rows = docs.select(*renamed, _source(), _size().alias("size"), rank.alias("rank"))
-    # Inside a struct, a null source is a join key like any other.
     stretch = F.struct("source", F.shiftright("rank", 64 - stretch_bits).alias("number"))
-    rows = rows.withColumn("stretch", stretch)
+    return rows.withColumn("stretch", stretch).drop("source")
 
-    def size_before(window: WindowSpec) -> Column:
-        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.sum("size").over(so_far) - F.col("size")
 
-    stretches = save_step(
-        rows.groupBy("stretch")
-        .agg(F.sum("size").alias("size"))
-        .withColumn("start", size_before(Window.partitionBy("stretch.source").orderBy("stretch")))
+def _turns_by_block(
+    stretches: DataFrame, weights: Weights, n_slots: int | None, block_chars: int
+) -> DataFrame:
+    """Per `source` and `own_block` that the mixture uses: its `turns`, one for each epoch."""
+    spark = stretches.sparkSession
+    weighted = [(source,) for source, weight in weights.items() if weight]
+    wanted = F.broadcast(small_frame(spark, weighted, "source string"))
+    totals = stretches.groupBy("source").agg(F.sum("size"))
+    sizes = dict(join_groups(totals, wanted, ["source"], "left_semi").collect())
+    names = sorted(sizes, key=lambda source: (source is None, source))
+    shares = _whole_numbers([weights[source] for source in names])
+    supply = [-(-sizes[source] // block_chars) for source in names]
+    sources = small_frame(
+        spark,
+        zip(range(len(names)), names, supply),
+        "source_number bigint, source string, n_blocks bigint",
     )
-    within = size_before(Window.partitionBy("stretch").orderBy("rank", "size"))
-    placed = rows.join(stretches.select("stretch", "start"), "stretch").select(
-        *given, "source", (F.col("start") + within).alias("first_offset")
+
+    def until(end: int) -> DataFrame:
+        return pfair_turns(spark, shares, end).join(F.broadcast(sources), "source_number")
+
+    if n_slots is None:
+        total = sum(shares)
+        lacking_by = (deadline(block, share, total) for block, share in zip(supply, shares))
+        turns = save_step(until(min(lacking_by, default=0)))
+        first_lacking = turns.where("block = n_blocks").agg(F.min("slot")).first()[0]
+        turns = turns.where(F.col("slot") < first_lacking)
+    else:
+        turns = until(n_slots)
+    turn = F.expr("struct(block div n_blocks AS epoch, block, release, deadline, slot)")
+    own_block = F.expr("block % n_blocks").alias("own_block")
+    return turns.groupBy("source", own_block).agg(F.collect_list(turn).alias("turns"))
+
+
+def _with_turns(
+    rows: DataFrame, stretches: DataFrame, turns: DataFrame, block_chars: int
+) -> DataFrame:
+    """Add each row's `own_offset` and `own_block` within its source, and that block's `turns`.
+
+    A row's block is known only after the shuffle by stretch. Rather than shuffle the texts again
+    for a join, every block sends a heading to its stretches, where it sorts before the rows.
+    """
+    covered = F.expr(f"sequence(start div {block_chars}, (start + size - 1) div {block_chars})")
+    spread = stretches.repartition(shuffle_partitions(rows.sparkSession), "stretch")
+    blocks = spread.select("stretch", "source", "start", F.explode(covered).alias("own_block"))
+    # The optimizer judges both sides by the few rows they come from, and would broadcast one.
+    headings = join_groups(blocks, turns.hint("merge"), ["source", "own_block"], "left")
+
+    in_stretch = Window.partitionBy("stretch").orderBy("rank", "size")
+    in_block = Window.partitionBy("stretch", "own_block").orderBy("rank")
+    return (
+        rows.unionByName(headings, allowMissingColumns=True)
+        .withColumn("own_offset", F.first("start").over(in_stretch) + _size_before(in_stretch))
+        .withColumn("own_block", F.expr(f"coalesce(own_block, own_offset div {block_chars})"))
+        .withColumn("turns", F.first("turns").over(in_block))
+        .where("rank IS NOT NULL")
     )
-    totals = stretches.groupBy(F.col("stretch.source").alias("source")).agg(F.sum("size"))
-    return placed, totals

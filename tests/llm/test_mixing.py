@@ -1,18 +1,16 @@
 """Pfair mixing: the bound on every prefix, and what happens to each document."""
 
 from collections import Counter
-from fractions import Fraction
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
-from hearthlake.llm import mixing
-from hearthlake.llm.mixing import mix_sources, pfair_period, schedule_documents, tempered_mixture
+from hearthlake.llm.mixing import mix_sources, schedule_documents, tempered_mixture
 from hearthlake.llm.queries import source_mixture
 from hearthlake.session import small_frame
+from tests.builders import physical_plan
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import failing_once, with_clashing_columns
+from tests.llm.test_pfair import assert_within_one_block
 
 COLUMNS = "doc_id bigint, text string, source string"
 
@@ -23,21 +21,6 @@ def corpus(spark, counts):
     return small_frame(spark, [(n, f"{n:09d}", own) for n, own in enumerate(sources)], COLUMNS)
 
 
-def assert_within_one_block(order, weights):
-    served = Counter()
-    for slots, source in enumerate(order, start=1):
-        served[source] += 1
-        for own, weight in weights.items():
-            assert abs(served[own] - Fraction(slots * weight, sum(weights.values()))) < 1
-
-
-@settings(deadline=None, database=None)
-@given(st.lists(st.integers(1, 40), min_size=1, max_size=12))
-def test_no_prefix_of_a_period_is_a_block_off(weights):
-    order = [source for source, _ in pfair_period(weights)]
-    assert_within_one_block(order, dict(enumerate(weights)))
-
-
 def test_the_mixture_ends_before_a_source_runs_out(spark):
     weights = {"web": 5, "books": 3, None: 2}
     docs = corpus(spark, {"web": 900, "books": 90, None: 100, "unwanted": 7})
@@ -79,13 +62,38 @@ def test_odd_rows_each_take_a_place_and_keep_their_columns(spark):
     assert schedule_documents(docs, {"a": 1}).select("offset").distinct().count() == 6
 
 
-def test_only_sources_above_the_mean_are_tempered(spark, monkeypatch):
+def test_only_sources_above_the_mean_are_tempered(spark):
     docs = corpus(spark, {"huge": 400, "a": 40, "b": 30, "c": 29, None: 1})
     weights = {"huge": 200, "a": 40, "b": 30, "c": 29, None: 1}
     assert tempered_mixture(docs, block_chars=10) == (weights, 300)
-    monkeypatch.setattr(mixing, "MAX_PERIOD", mixing.MAX_SOURCES + 150)
-    halved = {"huge": 100, "a": 20, "b": 15, "c": 14, None: 1}
-    assert tempered_mixture(docs, block_chars=10) == (halved, 300)
+
+
+def test_small_sources_are_used_whole_and_once_in_a_long_mixture(spark):
+    sizes = {"huge": [1000] * 1000, "few": [1] * 5, "one": [1]}
+    texts = [(source, "x" * (size - 1)) for source, own in sizes.items() for size in own]
+    docs = small_frame(spark, [(n, text, own) for n, (own, text) in enumerate(texts)], COLUMNS)
+    weights, n_slots = tempered_mixture(docs, block_chars=1)
+    assert n_slots > 500_000
+    mixed = mix_sources(docs, weights, n_slots, block_chars=1)
+    assert_same_rows(mixed.where("source <> 'huge'"), docs.where("source <> 'huge'"))
+
+
+def test_every_document_may_be_a_source_of_its_own(spark):
+    docs = corpus(spark, {f"site {n}": 1 for n in range(12_000)})
+    slots = schedule_documents(docs, *tempered_mixture(docs)).select("slot")
+    assert_same_rows(slots, [(slot,) for slot in range(12_000)])
+
+
+def test_lost_tasks_do_not_change_the_schedule(spark):
+    docs, weights = corpus(spark, {"a": 60, "b": 30}), {"a": 2, "b": 1}
+    expected = schedule_documents(docs, weights, 50, 20).select("doc.doc_id", "slot", "offset")
+    retried = schedule_documents(failing_once(docs), weights, 50, 20)
+    assert_same_rows(retried.select("doc.doc_id", "slot", "offset"), expected)
+
+
+def test_only_the_list_of_sources_is_broadcast(spark):
+    schedule = schedule_documents(corpus(spark, {"a": 60, "b": 30}), {"a": 2, "b": 1}, 50, 20)
+    assert physical_plan(schedule).count("BroadcastExchange") == 1
 
 
 def test_no_documents_give_no_rows_and_negative_weights_are_refused(spark):
