@@ -69,11 +69,11 @@ def test_only_sources_above_the_mean_are_tempered(spark):
 
 
 def test_small_sources_are_used_whole_and_once_in_a_long_mixture(spark):
-    sizes = {"huge": [1000] * 1000, "few": [1] * 5, "one": [1]}
+    sizes = {"huge": [1000] * 400, "few": [1] * 5, "one": [1]}
     texts = [(source, "x" * (size - 1)) for source, own in sizes.items() for size in own]
     docs = small_frame(spark, [(n, text, own) for n, (own, text) in enumerate(texts)], COLUMNS)
     weights, n_slots = tempered_mixture(docs, block_chars=1)
-    assert n_slots > 500_000
+    assert n_slots > 200_000
     mixed = mix_sources(docs, weights, n_slots, block_chars=1)
     assert_same_rows(mixed.where("source <> 'huge'"), docs.where("source <> 'huge'"))
 

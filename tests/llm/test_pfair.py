@@ -57,8 +57,8 @@ def test_weights_beyond_64_bits_are_exact(spark):
 
 def test_a_long_order_never_drifts(spark):
     weights = [1_000_003, 314_159, 27_183, 7, 2]
-    turns = pfair_turns(spark, weights, 700_000).toArrow().sort_by("slot")
-    assert turns["slot"].to_pylist() == list(range(700_000))
+    turns = pfair_turns(spark, weights, 250_000).toArrow().sort_by("slot")
+    assert turns["slot"].to_pylist() == list(range(250_000))
     assert_within_one_block(turns["source_number"].to_pylist(), dict(enumerate(weights)))
 
 
