@@ -33,7 +33,9 @@ from hearthlake.llm.order_minhash import (
     hash_functions,
     kmer_sequences,
     label_occurrences,
+    like_with_like,
     parity_bits,
+    readings,
     signatures,
 )
 from hearthlake.llm.tables import id_and_text, save_step, text_or_empty
@@ -67,7 +69,7 @@ def near_duplicate_classes(docs: DataFrame, settings: Settings = Settings()) ->
 
     Texts of any length are compared whole, as lower-case words. One shorter than a k-mer matches
     only the same words, and null, empty and blank texts form one class. A pair exactly at the
-    least similarity is linked.
+    least similarity is linked, whether with its repeated k-mers or without them.
 
     Each input row gives one row and is judged by its own text, so ids may be repeated or null;
     `class_id` is null only if no member has an id. No documents give no rows. Other columns are
@@ -142,27 +144,33 @@ def _classify(texts: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _sketch_distinct_texts(texts: DataFrame, settings: Settings) -> DataFrame:
-    """One numbered `node` per distinct text, with `n_kmers`, `buckets` and `parity`."""
+    """One numbered `node` per distinct text, with `buckets`, and `n_kmers` and `parity` lists.
+
+    Those lists have one entry for each of the text's readings.
+    """
     multipliers = hash_functions(settings.n_signatures)
 
+    def buckets(labelled: list[np.ndarray]) -> np.ndarray:
+        return np.unique([signatures(own, multipliers, settings.picks) for own in labelled])
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             sequences = kmer_sequences(block["text"], settings.kmer_words)
-            labelled = list(map(label_occurrences, sequences))
+            labelled = [list(map(label_occurrences, readings(own))) for own in sequences]
             yield pa.record_batch(
                 {
                     "doc_id": block["doc_id"],
                     "digest": block["digest"],
-                    "n_kmers": list(map(len, labelled)),
-                    "buckets": [signatures(own, multipliers, settings.picks) for own in labelled],
-                    "parity": list(map(parity_bits, labelled)),
+                    "n_kmers": [list(map(len, own)) for own in labelled],
+                    "buckets": list(map(buckets, labelled)),
+                    "parity": [list(map(parity_bits, own)) for own in labelled],
                 }
             )
 
-    schema = "doc_id bigint, digest binary, n_kmers bigint, buckets array<bigint>, parity binary"
+    sketched = "n_kmers array<bigint>, buckets array<bigint>, parity array<binary>"
     same_for_all = [F.first(name).alias(name) for name in ("n_kmers", "buckets", "parity")]
     distinct = (
-        texts.mapInArrow(sketch, schema)
+        texts.mapInArrow(sketch, f"doc_id bigint, digest binary, {sketched}")
         .groupBy("digest")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_rows"), *same_for_all)
     )
@@ -171,7 +179,7 @@ def _sketch_distinct_texts(texts: DataFrame, settings: Settings) -> DataFrame:
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """The members of buckets with more than one: `bucket`, `node`, `load` and `bucket_load`."""
-    load = 1 + F.floor(F.col("n_kmers") / _KMERS_PER_EXTRA_LOAD)
+    load = 1 + F.floor(F.col("n_kmers")[0] / _KMERS_PER_EXTRA_LOAD)
     members = nodes.select("node", load.alias("load"), F.explode("buckets").alias("bucket"))
     shared = (
         members.groupBy("bucket")
@@ -228,8 +236,8 @@ def _propose(tiles: DataFrame, nodes: DataFrame, settings: Settings, best_only:
         for (_, low, high), rows in groupby(rows_of(batches), itemgetter(0, 1, 2)):
             chunks = {low: [], high: []}
             for *_, chunk, node, group, n_kmers, parity in rows:
-                bits = int.from_bytes(parity, "little")
-                chunks[chunk].append((node, group, n_kmers, bits, len(parity)))
+                bits = (int.from_bytes(own, "little") for own in parity)
+                chunks[chunk].append((node, group, list(zip(n_kmers, bits, map(len, parity)))))
             if best_only:
                 yield from _best_links(chunks[low], allowed)
             else:
@@ -249,14 +257,18 @@ def _propose(tiles: DataFrame, nodes: DataFrame, settings: Settings, best_only:
 
 def _possible_links(pairs: Iterable[tuple], allowed: float) -> Iterator[tuple[int, int, float]]:
     """The pairs of different groups whose least possible share of gaps is allowed."""
-    for (one, group, n, bits, size), (other, other_group, m, other_bits, other_size) in pairs:
-        if group == other_group or abs(n - m) > allowed * (n + m):
+    for (one, group, sketches), (other, other_group, others) in pairs:
+        if group == other_group:
             continue
-        if size != other_size:
-            bits, other_bits = fold(bits, size, other_size), fold(other_bits, other_size, size)
-        least_gaps = (bits ^ other_bits).bit_count() / (n + m)
-        if least_gaps <= allowed:
-            yield one, other, least_gaps
+        for (n, bits, size), (m, other_bits, other_size) in like_with_like(sketches, others):
+            if abs(n - m) > allowed * (n + m):
+                continue
+            if size != other_size:
+                bits, other_bits = fold(bits, size, other_size), fold(other_bits, other_size, size)
+            least_gaps = (bits ^ other_bits).bit_count() / (n + m)
+            if least_gaps <= allowed:
+                yield one, other, least_gaps
+                break
 
 
 def _best_links(members: list[tuple], allowed: float) -> Iterator[tuple[int, int, float]]:
@@ -280,14 +292,16 @@ def _align(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, settings: Setti
     fetched = save_step(fetched.select("node", "text").dropDuplicates(["node"]))
     allowed = gap_share(settings.similarity)
 
+    def alike(kmers: np.ndarray, twin: np.ndarray) -> bool:
+        return any(
+            aligns_within(one, other, int(allowed * (len(one) + len(other))))
+            for one, other in like_with_like(readings(kmers), readings(twin))
+        )
+
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             sides = (kmer_sequences(block[side], settings.kmer_words) for side in ("text", "twin"))
-            verdicts = [
-                aligns_within(one, other, int(allowed * (len(one) + len(other))))
-                for one, other in zip(*sides)
-            ]
-            yield block.select(["one", "other"]).filter(np.array(verdicts))
+            yield block.select(["one", "other"]).filter(np.array(list(map(alike, *sides))))
 
     with_one = join_groups(pairs, fetched.toDF("one", "text"), ["one"])
     with_both = join_groups(with_one, fetched.toDF("other", "twin"), ["other"])

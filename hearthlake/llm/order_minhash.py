@@ -4,6 +4,9 @@ A text is the sequence of its k-mers, the runs of k consecutive words. Two texts
 the share of matching columns in the best alignment of those sequences by insertions and deletions:
 `matches / (len(one) + len(other) - matches)`. That is their Jaccard similarity as long as what they
 share comes in the same order, and less once it is rearranged.
+
+In a text that repeats itself, one changed word can come back with every repetition. So such a text
+has a second reading, of first occurrences only, and a pair is as similar as its better reading.
 """
 
 import numpy as np
@@ -29,6 +32,19 @@ def kmer_sequences(texts: pa.Array, k: int) -> list[np.ndarray]:
     ]
 
 
+def readings(kmers: np.ndarray) -> list[np.ndarray]:
+    """The k-mers as they stand and, if any of them repeats, also their first occurrences alone."""
+    firsts = pd.unique(kmers)
+    return [kmers] if len(firsts) == len(kmers) else [kmers, firsts]
+
+
+def like_with_like(one: list, other: list) -> list[tuple]:
+    """Pair what two texts have per reading. A text without repeats has one reading for both."""
+    if len(one) == len(other) == 1:
+        return [(one[0], other[0])]
+    return [(one[-1], other[-1]), (one[0], other[0])]
+
+
 def label_occurrences(kmers: np.ndarray) -> np.ndarray:
     """Hash each k-mer together with the number of times it came before, so that none repeats."""
     order = np.argsort(kmers, kind="stable")

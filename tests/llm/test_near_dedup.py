@@ -33,6 +33,9 @@ def brute_force(rows):
         return [hash(tuple(own[start : start + 5])) for start in range(max(len(own) - 4, 1))]
 
     def alike(one, other):
+        return any(align(sequences, one, other) for sequences in (whole, first_occurrences))
+
+    def align(sequences, one, other):
         both = sets[one] & sets[other]
         if not both:
             return False
@@ -42,8 +45,9 @@ def brute_force(rows):
             return False
         return shared[0] == shared[1] or common_length(*shared) >= needed
 
-    sequences = [kmers(text) for _, text in rows]
-    sets = list(map(set, sequences))
+    whole = [kmers(text) for _, text in rows]
+    first_occurrences = [list(dict.fromkeys(own)) for own in whole]
+    sets = list(map(set, whole))
     groups = [{index} for index in range(len(rows))]
     for one, other in combinations(range(len(rows)), 2):
         if groups[one] is not groups[other] and alike(one, other):
@@ -117,6 +121,22 @@ def test_a_loose_group_gets_exactly_its_classes(spark, monkeypatch, chunk_texts,
     assert_same_rows(near_duplicate_classes(documents(spark, rows)), expected)
 
 
+def test_texts_that_repeat_themselves_match_with_or_without_the_repeats(spark):
+    opening, refrain = words(6, 40), words(7, 20)
+    changed = [*refrain[:10], "changed", *refrain[11:]]
+    chant = words(8, 10) * 100
+    cases = [
+        (opening + refrain * 30, 0, 3),
+        (opening + changed * 30, 0, 3),
+        (opening + refrain, 0, 3),
+        (chant + words(9, 20), 3, 2),
+        (chant + words(10, 20), 3, 2),
+        (opening + words(11, 20) * 30, 5, 1),
+    ]
+    classes = near_duplicate_classes(documents(spark, [" ".join(case[0]) for case in cases]))
+    assert_same_rows(classes, [(doc_id, *case[1:]) for doc_id, case in enumerate(cases)])
+
+
 def test_odd_rows_and_ties(spark):
     long, original = words(3, 300_000), words(4, 54)
     cases = [
