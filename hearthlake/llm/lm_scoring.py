@@ -7,29 +7,45 @@ scaled to the size of the target. So a difference in loss reflects the text, not
     P(word | previous) = (count(previous, word) + prior * P(word)) / (count(previous) + prior)
     P(word)            = (count(word) + 1) / (tokens + vocabulary size)
 
-Counts are exact and are never gathered in one place: they live in the shards of a lookup. Each
-document's own counts are taken out before it is scored, so it cannot vouch for itself.
+Counts are exact. Neither they nor the vocabulary are ever gathered in one place: the shards of one
+lookup number the words, and those of a second count the n-grams. Each document's own counts are
+taken out before it is scored, so it cannot vouch for itself.
 """
 
+import math
 import pickle
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hearthlake.llm.blocks import hash_strings, split_words, text_blocks
+from hearthlake.llm.blocks import hash_strings, offsets_of, split_words
 from hearthlake.llm.lookup import deal, pack_integers, run_lookup, unpack_integers
 from hearthlake.llm.tables import id_and_text, save_step
 from hearthlake.operators.joins import broadcast_if_small, join_groups
 
 # Token ids. The boundary ends a document and is the context of its first word.
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = range(3)
+_TOKEN_TYPE = np.dtype("<u4")
+# Words seen once stand in for unseen ones, so that the target has counts for the unknown word.
+_MIN_WORD_COUNT = 2
 _COUNTS_BEFORE_MERGE = 1 << 20
+# Whole documents are scored about this many tokens at a time, so that the arrays stay in cache.
+_TOKENS_PER_SLICE = 1 << 14
+_TOKENS = pa.schema(
+    {
+        "doc_id": pa.int64(),
+        "is_target": pa.bool_(),
+        "text": pa.binary(),
+        "vocabulary_size": pa.int64(),
+        "n_ids": pa.int64(),
+    }
+)
 _SCORES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -44,13 +60,13 @@ _SCORES = pa.schema(
 
 
 def cross_entropy_difference(
-    docs: DataFrame, target_ids: DataFrame, prior: float = 200.0, min_word_share: float = 1e-6
+    docs: DataFrame, target_ids: DataFrame, prior: float = 200.0
 ) -> DataFrame:
     """Score every row by how much better the target model predicts it than the background model.
 
     `target_ids` lists the `doc_id` of the documents to resemble. Tokens are lower-case words and
-    one end mark. The vocabulary is the words that occur twice or more in the target and make up
-    `min_word_share` of it, so at most 1 / `min_word_share`; all others count as one unknown word.
+    one end mark. The vocabulary is every word that occurs twice or more in the target, however
+    many there are; all others count as one unknown word.
 
     Returns `doc_id`, `is_target`, `n_tokens`, `n_unknown`, the mean losses per token `target_bits`
     and `background_bits`, and their difference `score`: the lower, the more like the target.
@@ -59,82 +75,112 @@ def cross_entropy_difference(
     alike. A null or empty text is the end mark alone. A null id is never in the target. With an
     empty target every score is 0, and no documents give no rows. Other columns are ignored.
     """
-    if prior <= 0 or min_word_share <= 0:
-        raise ValueError("prior and min_word_share must be positive")
+    if prior <= 0:
+        raise ValueError("prior must be positive")
     ids = save_step(target_ids.select(F.col("doc_id").cast("bigint")).dropna().distinct())
     marks = broadcast_if_small(ids.withColumn("is_target", F.lit(True)), ids.count())
     texts = join_groups(id_and_text(docs), marks, ["doc_id"], "left")
-    vocabulary = _vocabulary(texts.where("is_target").select("text"), min_word_share)
-    lookup = _BigramLosses(docs.sparkSession.sparkContext.broadcast(vocabulary), prior)
-    return run_lookup(texts.fillna({"is_target": False}), lookup, from_arrow_schema(_SCORES))
+    texts = texts.fillna({"is_target": False})
+    tokens = save_step(run_lookup(texts, _WordIds(), from_arrow_schema(_TOKENS)))
+    sizes = tokens.select("vocabulary_size", "n_ids").first() or (_FIRST_WORD, _FIRST_WORD)
+    rows = tokens.select("doc_id", "is_target", "text")
+    return run_lookup(rows, _BigramLosses(*sizes, prior), from_arrow_schema(_SCORES))
 
 
-def _vocabulary(target: DataFrame, min_word_share: float) -> np.ndarray:
-    """The hashes of the vocabulary's words, the most frequent first."""
+class _WordIds:
+    """The lookup that finds the vocabulary, and rewrites each `text` as token ids and a boundary.
 
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            words = split_words(block["text"])
-            hashes = hash_strings(words.distinct).view(np.int64)
-            yield pa.record_batch({"word": hashes, "n": np.bincount(words.codes)})
+    Shards take turns at the ids, each with its most frequent words first, which keeps common ids
+    small but leaves some unused. So every row also gets `vocabulary_size`, the number of ids in
+    use, and `n_ids`, which all of them are below.
+    """
 
-    counts = target.mapInArrow(count_words, "word bigint, n bigint")
-    counts = save_step(counts.groupBy("word").agg(F.sum("n").alias("n")))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    common = counts.where(F.col("n") >= max(2, min_word_share * total)).toArrow()
-    ranked = common.sort_by([("n", "descending"), ("word", "ascending")])
-    return ranked["word"].to_numpy().view(np.uint64)
+    def ask(self, block: pa.RecordBatch, n_shards: int) -> tuple[bytes, dict[int, bytes]]:
+        words = split_words(block["text"])
+        hashes, lengths = hash_strings(words.distinct), np.diff(words.offsets)
+        is_target = block["is_target"].to_numpy(zero_copy_only=False)
+        in_target = np.bincount(words.codes[np.repeat(is_target, lengths)], minlength=len(hashes))
+        table = np.stack([hashes, in_target.astype(np.uint64)])
+        owners = hashes % np.uint64(n_shards)
+        shards, _ = deal(owners, n_shards)
+        packed = [pack_integers(values) for values in (words.codes, lengths, owners)]
+        positions = block["doc_id"].to_pylist(), is_target, packed
+        # A shard that owns none of these words is asked too, for the size of its vocabulary.
+        questions = {n: pack_integers(table[:, shards.get(n, [])]) for n in range(n_shards)}
+        return pickle.dumps(positions), questions
+
+    def open_shard(self, questions: Iterator[bytes]) -> Callable[[bytes], bytes]:
+        hashes, counts = _sum_questions(questions, 2)
+        size = np.count_nonzero(counts >= _MIN_WORD_COUNT)
+        vocabulary = pd.Index(hashes[np.argsort(-counts, kind="stable")[:size]])
+
+        def answer(question: bytes) -> bytes:
+            """The size of this shard's vocabulary, then each word's rank from 1, or else 0."""
+            asked = unpack_integers(question).reshape(2, -1)[0]
+            return pack_integers(np.append(size, vocabulary.get_indexer(asked) + 1))
+
+        return answer
+
+    def finish(self, positions: bytes, answers: list[bytes]) -> pa.RecordBatch:
+        doc_ids, is_target, packed = pickle.loads(positions)
+        codes, lengths, owners = map(unpack_integers, packed)
+        answered = [unpack_integers(answer) for answer in answers]
+        sizes, n_shards = [int(answer[0]) for answer in answered], len(answered)
+        n_ids = _FIRST_WORD + max(sizes) * n_shards
+        if n_ids >= math.isqrt(np.iinfo(np.int64).max):
+            raise OverflowError(f"a pair of {n_ids} token ids does not fit a 64-bit key")
+
+        _, places = deal(owners.astype(np.uint64), n_shards)
+        ranks = np.concatenate([answer[1:] for answer in answered])[places] - 1
+        ids = np.where(ranks < 0, _UNKNOWN, _FIRST_WORD + ranks * n_shards + owners)
+        tokens = np.insert(ids.astype(_TOKEN_TYPE)[codes], np.cumsum(lengths), _BOUNDARY)
+        texts = [own.tobytes() for own in np.split(tokens, np.cumsum(lengths + 1)[:-1])]
+        totals = [np.full(len(texts), n) for n in (_FIRST_WORD + sum(sizes), n_ids)]
+        return pa.record_batch([doc_ids, is_target, texts, *totals], schema=_TOKENS)
 
 
 class _BigramLosses:
     """The lookup that sums n-gram counts over all blocks and turns them into losses."""
 
-    def __init__(self, vocabulary: Broadcast, prior: float):
-        self.vocabulary = vocabulary
-        self.n_ids = _FIRST_WORD + len(vocabulary.value)
+    def __init__(self, vocabulary_size: int, n_ids: int, prior: float):
+        self.vocabulary_size = vocabulary_size
+        self.n_ids = n_ids
         self.prior = prior
-        self.word_index = None
 
-    def _tokens(self, texts: pa.Array) -> np.ndarray:
-        """The token ids of the texts, each text followed by a boundary."""
-        if self.word_index is None:
-            self.word_index = pd.Index(self.vocabulary.value)
-        words = split_words(texts)
-        ranks = self.word_index.get_indexer(hash_strings(words.distinct))
-        ids = np.where(ranks < 0, _UNKNOWN, _FIRST_WORD + ranks)
-        return np.insert(ids[words.codes], words.offsets[1:], _BOUNDARY)
+    def _pairs(self, previous: np.ndarray | int, tokens: np.ndarray) -> np.ndarray:
+        """Pairs of ids as keys. In a key, `n_ids` stands for any token."""
+        return np.multiply(previous, self.n_ids + 1, dtype=np.int64) + tokens
 
-    def _ngrams(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A block's distinct keys, and the index of each token's bigram and unigram among them.
+    def _keys(self, bigrams: np.ndarray, unigrams: np.ndarray) -> np.ndarray:
+        """The ascending keys of distinct, sorted bigrams and tokens. The last is (any, any)."""
+        return np.concatenate([bigrams, self._pairs(self.n_ids, np.append(unigrams, self.n_ids))])
+
+    def _counts(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct keys of some documents, and how often each occurs."""
+        bigrams, n_bigrams = np.unique(self._pairs(np.roll(tokens, 1), tokens), return_counts=True)
+        unigrams, n_unigrams = np.unique(tokens, return_counts=True)
+        return self._keys(bigrams, unigrams), np.concatenate([n_bigrams, n_unigrams, [len(tokens)]])
 
-        A key is a pair of ids in which `n_ids` stands for any token. The last key is (any, any).
-        """
-        base = self.n_ids + 1
-        bigrams, bigram_at = np.unique(np.roll(tokens, 1) * base + tokens, return_inverse=True)
+    def _ngrams(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A block's distinct keys, and the index of each token's bigram and unigram among them."""
+        bigrams, bigram_at = np.unique(self._pairs(np.roll(tokens, 1), tokens), return_inverse=True)
         unigram_at, unigrams = pd.factorize(tokens, sort=True)
-        keys = np.concatenate([bigrams, self.n_ids * base + np.append(unigrams, self.n_ids)])
-        return keys, bigram_at, len(bigrams) + unigram_at
+        return self._keys(bigrams, unigrams), bigram_at, len(bigrams) + unigram_at
 
     def ask(self, block: pa.RecordBatch, n_shards: int) -> tuple[bytes, dict[int, bytes]]:
-        tokens = self._tokens(block["text"])
-        keys, bigram_at, unigram_at = self._ngrams(tokens)
+        tokens = np.frombuffer(b"".join(block["text"].to_pylist()), _TOKEN_TYPE)
         is_target = block["is_target"].to_numpy(zero_copy_only=False)
-        seen = np.stack([bigram_at, unigram_at, np.full(len(tokens), len(keys) - 1)])
-        in_target = np.bincount(seen[:, is_target[_documents(tokens)]].ravel(), minlength=len(keys))
-        table = np.stack([keys, in_target, np.bincount(seen.ravel())])
+        keys, counts = self._counts(tokens)
+        target_keys, target_counts = self._counts(tokens[np.repeat(is_target, _lengths(tokens))])
+        table = np.stack([keys, np.zeros_like(keys), counts])
+        table[1, np.searchsorted(keys, target_keys)] = target_counts
         shards, _ = deal(pd.util.hash_array(keys), n_shards)
         positions = block["doc_id"].to_pylist(), is_target, pack_integers(tokens), n_shards
         questions = {shard: pack_integers(table[:, own]) for shard, own in shards.items()}
         return pickle.dumps(positions), questions
 
     def open_shard(self, questions: Iterator[bytes]) -> Callable[[bytes], bytes]:
-        tables, unmerged = [], 0
-        for question in questions:
-            tables.append(unpack_integers(question).reshape(3, -1))
-            unmerged += tables[-1].shape[1]
-            if unmerged > _COUNTS_BEFORE_MERGE:
-                tables, unmerged = [_sum_by_key(tables)], 0
-        totals = _sum_by_key(tables)
+        totals = _sum_questions(questions, 3)
 
         def answer(question: bytes) -> bytes:
             keys = unpack_integers(question).reshape(3, -1)[0]
@@ -148,12 +194,33 @@ class _BigramLosses:
         keys, bigram_at, unigram_at = self._ngrams(tokens)
         _, places = deal(pd.util.hash_array(keys), n_shards)
         answered = np.hstack([unpack_integers(answer).reshape(2, -1) for answer in answers])
-        target, background = answered[:, places]
+        counts = answered[:, places]
+
+        lengths = _lengths(tokens)
+        offsets = offsets_of(lengths)
+        cuts = np.flatnonzero(np.diff(offsets[:-1] // _TOKENS_PER_SLICE)) + 1
+        means = np.empty((3, len(lengths)))
+        for start, end in pairwise([0, *cuts, len(lengths)]):
+            own = slice(offsets[start], offsets[end])
+            means[:, start:end] = self._mean_losses(
+                *counts, bigram_at[own], unigram_at[own], lengths[start:end], is_target[start:end]
+            )
+        unknown = np.diff(np.searchsorted(np.flatnonzero(tokens == _UNKNOWN), offsets))
+        return pa.record_batch([doc_ids, is_target, lengths, unknown, *means], schema=_SCORES)
 
-        document = _documents(tokens)
-        lengths = np.bincount(document)
-        own_bigram = _occurrences(document * len(keys) + bigram_at)
-        own_word = _occurrences(document * len(keys) + unigram_at)
+    def _mean_losses(
+        self,
+        target: np.ndarray,
+        background: np.ndarray,
+        bigram_at: np.ndarray,
+        unigram_at: np.ndarray,
+        lengths: np.ndarray,
+        is_target: np.ndarray,
+    ) -> list[np.ndarray]:
+        """Some documents' mean losses under the two models' counts, and the difference."""
+        document = np.repeat(np.arange(len(lengths)), lengths)
+        own_bigram = _occurrences(document * len(target) + bigram_at)
+        own_word = _occurrences(document * len(target) + unigram_at)
 
         def losses(counts: np.ndarray, counted_itself: np.ndarray | bool) -> np.ndarray:
             scale = target[-1] / max(counts[-1], 1)
@@ -161,22 +228,19 @@ class _BigramLosses:
             word = scale * (counts[unigram_at] - counted_itself * own_word)
             previous = counts[np.roll(unigram_at, 1)] - counted_itself * np.roll(own_word, 1)
             total = scale * (counts[-1] - counted_itself * lengths[document])
-            fallback = (word + 1) / (total + self.n_ids)
+            fallback = (word + 1) / (total + self.vocabulary_size)
             return -np.log2((bigram + self.prior * fallback) / (scale * previous + self.prior))
 
         target_loss, background_loss = losses(target, is_target[document]), losses(background, True)
-        means = [
+        return [
             np.bincount(document, loss) / lengths
             for loss in (target_loss, background_loss, target_loss - background_loss)
         ]
-        unknown = np.bincount(document[tokens == _UNKNOWN], minlength=len(lengths))
-        return pa.record_batch([doc_ids, is_target, lengths, unknown, *means], schema=_SCORES)
 
 
-def _documents(tokens: np.ndarray) -> np.ndarray:
-    """The number of each token's document within its block."""
-    ends = tokens == _BOUNDARY
-    return np.cumsum(ends) - ends
+def _lengths(tokens: np.ndarray) -> np.ndarray:
+    """The number of tokens in each document of a block."""
+    return np.diff(np.flatnonzero(tokens == _BOUNDARY), prepend=-1)
 
 
 def _occurrences(values: np.ndarray) -> np.ndarray:
@@ -185,9 +249,20 @@ def _occurrences(values: np.ndarray) -> np.ndarray:
     return np.bincount(codes)[codes]
 
 
+def _sum_questions(questions: Iterator[bytes], n_rows: int) -> np.ndarray:
+    """Add up the packed tables that a shard is sent, holding only a few of them at a time."""
+    tables, unmerged = [], 0
+    for question in questions:
+        tables.append(unpack_integers(question).reshape(n_rows, -1))
+        unmerged += tables[-1].shape[1]
+        if unmerged > _COUNTS_BEFORE_MERGE:
+            tables, unmerged = [_sum_by_key(tables)], 0
+    return _sum_by_key(tables)
+
+
 def _sum_by_key(tables: list[np.ndarray]) -> np.ndarray:
     """Merge tables whose rows are keys and their counts into one with ascending, distinct keys."""
     table = np.hstack(tables)
     table = table[:, np.argsort(table[0])]
-    starts = np.flatnonzero(np.diff(table[0], prepend=-1))
+    starts = np.flatnonzero(np.diff(table[0], prepend=table[0, :1] - 1))
     return np.vstack([table[0, starts], np.add.reduceat(table[1:], starts, axis=1)])

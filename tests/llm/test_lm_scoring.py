@@ -4,8 +4,6 @@ import math
 from collections import Counter
 from itertools import pairwise
 
-import pytest
-
 from hearthlake.llm import lm_scoring
 from hearthlake.llm.lm_scoring import cross_entropy_difference
 from hearthlake.llm.queries import lm_scores
@@ -25,11 +23,11 @@ def ids(spark, *values):
     return small_frame(spark, [(value,) for value in values], "doc_id bigint")
 
 
-def brute_force(rows, target_ids, prior, min_share=0.0):
+def brute_force(rows, target_ids, prior):
     split = [(doc_id, (text or "").lower().split()) for doc_id, text in rows]
     in_target = [doc_id is not None and doc_id in target_ids for doc_id, _ in rows]
     seen = Counter(word for (_, own), wanted in zip(split, in_target) if wanted for word in own)
-    vocabulary = {word for word, n in seen.items() if n >= max(2, min_share * seen.total())}
+    vocabulary = {word for word, n in seen.items() if n >= 2}
     texts = [
         list(pairwise(["END", *(word if word in vocabulary else "UNK" for word in own), "END"]))
         for _, own in split
@@ -57,15 +55,29 @@ def brute_force(rows, target_ids, prior, min_share=0.0):
         yield rows[own][0], in_target[own], len(text), unknown, *losses
 
 
-@pytest.mark.parametrize("min_share", [1e-6, 0.02])
-def test_scores_equal_plain_counting(spark, many_blocks_and_shards, monkeypatch, min_share):
+def test_scores_equal_plain_counting(spark, many_blocks_and_shards, monkeypatch):
     monkeypatch.setattr(lm_scoring, "_COUNTS_BEFORE_MERGE", 50)
+    monkeypatch.setattr(lm_scoring, "_TOKENS_PER_SLICE", 100)
     rows = [(n, " ".join(word[:2] for word in words(n, 60))) for n in range(30)]
     rows += [(30, None), (31, ""), (32, " \t\n"), (None, "ba BA  ba\nÉté été"), rows[0], (1, "ba")]
     target = {0, 1, 2, 3, 4, 5, 6, 31, 99}
     docs = with_clashing_columns(documents(spark, rows)).repartition(3)
-    result = cross_entropy_difference(docs, ids(spark, *target, None, 0), 5.0, min_share)
-    assert_same_rows(result, brute_force(rows, target, 5.0, min_share))
+    result = cross_entropy_difference(docs, ids(spark, *target, None, 0), 5.0)
+    assert_same_rows(result, brute_force(rows, target, 5.0))
+
+
+def test_blocks_with_few_or_no_words_use_the_whole_vocabulary(spark, many_blocks_and_shards):
+    texts = [prose(0, 1500), " " * 1000, prose(1, 1500), "bala " * 200, prose(2, 200), None]
+    rows = list(enumerate(texts))
+    result = cross_entropy_difference(documents(spark, rows), ids(spark, 0, 2), 5.0)
+    assert_same_rows(result, brute_force(rows, {0, 2}, 5.0))
+
+
+def test_every_word_seen_twice_is_known_however_large_the_target(spark):
+    texts = [" ".join(f"w{part}x{n}" for n in range(100_000)) for part in range(11)] * 2
+    texts += ["once", "w0x0 w10x99999 once never"]
+    result = cross_entropy_difference(documents(spark, texts), ids(spark, *range(23)))
+    assert_same_rows(result.select("doc_id", "n_unknown"), enumerate([0] * 22 + [1, 2]))
 
 
 def test_a_very_long_text_is_scored_to_its_end(spark):
