@@ -13,6 +13,8 @@ in the same surroundings. So, after Agichtein and Gravano's Snowball (2000):
 Values count once however many copies of a document there are, and only their digests are stored.
 """
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,7 +47,7 @@ _UNKNOWN_WEIGHT = 0.25
 
 
 def find_personal_data(
-    docs: DataFrame, min_confidence: float = 0.8, max_passes: int = 4
+    docs: DataFrame, min_confidence: float = 0.8, max_passes: int | None = None
 ) -> DataFrame:
     """`doc_id` and `spans`: the personal data in each text, by kind as in `KINDS` and by start.
 
@@ -53,8 +55,9 @@ def find_personal_data(
     `confidence`. Seeds are the leftmost matches of `SEED_FORMS` that pass their kind's test: IP
     parts up to 255, 13 to 19 card digits with a Luhn checksum, 9 to 15 phone digits. Seeds of
     different kinds may overlap; a discovered span overlaps no other. A value discovered anywhere,
-    at most `max_passes` steps from a seed, is marked everywhere. Of two kinds with equal
-    confidence it takes the later in the alphabet.
+    however many steps from a seed, is marked everywhere. Of two kinds with equal confidence it
+    takes the later in the alphabet. Passes go on until one finds nothing new, unless the caller
+    asks only for values within `max_passes` steps; 0 gives the seeds alone.
 
     Each input row gives one row, whatever its length, so ids may be null or repeated. A null or
     empty text has no spans. No documents give no rows. Other columns are ignored.
@@ -82,12 +85,13 @@ def find_personal_data(
     )
 
 
-def _bootstrap(mentions: DataFrame, min_confidence: float, max_passes: int) -> DataFrame:
+def _bootstrap(mentions: DataFrame, min_confidence: float, max_passes: int | None) -> DataFrame:
     """The candidates that confident patterns lead to: `value`, `kind` and `confidence`."""
     ends = F.explode("patterns").alias("pattern"), "value", "seed_kind", "possible_kinds"
     graph = save_step(mentions.select(*ends).distinct())
     discovered = graph.selectExpr("value", "seed_kind AS kind", "1D AS confidence").limit(0)
-    for _ in range(max_passes):
+    # Only unknown values can be new and a known one stays known, so the passes come to an end.
+    for _ in count() if max_passes is None else range(max_passes):
         edges = join_groups(graph, discovered, ["value"], "left").withColumns(
             {
                 "kind": F.coalesce("seed_kind", "kind"),

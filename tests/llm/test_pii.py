@@ -2,12 +2,20 @@
 
 import random
 import re
+from itertools import pairwise
 
 from hearthlake.llm.pii import find_personal_data
 from hearthlake.llm.queries import personal_data
 from hearthlake.llm.tables import read_table
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import assert_native, documents, prose, sha256, with_clashing_columns
+from tests.llm.corpus import (
+    VOCABULARY,
+    assert_native,
+    documents,
+    prose,
+    sha256,
+    with_clashing_columns,
+)
 
 
 def digits(value):
@@ -79,6 +87,17 @@ def test_patterns_of_seeds_lead_to_unseen_identifiers_and_those_to_more(spark):
     assert discoveries(spark, texts) == sorted([*first_pass, ("phone", "555-0999")])
 
 
+def test_a_long_chain_of_patterns_is_followed_to_its_end(spark):
+    # Made-up numbers. Each follows a word of its own, as do all the numbers one step before it.
+    seeds = [f"+1 202 555 01{n:02d}" for n in range(40)]
+    steps = [[f"555-{step}{n:03d}" for n in range(40)] for step in range(6)]
+    cues, texts = iter(VOCABULARY), []
+    for known, unknown in pairwise([seeds, *steps]):
+        for new, cue in zip(unknown, cues):
+            texts += [f"{cue} {number}" for number in [*known, new]]
+    assert set(discoveries(spark, texts)) == {("phone", new) for step in steps for new in step}
+
+
 def test_copies_and_mixed_company_give_a_pattern_no_confidence(spark):
     texts = ["dial +1 202 555 0100"] * 50 + ["dial 555-0123", "see 555-0456"]
     texts += [f"see +1 202 555 02{n:02d} or see 10.0.0.{n}" for n in range(30)]
