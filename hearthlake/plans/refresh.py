@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from hearthlake.operators.days import in_runs
 from hearthlake.operators.metrics import market_metrics
 from hearthlake.operators.panel import capture_reach, day_owners
-from hearthlake.operators.shaping import conform
 from hearthlake.plans.curated import build_curated
 from hearthlake.plans.raw import build_raw
 from hearthlake.plans.staged import DAYS_PER_COMMIT, build_staged, write_panel
@@ -71,10 +70,10 @@ def rebuild_days(
 
     A day keeps its old rows, and its old metrics, until their replacements are ready.
     """
-    listings, written = conform(raw), []
+    written = []
     with lake.staged.lock(), lake.curated.lock():
         for run in in_runs(owners, days_per_commit):
-            days = write_panel(listings, {day: owners[day] for day in run}, lake.staged, sources)
+            days = write_panel(raw, {day: owners[day] for day in run}, lake.staged, sources)
             metrics = market_metrics(lake.staged.read(days))
             written += lake.curated.replace_days(metrics, run, sources=sources)
             after_run(run)

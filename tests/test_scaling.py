@@ -9,20 +9,20 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from hearthlake.dashboard import filters, supply, trends
-from hearthlake.operators import joins
+from hearthlake.operators import joins, layout
 from hearthlake.operators.joins import join_groups
 from hearthlake.operators.metrics import market_metrics
 from hearthlake.operators.neighbours import candidate_pairs
-from hearthlake.operators.panel import daily_panel
+from hearthlake.operators.panel import daily_panel, daily_totals
 from hearthlake.plans.raw import build_raw
-from hearthlake.plans.staged import stage_captures
+from hearthlake.plans.staged import stage_as_of, stage_captures
 from hearthlake.quality.fetching import search_overlap
 from hearthlake.quality.landing import field_census
 from hearthlake.schemas import RECORD_FIELDS
 from hearthlake.session import intermediate, materialize, shared_folder
 from hearthlake.sources.inputs import input_path, read_input
 from hearthlake.sources.pages import parse_pages, unpack_records
-from tests.builders import day, executed_plan, frame
+from tests.builders import day, executed_plan, frame, listing, raw_frame
 from tests.comparing import assert_same_rows
 
 
@@ -182,3 +182,39 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+TASK_ROWS = 4_000
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", TASK_ROWS, raising=False)
+
+
+def weekly_captures(spark, homes, *captured):
+    """Made-up homes that are six days old in each capture. Half of them share a ZIP code."""
+    rows = [
+        listing(home, capture, age=6, zipcode=str(home % 2 * (home % 40)), price=home)
+        for capture in captured
+        for home in range(homes)
+    ]
+    return raw_frame(spark, *rows)
+
+
+def most_rows_of_a_task(rows):
+    """A task gives its files the same name in every day's folder."""
+    by_task = rows.groupBy(F.substring_index(F.input_file_name(), "/", -1).substr(1, 47)).count()
+    return by_task.agg(F.max("count")).first()[0]
+
+
+def whole_listings(shuffles):
+    return sum("latitude#" in columns or "row#" in columns for columns in shuffles)
+
+
+def test_stacked_captures_fan_out_in_tasks_of_bounded_size(spark, lake, small_tasks):
+    stage_as_of(weekly_captures(spark, 1000, 0, 7, 7), lake.staged, day(9))
+    rows = lake.staged.read()
+    expected = [(day(offset), 2000, 1000, 999_000.0, day(3)) for offset in range(3, 10)]
+    assert_same_rows(daily_totals(rows), expected)
+    assert most_rows_of_a_task(rows) < TASK_ROWS
