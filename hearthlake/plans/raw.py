@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from hearthlake.functions.dates import on_days
 from hearthlake.operators import shaping
 from hearthlake.operators.joins import broadcast_if_small
+from hearthlake.operators.layout import is_clustered
 from hearthlake.schemas import DAY, RECORD_FIELDS
-from hearthlake.session import intermediate
+from hearthlake.session import SMALL_SPLIT_TUNING, intermediate, tuning
 from hearthlake.sources.day_table import DayTable
 from hearthlake.sources.inference import infer_fields, with_origins
 from hearthlake.sources.lake import Lake
@@ -91,6 +92,15 @@ def load_records(records: DataFrame, target: DayTable, day: date | None = None)
     return target.replace_days(shaping.with_declared_types(flat))
 
 
+def load_captures(raw: DataFrame, target: DayTable) -> list[date]:
+    """Add the days that the target lacks from raw rows stored elsewhere. Returns those days.
+
+    The rows are shuffled only if each day is scattered thinly over their files.
+    """
+    with tuning(target.spark, SMALL_SPLIT_TUNING):
+        return target.add_days(raw, clustered=is_clustered(raw, DAY))
+
+
 def _changed_days(pages: DataFrame, target: DayTable, mode: str) -> dict[date, str]:
     """The days whose fetches are not those of their last load, each with a label for its fetches.
 

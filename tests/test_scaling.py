@@ -14,12 +14,12 @@ from hearthlake.operators.joins import join_groups
 from hearthlake.operators.metrics import market_metrics
 from hearthlake.operators.neighbours import candidate_pairs
 from hearthlake.operators.panel import daily_panel, daily_totals
-from hearthlake.plans.raw import build_raw
+from hearthlake.plans.raw import build_raw, load_captures
 from hearthlake.plans.staged import stage_as_of, stage_captures
 from hearthlake.quality.fetching import search_overlap
 from hearthlake.quality.landing import field_census
 from hearthlake.schemas import RECORD_FIELDS
-from hearthlake.session import intermediate, materialize, shared_folder
+from hearthlake.session import intermediate, materialize, setting, shared_folder
 from hearthlake.sources.inputs import input_path, read_input
 from hearthlake.sources.pages import parse_pages, unpack_records
 from tests.builders import day, executed_plan, frame, listing, raw_frame
@@ -218,3 +218,14 @@ def test_stacked_captures_fan_out_in_tasks_of_bounded_size(spark, lake, small_ta
     expected = [(day(offset), 2000, 1000, 999_000.0, day(3)) for offset in range(3, 10)]
     assert_same_rows(daily_totals(rows), expected)
     assert most_rows_of_a_task(rows) < TASK_ROWS
+
+
+@pytest.mark.parametrize("scattered", [False, True])
+def test_stored_captures_are_shuffled_only_if_scattered(spark, lake, shuffles_of, scattered):
+    captures = weekly_captures(spark, 50, 0, 7)
+    raw = materialize(captures.repartition(4, "zpid" if scattered else "as_of_date"))
+    with setting(spark, "spark.sql.files.minPartitionNum", 4):
+        _, shuffles = shuffles_of(lambda: load_captures(raw, lake.raw))
+    assert whole_listings(shuffles) == scattered
+    assert len(lake.raw.read().inputFiles()) == 2
+    assert_same_rows(lake.raw.read(), captures)
