@@ -229,3 +229,11 @@ def test_stored_captures_are_shuffled_only_if_scattered(spark, lake, shuffles_of
     assert whole_listings(shuffles) == scattered
     assert len(lake.raw.read().inputFiles()) == 2
     assert_same_rows(lake.raw.read(), captures)
+
+
+def test_staging_shuffles_listings_once_and_drops_repeats(spark, lake, small_tasks, shuffles_of):
+    nameless = raw_frame(spark, *(listing(None, 0, price=price) for price in (0.0, -0.0, 1.0)))
+    raw = weekly_captures(spark, 1000, 0, 0).union(nameless)
+    _, shuffles = shuffles_of(lambda: stage_captures(raw, lake.staged))
+    assert whole_listings(shuffles) == 1
+    assert lake.staged.read().count() == 7 * 1000 + 2
