@@ -237,3 +237,13 @@ def test_staging_shuffles_listings_once_and_drops_repeats(spark, lake, small_tas
     _, shuffles = shuffles_of(lambda: stage_captures(raw, lake.staged))
     assert whole_listings(shuffles) == 1
     assert lake.staged.read().count() == 7 * 1000 + 2
+
+
+def test_a_restart_inside_a_captures_week_writes_in_bounded_tasks(spark, lake, small_tasks):
+    raw = weekly_captures(spark, 1500, 0)
+    stage_captures(raw, lake.staged)
+    unfinished = [day(offset) for offset in range(-3, 1)]
+    lake.staged.withdraw_days(unfinished)
+    assert stage_captures(raw, lake.staged) == unfinished
+    assert most_rows_of_a_task(lake.staged.read(unfinished)) < TASK_ROWS
+    assert lake.staged.read().count() == 7 * 1500
