@@ -15,6 +15,7 @@ from hearthlake.operators.metrics import market_metrics
 from hearthlake.operators.neighbours import candidate_pairs
 from hearthlake.operators.panel import daily_panel, daily_totals
 from hearthlake.plans.raw import build_raw, load_captures
+from hearthlake.plans.refresh import rebuild_history
 from hearthlake.plans.staged import stage_as_of, stage_captures
 from hearthlake.quality.fetching import search_overlap
 from hearthlake.quality.landing import field_census
@@ -247,3 +248,12 @@ def test_a_restart_inside_a_captures_week_writes_in_bounded_tasks(spark, lake, s
     assert stage_captures(raw, lake.staged) == unfinished
     assert most_rows_of_a_task(lake.staged.read(unfinished)) < TASK_ROWS
     assert lake.staged.read().count() == 7 * 1500
+
+
+def test_a_rebuild_shuffles_once_and_keeps_markets_together(spark, lake, small_tasks, shuffles_of):
+    _, shuffles = shuffles_of(lambda: rebuild_history(lake, weekly_captures(spark, 1000, 0)))
+    assert whole_listings(shuffles) == 1
+    rows, markets = lake.staged.read([day(0)]), lake.curated.read([day(0)])
+    assert_same_rows(markets.select("total_listings"), [(500,), *[(25,)] * 20])
+    pieces = rows.select("zip_code", F.input_file_name()).distinct()
+    assert pieces.count() <= markets.count() + len(rows.inputFiles())
