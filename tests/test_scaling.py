@@ -23,7 +23,9 @@ from hearthlake.schemas import RECORD_FIELDS
 from hearthlake.session import intermediate, materialize, setting, shared_folder
 from hearthlake.sources.inputs import input_path, read_input
 from hearthlake.sources.pages import parse_pages, unpack_records
-from tests.builders import day, executed_plan, frame, listing, raw_frame
+from hearthlake.streaming.feeds import follow_pages
+from hearthlake.streaming.refresh import refresh_from_stream
+from tests.builders import body, day, executed_plan, fetch, frame, land, listing, raw_frame
 from tests.comparing import assert_same_rows
 
 
@@ -257,3 +259,10 @@ def test_a_rebuild_shuffles_once_and_keeps_markets_together(spark, lake, small_t
     assert_same_rows(markets.select("total_listings"), [(500,), *[(25,)] * 20])
     pieces = rows.select("zip_code", F.input_file_name()).distinct()
     assert pieces.count() <= markets.count() + len(rows.inputFiles())
+
+
+def test_a_streamed_capture_fans_out_in_tasks_of_bounded_size(spark, lake, small_tasks, tmp_path):
+    page = body(*({"zpid": home, "daysOnZillow": 6} for home in range(1000)))
+    refresh_from_stream(lake, follow_pages(spark, land(tmp_path, "search_pages", [fetch(page)])))
+    assert most_rows_of_a_task(lake.staged.read()) < TASK_ROWS
+    assert_same_rows(lake.curated.read().select("total_listings"), [(1000,)] * 7)
