@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from hearthlake.functions.dates import parse_day, partition_day
 from hearthlake.operators.days import in_runs
+from hearthlake.operators.layout import is_clustered
 from hearthlake.operators.ranking import greatest_row
 from hearthlake.plans.staged import DAYS_PER_COMMIT
 from hearthlake.quality.partitions import listing_entries
 from hearthlake.schemas import DAY, STAGED, schema_of
-from hearthlake.session import small_frame
+from hearthlake.session import SMALL_SPLIT_TUNING, small_frame, tuning
 from hearthlake.sources.files import Folder
 from hearthlake.sources.lake import Lake
 from hearthlake.sources.parquet import read_folders
@@ -41,19 +42,22 @@ def migrate_staged(
     A legacy partition's value may trail a time or a space, so a day can have several; the one that
     `catalog_partitions` registered last is used. Each partition has types of its own and may lack
     columns: all take the staged types, and a value that cannot is an error. A day counts only once
-    its rows have been counted against its source. The legacy files are only read.
+    its rows have been counted against its source. The legacy files are only read, and their rows
+    are shuffled only to merge many small files.
     """
     legacy = Folder(lake.spark, legacy_folder)
     if legacy.location == lake.staged.location:
         raise ValueError("a table cannot be migrated onto itself; choose another root")
-    with lake.staged.lock():
+    with lake.staged.lock(), tuning(lake.spark, SMALL_SPLIT_TUNING):
         chosen = _partition_of_each_day(legacy, catalog_partitions)
         written = []
         for run in in_runs(chosen.keys() - lake.staged.days(), days_per_commit):
             rows = _read_as_staged(lake.spark, [f"{legacy.location}/{chosen[day]}" for day in run])
             sources = {day: MIGRATED_FROM + _value_of(chosen[day]) for day in run}
             verify = partial(_check_counts, _rows_per_day(rows))
-            written += lake.staged.replace_days(rows, run, sources=sources, verify=verify)
+            written += lake.staged.replace_days(
+                rows, run, sources=sources, clustered=is_clustered(rows, DAY), verify=verify
+            )
         lake.staged.register()
         return written
 

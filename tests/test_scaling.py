@@ -14,6 +14,7 @@ from hearthlake.operators.joins import join_groups
 from hearthlake.operators.metrics import market_metrics
 from hearthlake.operators.neighbours import candidate_pairs
 from hearthlake.operators.panel import daily_panel, daily_totals
+from hearthlake.plans.migration import migrate_staged
 from hearthlake.plans.raw import build_raw, load_captures
 from hearthlake.plans.refresh import rebuild_history
 from hearthlake.plans.staged import stage_as_of, stage_captures
@@ -266,3 +267,12 @@ def test_a_streamed_capture_fans_out_in_tasks_of_bounded_size(spark, lake, small
     refresh_from_stream(lake, follow_pages(spark, land(tmp_path, "search_pages", [fetch(page)])))
     assert most_rows_of_a_task(lake.staged.read()) < TASK_ROWS
     assert_same_rows(lake.curated.read().select("total_listings"), [(1000,)] * 7)
+
+
+def test_a_migration_does_not_shuffle_days_that_are_one_file(spark, lake, shuffles_of, tmp_path):
+    panel = daily_panel(weekly_captures(spark, 50, 0))
+    panel.coalesce(1).write.parquet(legacy := f"{tmp_path}/legacy", partitionBy="as_of_date")
+    entries = frame(spark, "catalog_partitions", [])
+    _, shuffles = shuffles_of(lambda: migrate_staged(lake, legacy, entries))
+    assert whole_listings(shuffles) == 0
+    assert_same_rows(lake.staged.read(), panel)
