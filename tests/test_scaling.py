@@ -9,6 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from hearthlake.dashboard import filters, supply, trends
+from hearthlake.functions.dates import on_days
 from hearthlake.operators import joins, layout
 from hearthlake.operators.joins import join_groups
 from hearthlake.operators.metrics import market_metrics
@@ -17,7 +18,7 @@ from hearthlake.operators.panel import daily_panel, daily_totals
 from hearthlake.plans.migration import migrate_staged
 from hearthlake.plans.raw import build_raw, load_captures
 from hearthlake.plans.refresh import rebuild_history
-from hearthlake.plans.staged import stage_as_of, stage_captures
+from hearthlake.plans.staged import load_panel, repair_holes, stage_as_of, stage_captures
 from hearthlake.quality.fetching import search_overlap
 from hearthlake.quality.landing import field_census
 from hearthlake.schemas import RECORD_FIELDS
@@ -276,3 +277,13 @@ def test_a_migration_does_not_shuffle_days_that_are_one_file(spark, lake, shuffl
     _, shuffles = shuffles_of(lambda: migrate_staged(lake, legacy, entries))
     assert whole_listings(shuffles) == 0
     assert_same_rows(lake.staged.read(), panel)
+
+
+def test_a_panel_is_loaded_and_repaired_in_tasks_of_bounded_size(spark, lake, small_tasks):
+    raw = weekly_captures(spark, 4500, 6)
+    whole = daily_panel(raw)
+    assert load_panel(whole.where(on_days([day(0), day(6)])), lake.staged) == [day(0), day(6)]
+    assert repair_holes(raw, lake.staged) == [day(offset) for offset in range(1, 6)]
+    assert most_rows_of_a_task(lake.staged.read()) < TASK_ROWS
+    expected = [(day(offset), 4500, 4500, 10_122_750.0, day(0)) for offset in range(7)]
+    assert_same_rows(daily_totals(lake.staged.read()), expected)
