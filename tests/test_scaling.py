@@ -4,17 +4,18 @@ import re
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from hearthlake.dashboard import filters, supply, trends
 from hearthlake.functions.dates import on_days
-from hearthlake.operators import joins, layout
+from hearthlake.operators import joins, layout, parcels
 from hearthlake.operators.joins import join_groups
 from hearthlake.operators.metrics import market_metrics
 from hearthlake.operators.neighbours import candidate_pairs
-from hearthlake.operators.panel import daily_panel, daily_totals
+from hearthlake.operators.panel import cluster_panel, daily_panel, daily_totals
 from hearthlake.plans.migration import migrate_staged
 from hearthlake.plans.raw import build_raw, load_captures
 from hearthlake.plans.refresh import rebuild_history
@@ -287,3 +288,44 @@ def test_a_panel_is_loaded_and_repaired_in_tasks_of_bounded_size(spark, lake, sm
     assert most_rows_of_a_task(lake.staged.read()) < TASK_ROWS
     expected = [(day(offset), 4500, 4500, 10_122_750.0, day(0)) for offset in range(7)]
     assert_same_rows(daily_totals(lake.staged.read()), expected)
+
+
+def shuffled(rows, metric):
+    """Run a frame and add up one metric of all its shuffles."""
+
+    def total(node):
+        own = node.metrics().apply(metric).value() if node.nodeName() == "Exchange" else 0
+        return own + sum(total(node.children().apply(at)) for at in range(node.children().size()))
+
+    with setting(rows.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        rows.collect()
+        return total(rows._jdf.queryExecution().executedPlan())
+
+
+def test_a_loaded_panel_is_shuffled_compactly_and_keeps_repeats(spark, lake):
+    once = materialize(daily_panel(weekly_captures(spark, 500, 0)))
+    panel = once.union(once)
+    assert 0 < shuffled(cluster_panel(panel), "dataSize") < 20 * panel.count()
+    load_panel(panel, lake.staged)
+    assert_same_rows(lake.staged.read(), panel)
+
+
+def test_distinct_ids_of_the_panel_are_stored_compactly(spark, lake):
+    stage_captures(weekly_captures(spark, 500, 0), lake.staged)
+    stored = pq.read_metadata(lake.staged.read().inputFiles()[0].removeprefix("file://"))
+    assert "DELTA_BINARY_PACKED" in stored.row_group(0).column(0).encodings
+
+
+@pytest.mark.parametrize("packing_bytes", [1, 1 << 20])
+def test_packed_rows_reach_their_task_unchanged(spark, configure, monkeypatch, packing_bytes):
+    monkeypatch.setattr(parcels, "PACKING_BYTES", packing_bytes)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    rows = spark.range(0, 80, 1, 4).where("id < 60")
+    rows = rows.selectExpr(
+        "CAST(id % 3 AS int) AS task",
+        "array('', 'Zoë', NULL, 'a')[id % 4] AS text",
+        "CAST(NULL AS string) AS nothing",
+        "IF(id % 2 = 0, NULL, array(struct(id % 5 AS number))) AS nested",
+    )
+    moved = parcels.repartition_packed(rows, 4, "task", ["text"])
+    assert_same_rows(moved.where(F.col("task") == F.spark_partition_id()), rows)
