@@ -329,3 +329,12 @@ def test_packed_rows_reach_their_task_unchanged(spark, configure, monkeypatch, p
     )
     moved = parcels.repartition_packed(rows, 4, "task", ["text"])
     assert_same_rows(moved.where(F.col("task") == F.spark_partition_id()), rows)
+
+
+def test_daily_totals_shuffle_sets_of_ids_rather_than_rows(spark):
+    ids = [*range(-500, 500), None, 65_535, 65_536, -(2**63), 2**63 - 1]
+    rows = [{"zpid": zpid, "as_of_date": day(0), "listing_date": day(-1)} for zpid in ids * 2]
+    rows.append({"price": 5.0, "as_of_date": day(1), "listing_date": day(1)})
+    totals = daily_totals(frame(spark, "staged_listings", rows).coalesce(4))
+    assert 0 < shuffled(totals, "shuffleRecordsWritten") < 50
+    assert_same_rows(totals, [(day(0), 2010, 1004, None, day(-1)), (day(1), 1, 0, 5.0, day(1))])
