@@ -1,12 +1,16 @@
 """The five market metrics, and reporting at several grains in one aggregation."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.functions.measures import days_on_market, lot_acres, price_per_square_ft
+from hearthlake.operators import layout
+from hearthlake.operators.panel import expand_daily
 from hearthlake.schemas import DAY
+from hearthlake.session import small_frame
 
 MARKET = (DAY, "city", "zip_code")
 # A median is off by at most one part in this many of its group's rows.
@@ -54,6 +58,36 @@ def market_metrics(
     )
 
 
+def span_metrics(last_days: DataFrame, spans: Sequence[tuple[date, date]]) -> DataFrame:
+    """The `market_metrics` of spans of panel days, (first, last), that each have a single owner.
+
+    `last_days` are the panel's rows on the last day of each span. The span's earlier days hold
+    those of them that were listed by then. So a listing is shuffled once, to its market's task,
+    and fans out there. A market too large for one task stays where it is, and only its sketches
+    are shuffled. The markets' sizes are measured at once.
+    """
+    spark = last_days.sparkSession
+    starts = small_frame(spark, spans, f"span_start date, {DAY} date")
+    listings = last_days.drop("span_start").join(F.broadcast(starts), DAY)
+    first, place = F.greatest("listing_date", "span_start"), F.xxhash64("city", "zip_code")
+    total, crowded = (
+        listings.groupBy("span_start", place.alias("place"))
+        .agg(F.sum(F.datediff(DAY, first) + 1).alias("held"))
+        .withColumn("crowded", F.when(F.col("held") > layout.ROWS_PER_TASK, F.col("place")))
+        .agg(F.sum("held"), F.collect_set("crowded"))
+        .head()
+    )
+
+    def metrics_of(rows: DataFrame) -> DataFrame:
+        panel = expand_daily(rows, first, F.col(DAY))
+        return market_metrics(panel, ["span_start", *MARKET]).drop("span_start")
+
+    tasks = max(spark.sparkContext.defaultParallelism, (total or 0) // layout.ROWS_PER_TASK)
+    gathered = listings.where(~place.isin(crowded))
+    metrics = metrics_of(gathered.repartition(tasks, "span_start", "city", "zip_code"))
+    return metrics.union(metrics_of(listings.where(place.isin(crowded)))) if crowded else metrics
+
+
 def at_grains(rows: DataFrame, grains: Mapping[str, Sequence[str]]) -> DataFrame:
     """Repeat rows once per grain, named in `grain`, with the keys that it does not use nulled.
 

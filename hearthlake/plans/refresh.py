@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from hearthlake.operators.days import in_runs
-from hearthlake.operators.metrics import market_metrics
-from hearthlake.operators.panel import capture_reach, day_owners
+from hearthlake.operators.metrics import span_metrics
+from hearthlake.operators.panel import SPAN_DAYS, capture_reach, day_owners, owned_spans
 from hearthlake.plans.curated import build_curated
 from hearthlake.plans.raw import build_raw
 from hearthlake.plans.staged import DAYS_PER_COMMIT, build_staged, write_panel
@@ -73,8 +73,10 @@ def rebuild_days(
     written = []
     with lake.staged.lock(), lake.curated.lock():
         for run in in_runs(owners, days_per_commit):
-            days = write_panel(raw, {day: owners[day] for day in run}, lake.staged, sources)
-            metrics = market_metrics(lake.staged.read(days))
+            owned = {day: owners[day] for day in run}
+            write_panel(raw, owned, lake.staged, sources)
+            spans = [(first, last) for _, first, last in owned_spans(owned, SPAN_DAYS)]
+            metrics = span_metrics(lake.staged.read(last for _, last in spans), spans)
             written += lake.curated.replace_days(metrics, run, sources=sources)
             after_run(run)
         if not owners:

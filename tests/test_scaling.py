@@ -338,3 +338,18 @@ def test_daily_totals_shuffle_sets_of_ids_rather_than_rows(spark):
     totals = daily_totals(frame(spark, "staged_listings", rows).coalesce(4))
     assert 0 < shuffled(totals, "shuffleRecordsWritten") < 50
     assert_same_rows(totals, [(day(0), 2010, 1004, None, day(-1)), (day(1), 1, 0, 5.0, day(1))])
+
+
+@pytest.mark.parametrize("homes, crowded", [(60, False), (800, True)])
+def test_a_rebuild_shuffles_sketches_only_for_crowded_markets(
+    spark, lake, small_tasks, shuffles_of, homes, crowded
+):
+    places = [{}, {"city": "Ash"}, {}, {"city": "Ash", "zipcode": "1"}]
+    rows = [
+        listing(home, capture, age=home % 35, price=home * (capture + 1), **places[home % 4])
+        for capture in (0, 7)
+        for home in range(homes)
+    ]
+    _, shuffles = shuffles_of(lambda: rebuild_history(lake, raw_frame(spark, *rows)))
+    assert any("zip_code#" in columns and "buf#" in columns for columns in shuffles) == crowded
+    assert_same_rows(lake.curated.read(), market_metrics(lake.staged.read()))
