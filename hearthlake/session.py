@@ -1,9 +1,10 @@
 """Sessions, and the shared folder in which jobs keep their intermediate results."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from hearthlake.sources.files import Folder
 WIDE_ROW_TUNING = {"spark.sql.codegen.maxFields": "40"}
 # A task buffers the listings that it reads, which take up to 50 times their room in Parquet.
 SMALL_SPLIT_TUNING = {"spark.sql.files.maxPartitionBytes": "16m"}
+SMALL_SPLIT_BYTES = 16 << 20
 # No result depends on these settings.
 _DEFAULT_SETTINGS = {
     **WIDE_ROW_TUNING,
@@ -65,6 +67,14 @@ def tuning(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None
         yield
 
 
+def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Read at most `SMALL_SPLIT_BYTES` per task within a block, or less if the session says so."""
+    key = "spark.sql.files.maxPartitionBytes"
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(key).lower()).groups()
+    chosen = int(number) * 1024 ** "bkmgtp".index(unit or "b")
+    return setting(spark, key, min(chosen, SMALL_SPLIT_BYTES))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
 

@@ -9,6 +9,7 @@ from hearthlake.plans.migration import MIGRATED_FROM
 from hearthlake.plans.raw import revise_days
 from hearthlake.plans.refresh import rebuild_days
 from hearthlake.schemas import DAY, RECORD_FIELDS
+from hearthlake.session import small_splits
 from hearthlake.sources.files import Folder, Journal
 from hearthlake.sources.lake import Lake
 from hearthlake.sources.pages import parse_pages
@@ -37,7 +38,9 @@ def refresh_from_stream(lake: Lake, pages: DataFrame) -> None:
             revise_days(landed, lake)
             _follow_raw(lake, Journal(Folder(lake.spark, f"{location}/_captures")))
 
-    catch_up(pages, location, fold)
+    # A task holds all records of its split, first to sort them by day and then to shuffle them.
+    with small_splits(pages.sparkSession), small_splits(lake.spark):
+        catch_up(pages, location, fold)
 
 
 def _follow_raw(lake: Lake, journal: Journal) -> None:

@@ -353,3 +353,20 @@ def test_a_rebuild_shuffles_sketches_only_for_crowded_markets(
     _, shuffles = shuffles_of(lambda: rebuild_history(lake, raw_frame(spark, *rows)))
     assert any("zip_code#" in columns and "buf#" in columns for columns in shuffles) == crowded
     assert_same_rows(lake.curated.read(), market_metrics(lake.staged.read()))
+
+
+@pytest.fixture
+def large_session_splits(configure, monkeypatch):
+    """The session would read all files in one task. A small split has room for only one."""
+    configure({"spark.sql.files.maxPartitionBytes": "1g", "spark.sql.files.minPartitionNum": "1"})
+    monkeypatch.setattr("hearthlake.session.SMALL_SPLIT_BYTES", 1 << 20, raising=False)
+
+
+def test_a_large_batch_of_pages_is_parsed_in_splits(spark, lake, large_session_splits, tmp_path):
+    for page in (1, 2, 3):
+        response = body({"zpid": page, "daysOnZillow": 0}, total_pages=3)
+        land(tmp_path, "search_pages", [fetch(response, page)])
+    refresh_from_stream(lake, follow_pages(spark, tmp_path))
+    assert most_rows_of_a_task(spark.read.parquet(lake.location("streaming_refresh/pages"))) == 1
+    assert_same_rows(lake.curated.read().select("total_listings"), [(3,)])
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
