@@ -17,7 +17,7 @@ from hearthlake.operators.ranking import greatest_row
 from hearthlake.plans.staged import DAYS_PER_COMMIT
 from hearthlake.quality.partitions import listing_entries
 from hearthlake.schemas import DAY, STAGED, schema_of
-from hearthlake.session import SMALL_SPLIT_TUNING, small_frame, tuning
+from hearthlake.session import small_frame, small_splits
 from hearthlake.sources.files import Folder
 from hearthlake.sources.lake import Lake
 from hearthlake.sources.parquet import read_folders
@@ -48,7 +48,7 @@ def migrate_staged(
     legacy = Folder(lake.spark, legacy_folder)
     if legacy.location == lake.staged.location:
         raise ValueError("a table cannot be migrated onto itself; choose another root")
-    with lake.staged.lock(), tuning(lake.spark, SMALL_SPLIT_TUNING):
+    with lake.staged.lock(), small_splits(lake.spark):
         chosen = _partition_of_each_day(legacy, catalog_partitions)
         written = []
         for run in in_runs(chosen.keys() - lake.staged.days(), days_per_commit):

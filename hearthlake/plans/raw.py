@@ -12,7 +12,7 @@ from hearthlake.operators import shaping
 from hearthlake.operators.joins import broadcast_if_small
 from hearthlake.operators.layout import is_clustered
 from hearthlake.schemas import DAY, RECORD_FIELDS
-from hearthlake.session import SMALL_SPLIT_TUNING, intermediate, tuning
+from hearthlake.session import intermediate, small_splits
 from hearthlake.sources.day_table import DayTable
 from hearthlake.sources.inference import infer_fields, with_origins
 from hearthlake.sources.lake import Lake
@@ -97,7 +97,7 @@ def load_captures(raw: DataFrame, target: DayTable) -> list[date]:
 
     The rows are shuffled only if each day is scattered thinly over their files.
     """
-    with tuning(target.spark, SMALL_SPLIT_TUNING):
+    with small_splits(target.spark):
         return target.add_days(raw, clustered=is_clustered(raw, DAY))
 
 

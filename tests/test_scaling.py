@@ -370,3 +370,15 @@ def test_a_large_batch_of_pages_is_parsed_in_splits(spark, lake, large_session_s
     assert most_rows_of_a_task(spark.read.parquet(lake.location("streaming_refresh/pages"))) == 1
     assert_same_rows(lake.curated.read().select("total_listings"), [(3,)])
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+
+
+def test_loading_and_repairing_read_small_splits_in_any_session(spark, lake, large_session_splits):
+    def priced_by_reader(rows):
+        stored = materialize(rows.repartition(3))
+        return stored.withColumn("price", F.spark_partition_id().cast("double"))
+
+    raw = weekly_captures(spark, 30, 6)
+    load_panel(priced_by_reader(daily_panel(raw).where(on_days([day(4), day(6)]))), lake.staged)
+    assert repair_holes(priced_by_reader(raw), lake.staged) == [day(5)]
+    readers = lake.staged.read().groupBy("as_of_date").agg(F.count_distinct("price"), F.count("*"))
+    assert_same_rows(readers, [(day(offset), 3, 30) for offset in (4, 5, 6)])
